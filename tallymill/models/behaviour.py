@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.groups import top_per_group
 from tallymill.operators.metrics import payments, transaction_day
+from tallymill.operators.timeline import SlicedTimeline
 
 # The chance given to a value that an account has never used, as a number of pretended payments.
 UNSEEN_WEIGHT = 0.5
-# The least spread of surprise, in nats, so that very regular accounts don't alarm at every change.
-MIN_SPREAD = 0.5
 MIN_OTHER_PAYMENTS = 5
 
 _ACCOUNT_DAY = ["account_number", "transaction_date"]
@@ -24,9 +22,9 @@ _ACCOUNT_DAY = ["account_number", "transaction_date"]
 def _facets() -> dict[str, Column]:
     digits = F.floor(F.log10(1 + F.abs(F.col("amount").cast("double"))))
     return {
-        "time": F.floor(F.hour("transaction_dt") / 4),
-        "amount": F.concat_ws(":", "currency_code", F.signum("amount"), digits),
-        "country": F.col("country"),
+        "time": F.floor(F.hour("transaction_dt") / 3),
+        "amount": F.xxhash64("currency_code", digits),
+        "country": F.xxhash64("country"),
         "recipient": F.col("account_number_to"),
     }
 
@@ -35,12 +33,12 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
     """A ``score`` for each account-day with enough other payments to compare it with.
 
     A payment's surprise in a facet is minus the logarithm of its value's share on the other days.
-    A facet's score says by how many standard errors the day's mean surprise exceeds that of the
-    other days, so an account that always pays new recipients isn't unusual for doing so. ``score``
-    is the length of the vector of those that are positive, and ``main_facet`` names the greatest.
+    What counts is surprise beyond the account's usual, so always paying new recipients isn't
+    unusual. Bernstein's inequality turns that excess into a facet's score, which is about minus the
+    logarithm of the chance of such a day. ``score`` is their sum and ``main_facet`` the greatest.
     """
     facets = _facets()
-    values = F.create_map(*(c for name, value in facets.items() for c in (F.lit(name), F.xxhash64(value))))
+    values = F.create_map(*(part for name, value in facets.items() for part in (F.lit(name), value)))
     uses = (
         payments(transactions)
         .select(
@@ -51,27 +49,25 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
         .groupBy(*_ACCOUNT_DAY, "facet", "value")
         .count()
     )
-    by_facet = (
+    scores = {name: F.max(F.when(F.col("facet") == name, F.col("score"))) for name in facets}
+    named = (F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
+    return (
         _facet_scores(uses)
         .groupBy(_ACCOUNT_DAY)
         .agg(
             F.max("payments").alias("cnt_transactions"),
-            *(F.max(F.when(F.col("facet") == name, F.col("z"))).alias(f"{name}_score") for name in facets),
+            F.round(sum(scores.values()), 4).alias("score"),
+            F.greatest(*named)["name"].alias("main_facet"),
+            *(score.alias(f"{name}_score") for name, score in scores.items()),
         )
     )
-    scores = {name: F.col(f"{name}_score") for name in facets}
-    excess = sum(F.greatest(score, F.lit(0.0)) ** 2 for score in scores.values())
-    named = (F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
-    return by_facet.withColumns(
-        {"score": F.round(F.sqrt(excess), 6), "main_facet": F.greatest(*named)["name"]}
-    )
 
 
-def unusual_account_days(transactions: DataFrame, min_score: float = 3.0, per_day: int = 100) -> DataFrame:
-    """Each day's queue of the accounts that departed most from their habits, by ``day_rank``."""
+def unusual_account_days(transactions: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """All account-days that score at least ``min_score``, with their ``day_rank`` from the top."""
     departing = behaviour_scores(transactions).where(F.col("score") >= min_score)
-    order = [F.desc("score"), "account_number"]
-    return top_per_group(departing, ["transaction_date"], order, per_day, "day_rank")
+    queues = SlicedTimeline(["transaction_date"], ["place", "account_number"], [F.floor(F.col("place") * 100)])
+    return queues.with_number(departing.withColumn("place", -F.col("score")), "day_rank").drop("place")
 
 
 def _facet_scores(uses: DataFrame) -> DataFrame:
@@ -81,23 +77,23 @@ def _facet_scores(uses: DataFrame) -> DataFrame:
         return F.sum(column).over(Window.partitionBy("account_number", "facet", *keys)) - column
 
     count, familiarity = F.col("count"), F.col("familiarity")
+    paid, others, surprise = F.col("payments"), F.col("others"), F.col("surprise")
+    usual = F.try_divide(on_other_days(paid * surprise), others)
+    variance = F.try_divide(on_other_days(paid * (surprise**2 + F.col("spread"))), others) - usual**2
     days = (
         uses.withColumn("familiarity", F.log(on_other_days(count, "value") + UNSEEN_WEIGHT))
         .groupBy(*_ACCOUNT_DAY, "facet")
         .agg(
             F.sum(count).alias("payments"),
             (F.sum(count * familiarity) / F.sum(count)).alias("familiarity"),
-            (F.sum(count * familiarity**2) / F.sum(count)).alias("familiarity_squared"),
+            (F.sum(count * familiarity**2) / F.sum(count)).alias("mean_square"),
         )
-    )
-    paid, others, surprise = F.col("payments"), F.col("others"), F.col("surprise")
-    days = (
-        days.withColumn("others", on_other_days(paid))
+        .withColumns({"others": on_other_days(paid), "spread": F.col("mean_square") - familiarity**2})
         .withColumn("surprise", F.log(others + UNSEEN_WEIGHT) - familiarity)
-        .withColumn("surprise_squared", surprise**2 + F.col("familiarity_squared") - familiarity**2)
+        .withColumns({"excess": paid * (surprise - usual), "variance": F.abs(variance)})
+        .where(others >= MIN_OTHER_PAYMENTS)
     )
-    usual = F.try_divide(on_other_days(paid * surprise), others)
-    variance = F.try_divide(on_other_days(paid * F.col("surprise_squared")), others) - usual**2
-    standard_error = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)) * (1 / paid + F.try_divide(F.lit(1), others)))
-    scored = days.withColumn("z", F.round((surprise - usual) / standard_error, 6))
-    return scored.where(others >= MIN_OTHER_PAYMENTS)
+    excess, greatest_surprise = F.col("excess"), F.log1p(others / UNSEEN_WEIGHT)
+    noise = paid * F.col("variance") * (1 + paid / others)
+    score = F.when(excess > 0, excess**2 / (2 * (noise + greatest_surprise * excess / 3))).otherwise(0.0)
+    return days.withColumn("score", F.round(score, 4))

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import convert_amount
 from tallymill.operators.metrics import eligible_transactions, rate_lookup
+from tallymill.session import local_frame
 
 _FIGURES = ("cnt_transactions", "cnt_recipients", "mean_amount")
+_STORED_AS = "means array<double>, spreads array<double>, centres array<array<double>>"
 
 
 def sender_profiles(transactions: DataFrame, rates: DataFrame) -> DataFrame:
@@ -35,27 +35,41 @@ def sender_profiles(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """The scaling and the segment centres, which is all it takes to place a new sender."""
+    """All it takes to place a new sender: how its figures' logarithms are scaled, and the centres."""
 
-    pipeline: PipelineModel
+    means: list[float]
+    spreads: list[float]
+    centres: list[list[float]]
 
     @classmethod
     def train(cls, profiles: DataFrame, path: str, segments: int = 5, seed: int = 0) -> SegmentModel:
         """Learn from saved ``sender_profiles`` and store the model at a new path."""
-        points = _with_point(profiles)
-        scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-        centres = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
-        PipelineModel([scaler, centres.fit(scaler.transform(points))]).save(path)
-        return cls.load(path)
+        logarithms = [F.log1p(name) for name in _FIGURES]
+        means, spreads = profiles.agg(
+            F.array(*(F.zeroifnull(F.avg(value)) for value in logarithms)),
+            F.array(*(F.zeroifnull(F.stddev_pop(value)) for value in logarithms)),
+        ).first()
+        model = cls(means, spreads, centres=[[0.0] * len(_FIGURES)])
+        if any(spreads):
+            points = profiles.select(array_to_vector(F.array(*model._point())).alias("features"))
+            fitted = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+            model = replace(model, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+        local_frame(profiles.sparkSession, [astuple(model)], _STORED_AS).write.parquet(path)
+        return model
 
     @classmethod
-    def load(cls, path: str) -> SegmentModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
+        return cls(*spark.read.schema(_STORED_AS).parquet(path).first())
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        """Add each profile's ``segment``."""
-        return self.pipeline.transform(_with_point(profiles)).select(*profiles.columns, "segment")
+        """Add each profile's ``segment``. Higher numbers are segments that pay more often."""
+        point = self._point()
+        distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in self.centres))
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return profiles.withColumn("segment", nearest.cast("int"))
 
-
-def _with_point(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("point", array_to_vector(F.array(*map(F.log1p, _FIGURES))))
+    def _point(self) -> list[Column]:
+        return [
+            (F.log1p(name) - mean) / spread if spread else F.lit(0.0)
+            for name, mean, spread in zip(_FIGURES, self.means, self.spreads, strict=True)
+        ]

@@ -29,13 +29,15 @@ def refresh_mart(store: Store, days: Sequence[date]) -> MergeSummary:
     return merge_into(store, MART, load_increment(store, MART, rows))
 
 
-def apply_corrections(store: Store, transactions: DataFrame, rates: DataFrame) -> list[date]:
+def apply_corrections(
+    store: Store, transactions: DataFrame, rates: DataFrame, strict: bool = False
+) -> list[date]:
     """Merge late and corrected rows, then refresh and return the days whose figures can change."""
-    merge_corrections(store, transactions, rates)
+    merge_corrections(store, transactions, rates, strict)
     return refresh_stale_days(store)
 
 
-def merge_corrections(store: Store, transactions: DataFrame, rates: DataFrame) -> None:
+def merge_corrections(store: Store, transactions: DataFrame, rates: DataFrame, strict: bool = False) -> None:
     """Merge both increments, noting first which days that makes stale.
 
     Once history is merged, a second run would find nothing changed. The note is what lets it
@@ -45,8 +47,8 @@ def merge_corrections(store: Store, transactions: DataFrame, rates: DataFrame) -
         of_transactions, of_rates = run_together(
             store.spark,
             [
-                partial(Merge, store, TRANSACTIONS, transactions, scratch),
-                partial(Merge, store, RATES, rates, scratch),
+                partial(Merge, store, TRANSACTIONS, transactions, scratch, strict),
+                partial(Merge, store, RATES, rates, scratch, strict),
             ],
         )
         changed_base_rates = of_rates.keys.where(

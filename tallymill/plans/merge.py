@@ -45,10 +45,13 @@ class Merge:
     """A merge that has been worked out but not yet written.
 
     ``keys`` holds the action for each key of the increment and is readable as long as ``scratch``
-    is. The increment is read several times, so it should come from a table.
+    is. The increment is read several times, so it should come from a table. With ``strict``, a
+    repeated key is an error, be it a copy or a conflict.
     """
 
-    def __init__(self, store: Store, spec: TableSpec, increment: DataFrame, scratch: Scratch):
+    def __init__(
+        self, store: Store, spec: TableSpec, increment: DataFrame, scratch: Scratch, strict: bool = False
+    ):
         self._store = store
         self._spec = spec
         self._table = store.table(spec)
@@ -60,10 +63,8 @@ class Merge:
             .agg(F.count("*").alias("keys"), F.sum("copies").alias("rows"))
             .collect()
         )
-
-    def require_unique_keys(self) -> None:
         surplus = self.summary.row_count - self.summary.key_count()
-        if surplus:
+        if strict and surplus:
             raise RepeatedKeyError(f"{self._spec.name}: {surplus} increment rows repeat a key")
 
     def write(self, reloaded_days: Sequence[date] | None = None) -> None:
@@ -103,17 +104,11 @@ class Merge:
 
 
 def merge_into(
-    store: Store,
-    spec: TableSpec,
-    increment: DataFrame,
-    strict: bool = False,
-    reloaded_days: Sequence[date] | None = None,
+    store: Store, spec: TableSpec, increment: DataFrame, reloaded_days: Sequence[date] | None = None
 ) -> MergeSummary:
-    """Merge ``increment`` into a table. With ``strict``, any repeated key fails before a write."""
+    """Work out a ``Merge`` and write it."""
     with Scratch(store.spark) as scratch:
         merge = Merge(store, spec, increment, scratch)
-        if strict:
-            merge.require_unique_keys()
         merge.write(reloaded_days)
         return merge.summary
 

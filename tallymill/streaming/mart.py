@@ -2,7 +2,7 @@
 
 Each micro-batch logs what it adds to, or takes from, its senders' daily totals. The mart rows of
 the days it touched are then worked out from that log, so a day's sum is rounded as a whole and a
-sender counts once.
+sender counts once. Unless a job is given ``rates``, it uses the store's as they are at that moment.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tallymill.operators.metrics import (
     eligible_transactions,
     mart_figures,
 )
-from tallymill.schemas import FEED, MART, TRANSACTIONS, Field, TableSpec, bigints
+from tallymill.schemas import FEED, MART, RATES, TRANSACTIONS, Field, TableSpec, bigints
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import BatchLog, Store
 from tallymill.streaming.feed import new_winners
@@ -39,19 +39,19 @@ SENDER_CHANGES = TableSpec(
 )
 
 
-def start_mart_updates(store: Store, landing: Landing, rates: DataFrame) -> StreamingQuery:
+def start_mart_updates(store: Store, landing: Landing, rates: DataFrame | None = None) -> StreamingQuery:
     """Add typed transactions to the mart as they land. Every row counts, repeats included."""
     log = store.log(SENDER_CHANGES)
 
     def update(eligible: DataFrame, batch_id: int, scratch: Scratch) -> None:
         days = log.append(account_daily_totals(eligible), batch_id)
-        overwrite_keys(store.table(MART), scratch.save(_mart_rows(log, days, rates)))
+        overwrite_keys(store.table(MART), scratch.save(_mart_rows(store, log, days, rates)))
 
     eligible = eligible_transactions(landing.parquet(store.spark, TRANSACTIONS))
     return start(store, "mart_updates", landing, eligible.select(*_SENDER_DAY, "amount"), update)
 
 
-def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame) -> StreamingQuery:
+def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None = None) -> StreamingQuery:
     """Maintain the mart from raw records, of which only the last delivery of each key counts.
 
     A correction takes back what the record before it added. The stream owns the mart's days: a
@@ -67,12 +67,14 @@ def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame) -> Stre
             {name: -F.col(name) for name in _FIGURES}
         )
         days = log.append(added.unionByName(taken_back), batch_id)
-        store.table(MART).replace_days(_mart_rows(log, days, rates), days)
+        store.table(MART).replace_days(_mart_rows(store, log, days, rates), days)
 
     return start(store, FEED_STREAM, landing, landing.parquet(store.spark, FEED), update)
 
 
-def _mart_rows(log: BatchLog, days: Sequence[date], rates: DataFrame) -> DataFrame:
+def _mart_rows(store: Store, log: BatchLog, days: Sequence[date], rates: DataFrame | None) -> DataFrame:
+    if rates is None:
+        rates = store.table(RATES).read(days)
     accounts = (
         log.read(days)
         .groupBy(*_SENDER_DAY)
