@@ -39,15 +39,16 @@ MISSING_MARKERS = (
 
 # Spark's casts are more lenient than a load should be (they read "2022" as a date), so text has to
 # match one of these forms first.
-UUID_FORM = "[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+UUID_FORM = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
 INTEGER_FORM = " *[+-]?[0-9]+(?:[.]0+)? *"
 DECIMAL_FORM = " *[+-]?[0-9]+(?:[.][0-9]+)? *"
 TIME_FORM = (
-    "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     "(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     "(?:[.][0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?"
 )
 _THROUGH_MILLISECONDS = ".{10}(?:.{9}(?:[.][0-9]{1,3})?)?"
+_USUAL_TIME_BYTES = len("2022-10-01 12:00:00.000")
 
 
 def null_if_missing(raw: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -70,8 +71,10 @@ def typed_value(text: Column, field: Field) -> Column:
         return F.when(_has_form(text, INTEGER_FORM), whole_part.try_cast("bigint"))
     if field.numeric:
         return F.when(_has_form(text, DECIMAL_FORM), text.try_cast(field.type))
-    pattern = rf"\A(?!0000)(?={TIME_FORM}\z){_THROUGH_MILLISECONDS}"
-    return F.regexp_substr(text, F.lit(pattern)).try_cast(field.type)
+    cut = F.when(F.octet_length(text) == _USUAL_TIME_BYTES, text).otherwise(
+        F.regexp_extract(text, _THROUGH_MILLISECONDS, 0)
+    )
+    return F.when(_has_form(text, TIME_FORM), cut.try_cast(field.type))
 
 
 def fault(text: Column, value: Column, field: Field) -> Column:

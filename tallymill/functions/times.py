@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
+DAY_MS = 24 * HOUR_MS
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -31,6 +32,10 @@ def from_millis(millis: Column) -> Column:
     return plus_millis(_origin(), millis)
 
 
+def day_of_millis(millis: Column) -> Column:
+    return F.date_add(_origin().cast("date"), floor_div(millis, DAY_MS).cast("int"))
+
+
 def plus_millis(time: Column, millis: Column | int) -> Column:
     return time + _millisecond() * millis
 

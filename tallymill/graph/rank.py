@@ -12,12 +12,16 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import union_all
 from tallymill.operators.metrics import payments
-from tallymill.sources.scratch import Scratch, materialize
+from tallymill.session import session_like
+from tallymill.sources.scratch import Scratch
 
 # A sender with more recipients than this has its links dealt to several lanes, and so tasks.
 LINKS_PER_LANE = 100_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def account_rank(
     transactions: DataFrame,
@@ -31,75 +35,77 @@ def account_rank(
     otherwise it jumps to any account. Iteration stops once no score can be off by more than the
     relative ``tolerance``.
     """
-    steps_per_check = math.ceil(1 / (1 - damping))
-    with Scratch(transactions.sparkSession) as scratch, _Walk(transactions, links_per_lane, scratch) as walk:
-        visits = walk.accounts.select("account", F.lit(1.0).alias("visits"))
-        while True:
-            for _ in range(steps_per_check - 1):
-                visits = walk.step(visits, damping)
-            before = scratch.save(visits)
-            state = scratch.save(
-                walk.accounts.select("account")
-                .join(before.toDF("account", "before"), "account", "left")
-                .join(walk.step(before, damping), "account", "left")
-                .fillna(1.0)
-            )
-            check = _measure(state)
-            if not check.accounts or _error_bound(check, damping) <= tolerance:
-                score = (F.col("visits") / check.total).alias("score")
-                return materialize(state.select(F.col("account").alias("account_number"), score))
-            # Scaling the inflow until the changes cancel out removes the slowest part of the error.
-            scaled = 1 + (F.col("visits") - 1) / (1 - check.mean_change)
-            visits = state.select("account", scaled.alias("visits"))
-
-
-class _Walk:
-    """The links, cached in the partitions where each step needs them so that they never move."""
-
-    def __init__(self, transactions: DataFrame, links_per_lane: int, scratch: Scratch):
-        pairs = scratch.save(
-            payments(transactions)
-            .where(F.col("account_number_from") != F.col("account_number_to"))
-            .groupBy("account_number_from", "account_number_to")
-            .count()
-            .toDF("account", "recipient", "payments")
-        )
-        self.accounts = scratch.save(
-            pairs.unionByName(pairs.select(F.col("recipient").alias("account")), allowMissingColumns=True)
-            .groupBy("account")
-            .agg(F.sum("payments").alias("sent"), F.ceil(F.count("payments") / links_per_lane).alias("lanes"))
-        )
-        self._hubs = self.accounts.where(F.col("lanes") > 1).select("account", "lanes")
-        self._key = ["account"]
-        if not self._hubs.isEmpty():
-            self._hubs, self._key = scratch.save(self._hubs), ["account", "lane"]
-        self._links = (
-            pairs.join(self.accounts, "account")
-            .withColumn("lane", F.pmod(F.xxhash64("recipient"), "lanes"))
-            .select(*self._key, "recipient", (F.col("payments") / F.col("sent")).alias("share"))
-            .repartition(*self._key)
-            .sortWithinPartitions(self._key)
-        )
-
-    def __enter__(self) -> _Walk:
-        self._links.persist()
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self._links.unpersist()
-
-    def step(self, visits: DataFrame, damping: float) -> DataFrame:
-        """The next visits of the accounts that receive anything; all others stay at 1."""
-        if "lane" in self._key:
-            lanes = F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)
-            visits = visits.join(self._hubs, "account", "left").withColumn("lane", F.explode(lanes))
-        passed_on = F.coalesce("visits", F.lit(1.0)) * F.col("share")
-        return (
-            self._links.join(visits.hint("merge"), self._key, "left")
-            .groupBy("recipient")
-            .agg(1 + damping * F.sum(passed_on))
-            .toDF("account", "visits")
-        )
+    spark = transactions.sparkSession
+    # All steps have the same sizes, so planning each anew at run time would only cost time.
+    loop = session_like(spark, {"spark.sql.adaptive.enabled": "false"})
+    with Scratch(spark) as scratch, Scratch(loop) as loop_scratch:
+        links = loop_scratch.save(_links(transactions, links_per_lane, scratch))
+        link_count, most_lanes = links.agg(F.count("*"), F.max("lanes")).first()
+        key = ["account"] if most_lanes == 1 else ["account", "lane"]
+        tasks = max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        loop.conf.set(_PARTITIONS, min(tasks, 2 + link_count // LINKS_PER_LANE))
+
+        start = links.dropna(subset="lanes").select("account", "lanes", F.lit(1.0).alias("visits"))
+        links = links.repartition(*key).sortWithinPartitions(key).persist()
+        try:
+            scores = _iterate(start, links, key, damping, tolerance, loop_scratch)
+        finally:
+            links.unpersist()
+        return Scratch(spark).save(scores)
+
+
+def _links(transactions: DataFrame, links_per_lane: int, scratch: Scratch) -> DataFrame:
+    """Each sender and recipient with the ``share`` of the sender's payments between them.
+
+    Every account also has a link to itself with no share, which keeps it in every step's result and
+    holds its number of ``lanes``.
+    """
+    pairs = scratch.save(
+        payments(transactions)
+        .where(F.col("account_number_from") != F.col("account_number_to"))
+        .groupBy("account_number_from", "account_number_to")
+        .count()
+        .toDF("account", "recipient", "payments")
+    )
+    lanes = F.greatest(F.ceil(F.count("payments") / links_per_lane), F.lit(1))
+    accounts = scratch.save(
+        union_all([pairs, pairs.select(F.col("recipient").alias("account"))])
+        .groupBy("account")
+        .agg(F.sum("payments").alias("sent"), lanes.alias("lanes"))
+    )
+    outward = pairs.join(accounts, "account").select(
+        "account",
+        "recipient",
+        F.pmod(F.xxhash64("recipient"), "lanes").alias("lane"),
+        (F.col("payments") / F.col("sent")).alias("share"),
+    )
+    to_itself = accounts.selectExpr("account", "account AS recipient", "0 AS lane", "0 AS share", "lanes")
+    return union_all([outward, to_itself])
+
+
+def _iterate(
+    state: DataFrame, links: DataFrame, key: list[str], damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """The links stay cached where they are joined, so a step shuffles only summed visits."""
+    visits, lanes = F.col("visits"), F.col("lanes")
+    each_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    next_state = [
+        (1 + damping * F.sum(visits * F.col("share"))).alias("visits"),
+        F.max(F.when(lanes.isNotNull(), visits)).alias("before"),
+        F.max(lanes).alias("lanes"),
+    ]
+    while True:
+        for _ in range(math.ceil(1 / (1 - damping))):
+            if "lane" in key:
+                state = state.withColumn("lane", each_lane)
+            sent = links.join(state.selectExpr(*key, "visits").hint("merge"), key)
+            state = sent.groupBy("recipient").agg(*next_state).withColumnRenamed("recipient", "account")
+        state = scratch.save(state)
+        check = _measure(state)
+        if not check.accounts or _error_bound(check, damping) <= tolerance:
+            return state.select("account", visits / check.total).toDF("account_number", "score")
+        # Scaling the inflow until the changes cancel out removes the slowest part of the error.
+        state = state.withColumn("visits", 1 + (visits - 1) / (1 - check.mean_change))
 
 
 def _measure(state: DataFrame) -> Row:

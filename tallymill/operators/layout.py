@@ -1,4 +1,4 @@
-"""How a table's rows are dealt out to files. Both layouts order every file by time."""
+"""How a table's rows are dealt out to files. All layouts order every file by time."""
 
 from __future__ import annotations
 
@@ -29,7 +29,12 @@ def balanced(rows: DataFrame, spec: TableSpec) -> DataFrame:
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, spec.day_column)
     else:
         rows = rows.hint("rebalance", spec.day_column)
-    return rows.sortWithinPartitions(spec.day_column, spec.time_column, *spec.key)
+    return unshuffled(rows, spec)
+
+
+def unshuffled(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """A file per task and day, for rows of one day that are already spread evenly."""
+    return rows.sortWithinPartitions(spec.day_column, spec.time_column)
 
 
 def clustered(rows: DataFrame, spec: TableSpec) -> DataFrame:

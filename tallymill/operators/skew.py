@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Narrow rows up to this count take some tens of megabytes on each executor.
+# Rows as wide as a transaction take about 100 MB on each executor at this count, and so do four
+# times as many 64-bit hashes.
 MAX_BROADCAST_ROWS = 500_000
+_HASHES_PER_ROW = 4
 
 # A key is hot if it has this many rows and is among the most frequent.
 HOT_KEY_ROWS = 50_000
@@ -16,13 +18,20 @@ MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.002
 
 
-def fits_broadcast(row_count: int) -> bool:
-    return row_count <= MAX_BROADCAST_ROWS
-
-
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for broadcast if they are few; a join shuffles them otherwise."""
-    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], other_count: int) -> DataFrame:
+    """At least those ``rows`` that share a key with the counted ``others``, found without a shuffle.
+
+    Few others are broadcast as hashes and leave little else. With many, all rows stay.
+    """
+    if other_count > MAX_BROADCAST_ROWS * _HASHES_PER_ROW:
+        return rows
+    hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_hash")))
+    return rows.withColumn("_hash", F.xxhash64(*keys)).join(hashes, "_hash", "left_semi").drop("_hash")
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:

@@ -18,14 +18,14 @@ from tallymill.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each value of ``keys``, in the ascending and tie-free ``order``."""
+    """The rows of each value of ``keys``, in ascending ``order``. Only copies may tie."""
 
     keys: Sequence[str]
     order: Sequence[str]
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows, within the shuffle that the windows need anyway."""
-        return rows.repartition(*self.keys).distinct()
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """For steps that ignore repeated rows: drop them if they could overload a slice."""
+        return rows
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         return rows.withColumn(name, F.lag(value).over(self._window()))
@@ -76,7 +76,7 @@ class SlicedTimeline(Timeline):
 
     slices: Sequence[Column]
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -55,42 +55,41 @@ def compare_keys(history: DataFrame, increment: DataFrame, spec: TableSpec) -> D
     )
 
 
-def agreed_values(increment: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key that isn't withheld, with its values in the struct ``new``."""
+def agreed_rows(increment: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row for each key of the increment that isn't withheld."""
     values = F.struct(*spec.values)
     return (
         increment.groupBy(*spec.key)
-        .agg(F.min(values).alias("new"), F.max(values).alias("greatest"))
-        .where(F.col("new") == F.col("greatest"))
-        .drop("greatest")
+        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+        .where(F.col("least") == F.col("greatest"))
+        .select(*spec.key, "least.*")
     )
 
 
+def as_new_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The key and a struct ``new`` of the other columns, ready to be joined to history."""
+    return rows.select(*spec.key, F.struct(*spec.values).alias("new"))
+
+
 def upsert(history: DataFrame, increment: DataFrame, spec: TableSpec) -> DataFrame:
     """History with the increment merged in and every row labelled with its ``action``."""
-    agreed = agreed_values(increment, spec)
+    agreed = agreed_rows(increment, spec)
     known_keys = history.select(*spec.key).distinct()
-    return _merged(history, agreed, agreed.join(known_keys, list(spec.key), "left_anti"), spec)
-
-
-def apply_keys(history: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
-    """``upsert`` for a caller that already has the result of ``compare_keys``."""
+    return overlay(history, agreed, agreed.join(known_keys, list(spec.key), "left_anti"), spec)
 
-    def having(*actions: str) -> DataFrame:
-        new = F.struct(*spec.values).alias("new")
-        return keys.where(F.col("action").isin(*actions)).select(*spec.key, new)
 
-    return _merged(history, having(UPDATE, UNCHANGED), having(INSERT), spec)
+def overlay(history: DataFrame, matches: DataFrame, inserts: DataFrame, spec: TableSpec) -> DataFrame:
+    """History overwritten by ``matches``, one per key, plus ``inserts``, each row with its ``action``.
 
-
-def _merged(history: DataFrame, matches: DataFrame, inserts: DataFrame, spec: TableSpec) -> DataFrame:
-    """A left join plus the inserts: Spark can split a hot key of that, but not of a full join."""
-    old, new = F.struct(*spec.values), F.col("new")
-    action = F.when(new.isNull(), RETAINED).when(new == old, UNCHANGED).otherwise(UPDATE)
-    stored = history.join(matches, list(spec.key), "left").select(
-        *spec.key,
-        *(F.when(new.isNull(), F.col(name)).otherwise(new[name]).alias(name) for name in spec.values),
-        action.alias("action"),
+    It is a left join and a union, because Spark can't split a hot key of a full outer join.
+    """
+    new = F.col("new")
+    unmatched = new.isNull()
+    values = (F.when(unmatched, F.col(name)).otherwise(new[name]).alias(name) for name in spec.values)
+    action = F.when(unmatched, RETAINED).when(new == F.struct(*spec.values), UNCHANGED).otherwise(UPDATE)
+    return (
+        history.join(as_new_values(matches, spec), list(spec.key), "left")
+        .select(*spec.key, *values, action.alias("action"))
+        .unionByName(inserts.select(*spec.columns, F.lit(INSERT).alias("action")))
+        .select(*spec.columns, "action")
     )
-    inserted = inserts.select(*spec.key, "new.*", F.lit(INSERT).alias("action"))
-    return stored.unionByName(inserted).select(*spec.columns, "action")

@@ -29,7 +29,8 @@ def record_day(spec: TableSpec) -> Column:
 
 def day_slice(records: DataFrame, spec: TableSpec, days: Iterable[date]) -> DataFrame:
     """The raw records of some days, found without typing any other field."""
-    return records.where(record_day(spec).isin(list(days)))
+    written_day = F.substring(spec.time_column, 1, 10).isin([str(day) for day in days])
+    return records.where(F.when(written_day, record_day(spec)).isNotNull())
 
 
 def type_fields(

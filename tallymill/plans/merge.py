@@ -10,13 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import rows_per_day, with_day
-from tallymill.operators.skew import fits_broadcast
-from tallymill.operators.upsert import CHANGES, WITHHELD, RepeatedKeyError, apply_keys, compare_keys
+from tallymill.operators.layout import balanced, rows_per_day, with_day
+from tallymill.operators.skew import broadcast_if_small, possible_matches
+from tallymill.operators.upsert import (
+    INSERT,
+    RETAINED,
+    UNCHANGED,
+    UPDATE,
+    WITHHELD,
+    RepeatedKeyError,
+    compare_keys,
+    overlay,
+)
 from tallymill.schemas import TableSpec
 from tallymill.session import run_together
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.store import Store
+from tallymill.sources.store import Layout, Store
 
 
 @dataclass(frozen=True)
@@ -67,8 +76,16 @@ class Merge:
         if strict and surplus:
             raise RepeatedKeyError(f"{self._spec.name}: {surplus} increment rows repeat a key")
 
+    def labelled(self, history: DataFrame) -> DataFrame:
+        """The rows that the merge makes of ``history``, the table's rows before it, with their action."""
+        touched = F.col(self._spec.time_column).cast("date").isin(self.summary.days())
+        matches = self._with_action(UPDATE, UNCHANGED)
+        matches = broadcast_if_small(matches, self.summary.key_count(UPDATE, UNCHANGED))
+        merged = overlay(history.where(touched), matches, self._with_action(INSERT), self._spec)
+        return merged.unionByName(history.where(~touched).withColumn("action", F.lit(RETAINED)))
+
     def write(self, reloaded_days: Sequence[date] | None = None) -> None:
-        """Rewrite the days with an insert or update, and store the rows of withheld keys.
+        """Rewrite the days with an update, add inserts to the others, and store the rows of withheld keys.
 
         Earlier withheld rows stay until their key is delivered again. If the increment is all there
         is for ``reloaded_days``, they are replaced for those days.
@@ -77,18 +94,19 @@ class Merge:
         run_together(self._store.spark, steps)
 
     def _compare(self) -> DataFrame:
-        key = list(self._spec.key)
         sizes = rows_per_day(self._increment, self._spec)
         history = self._table.read_for_update(sizes)
-        if fits_broadcast(sum(sizes.values())):
-            history = history.join(F.broadcast(self._increment.select(key)), key, "left_semi")
+        history = possible_matches(history, self._increment, self._spec.key, sum(sizes.values()))
         return compare_keys(history, self._increment, self._spec).where(F.col("copies") > 0)
 
+    def _with_action(self, *actions: str) -> DataFrame:
+        return self.keys.where(F.col("action").isin(*actions))
+
     def _write_changes(self) -> None:
-        days = self.summary.days(*CHANGES)
-        if days:
-            changes = self.keys.where(F.col("action").isin(*CHANGES))
-            self._table.replace_days(apply_keys(self._table.read(days), changes, self._spec), days)
+        updated_days = self.summary.days(UPDATE)
+        updates = broadcast_if_small(self._with_action(UPDATE), self.summary.key_count(UPDATE))
+        rows = overlay(self._table.read(updated_days), updates, self._with_action(INSERT), self._spec)
+        self._table.replace_days(rows, updated_days, add_to=self.summary.days(INSERT))
 
     def _write_withheld(self, reloaded_days: Sequence[date] | None) -> None:
         table, key = self._store.withheld(self._spec), list(self._spec.key)
@@ -97,7 +115,8 @@ class Merge:
         days = earlier.union(self.summary.days(WITHHELD))
         if not days:
             return
-        rows = self._increment.join(self.keys.where(F.col("action") == WITHHELD), key, "left_semi")
+        conflicts = broadcast_if_small(self._with_action(WITHHELD), self.summary.key_count(WITHHELD))
+        rows = self._increment.join(conflicts, key, "left_semi")
         if reloaded_days is None:
             rows = rows.unionByName(table.read(earlier).join(self.keys, key, "left_anti"))
         table.replace_days(rows, days)
@@ -113,8 +132,8 @@ def merge_into(
         return merge.summary
 
 
-def load_increment(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def load_increment(store: Store, spec: TableSpec, rows: DataFrame, layout: Layout = balanced) -> DataFrame:
     """Make ``rows`` the table's whole increment and return them as stored."""
     increment = store.increment(spec)
-    increment.replace_all(rows)
+    increment.replace_all(rows, layout)
     return increment.read()

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import compute_once, union_all
+from tallymill.operators.layout import balanced, unshuffled
 from tallymill.operators.upsert import INSERT, UNCHANGED, UPDATE, WITHHELD
 from tallymill.operators.validation import check_records, is_valid, record_day
 from tallymill.plans.merge import MergeSummary, load_increment, merge_into
 from tallymill.reports.deliveries import fatal_faults
 from tallymill.schemas import RATES, TRANSACTIONS
 from tallymill.session import run_together
-from tallymill.sources.csv_files import CsvFiles, Locations, without_headers
+from tallymill.sources.csv_files import CsvFiles, Locations, repeated_headers
 from tallymill.sources.scratch import Scratch, materialize
 from tallymill.sources.store import Store
 
@@ -61,13 +62,13 @@ def import_source(
     Records whose day can't be read are rejected under ``undated_day``, by default the first day.
     If that is not one of ``days``, they are left to the load that covers it.
     """
-    spec = files.spec
+    spec, layout = files.spec, unshuffled if len(days) == 1 else balanced
     with Scratch(store.spark) as scratch:
-        records, records_read = _sift(files, days, undated_day or min(days), scratch)
+        records, records_read = _sift(files, days, undated_day or min(days), scratch, wanted=F.lit(True))
         rejects = records.where(~is_valid())
 
         def merge() -> MergeSummary:
-            increment = load_increment(store, spec, records.where(is_valid()))
+            increment = load_increment(store, spec, records.where(is_valid()), layout)
             return merge_into(store, spec, increment, reloaded_days=days)
 
         merged, rejected, _ = run_together(
@@ -112,22 +113,25 @@ def strict_import(
 def quarantine_source(store: Store, files: CsvFiles, days: Sequence[date]) -> None:
     """Store the rejects that an import of ``days`` would store, without loading anything."""
     with Scratch(store.spark) as scratch:
-        records, _ = _sift(files, days, min(days), scratch)
-        store.rejects(files.spec).replace_days(records.where(~is_valid()), days)
+        rejects, _ = _sift(files, days, min(days), scratch, wanted=~is_valid())
+        store.rejects(files.spec).replace_days(rejects, days)
 
 
 def _sift(
-    files: CsvFiles, days: Sequence[date], undated_day: date, scratch: Scratch
+    files: CsvFiles, days: Sequence[date], undated_day: date, scratch: Scratch, wanted: Column
 ) -> tuple[DataFrame, int]:
-    """The checked records of ``days`` and the number of all records, from one pass over the files.
+    """The ``wanted`` checked records of ``days`` and the number of all records, from one pass.
 
-    Of another day's record only the time is read. The pass has no shuffle, so Spark counts each
-    line once even if tasks are retried.
+    Of another day's record only the time is read. The count is taken in the stage that writes, where
+    Spark counts each line once even if tasks are retried.
     """
+    in_load, like_header = F.col("load_date").isin(list(days)), F.isnotnull("header_of")
     seen = Observation()
-    lines = files.scan().observe(seen, F.count("*").alias("lines"))
+    lines = files.scan().observe(seen, F.count("*").alias("lines"), F.count_if(like_header).alias("headers"))
     lines = compute_once(lines, {"load_date": F.coalesce(record_day(files.spec), F.lit(undated_day))})
-    in_load = F.col("load_date").isin(list(days))
-    checked = check_records(lines.where(in_load | F.isnotnull("header_of")), files.spec)
-    records = without_headers(scratch.save(checked.drop("raw"))).where(in_load)
+    checked = check_records(lines.where(in_load | like_header), files.spec).drop("raw")
+    saved = scratch.save(checked.where(wanted | like_header))
+    records = saved.where(~like_header)
+    if seen.get["headers"] > files.header_lines:
+        records = records.unionByName(scratch.save(repeated_headers(saved).where(in_load & wanted)))
     return records, seen.get["lines"] - files.header_lines

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.metrics import global_metrics
-from tallymill.operators.upsert import apply_keys
 from tallymill.operators.validation import check_records, reject_split
 from tallymill.plans.feed import replay_rejects
 from tallymill.plans.mart import apply_corrections
@@ -37,7 +36,7 @@ def _merge_and_label(history: DataFrame, increment: DataFrame, spec: TableSpec)
     spark = history.sparkSession
     merge = Merge(bulk_load(new_store(spark), {spec: history}), spec, increment, Scratch(spark))
     merge.write()
-    return apply_keys(history, merge.keys, spec)
+    return merge.labelled(history)
 
 
 def upsert_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:

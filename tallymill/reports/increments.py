@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import converted_total
+from tallymill.operators.columns import union_all
 from tallymill.operators.layout import rows_per_day
 from tallymill.operators.metrics import DAY_AND_CURRENCY, daily_turnover, rate_lookup, transaction_day
-from tallymill.operators.upsert import RepeatedKeyError, agreed_values, upsert
+from tallymill.operators.skew import possible_matches
+from tallymill.operators.upsert import RepeatedKeyError, agreed_rows, as_new_values, upsert
 from tallymill.schemas import RATES, TRANSACTIONS, TableSpec
 from tallymill.sources.scratch import materialize
 
@@ -35,7 +37,7 @@ def repeated_keys(
     )
     if strict and not repeated.isEmpty():
         raise RepeatedKeyError(f"{spec.name}: the increment repeats {repeated.count()} keys")
-    stored = history.join(repeated, key, "left_semi").groupBy(key).count()
+    stored = _within_reach(history, repeated, spec).groupBy(key).count()
     return repeated.join(stored, key, "left").select(
         *repeated.columns, F.zeroifnull("count").alias("history_rows")
     )
@@ -52,7 +54,8 @@ def change_log(history: DataFrame, increment: DataFrame, spec: TableSpec) -> Dat
         for name in spec.values
     ]
     return (
-        history.join(agreed_values(increment, spec), list(spec.key))
+        _within_reach(history, increment, spec)
+        .join(as_new_values(agreed_rows(increment, spec), spec), list(spec.key))
         .select(*spec.key, F.inline(F.array(*changes)))
         .where(F.col("old_value") != F.col("new_value"))
         .distinct()
@@ -72,13 +75,22 @@ def restatement_impact(
     """
     days = {*rows_per_day(transaction_increment, TRANSACTIONS), *rows_per_day(rate_increment, RATES)}
     stored = transactions.where(transaction_day().isin(sorted(days)))
+    outgoing = materialize(_within_reach(transactions, transaction_increment, TRANSACTIONS))
+    incoming = upsert(outgoing, transaction_increment, TRANSACTIONS)
 
-    def turnover(rows: DataFrame, when: str) -> DataFrame:
-        names = {"amount_local": f"local_{when}", "cnt_transactions": f"cnt_{when}"}
-        return daily_turnover(rows).withColumnsRenamed(names)
+    def weighted(rows: DataFrame, before: int, after: int) -> DataFrame:
+        return daily_turnover(rows).withColumns({"before": F.lit(before), "after": F.lit(after)})
 
-    merged = upsert(stored, transaction_increment, TRANSACTIONS)
-    totals = turnover(stored, "before").join(turnover(merged, "after"), DAY_AND_CURRENCY, "full")
+    def figures(when: str) -> list[Column]:
+        count = F.sum(F.col(when) * F.col("cnt_transactions"))
+        amount = F.when(count > 0, F.sum(F.col(when) * F.col("amount_local")))
+        return [count.alias(f"cnt_{when}"), amount.alias(f"local_{when}")]
+
+    totals = (
+        union_all([weighted(stored, 1, 1), weighted(outgoing, 0, -1), weighted(incoming, 0, 1)])
+        .groupBy(DAY_AND_CURRENCY)
+        .agg(*figures("before"), *figures("after"))
+    )
     totals = rate_lookup(totals, rates).withColumnRenamed("rate", "old_rate")
     totals = rate_lookup(totals, upsert(rates, rate_increment, RATES))
     return totals.select(
@@ -86,10 +98,17 @@ def restatement_impact(
         converted_total(F.col("local_before"), F.col("old_rate")).alias("total_before"),
         converted_total(F.col("local_after"), F.col("old_rate")).alias("total_old_rates"),
         converted_total(F.col("local_after"), F.col("rate")).alias("total_after"),
-        F.zeroifnull("cnt_before").alias("cnt_before"),
-        F.zeroifnull("cnt_after").alias("cnt_after"),
+        "cnt_before",
+        "cnt_after",
     ).where(
         (F.col("cnt_before") != F.col("cnt_after"))
         | ~F.equal_null("total_before", "total_old_rates")
         | ~F.equal_null("total_old_rates", "total_after")
     )
+
+
+def _within_reach(history: DataFrame, increment: DataFrame, spec: TableSpec) -> DataFrame:
+    """History without most of the rows that share no key with the increment."""
+    sizes = rows_per_day(increment, spec)
+    on_its_days = history.where(F.col(spec.time_column).cast("date").isin(sorted(sizes)))
+    return possible_matches(on_its_days, increment, spec.key, sum(sizes.values()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR_MS, from_millis, to_millis
+from tallymill.functions.times import HOUR_MS, day_of_millis, to_millis
 from tallymill.operators.groups import top_per_group
 from tallymill.operators.metrics import (
     DAY_AND_CURRENCY,
@@ -90,11 +90,12 @@ def status_transitions(transactions: DataFrame) -> DataFrame:
 
 
 def _moves(marks: DataFrame, newest_first: Timeline) -> DataFrame:
+    mark = F.struct("age", "status")
     return (
-        newest_first.with_next(newest_first.distinct(marks), "before", F.struct("age", "status"))
-        .where(F.isnotnull("before"))
+        newest_first.with_next(newest_first.thin_copies(marks), "before", mark)
+        .where(F.col("before") != mark)
         .select(
-            from_millis(-F.col("age")).cast("date").alias("transaction_date"),
+            day_of_millis(-F.col("age")).alias("transaction_date"),
             F.col("before.status").alias("from_status"),
             F.col("status").alias("to_status"),
             (F.col("before.age") - F.col("age")).alias("duration"),

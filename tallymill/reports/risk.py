@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR_MS, MINUTE_MS, floor_div, from_millis, to_millis
+from tallymill.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    day_of_millis,
+    floor_div,
+    from_millis,
+    to_millis,
+)
 from tallymill.operators.metrics import payments
 from tallymill.operators.quantiles import exact_quantiles, quantile_position
 from tallymill.operators.skew import find_hot_keys, thin_sample
@@ -69,16 +77,16 @@ def sender_velocity(transactions: DataFrame) -> DataFrame:
     def payments_until(offset_ms: int) -> Column:
         return F.zeroifnull(F.sum("count").over(by_time.rangeBetween(_START, offset_ms)))
 
-    time = from_millis(F.col("ms"))
+    busiest_then_earliest = F.col("in_hour") * DAY_MS - F.col("ms")
     return (
         _in_slots(instants, HOUR_MS, HOUR_MS)
         .withColumn("in_hour", payments_until(0) - payments_until(-HOUR_MS))
         .where("at_home")
-        .groupBy("account_number_from", time.cast("date").alias("transaction_date"))
+        .groupBy("account_number_from", day_of_millis(F.col("ms")).alias("transaction_date"))
         .agg(
             F.sum("count").alias("cnt_transactions"),
             F.max("in_hour").alias("peak_hour_count"),
-            from_millis(F.max_by("ms", F.struct("in_hour", -F.col("ms")))).alias("peak_dt"),
+            from_millis(F.max_by("ms", busiest_then_earliest)).alias("peak_dt"),
         )
     )
 

@@ -17,6 +17,8 @@ SETTINGS = {
     # Heavy days and hot join keys are split at run time, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a call site for each column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -29,6 +31,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster with some settings changed, leaving the first as it is."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps at once, so that one's stragglers don't idle the cluster.
 

@@ -106,7 +106,8 @@ class CsvFiles:
     def scan(self) -> DataFrame:
         """``records`` in a single pass, with the headers still in.
 
-        It is meant for jobs that save what they scan and then apply ``without_headers`` to that.
+        A line that equals its file's header has that file in ``header_of``, and null otherwise.
+        This is meant for jobs that save what they scan and then apply ``without_headers`` to that.
         """
         return self._split(self._labelled_lines())
 
@@ -159,14 +160,17 @@ def text_lines(text: DataFrame) -> DataFrame:
 
 
 def without_headers(rows: DataFrame) -> DataFrame:
-    """Drop one copy of each file's header. Further copies, lower in the file, are records.
+    """The records among scanned rows."""
+    return rows.where(F.isnull("header_of")).unionByName(repeated_headers(rows)).drop("header_of")
 
-    A scan doesn't number its lines, so the copies are counted instead.
+
+def repeated_headers(rows: DataFrame) -> DataFrame:
+    """The copies of a header lower in its file, which are records.
+
+    A scan doesn't number its lines, so all lines that equal their header are counted, less one.
     """
-    is_header = F.col("header_of").isNotNull()
-    copies = rows.where(is_header).groupBy(*rows.columns).count().where(F.col("count") > 1)
-    repeats = repeat_rows(copies, F.col("count") - 1).drop("count")
-    return rows.where(~is_header).unionByName(repeats).drop("header_of")
+    copies = rows.where(F.isnotnull("header_of")).groupBy(*rows.columns).count()
+    return repeat_rows(copies.where(F.col("count") > 1), F.col("count") - 1).drop("count")
 
 
 def _field_for(column_index: int) -> Column:

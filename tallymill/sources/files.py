@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from copy import copy
 
-_PATH_CLASS = "org.apache.hadoop.fs.Path"
+from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder given by a path or URI, such as ``s3a://bucket/store`` or ``/mnt/store``."""
+    """A file or folder given by a path or URI, such as ``hdfs:///data/store`` or ``/mnt/store``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = path.rstrip("/")
-        self._path = self._java(_PATH_CLASS)(path)
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path.getFileSystem(self._settings)
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        self._text, self._path = path.rstrip("/"), self._new_path(path)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self}/{child}")
+    def __truediv__(self, relative: str) -> Location:
+        child = copy(self)
+        child._text = f"{self}/{relative}"
+        child._path = self._new_path(child._text)
+        return child
 
     @property
     def uri(self) -> str:
         """The spelling that Spark's ``_metadata.file_path`` column uses."""
-        return self._java(_PATH_CLASS)(self._path.toString()).toUri().toString()
+        return self._new_path(self._path.toString()).toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -35,7 +37,8 @@ class Location:
         """The entries of this folder in order; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        return sorted(path.getName() for path in paths)
 
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
@@ -48,7 +51,7 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def create(self, content: bytes = b"") -> None:
+    def create(self, content: bytes) -> None:
         """Write a new small file; an existing one is an error."""
         stream = self._fs.create(self._path, False)
         try:
@@ -58,7 +61,7 @@ class Location:
 
     def first_line(self) -> str | None:
         """The first line of a plain or compressed UTF-8 file, or None if the file is empty."""
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
         codec = codecs.getCodec(self._path)
         stream = self._fs.open(self._path)
         try:
@@ -71,20 +74,23 @@ class Location:
         return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
     def _java(self, class_name: str):
-        return getattr(self._spark.sparkContext._jvm, class_name)
+        return getattr(self._jvm, class_name)
 
 
-class OwnFolder(Location):
-    """A folder that this process has just created, and therefore the only kind it may remove."""
+class TemporaryFolder:
+    """A folder that this object creates, and removes on request or when the application ends.
+
+    It refuses a path that exists, so it can never remove anything that was there before.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
+        self.path = path
+        self._folder = Location(spark, path)
+        if self._folder.exists():
             raise FileExistsError(path)
-        self.make_folder()
+        self._folder.make_folder()
+        self._folder._fs.deleteOnExit(self._folder._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+        self._folder._fs.delete(self._folder._path, True)
+        self._folder._fs.cancelDeleteOnExit(self._folder._path)

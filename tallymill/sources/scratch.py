@@ -12,7 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.files import OwnFolder
+from tallymill.sources.files import TemporaryFolder
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
@@ -38,8 +38,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = OwnFolder(spark, new_shared_path(spark, "scratch"))
-        self._folder.remove_at_exit()
+        self._folder = TemporaryFolder(spark, new_shared_path(spark, "scratch"))
 
     def __enter__(self) -> Scratch:
         return self
@@ -49,7 +48,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back by this scratch's session."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -1,20 +1,21 @@
 """The store: one folder of plain Parquet tables, each divided into a subfolder per day.
 
 Parquet can't be changed in place, and Spark's overwrite drops a day before its replacement is in.
-So every write is staged first and then swapped in, folder by folder::
+So Spark writes to a staging folder, and the result is then swapped in by renaming::
 
     <table>/<day column>=<day>/     what readers see
     _writes/<table>/<write>/new/    staged days
     _writes/<table>/<write>/old/    the days that they replaced, kept as an undo trail
-    _pending/<table>/<write>        present from the end of staging to the end of the swap
+    _pending/<table>.json           the renames of a swap that is under way
 
-A stop before the marker exists has changed nothing; after it, the next writer finishes the swap.
-A table may have only one writer at a time.
+A stop before the list of renames exists has changed nothing; after it, the next writer finishes
+them. This needs storage with atomic renames, and one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
@@ -42,85 +43,97 @@ class UnfinishedWriteError(RuntimeError):
 
 
 class _StagedTable:
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    """What both kinds of table share. Folders are named relative to the store's root."""
+
+    def __init__(self, spark: SparkSession, root: Location, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
-        self._folder = Location(spark, self.path)
-        self._writes = Location(spark, f"{root}/_writes/{spec.name}")
-        self._pending = Location(spark, f"{root}/_pending/{spec.name}")
+        self._root = root
+        self._pending = root / f"_pending/{spec.name}.json"
 
     def create(self) -> None:
         """Make the table readable by any Parquet reader; existing rows stay."""
         self.recover()
-        schema_file = self._folder / _SCHEMA_FILE
+        schema_file = self._root / f"{self.spec.name}/{_SCHEMA_FILE}"
         if not schema_file.exists():
             content = io.BytesIO()
             pq.write_metadata(arrow_schema(self.spec.ddl), content)
-            staged = self._writes / f"{_new_write_name()}{_SCHEMA_FILE}"
-            staged.create(content.getvalue())
-            staged.move_to(schema_file)
+            self._put(content.getvalue(), f"{self._new_write()}.schema", schema_file)
 
     def recover(self) -> None:
         """Finish a swap that an earlier run left half done."""
-        for write in self._pending.names():
-            self._swap_in(write)
+        if self._pending.exists():
+            for source, target in json.loads(self._pending.first_line()):
+                if not (self._root / target).exists():
+                    (self._root / source).move_to(self._root / target)
 
     def days(self) -> list[date]:
         """The days that have rows, from the folder names alone."""
-        return _days_in(self._folder)
+        return self._days_in(self.spec.name)
 
     def _scan(self, days: Iterable[date] | None, ddl: str) -> DataFrame:
-        if self._pending.names():
+        if self._pending.exists():
             raise UnfinishedWriteError(f"{self.path}: run the stopped job again before reading")
         if self.spec.day_column not in self.spec.columns:
             ddl += f", {self.spec.day_column} date"
-        reader = self.spark.read.schema(ddl).option("basePath", self.path)
-        stored = _partitions(self._folder)
-        if days is None and stored:
-            return reader.parquet(self.path)
-        wanted = sorted(self._day_folders(days or ()).intersection(stored))
-        if wanted:
-            return reader.parquet(*(f"{self.path}/{name}" for name in wanted))
-        return local_frame(self.spark, [], ddl)
-
-    def _day_folders(self, days: Iterable[date]) -> set[str]:
-        return {f"{self.spec.day_column}={day}" for day in days}
+        stored = self._partitions(self.spec.name)
+        wanted = stored if days is None else stored & self._day_folders(days)
+        if not wanted:
+            return local_frame(self.spark, [], ddl)
+        paths = [self.path] if days is None else [f"{self.path}/{name}" for name in sorted(wanted)]
+        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*paths)
 
     def _stage(self, rows: DataFrame, layout: Layout, **subfolders: int) -> str:
         self.create()
-        write = _new_write_name()
-        rows = layout(with_day(rows.select(*self.spec.columns), self.spec), self.spec)
+        write = self._new_write()
+        rows = layout(with_day(rows.selectExpr(*self.spec.columns), self.spec), self.spec)
         rows = rows.withColumns({name: F.lit(value) for name, value in subfolders.items()})
-        writer = rows.write.partitionBy(self.spec.day_column, *subfolders)
-        writer.parquet(f"{self._writes}/{write}/new")
+        rows.write.partitionBy(self.spec.day_column, *subfolders).parquet(f"{self._root}/{write}/new")
         return write
 
-    def _publish(self, write: str) -> None:
-        (self._pending / write).create()
-        self._swap_in(write)
+    def _swap(self, write: str, outgoing: Iterable[str], incoming: Iterable[str]) -> None:
+        table = self.spec.name
+        moves = [(f"{table}/{name}", f"{write}/old/{name}") for name in sorted(outgoing)]
+        moves += [(f"{write}/new/{name}", f"{table}/{name}") for name in sorted(incoming)]
+        if moves:
+            moves.append((f"_pending/{table}.json", f"{write}/published.json"))
+            self._put(json.dumps(moves).encode(), f"{write}/planned.json", self._pending)
+            self.recover()
+
+    def _put(self, content: bytes, draft: str, target: Location) -> None:
+        """Create a small file so that it appears whole or not at all."""
+        (self._root / draft).create(content)
+        (self._root / draft).move_to(target)
+
+    def _additions(self, write: str, day_folders: Iterable[str]) -> list[str]:
+        """What to move to add staged days to the table: the folder of a new day, else its content."""
+        stored, names = self._partitions(self.spec.name), []
+        for day in day_folders:
+            content = (self._root / f"{write}/new/{day}").names() if day in stored else None
+            names += [day] if content is None else [f"{day}/{name}" for name in content]
+        return names
+
+    def _new_write(self) -> str:
+        return f"_writes/{self.spec.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    def _day_folders(self, days: Iterable[date]) -> set[str]:
+        return {f"{self.spec.day_column}={day}" for day in days}
 
-    def _staged_folders(self, staged: Location) -> list[str]:
-        return _partitions(staged)
+    def _partitions(self, folder: str) -> set[str]:
+        return {name for name in (self._root / folder).names() if "=" in name}
 
-    def _swap_in(self, write: str) -> None:
-        """Move every folder that is still staged into place. An empty one only clears its day."""
-        staged = self._writes / f"{write}/new"
-        for name in self._staged_folders(staged):
-            live, new = self._folder / name, staged / name
-            if live.exists():
-                live.move_to(self._writes / f"{write}/old/{name}")
-            if new.names():
-                new.move_to(live)
-        (self._pending / write).move_to(self._writes / f"{write}/_PUBLISHED")
+    def _days_in(self, folder: str) -> list[date]:
+        values = [name.partition("=")[2] for name in self._partitions(folder)]
+        return sorted(date.fromisoformat(value) for value in values if value != _NO_DAY)
 
 
 class Table(_StagedTable):
-    """A table that is changed by replacing whole days."""
+    """A table that is changed by replacing whole days, or by adding files to them."""
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some days; the folders of other days aren't even listed."""
-        return self._scan(days, self.spec.ddl).select(*self.spec.columns)
+        return self._scan(days, self.spec.ddl).selectExpr(*self.spec.columns)
 
     def read_with_origin(self) -> DataFrame:
         """All rows with their day, a hash that stands for their ``file``, and their ``position``."""
@@ -134,34 +147,33 @@ class Table(_StagedTable):
         self.recover()
         return self.read(days)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date], layout: Layout = balanced) -> None:
-        """Make ``rows`` the whole content of ``days``. They may be computed from this very table."""
-        folders = self._day_folders(days)
-        if not folders:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date], layout: Layout = balanced, add_to: Iterable[date] = ()
+    ) -> None:
+        """Make ``rows`` the whole content of ``days``. They may be computed from this very table.
+
+        Rows of the days ``add_to`` are stored beside the ones that those days already have.
+        """
+        replaced, extended = self._day_folders(days), self._day_folders(add_to)
+        if not replaced | extended:
             return
         write = self._stage(rows, layout)
-        strays = set(_partitions(self._writes / f"{write}/new")) - folders
-        if strays:
-            raise ValueError(f"{self.spec.name}: rows outside the days to replace: {sorted(strays)}")
-        self._publish_over(write, folders)
+        staged = self._partitions(f"{write}/new")
+        if strays := staged - replaced - extended:
+            raise ValueError(f"{self.spec.name}: rows outside the days to write: {sorted(strays)}")
+        incoming = [*staged & replaced, *self._additions(write, staged - replaced)]
+        self._swap(write, replaced & self._partitions(self.spec.name), incoming)
 
     def replace_all(self, rows: DataFrame, layout: Layout = balanced) -> None:
         """Make ``rows`` the whole table."""
-        self._publish_over(self._stage(rows, layout), set(_partitions(self._folder)))
+        write = self._stage(rows, layout)
+        self._swap(write, self._partitions(self.spec.name), self._partitions(f"{write}/new"))
 
     def clear(self, days: Iterable[date] | None = None) -> None:
         """Leave some days, or the whole table, without rows."""
-        self.create()
-        stored = set(_partitions(self._folder))
-        folders = stored if days is None else stored & self._day_folders(days)
-        if folders:
-            self._publish_over(_new_write_name(), folders)
-
-    def _publish_over(self, write: str, folders: set[str]) -> None:
-        staged = self._writes / f"{write}/new"
-        for name in folders.intersection(_partitions(self._folder)).difference(staged.names()):
-            (staged / name).make_folder()
-        self._publish(write)
+        self.recover()
+        stored = self._partitions(self.spec.name)
+        self._swap(self._new_write(), stored if days is None else stored & self._day_folders(days), [])
 
 
 class BatchLog(_StagedTable):
@@ -176,21 +188,20 @@ class BatchLog(_StagedTable):
     def read_before(self, batch_id: int, days: Iterable[date]) -> DataFrame:
         """What the writer had stored before this batch, whether or not it is replaying it."""
         self.recover()
-        return self._batches(days, F.col(BATCH_ID) < batch_id)
+        return self._batches(days if batch_id else [], F.col(BATCH_ID) < batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store a micro-batch and return its days. A replayed batch replaces its earlier attempt."""
         write = self._stage(rows, balanced, **{BATCH_ID: batch_id})
-        days = _days_in(self._writes / f"{write}/new")
-        self._publish(write)
+        days = self._days_in(f"{write}/new")
+        incoming = self._additions(write, self._partitions(f"{write}/new"))
+        replayed = [name for name in incoming if (self._root / f"{self.spec.name}/{name}").exists()]
+        self._swap(write, replayed, incoming)
         return days
 
     def _batches(self, days: Iterable[date] | None, wanted: Column) -> DataFrame:
         rows = self._scan(days, f"{self.spec.ddl}, {BATCH_ID} bigint")
-        return rows.where(wanted).select(*self.spec.columns)
-
-    def _staged_folders(self, staged: Location) -> list[str]:
-        return [f"{day}/{batch}" for day in _partitions(staged) for batch in _partitions(staged / day)]
+        return rows.where(wanted).selectExpr(*self.spec.columns)
 
 
 class Store:
@@ -199,12 +210,13 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._folder = Location(spark, self.root)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self._folder, spec)
 
     def log(self, spec: TableSpec) -> BatchLog:
-        return BatchLog(self.spark, self.root, spec)
+        return BatchLog(self.spark, self._folder, spec)
 
     def increment(self, spec: TableSpec) -> Table:
         """The rows of the table's latest load."""
@@ -221,16 +233,3 @@ class Store:
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress: with its tables, since neither is of use alone."""
         return f"{self.root}/_streams/{name}"
-
-
-def _partitions(folder: Location) -> list[str]:
-    return [name for name in folder.names() if "=" in name]
-
-
-def _days_in(folder: Location) -> list[date]:
-    values = [name.partition("=")[2] for name in _partitions(folder)]
-    return [date.fromisoformat(value) for value in values if value != _NO_DAY]
-
-
-def _new_write_name() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

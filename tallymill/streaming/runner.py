@@ -16,8 +16,13 @@ from tallymill.sources.store import Store, Table
 
 BatchStep = Callable[[DataFrame, int, Scratch], None]
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -64,15 +69,15 @@ def start(store: Store, name: str, landing: Landing, rows: DataFrame, step: Batc
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in this block a RocksDB state store, unless the session names another."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    """Give streams started in this block a RocksDB state store. The session's own settings win."""
+    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def overwrite_keys(table: Table, rows: DataFrame) -> None:

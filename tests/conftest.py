@@ -13,12 +13,15 @@ from tests.support import write_dataset
 def spark():
     # A zone with daylight saving shows up any step that depends on the session's zone.
     settings = {
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

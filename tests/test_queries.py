@@ -1,4 +1,6 @@
-"""Every query against its plain SQL statement, and on datasets without rows."""
+"""Every query against its plain SQL statement: on delivered tables, awkward rows and no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,30 +8,39 @@ from tallymill.queries.catalog import QUERIES
 from tests.support import bag, run_sql, write_dataset
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-def check_against_sql(spark, name, dataset) -> int:
-    actual, expected = QUERIES[name].run(spark, dataset).toArrow(), run_sql(dataset, QUERIES[name].sql)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)
-    return actual.num_rows
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dataset, tmp_path_factory):
+    empty = write_dataset(tmp_path_factory.mktemp("empty"))
+    return {"delivered": str(data_dir / "sf0.001"), "awkward": awkward_dataset, "empty": empty}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_delivered_tables(spark, data_dir, name):
-    check_against_sql(spark, name, str(data_dir / "sf0.001"))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run several at a time because one small query leaves most cores idle."""
 
+    def run(name, dataset):
+        return QUERIES[name].run(spark, folders[dataset]).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["delivered", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dataset, name):
-    assert check_against_sql(spark, name, awkward_dataset) > 0
+def test_a_query_equals_its_sql(results, folders, name, dataset):
+    actual, expected = results[name, dataset].result(), run_sql(folders[dataset], QUERIES[name].sql)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert bag(actual) == bag(expected)
+    assert actual.num_rows > 0 or dataset != "awkward"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    dataset = write_dataset(tmp_path)
-    if name in WITH_SQL:
-        check_against_sql(spark, name, dataset)
-    else:
-        assert QUERIES[name].run(spark, dataset).isEmpty()
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_no_rows_in_no_rows_out(results, name, dataset):
+    assert results[name, dataset].result().num_rows == 0

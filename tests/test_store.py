@@ -1,5 +1,6 @@
 """Stored tables: what a write touches, and what a stop in the middle of one leaves."""
 
+from contextlib import suppress
 from itertools import count
 from pathlib import Path
 
@@ -75,6 +76,12 @@ def test_a_merge_rewrites_only_days_that_change(store, history, monkeypatch, bro
     assert files_of(history) == after
 
 
+def test_inserts_alone_rewrite_nothing(store, history):
+    before, late = files_of(history), [tx(7, at(1)), tx(8, at(9))]
+    merge(store, *late)
+    assert before < files_of(history) and bag(history.read()) == bag(STORED + late)
+
+
 def test_each_stored_row_of_a_key_has_its_own_action(spark):
     merged = upsert(transactions(spark, STORED), transactions(spark, [tx(2, at(2), amount=5)]), TRANSACTIONS)
     assert bag(merged.select("action")) == {("retained",): 2, ("update",): 2, ("unchanged",): 1}
@@ -110,8 +117,9 @@ def test_a_merge_stopped_at_any_move_loses_nothing(spark, tmp_path, monkeypatch)
                 break
             except Stop:
                 pass
-        with pytest.raises(UnfinishedWriteError):
-            store.table(TRANSACTIONS).read()
+        with suppress(UnfinishedWriteError):
+            assert bag(store.table(TRANSACTIONS).read()) == bag(STORED)
+            assert allowed == 0
         merge(store, *increment)
         assert bag(store.table(TRANSACTIONS).read()) == bag(STORED[:-1] + increment)
     assert allowed == 5
