@@ -49,15 +49,9 @@ def hour_start(time: Column) -> Column:
     return from_millis(slot_number(time, HOUR_MS) * HOUR_MS)
 
 
-def periods(day: Column) -> Column:
-    """The day, week (from Monday) and month of a date, as an array of (grain, period_start)."""
-    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
-    return F.array(
-        *(
-            F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-            for grain, start in starts.items()
-        )
-    )
+def period_starts(day: Column) -> dict[str, Column]:
+    """The first day of a date's period, by grain. Weeks start on Monday."""
+    return {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
 
 
 def _origin() -> Column:

@@ -1,7 +1,7 @@
 """Account-days that depart from the account's own habits.
 
 An account's habits are how its payments divide over four facets: time of day, size, country and
-recipient. Each day is judged against the account's other days, so a burst can't vouch for itself.
+recipient. Each day is compared with the account's other days, so a burst can't vouch for itself.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import as_map
 from tallymill.operators.metrics import payments, transaction_day
 from tallymill.operators.timeline import SlicedTimeline
 
@@ -38,13 +39,12 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
     logarithm of the chance of such a day. ``score`` is their sum and ``main_facet`` the greatest.
     """
     facets = _facets()
-    values = F.create_map(*(part for name, value in facets.items() for part in (F.lit(name), value)))
     uses = (
         payments(transactions)
         .select(
             F.col("account_number_from").alias("account_number"),
             transaction_day().alias("transaction_date"),
-            F.explode(values).alias("facet", "value"),
+            F.explode(as_map(facets)).alias("facet", "value"),
         )
         .groupBy(*_ACCOUNT_DAY, "facet", "value")
         .count()
@@ -66,7 +66,8 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
 def unusual_account_days(transactions: DataFrame, min_score: float = 3.0) -> DataFrame:
     """All account-days that score at least ``min_score``, with their ``day_rank`` from the top."""
     departing = behaviour_scores(transactions).where(F.col("score") >= min_score)
-    queues = SlicedTimeline(["transaction_date"], ["place", "account_number"], [F.floor(F.col("place") * 100)])
+    hundredths = F.floor(F.col("place") * 100)
+    queues = SlicedTimeline(["transaction_date"], ["place", "account_number"], [hundredths])
     return queues.with_number(departing.withColumn("place", -F.col("score")), "day_rank").drop("place")
 
 

@@ -8,6 +8,7 @@ there are too many senders for a coefficient vector.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.models.features import fit_and_store, start_row, with_features
+from tallymill.models.features import FEATURES, fit_and_store, start_row, with_features
 from tallymill.operators.metrics import BLOCKED, OUTCOMES
 from tallymill.sources.scratch import Scratch
 
@@ -23,18 +24,21 @@ from tallymill.sources.scratch import Scratch
 SENDER_PRIOR_PRECISION = 1.0
 
 
-def decided_operations(transactions: DataFrame) -> DataFrame:
-    """Each operation with an outcome: its start, and whether it ``was_blocked``."""
-    status = F.col("status")
+def decided_operations(transactions: DataFrame, cutoff: date = date.max) -> DataFrame:
+    """Each operation with an outcome: its start, and whether it ``was_blocked``.
+
+    ``label`` is that answer as it stood before the day ``cutoff``: 1, 0, or null if it was still open.
+    """
+    blocked = F.when(F.col("status").isin(*OUTCOMES), F.col("status") == BLOCKED)
     return (
         transactions.groupBy("operation_id")
         .agg(
             F.min(start_row()).alias("start"),
-            F.bool_or(status == BLOCKED).alias("was_blocked"),
-            F.bool_or(status.isin(*OUTCOMES)).alias("decided"),
+            F.max(blocked).alias("was_blocked"),
+            F.max(F.when(F.col("transaction_dt") < cutoff, blocked)).cast("double").alias("label"),
         )
-        .where("decided")
-        .select("operation_id", "was_blocked", "start.*")
+        .dropna(subset="was_blocked")
+        .select("operation_id", "was_blocked", "label", "start.*")
     )
 
 
@@ -44,21 +48,20 @@ class BlockingModel:
     sender_corrections: DataFrame
 
     @classmethod
-    def train(cls, transactions: DataFrame, path: str) -> BlockingModel:
-        """Learn from the decided operations of ``transactions`` and store the model at a new path."""
-        spark = transactions.sparkSession
-        with Scratch(spark) as scratch:
-            examples = scratch.save(decided_operations(transactions).drop("operation_id"))
-            examples = examples.withColumn("label", F.col("was_blocked").cast("double"))
-            classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=20, tol=1e-4)
-            regression = fit_and_store(examples, classifier, [0.0, 1.0], f"{path}/regression")
-
-            expected = _probability(_log_odds())
-            surprise = F.sum(F.col("label") - expected)
-            evidence = F.sum(expected * (1 - expected)) + SENDER_PRIOR_PRECISION
-            by_sender = regression.transform(with_features(examples)).groupBy("account_number_from")
-            by_sender.agg((surprise / evidence).alias("correction")).write.parquet(f"{path}/senders")
-        return cls(regression, spark.read.parquet(f"{path}/senders"))
+    def train(cls, operations: DataFrame, path: str) -> BlockingModel:
+        """Learn the labels of saved ``decided_operations`` and store the model at a new path."""
+        examples = with_features(operations.dropna(subset="label"))
+        cells = examples.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))
+        classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=20, tol=1e-4)
+        with Scratch(operations.sparkSession) as scratch:
+            regression = fit_and_store(scratch.save(cells), classifier, [0.0, 1.0], f"{path}/regression")
+
+        expected = _probability(_log_odds())
+        surprise = F.sum(F.col("label") - expected)
+        evidence = F.sum(expected * (1 - expected)) + SENDER_PRIOR_PRECISION
+        by_sender = regression.transform(examples).groupBy("account_number_from")
+        by_sender.agg((surprise / evidence).alias("correction")).write.parquet(f"{path}/senders")
+        return cls(regression, operations.sparkSession.read.parquet(f"{path}/senders"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BlockingModel:

@@ -1,4 +1,4 @@
-"""What a model may know about an operation at the moment it starts."""
+"""What a model may know about an operation at the moment it starts, and how it learns from that."""
 
 from __future__ import annotations
 
@@ -10,54 +10,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import union_all
-from tallymill.schemas import TRANSACTIONS
+from tallymill.operators.metrics import transaction_day
+from tallymill.schemas import OPERATION_COLUMNS
 from tallymill.session import local_frame
 
-START_COLUMNS = ["transaction_dt", *(name for name in TRANSACTIONS.values if name != "status")]
+_CATEGORIES = ["transaction_type", "country", "currency_code", "time_of_day", "weekend", "technical"]
+_NUMBERS = ["size", "size_squared"]
+FEATURES = _CATEGORIES + _NUMBERS
 
 # Categories are hashed into this many slots, so unseen values need no vocabulary.
 _FEATURE_SLOTS = 1024
-_CATEGORIES = ["transaction_type", "country", "currency_code", "hour", "weekday"]
-_NUMBERS = ["size", "size_squared", "technical_sender", "technical_recipient"]
 _PRIOR_WEIGHT = 0.01
 
 
 def start_row() -> Column:
     """A row without its status, time first, so that an operation's least is where it starts."""
-    return F.struct(*START_COLUMNS)
+    return F.struct("transaction_dt", *OPERATION_COLUMNS)
 
 
 def with_features(starts: DataFrame) -> DataFrame:
-    """Add the columns that a stored model reads."""
-    size = F.log1p(F.abs(F.col("amount").cast("double")))
+    """Add the ``FEATURES``. Each takes few values, so that alike operations can be learnt as one."""
+    size = F.rint(2 * F.log1p(F.abs(F.col("amount").cast("double")))) / 2
+    technical = F.when(F.col("account_number_from") <= 0, "sender").when(
+        F.col("account_number_to") <= 0, "recipient"
+    )
     return starts.withColumns(
         {
-            "hour": F.hour("transaction_dt"),
-            "weekday": F.weekday(F.col("transaction_dt").cast("date")),
+            "time_of_day": F.floor(F.hour("transaction_dt") / 3),
+            "weekend": F.weekday(transaction_day()) >= 5,
+            "technical": technical,
             "size": size,
             "size_squared": size * size,
-            "technical_sender": (F.col("account_number_from") <= 0).cast("double"),
-            "technical_recipient": (F.col("account_number_to") <= 0).cast("double"),
         }
     )
 
 
 def fit_and_store(
-    examples: DataFrame, regression: Estimator, prior_labels: Sequence[float], path: str
+    cells: DataFrame, regression: Estimator, prior_labels: Sequence[float], path: str
 ) -> PipelineModel:
-    """Fit the ``label`` of operation starts, store the model at a new path and return it as stored.
+    """Fit rows of ``FEATURES``, ``label`` and ``weight``, store the model and return it as stored.
 
     Each prior label counts as a light observation without features. It is of no weight beside real
     ones, but gives a usable model where there are none, or none of one class.
     """
     priors = [(label, _PRIOR_WEIGHT) for label in prior_labels]
-    weighted = with_features(examples).withColumn("weight", F.lit(1.0))
-    weighted = union_all([weighted, local_frame(examples.sparkSession, priors, "label double, weight double")])
+    cells = union_all([cells, local_frame(cells.sparkSession, priors, "label double, weight double")])
     hasher = FeatureHasher(
-        inputCols=_CATEGORIES + _NUMBERS,
-        categoricalCols=_CATEGORIES,
-        numFeatures=_FEATURE_SLOTS,
-        outputCol="features",
+        inputCols=FEATURES, categoricalCols=_CATEGORIES, numFeatures=_FEATURE_SLOTS, outputCol="features"
     )
-    Pipeline(stages=[hasher, regression.setWeightCol("weight")]).fit(weighted).save(path)
+    Pipeline(stages=[hasher, regression.setWeightCol("weight")]).fit(cells).save(path)
     return PipelineModel.load(path)

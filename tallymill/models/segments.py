@@ -64,7 +64,7 @@ class SegmentModel:
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add each profile's ``segment``. Higher numbers are segments that pay more often."""
         point = self._point()
-        distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in self.centres))
+        distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres))
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return profiles.withColumn("segment", nearest.cast("int"))
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import HOUR_MS, MINUTE_MS, millis_between
-from tallymill.models.features import fit_and_store, start_row, with_features
+from tallymill.models.features import FEATURES, fit_and_store, start_row, with_features
 from tallymill.operators.metrics import DONE, QUEUED
+from tallymill.sources.scratch import Scratch
 
 
 def settled_operations(transactions: DataFrame) -> DataFrame:
@@ -38,9 +39,12 @@ class SettlementModel:
     @classmethod
     def train(cls, settled: DataFrame, path: str) -> SettlementModel:
         """Learn from ``settled_operations`` in one pass and store the model at a new path."""
-        examples = settled.withColumn("label", F.log("actual_ms"))
+        alike = with_features(settled).groupBy(FEATURES)
+        cells = alike.agg(F.avg(F.log("actual_ms")).alias("label"), F.count("*").alias("weight"))
         ridge = LinearRegression(solver="normal", regParam=0.01)
-        return cls(fit_and_store(examples, ridge, [math.log(MINUTE_MS), math.log(HOUR_MS)], path))
+        prior_labels = [math.log(MINUTE_MS), math.log(HOUR_MS)]
+        with Scratch(settled.sparkSession) as scratch:
+            return cls(fit_and_store(scratch.save(cells), ridge, prior_labels, path))
 
     @classmethod
     def load(cls, path: str) -> SettlementModel:

@@ -21,6 +21,11 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(row)))
 
 
+def as_map(columns: Mapping[str, Column]) -> Column:
+    """Columns of one type as a map from their names, to explode into rows or look up by name."""
+    return F.create_map(*(part for name, column in columns.items() for part in (F.lit(name), column)))
+
+
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times (at least once), in blocks so that no array grows with the count."""
     starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))

@@ -12,7 +12,7 @@ from tallymill.functions.money import BASE_CURRENCY, convert_amount, to_whole
 from tallymill.schemas import MART
 from tallymill.sources.scratch import materialize
 
-QUEUED, DONE, BLOCKED = "queued", "done", "blocked"
+QUEUED, DONE, BLOCKED, REVERSED = "queued", "done", "blocked", "reversed"
 OUTCOMES = (DONE, BLOCKED)
 
 DAY_AND_CURRENCY = list(MART.key)
@@ -21,9 +21,7 @@ DAY_AND_CURRENCY = list(MART.key)
 def payments(transactions: DataFrame) -> DataFrame:
     """Completed transactions between customers. Accounts of zero or less are technical."""
     return transactions.where(
-        (F.col("status") == DONE)
-        & (F.col("account_number_from") > 0)
-        & (F.col("account_number_to") > 0)
+        (F.col("status") == DONE) & (F.col("account_number_from") > 0) & (F.col("account_number_to") > 0)
     )
 
 

@@ -42,7 +42,7 @@ def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for rows of the hot keys in a ``thin_sample``; None if it has none.
 
     Any other key is small or holds at most about a thousandth of the rows. Callers give both kinds
-    an exact treatment, so a misjudged key costs only time.
+    an exact treatment, so a key put in the wrong class costs only time.
     """
     fingerprint = F.xxhash64(*keys)
     hottest = (

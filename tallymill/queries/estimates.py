@@ -1,4 +1,4 @@
-"""Sketches and models over a dataset's history. Models are judged on days they haven't seen."""
+"""Sketches and models over a dataset's history. Models are applied to days they haven't seen."""
 
 from __future__ import annotations
 
@@ -44,10 +44,9 @@ def approx_currency_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def blocked_operation_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store the blocking model, and score the operations that start after its training."""
-    transactions = Dataset(spark, sf_dir).transactions
-    scored = F.col("transaction_dt") >= FIRST_SCORED_DAY
-    model = BlockingModel.train(transactions.where(~scored), new_shared_path(spark, "model"))
-    operations = model.score(decided_operations(transactions).where(scored))
+    decided = materialize(decided_operations(Dataset(spark, sf_dir).transactions, FIRST_SCORED_DAY))
+    model = BlockingModel.train(decided, new_shared_path(spark, "model"))
+    operations = model.score(decided.where(F.col("transaction_dt") >= FIRST_SCORED_DAY))
     return operations.select("operation_id", "was_blocked", "blocked_probability")
 
 

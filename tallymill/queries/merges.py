@@ -18,6 +18,7 @@ from tallymill.queries.sql_parts import (
     FIGURES,
     TRANSACTION_VALUES,
     checked,
+    differing,
     figures,
     merged,
 )
@@ -130,12 +131,10 @@ def increment_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return increments.repeated_keys(data.read("transaction_increment"), data.transactions, TRANSACTIONS)
 
 
-_DIFFERING = ", ".join(f"if(count(DISTINCT {name}) > 1, '{name}', NULL)" for name in TRANSACTIONS.values)
-
 INCREMENT_KEY_AUDIT_SQL = f"""
 SELECT operation_id, transaction_dt, count(*) AS copies,
        count(DISTINCT ({TRANSACTION_VALUES})) AS versions,
-       concat_ws(',', {_DIFFERING}) AS differing_columns,
+       {differing(TRANSACTIONS.values)} AS differing_columns,
        (SELECT count(*) FROM transaction_history h
         WHERE h.operation_id = i.operation_id AND h.transaction_dt = i.transaction_dt) AS history_rows
 FROM transaction_increment i GROUP BY operation_id, transaction_dt HAVING copies > 1"""

@@ -10,9 +10,10 @@ from tallymill.queries.sql_parts import (
     TRANSACTION_COLUMNS,
     TRANSACTION_VALUES,
     VALID_FEED,
+    figures,
 )
 from tallymill.reports import feed, operations
-from tallymill.schemas import TRANSACTIONS
+from tallymill.schemas import OPERATION_COLUMNS, TRANSACTIONS
 from tallymill.sources.dataset import Dataset
 
 
@@ -45,6 +46,23 @@ SELECT operation_id, count(*) AS done_rows, count(DISTINCT transaction_dt) AS di
 FROM ordered GROUP BY operation_id, first_code HAVING done_rows > 1"""
 
 
+def operation_lifecycle_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per starting day, the operations that were never queued, never finished or contradict themselves."""
+    return operations.lifecycle_audit(Dataset(spark, sf_dir).transactions)
+
+
+OPERATION_LIFECYCLE_AUDIT_SQL = f"""
+WITH operations AS (
+    SELECT min(transaction_dt)::DATE AS start_date, list(status) AS statuses,
+           count(DISTINCT ({", ".join(OPERATION_COLUMNS)})) AS versions
+    FROM transaction_history GROUP BY operation_id)
+SELECT start_date, count(*) AS operations, count(*) FILTER ('queued' NOT IN statuses) AS never_queued,
+       count(*) FILTER (NOT list_has_any(statuses, ['done', 'blocked'])) AS never_finished,
+       count(*) FILTER (list_has_all(statuses, ['done', 'blocked'])) AS done_and_blocked,
+       count(*) FILTER (versions > 1) AS rows_disagree
+FROM operations GROUP BY start_date"""
+
+
 def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often operations move from one status to the next, and how long that takes."""
     return operations.status_transitions(Dataset(spark, sf_dir).transactions)
@@ -103,6 +121,27 @@ SELECT day AS transaction_date, sum(records)::BIGINT AS valid_records,
 FROM by_key GROUP BY day"""
 
 
+def mart_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's mart rows as first published, beside their final figures."""
+    data = Dataset(spark, sf_dir)
+    return feed.mart_revisions(data.feed, data.rates)
+
+
+MART_REVISIONS_SQL = f"""
+WITH {VALID_FEED},
+last_timely AS (
+    SELECT DISTINCT ON (operation_id, transaction_dt) * FROM valid_feed WHERE NOT late
+    ORDER BY received_at DESC, record_id DESC),
+last_of_all AS (
+    SELECT DISTINCT ON (operation_id, transaction_dt) * FROM valid_feed
+    ORDER BY received_at DESC, record_id DESC),
+{figures("published", "last_timely")}, {figures("revised", "last_of_all")}
+SELECT date_update, currency_from,
+       coalesce(p.cnt_transactions, 0) AS cnt_at_import, coalesce(r.cnt_transactions, 0) AS cnt_final,
+       coalesce(p.amount_total, 0) AS total_at_import, coalesce(r.amount_total, 0) AS total_final
+FROM published p FULL JOIN revised r USING (date_update, currency_from)"""
+
+
 def transaction_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of each transaction in the feed, with the time it was current."""
     return feed.transaction_versions(Dataset(spark, sf_dir).feed)

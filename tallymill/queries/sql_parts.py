@@ -37,6 +37,12 @@ def figures(name: str, transactions: str = "transaction_history", rates: str = "
 FIGURES = figures("figures")
 
 
+def differing(columns: list[str]) -> str:
+    """An aggregate that lists those of ``columns`` that take several values in a group."""
+    names = ", ".join(f"if(count(DISTINCT {name}) > 1, '{name}', NULL)" for name in columns)
+    return f"concat_ws(',', {names})"
+
+
 def merged(name: str, history: str, increment: str, spec: TableSpec) -> str:
     """Defines ``name``, the merged rows with their action, and ``<name>_keys``, each key's action."""
     key, columns = ", ".join(spec.key), ", ".join(spec.columns)

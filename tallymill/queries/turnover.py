@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.queries.setup import FIRST_DAY, LAST_DAY
-from tallymill.queries.sql_parts import BASE_RATES, FIGURES, IS_PAYMENT, PAYMENTS
+from tallymill.queries.sql_parts import BASE_RATES, FIGURES, IS_PAYMENT, PAYMENTS, figures
 from tallymill.reports import conversion, turnover
 from tallymill.sources.dataset import Dataset
 
@@ -82,6 +82,24 @@ FROM payments LEFT JOIN base_rates USING (date_update, currency_from)
 GROUP BY CUBE (country, transaction_type) HAVING count(*) > 0"""
 
 
+def reversal_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each mart total comes from payments that were reversed afterwards."""
+    data = Dataset(spark, sf_dir)
+    return turnover.reversal_exposure(data.transactions, data.rates)
+
+
+REVERSAL_EXPOSURE_SQL = f"""
+WITH {FIGURES},
+unreversed AS (
+    FROM transaction_history t ANTI JOIN transaction_history r
+      ON r.status = 'reversed' AND r.operation_id = t.operation_id AND r.transaction_dt >= t.transaction_dt),
+{figures("standing", "unreversed")}
+SELECT date_update, currency_from, f.cnt_transactions,
+       f.cnt_transactions - coalesce(s.cnt_transactions, 0) AS cnt_reversed,
+       f.amount_total, coalesce(s.amount_total, 0) AS amount_standing
+FROM figures f LEFT JOIN standing s USING (date_update, currency_from)"""
+
+
 def conversion_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The local total, rate and rounding behind each mart figure."""
     data = Dataset(spark, sf_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import MALFORMED
@@ -13,7 +13,7 @@ from tallymill.operators.layout import with_day
 from tallymill.operators.upsert import INSERT, RETAINED, UNCHANGED, UPDATE, WITHHELD, compare_keys
 from tallymill.operators.validation import field_fault, null_normalize, type_fields, valid_records
 from tallymill.session import local_frame
-from tallymill.sources.csv_files import CsvFiles
+from tallymill.sources.csv_files import CsvFiles, count_records
 
 
 def column_bindings(files: CsvFiles) -> DataFrame:
@@ -31,10 +31,11 @@ def column_bindings(files: CsvFiles) -> DataFrame:
         "source_file string, batch_no bigint, target_column string, header_name string,"
         " source_position int"
     )
+    present = [F.isnotnull(name).alias(name) for name in columns]
     filled = (
-        null_normalize(files.records(), columns)
+        count_records(null_normalize(files.scan(), columns), *present)
         .groupBy("source_file")
-        .agg(*(F.count(name).alias(name) for name in columns))
+        .agg(*(_records_with(name).alias(name) for name in columns))
         .unpivot("source_file", columns, "target_column", "present_values")
     )
     bound = local_frame(files.spark, bindings, ddl)
@@ -52,13 +53,14 @@ def fatal_faults(files: CsvFiles) -> DataFrame:
     spec = files.spec
     undated = F.isnull(spec.time_column)
     bad_number = reduce(or_, [field_fault(f) == MALFORMED for f in spec.fields if f.numeric])
+    traits = undated.alias("undated"), (~undated & bad_number).alias("bad_number")
     counts = (
-        type_fields(files.records(), spec)
+        count_records(type_fields(files.scan(), spec), *traits)
         .groupBy("source_file")
         .agg(
-            F.count("*").alias("records_read"),
-            F.count_if(undated).alias("undated_records"),
-            F.count_if(~undated & bad_number).alias("bad_number_records"),
+            F.sum("records").alias("records_read"),
+            _records_with("undated").alias("undated_records"),
+            _records_with("bad_number").alias("bad_number_records"),
         )
     )
     names = {(header.source_file, spec.name) for header in files.headers}
@@ -88,3 +90,7 @@ def reconcile(files: CsvFiles, history: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("action") == action).alias(name) for name, action in classes.items()))
         .withColumn("needs_reload", F.col("keys_files_only") + F.col("keys_differing") > 0)
     )
+
+
+def _records_with(trait: str) -> Column:
+    return F.sum(F.when(F.col(trait), F.col("records")))

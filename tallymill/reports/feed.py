@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import FAULTS
+from tallymill.functions.money import converted_total
 from tallymill.functions.times import HOUR_MS, slot_number
-from tallymill.operators.metrics import transaction_day
+from tallymill.operators.columns import as_map
+from tallymill.operators.metrics import DAY_AND_CURRENCY, eligible_transactions, rate_lookup, transaction_day
 from tallymill.operators.skew import find_hot_keys, thin_sample
 from tallymill.operators.timeline import Timeline
 from tallymill.operators.validation import field_fault, type_fields, valid_records
@@ -57,9 +59,8 @@ def quality_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(feed: DataFrame) -> DataFrame:
-    """Per day, the valid records that missed its import, and whether a rerun would change it."""
-    timely, late = F.col("last_timely"), F.col("last_late")
+def _deliveries_by_key(feed: DataFrame) -> DataFrame:
+    """Each key's valid records, summed up, with the values of its last timely and last late one."""
     return (
         valid_records(feed, TRANSACTIONS)
         .withColumn("late", is_late())
@@ -71,6 +72,14 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
             F.max(F.when(F.col("late"), delivery()))["values"].alias("last_late"),
             F.max("received_at").alias("received_at"),
         )
+    )
+
+
+def late_arrivals(feed: DataFrame) -> DataFrame:
+    """Per day, the valid records that missed its import, and whether a rerun would change it."""
+    timely, late = F.col("last_timely"), F.col("last_late")
+    return (
+        _deliveries_by_key(feed)
         .groupBy(transaction_day().alias("transaction_date"))
         .agg(
             F.sum("records").alias("valid_records"),
@@ -83,6 +92,30 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     )
 
 
+def mart_revisions(feed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each mart row as its scheduled import saw it, beside its final figures from all deliveries.
+
+    It tells how far a freshly published day can be trusted.
+    """
+    views = {"at_import": F.col("last_timely"), "final": F.coalesce("last_late", "last_timely")}
+    rows = (
+        _deliveries_by_key(feed)
+        .select("transaction_dt", F.explode(as_map(views)).alias("view", "values"))
+        .select("transaction_dt", "view", "values.*")
+    )
+    amounts = {view: F.when(F.col("view") == view, F.col("amount")) for view in views}
+    daily = (
+        eligible_transactions(rows)
+        .groupBy(DAY_AND_CURRENCY)
+        .agg(
+            *(F.count(amount).alias(f"cnt_{view}") for view, amount in amounts.items()),
+            *(F.zeroifnull(F.sum(amount)).alias(view) for view, amount in amounts.items()),
+        )
+    )
+    totals = {f"total_{view}": converted_total(F.col(view), F.col("rate")) for view in views}
+    return rate_lookup(daily, rates).withColumns(totals).drop("rate", *views)
+
+
 def transaction_versions(feed: DataFrame) -> DataFrame:
     """Every version of each transaction, with the span of arrival time in which it was current.
 

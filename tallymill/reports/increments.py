@@ -55,7 +55,9 @@ def change_log(history: DataFrame, increment: DataFrame, spec: TableSpec) -> Dat
     ]
     return (
         _within_reach(history, increment, spec)
+        .distinct()
         .join(as_new_values(agreed_rows(increment, spec), spec), list(spec.key))
+        .where(F.col("new") != F.struct(*spec.values))
         .select(*spec.key, F.inline(F.array(*changes)))
         .where(F.col("old_value") != F.col("new_value"))
         .distinct()

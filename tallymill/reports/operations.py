@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import HOUR_MS, day_of_millis, to_millis
 from tallymill.operators.groups import top_per_group
 from tallymill.operators.metrics import (
+    BLOCKED,
     DAY_AND_CURRENCY,
+    DONE,
+    OUTCOMES,
+    QUEUED,
     eligible_transactions,
     payments,
     transaction_day,
@@ -16,16 +20,15 @@ from tallymill.operators.metrics import (
 from tallymill.operators.quantiles import exact_quantiles
 from tallymill.operators.skew import find_hot_keys, thin_sample
 from tallymill.operators.timeline import Timeline
-from tallymill.schemas import TRANSACTIONS
+from tallymill.schemas import OPERATION_COLUMNS, TRANSACTIONS
 from tallymill.sources.scratch import materialize
 
 
 def latest_status(transactions: DataFrame) -> DataFrame:
     """Each operation's latest row. Ties go to the smallest status, then the smallest other values."""
-    others = [name for name in TRANSACTIONS.values if name != "status"]
     age = -to_millis(F.col("transaction_dt"))
     return (
-        transactions.withColumn("row", F.struct(age.alias("age"), "status", *others))
+        transactions.withColumn("row", F.struct(age.alias("age"), "status", *OPERATION_COLUMNS))
         .groupBy("operation_id")
         .agg(
             F.min("row").alias("row"),
@@ -70,6 +73,26 @@ def double_counted(transactions: DataFrame) -> DataFrame:
     return times.join(excess, "operation_id")
 
 
+def lifecycle_audit(transactions: DataFrame) -> DataFrame:
+    """Per starting day, the operations whose rows don't tell a whole and consistent story.
+
+    A jump in one of the counts points to a lost file, or to a correction that reached only some rows.
+    """
+    status, fingerprint = F.col("status"), F.xxhash64(*OPERATION_COLUMNS)
+    faults = {
+        "never_queued": F.every(status != QUEUED),
+        "never_finished": F.every(~status.isin(*OUTCOMES)),
+        "done_and_blocked": F.bool_or(status == DONE) & F.bool_or(status == BLOCKED),
+        "rows_disagree": F.min(fingerprint) != F.max(fingerprint),
+    }
+    return (
+        transactions.groupBy("operation_id")
+        .agg(F.min("transaction_dt").alias("transaction_dt"), *(c.alias(name) for name, c in faults.items()))
+        .groupBy(transaction_day().alias("start_date"))
+        .agg(F.count("*").alias("operations"), *(F.count_if(name).alias(name) for name in faults))
+    )
+
+
 def status_transitions(transactions: DataFrame) -> DataFrame:
     """Per day and pair of statuses, how many operations made that move and how long it took.
 

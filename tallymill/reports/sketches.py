@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import as_map
 from tallymill.operators.groups import for_each_currency, top_per_group
 from tallymill.operators.metrics import DAY_AND_CURRENCY, eligible_transactions, payments
 from tallymill.reports.turnover import PERIOD_KEY, in_every_period
@@ -85,7 +86,7 @@ def heavy_accounts(transactions: DataFrame, size: int = 10) -> DataFrame:
     evenly spread.
     """
     paid = payments(transactions)
-    sides = F.create_map(F.lit("sender"), "account_number_from", F.lit("recipient"), "account_number_to")
+    sides = as_map({"sender": F.col("account_number_from"), "recipient": F.col("account_number_to")})
     counts = (
         paid.select("currency_code", F.explode(sides).alias("side", "account_number"))
         .groupBy("currency_code", "side", "account_number")

@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import EXACT_AMOUNT, convert_amount, converted_total
-from tallymill.functions.times import periods
+from tallymill.functions.times import period_starts
+from tallymill.operators.columns import as_map
 from tallymill.operators.groups import fill_days
 from tallymill.operators.metrics import (
     DAY_AND_CURRENCY,
     DONE,
+    REVERSED,
     account_daily_totals,
     daily_turnover,
     eligible_transactions,
     rate_lookup,
     with_mart_key,
 )
+from tallymill.sources.scratch import materialize
 
 PERIOD_KEY = ["grain", "period_start", "currency_from"]
 
@@ -44,28 +47,47 @@ def eligibility_funnel(transactions: DataFrame) -> DataFrame:
 def in_every_period(daily: DataFrame) -> DataFrame:
     """Repeat each row for its day, week and month, in its currency and in all (null) together."""
     currencies = F.explode(F.array("currency_from", F.lit(None)))
-    with_period = daily.select("*", F.inline(periods(F.col("date_update"))))
-    return with_period.withColumn("currency_from", currencies)
+    periods = F.explode(as_map(period_starts(F.col("date_update")))).alias("grain", "period_start")
+    return daily.select("*", periods).withColumn("currency_from", currencies)
 
 
 def period_metrics(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Turnover, payments and exact distinct senders by day, week and month.
 
-    Turnover is the sum of the rounded daily totals, so it agrees with the mart.
+    Turnover is the sum of the rounded daily totals, so it agrees with the mart. A sender is counted
+    at its first appearance in a period, which makes senders add up over days and currencies too.
     """
-    accounts = account_daily_totals(eligible_transactions(transactions))
-    senders = (
-        in_every_period(accounts)
-        .groupBy(PERIOD_KEY)
-        .agg(F.count_distinct("account_number_from").alias("cnt_senders"))
+    day = F.col("date_update")
+
+    def first_appearances(seen_before: str) -> Column:
+        seen = F.col(seen_before)
+        starts = period_starts(day)
+        return as_map({grain: F.count_if(seen.isNull() | (seen < start)) for grain, start in starts.items()})
+
+    def previous_day(*keys: str) -> Column:
+        return F.lag(day).over(Window.partitionBy("account_number_from", *keys).orderBy(DAY_AND_CURRENCY))
+
+    daily = (
+        account_daily_totals(eligible_transactions(transactions))
+        .withColumn("seen", previous_day())
+        .withColumn("seen_in_currency", previous_day("currency_from"))
+        .groupBy(DAY_AND_CURRENCY)
+        .agg(
+            F.sum("amount_sum").alias("amount_local"),
+            F.sum("cnt_transactions").alias("cnt_transactions"),
+            first_appearances("seen").alias("new"),
+            first_appearances("seen_in_currency").alias("new_in_currency"),
+        )
     )
+    new_senders = F.nvl2("currency_from", "new_in_currency", "new")[F.col("grain")]
     return (
-        in_every_period(_daily_totals(transactions, rates))
-        .groupBy(PERIOD_KEY)
-        .agg(*(F.sum(name).alias(name) for name in ["amount_total", "cnt_transactions"]))
-        .unionByName(senders, allowMissingColumns=True)
+        in_every_period(_with_total(daily, rates))
         .groupBy(PERIOD_KEY)
-        .agg(*(F.max(name).alias(name) for name in ["amount_total", "cnt_transactions", "cnt_senders"]))
+        .agg(
+            F.sum("amount_total").alias("amount_total"),
+            F.sum("cnt_transactions").alias("cnt_transactions"),
+            F.sum(new_senders).alias("cnt_senders"),
+        )
         .withColumn("avg_per_sender", F.col("cnt_transactions") / F.col("cnt_senders"))
     )
 
@@ -75,7 +97,7 @@ def turnover_trend(transactions: DataFrame, rates: DataFrame, first: date, last:
 
     Days before the range count as the past.
     """
-    daily = _daily_totals(transactions, rates).select(*DAY_AND_CURRENCY, "amount_total")
+    daily = _with_total(daily_turnover(transactions), rates).select(*DAY_AND_CURRENCY, "amount_total")
     by_day = Window.partitionBy("currency_from").orderBy(F.unix_date("date_update"))
 
     def total(start: int, end: int) -> Column:
@@ -115,6 +137,37 @@ def country_type_breakdown(transactions: DataFrame, rates: DataFrame) -> DataFra
     )
 
 
-def _daily_totals(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+def reversal_exposure(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each mart total beside what is left of it without payments that were reversed afterwards.
+
+    The mart counts a payment on the day it is done and never takes it back.
+    """
+    reversals = (
+        transactions.where(F.col("status") == REVERSED)
+        .groupBy("operation_id")
+        .agg(F.max("transaction_dt").alias("reversed_dt"))
+    )
+    undone = F.coalesce(F.col("reversed_dt") >= F.col("transaction_dt"), F.lit(False))
+    daily = (
+        eligible_transactions(transactions)
+        .join(materialize(reversals), "operation_id", "left")
+        .groupBy(DAY_AND_CURRENCY)
+        .agg(
+            F.count("*").alias("cnt_transactions"),
+            F.count_if(undone).alias("cnt_reversed"),
+            F.sum("amount").alias("amount_local"),
+            F.sum(F.when(undone, 0).otherwise(F.col("amount"))).alias("standing_local"),
+        )
+    )
+    return _with_total(daily, rates).select(
+        *DAY_AND_CURRENCY,
+        "cnt_transactions",
+        "cnt_reversed",
+        "amount_total",
+        converted_total(F.col("standing_local"), F.col("rate")).alias("amount_standing"),
+    )
+
+
+def _with_total(daily: DataFrame, rates: DataFrame) -> DataFrame:
     total = converted_total(F.col("amount_local"), F.col("rate"))
-    return rate_lookup(daily_turnover(transactions), rates).withColumn("amount_total", total)
+    return rate_lookup(daily, rates).withColumn("amount_total", total)

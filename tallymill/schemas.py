@@ -77,6 +77,9 @@ TRANSACTIONS = TableSpec(
     key=("operation_id", "transaction_dt"),
 )
 
+# What all rows of one operation should agree on.
+OPERATION_COLUMNS = [name for name in TRANSACTIONS.values if name != "status"]
+
 RATES = TableSpec(
     name="currencies",
     fields=(

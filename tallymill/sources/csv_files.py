@@ -99,7 +99,7 @@ class CsvFiles:
 
         The other columns are ``source_file``, ``batch_no``, ``raw_record`` and ``ragged``. A ragged
         record has more or fewer fields than its header, and all its columns are null. So is a
-        column that the file lacks.
+        column that the file lacks. Finding repeated headers takes a second, light pass over the text.
         """
         return self._split(without_headers(self._labelled_lines()))
 
@@ -107,7 +107,8 @@ class CsvFiles:
         """``records`` in a single pass, with the headers still in.
 
         A line that equals its file's header has that file in ``header_of``, and null otherwise.
-        This is meant for jobs that save what they scan and then apply ``without_headers`` to that.
+        A job removes the headers after it has saved or aggregated the rows, with ``without_headers``
+        or ``count_records``.
         """
         return self._split(self._labelled_lines())
 
@@ -173,6 +174,15 @@ def repeated_headers(rows: DataFrame) -> DataFrame:
     return repeat_rows(copies.where(F.col("count") > 1), F.col("count") - 1).drop("count")
 
 
+def count_records(rows: DataFrame, *traits: Column | str) -> DataFrame:
+    """The number of ``records`` among scanned rows per file and value of some few-valued traits.
+
+    A combination may have two rows, whose counts add up.
+    """
+    counted = rows.groupBy("source_file", "header_of", *traits).count()
+    return counted.withColumn("records", F.col("count") - F.isnotnull("header_of").cast("int"))
+
+
 def _field_for(column_index: int) -> Column:
     return F.try_element_at("fields", F.col("positions")[column_index])
 

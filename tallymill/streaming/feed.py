@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.layout import rows_per_day
+from tallymill.operators.skew import possible_matches
 from tallymill.operators.validation import check_records, reject_split, valid_records
 from tallymill.plans.merge import merge_into
 from tallymill.reports.feed import ARRIVAL_ORDER, delivery
@@ -36,10 +37,17 @@ def start_deduplication(store: Store, landing: Landing) -> StreamingQuery:
 def append_unseen(log: BatchLog, rows: DataFrame, batch_id: int, scratch: Scratch) -> list[date]:
     """Append the rows that the log doesn't hold yet, once each, and return their days."""
     columns = log.spec.columns
-    rows = scratch.save(rows.select(columns).distinct())
-    earlier = log.read_before(batch_id, rows_per_day(rows, log.spec))
-    seen = earlier.join(rows, columns, "left_semi")
-    return log.append(rows.join(seen, columns, "left_anti"), batch_id)
+    rows = rows.select(columns).distinct()
+    if batch_id > 0:
+        rows = scratch.save(rows)
+        rows = rows.join(_earlier_like(rows, log, columns, batch_id), columns, "left_anti")
+    return log.append(rows, batch_id)
+
+
+def _earlier_like(rows: DataFrame, log: BatchLog, keys: list[str], batch_id: int) -> DataFrame:
+    """The rows of earlier micro-batches that may share their ``keys`` with one of the saved ``rows``."""
+    sizes = rows_per_day(rows, log.spec) if batch_id > 0 else {}
+    return possible_matches(log.read_before(batch_id, sizes), rows, keys, sum(sizes.values()))
 
 
 def start_history_upsert(store: Store, landing: Landing) -> StreamingQuery:
@@ -67,8 +75,7 @@ def new_winners(store: Store, stream: str, records: DataFrame, batch_id: int, sc
     accepted, rejected = reject_split(scratch.save(check_records(records, TRANSACTIONS)), TRANSACTIONS)
 
     def log_winners() -> DataFrame:
-        earlier = log.read_before(batch_id, rows_per_day(accepted, TRANSACTIONS))
-        old = earlier.join(accepted, key, "left_semi").groupBy(key).agg(F.max(delivery()).alias("old"))
+        old = _earlier_like(accepted, log, key, batch_id).groupBy(key).agg(F.max(delivery()).alias("old"))
         winners = scratch.save(
             accepted.groupBy(key)
             .agg(F.max(delivery()).alias("new"))

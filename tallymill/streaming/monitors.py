@@ -14,7 +14,7 @@ from tallymill.reports.feed import is_late
 from tallymill.schemas import FEED, TRANSACTIONS, Field, TableSpec, bigints
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
-from tallymill.streaming.runner import Landing, overwrite_keys, start
+from tallymill.streaming.runner import SMALL_STATE, Landing, overwrite_keys, start
 
 FEED_HOURS = TableSpec(
     name="feed_hours",
@@ -79,4 +79,4 @@ def _publish(store: Store, spec: TableSpec, landing: Landing, figures: DataFrame
     def store_changes(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
         overwrite_keys(store.table(spec), scratch.save(changed))
 
-    return start(store, spec.name, landing, figures, store_changes)
+    return start(store, spec.name, landing, figures, store_changes, SMALL_STATE)

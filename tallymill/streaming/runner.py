@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,7 +17,11 @@ from tallymill.sources.store import Store, Table
 
 BatchStep = Callable[[DataFrame, int, Scratch], None]
 
-_ROCKSDB_SETTINGS = {
+# For state that grows only with the clock, thousands of partitions would cost a file each per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State that grows with traffic is kept off the heap.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +29,8 @@ _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -47,10 +54,18 @@ class Landing:
         return self.reader(spark).schema(spec.ddl).parquet(self.path)
 
 
-def start(store: Store, name: str, landing: Landing, rows: DataFrame, step: BatchStep) -> StreamingQuery:
+def start(
+    store: Store,
+    name: str,
+    landing: Landing,
+    rows: DataFrame,
+    step: BatchStep,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
     """Start or resume the stream ``name``, passing new or changed ``rows`` to ``step``.
 
     The step also gets the micro-batch's id and a scratch folder that lasts until it returns.
+    ``settings`` hold for this stream alone.
     """
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
@@ -58,26 +73,30 @@ def start(store: Store, name: str, landing: Landing, rows: DataFrame, step: Batc
             step(batch, batch_id, scratch)
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", store.stream_checkpoint(name))
         .trigger(**trigger)
         .foreachBatch(run_step)
-        .start()
     )
+    with _starting, _changed_settings(store.spark, settings or {}):
+        return writer.start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in this block a RocksDB state store. The session's own settings win."""
-    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to change only that long."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def overwrite_keys(table: Table, rows: DataFrame) -> None:

@@ -15,7 +15,7 @@ from tallymill.schemas import TRANSACTIONS, Field, TableSpec
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
 from tallymill.streaming.feed import append_unseen
-from tallymill.streaming.runner import Landing, start, state_on_disk
+from tallymill.streaming.runner import LARGE_STATE, Landing, start
 
 DEADLINE_MS = HOUR_MS
 
@@ -106,8 +106,7 @@ def start_stuck_watch(store: Store, landing: Landing) -> StreamingQuery:
             F.max(time).alias("clock"),
         )
     )
-    with state_on_disk(store.spark):
-        return start(store, "stuck_watch", landing, operations, update)
+    return start(store, "stuck_watch", landing, operations, update, LARGE_STATE)
 
 
 def stuck_operations(store: Store) -> DataFrame:

@@ -48,7 +48,7 @@ def _transaction(draw: random.Random, operations: int) -> Transaction:
         draw.choice([9, 9, 9, 9, 1, 2, 0]),
         draw.choice([420] * 6 + CURRENCIES),
         draw.choice(["norland", "Norland", 'isle, "free"', "a\\b", "é", "é"]),
-        draw.choice(["done"] * 6 + ["queued", "queued", "processing", "blocked", "Done", "done "]),
+        draw.choice(["done"] * 6 + ["queued"] * 2 + ["processing", "blocked", "reversed", "Done", "done "]),
         draw.choice(["payout", "refund"]),
         draw.choice([5] * 9 + [-5, 0, 250, 251, -(2**40)]),
         moment + timedelta(milliseconds=draw.choice(STEPS_MS)),

@@ -33,7 +33,8 @@ def turnover(store):
 def test_a_day_step_by_step_then_a_correction(store, run, files, tmp_path):
     run("init")
     assert [report["keys_inserted"] for report in run("import", "--day", "2022-10-01", *files)] == [1, 1]
-    assert run("refresh", "--day", "2022-10-01") == [{"day": "2022-10-01", "action": "insert", "keys": 1, "rows": 1}]
+    merged = run("refresh", "--day", "2022-10-01")
+    assert merged == [{"day": "2022-10-01", "action": "insert", "keys": 1, "rows": 1}]
     assert turnover(store) == [200]
 
     write_export(tmp_path / "late.parquet", "transaction_increment", [tx(7, at(1))])
@@ -49,7 +50,8 @@ def test_catching_up_skips_a_day_that_was_loaded(run, files):
     days = "--day", "2022-10-01", "--through", "2022-10-03"
     run("load", "--day", "2022-10-02", *files)
     assert run("catch-up", *days, *files) == [{"finished": ["2022-10-01", "2022-10-03"]}]
-    assert [(day["finished_by"], day["mart_rows"]) for day in run("status", *days)] == [(2, 1), (1, 1), (2, 0)]
+    status = run("status", *days)
+    assert [(day["finished_by"], day["mart_rows"]) for day in status] == [(2, 1), (1, 1), (2, 0)]
 
 
 def test_a_strict_import_fails_and_names_the_file(store, run, files):

@@ -72,7 +72,8 @@ def test_an_archived_file_is_restored_in_headed_pieces(spark, tmp_path):
     lines = local_frame(spark, list(enumerate(texts, 7)), "line_no bigint, raw_line string")
     folder = restore_files(lines, F.lit("rates_3.csv"), str(tmp_path / "files"), lines_per_piece=10)
     assert len(CsvFiles.open(spark, folder, RATES).headers) == 4
-    assert read(spark, folder, "source_file", "raw_record") == bag(("rates_3.csv", text) for text in texts[1:])
+    records = read(spark, folder, "source_file", "raw_record")
+    assert records == bag(("rates_3.csv", text) for text in texts[1:])
 
 
 def test_rows_repeat_beyond_one_block(spark):

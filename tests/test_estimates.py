@@ -9,7 +9,12 @@ from tallymill.queries import estimates, operations, tables
 from tallymill.queries.sql_parts import PAYMENTS
 from tallymill.queries.turnover import PERIOD_METRICS_SQL
 from tallymill.reports.operations import audit_sample
-from tallymill.reports.sketches import active_senders, amount_quantiles, currency_overlap, daily_sender_sketches
+from tallymill.reports.sketches import (
+    active_senders,
+    amount_quantiles,
+    currency_overlap,
+    daily_sender_sketches,
+)
 from tallymill.sources.dataset import Dataset
 from tests.support import bag, run_sql
 

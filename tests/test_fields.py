@@ -74,7 +74,8 @@ def raw_records(spark, *rows):
 
 def test_a_reject_keeps_its_raw_fields_and_names_the_first_fault(spark):
     bad = tx(2, country="NA", amount="abc")
-    accepted, rejected = reject_split(check_records(raw_records(spark, tx(1), bad), TRANSACTIONS), TRANSACTIONS)
+    checked = check_records(raw_records(spark, tx(1), bad), TRANSACTIONS)
+    accepted, rejected = reject_split(checked, TRANSACTIONS)
     assert bag(accepted) == bag([tx(1)])
     assert bag(rejected) == bag([("country", "missing", *map(str, bad))])
 
@@ -89,13 +90,15 @@ def test_markers_are_a_parameter(spark):
 def test_a_day_is_the_date_as_written(spark):
     times = ["2022-10-01T23:59:59.9999-12:00", "2022-10-02T00:00:00+12:00", "2022-10-01 noon"]
     records = raw_records(spark, *(tx(time=time) for time in times))
-    assert [row.transaction_dt for row in day_slice(records, TRANSACTIONS, [october(1)]).collect()] == times[:1]
+    kept = day_slice(records, TRANSACTIONS, [october(1)])
+    assert [row.transaction_dt for row in kept.collect()] == times[:1]
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     skipped_by_the_clock = at(2, "02:30:00", 7)
     time = F.col("transaction_dt")
+    midnight = time.cast("date").cast("timestamp_ntz")
     row = transactions(spark, [tx(time=skipped_by_the_clock)]).select(
-        from_millis(to_millis(time)), hour_start(time), millis_between(time.cast("date").cast("timestamp_ntz"), time)
+        from_millis(to_millis(time)), hour_start(time), millis_between(midnight, time)
     )
     assert tuple(row.first()) == (skipped_by_the_clock, at(2, "02:00:00"), 9_000_007)

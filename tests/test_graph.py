@@ -75,7 +75,8 @@ def test_trace(spark, rows, plain_hops):
     rows = sorted(rows, key=lambda row: row.transaction_dt)
     reached = {}
     for row in rows:
-        if row.status == "blocked" and row.account_number_from > 0 and row.transaction_dt.date() == october(15):
+        on_start_day = row.transaction_dt.date() == october(15)
+        if on_start_day and row.status == "blocked" and row.account_number_from > 0:
             reached.setdefault(row.account_number_from, row.transaction_dt)
     origins = set(reached)
     for row in paid(rows):

@@ -87,7 +87,8 @@ def test_a_file_of_only_a_header_empties_the_increment_and_keeps_history(spark,
 
 def test_a_strict_import_loads_only_the_source_that_passes(spark, store, tmp_path):
     verdicts, reports = strict_import(store, deliver(spark, tmp_path, [*GOOD, BAD_AMOUNT]), [october(1)])
-    assert bag(verdicts.select("source_name", "source_passes")) == bag([("transactions", False), ("currencies", True)])
+    passes = dict(verdicts.select("source_name", "source_passes").collect())
+    assert passes == {"transactions": False, "currencies": True}
     assert [report.source_name for report in reports] == ["currencies"]
     assert store.table(TRANSACTIONS).days() == store.increment(TRANSACTIONS).days() == []
 

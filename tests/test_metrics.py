@@ -55,8 +55,9 @@ def test_another_base_currency(spark):
 
 def test_a_last_known_rate_never_comes_from_a_later_day(spark):
     rows = transactions(spark, [tx(day, at(day), currency=410) for day in (1, 2, 30)])
-    found = at_last_known_rate(rows, rates(spark, RATE_ROWS)).select("date_update", "rate_date", "amount_total")
-    assert bag(found) == bag([(october(1), None, 100), (october(2), october(2), 200), (october(30), october(2), 200)])
+    found = sorted(at_last_known_rate(rows, rates(spark, RATE_ROWS)).collect())
+    assert [row.rate_date for row in found] == [None, october(2), october(2)]
+    assert [row.amount_total for row in found] == [100, 200, 200]
 
 
 def test_chains_are_shortest_then_smallest_by_number(spark):

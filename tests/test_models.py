@@ -1,4 +1,4 @@
-"""Models are judged on days they haven't seen, and must not look at the future."""
+"""Models are measured on days they haven't seen, and must not look at the future."""
 
 import random
 
@@ -82,10 +82,11 @@ def test_predictions_ignore_later_rows(spark, tmp_path_factory, query):
 
 def test_stored_models_score_unseen_values(spark, tmp_path):
     rows, no_rates = transactions(spark, history("done", 900)), rates(spark, [])
-    unseen = transactions(spark, [tx(sender=77, currency=1, amount=-(2**63), country="?", transaction_type="?")])
+    stranger = tx(sender=77, currency=1, amount=-(2**63), country="?", transaction_type="?")
+    unseen = transactions(spark, [stranger])
 
-    BlockingModel.train(rows, f"{tmp_path}/blocking")
-    scored = BlockingModel.load(spark, f"{tmp_path}/blocking").score(decided_operations(unseen))
+    BlockingModel.train(decided_operations(rows), f"{tmp_path}/blocking")
+    scored = BlockingModel.load(spark, f"{tmp_path}/blocking").score(unseen)
     assert 0 <= scored.first().blocked_probability <= 1
 
     SettlementModel.train(settled_operations(rows), f"{tmp_path}/settlement")
@@ -109,8 +110,9 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_week(spark, dataset):
                 FROM payments WHERE date_update BETWEEN '2022-10-26' AND '2022-11-01' GROUP BY ALL"""
     assert bag(forecast.where("actual_count > 0").drop("forecast_count")) == bag(run_sql(dataset, hours))
 
-    levels = f"WITH {PAYMENTS} SELECT currency_code, count(*) / 600 FROM payments WHERE date_update < '2022-10-26'"
-    flat, found = dict(list(bag(run_sql(dataset, levels + " GROUP BY 1")))), forecast.toArrow().to_pandas()
+    levels = f"""WITH {PAYMENTS} SELECT currency_code, count(*) / 600
+                 FROM payments WHERE date_update < '2022-10-26' GROUP BY ALL"""
+    flat, found = dict(list(bag(run_sql(dataset, levels)))), forecast.toArrow().to_pandas()
     assert len(found) == 168 * len(flat) and found.forecast_count.min() >= 0
     error = abs(found.actual_count - found.forecast_count).sum()
     assert error < 0.5 * abs(found.actual_count - found.currency_code.map(flat)).sum()

@@ -42,7 +42,8 @@ def test_a_sliced_timeline_equals_plain_windows(spark):
         with_previous = timeline.with_previous(rows, "previous", F.col("value"))
         return bag(timeline.with_number(timeline.with_next(with_previous, "next", F.col("value")), "number"))
 
-    assert neighbours(SlicedTimeline(["key"], ["time", "id"], slices)) == neighbours(Timeline(["key"], ["time", "id"]))
+    plain = Timeline(["key"], ["time", "id"])
+    assert neighbours(SlicedTimeline(plain.keys, plain.order, slices)) == neighbours(plain)
 
 
 def test_exact_quantiles_equal_sorting(spark):

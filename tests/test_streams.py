@@ -58,7 +58,8 @@ class Inbox:
 
     def drop(self, rows):
         if self.job.export == "transaction_lines":
-            write_lines(self.folder / f"transactions_batch_{rows[0][0]}.csv", *(row[2] for row in sorted(rows)))
+            batch_numbers, _, texts = zip(*sorted(rows))
+            write_lines(self.folder / f"transactions_batch_{batch_numbers[0]}.csv", *texts)
         else:
             write_export(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.job.export, rows)
 
