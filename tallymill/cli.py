@@ -16,6 +16,7 @@ from tallymill.queries.catalog import QUERIES
 from tallymill.schedule import days_between
 from tallymill.schemas import FEED, RATES, TRANSACTIONS, TableSpec
 from tallymill.session import build_session, local_frame
+from tallymill.sources.files import Location
 from tallymill.sources.store import Store
 from tallymill.streaming.feed import start_deduplication, start_history_upsert
 from tallymill.streaming.files import start_file_import
@@ -61,7 +62,7 @@ def import_files(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Refresh days of the mart from stored history."""
-    merged = mart.refresh_mart(Store(spark, args.store), _days(args))
+    merged = mart.refresh_mart(_existing_store(spark, args), _days(args))
     _report(entry.asDict() for entry in merged.tally)
 
 
@@ -81,14 +82,14 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
 def status(spark: SparkSession, args: Arguments) -> None:
     """Show which run finished each day and how many rows it has."""
     days = _days(args)
-    rows = daily.load_status(Store(spark, args.store), days[0], days[-1])
+    rows = daily.load_status(_existing_store(spark, args), days[0], days[-1])
     _report(row.asDict() for row in sorted(rows.collect()))
 
 
 def correct(spark: SparkSession, args: Arguments) -> None:
     """Merge Parquet increments of late or corrected rows, and refresh the days they change."""
     transactions, rates = _parquet(spark, args.transactions, TRANSACTIONS), _parquet(spark, args.rates, RATES)
-    refreshed = mart.apply_corrections(Store(spark, args.store), transactions, rates, args.strict)
+    refreshed = mart.apply_corrections(_existing_store(spark, args), transactions, rates, args.strict)
     _report([{"refreshed": refreshed}])
 
 
@@ -99,13 +100,13 @@ def split_feed(spark: SparkSession, args: Arguments) -> None:
 
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Merge quarantined feed records that were only padded with spaces."""
-    outcomes = feed.replay_rejects(Store(spark, args.store))
+    outcomes = feed.replay_rejects(_existing_store(spark, args))
     _report([dict(outcomes.groupBy("outcome").count().collect())])
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite days of transaction history in the clustered layout."""
-    tables.compact(Store(spark, args.store).table(TRANSACTIONS), _days(args))
+    tables.compact(_existing_store(spark, args).table(TRANSACTIONS), _days(args))
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -123,6 +124,13 @@ def query(spark: SparkSession, args: Arguments) -> None:
         rows.show(truncate=False)
 
 
+def _existing_store(spark: SparkSession, args: Arguments) -> Store:
+    """For commands that would otherwise succeed on a mistyped path by finding nothing to do."""
+    if not Location(spark, args.store).exists():
+        raise SystemExit(f"there is no store at {args.store}")
+    return Store(spark, args.store)
+
+
 def _days(args: Arguments) -> list[date]:
     return days_between(args.day, args.through or args.day)
 

@@ -32,7 +32,12 @@ class Delivery:
 
     @classmethod
     def open(cls, spark: SparkSession, transactions: Locations, rates: Locations) -> Delivery:
-        return cls(CsvFiles.open(spark, transactions, TRANSACTIONS), CsvFiles.open(spark, rates, RATES))
+        """A source without even a header is an error: its days would pass for loaded and quiet."""
+        delivery = cls(CsvFiles.open(spark, transactions, TRANSACTIONS), CsvFiles.open(spark, rates, RATES))
+        for files in delivery.sources:
+            if not files.headers:
+                raise FileNotFoundError(f"{files.spec.name}: no file was delivered, or only empty ones")
+        return delivery
 
     @property
     def sources(self) -> tuple[CsvFiles, CsvFiles]:

@@ -60,6 +60,14 @@ def test_a_strict_import_fails_and_names_the_file(store, run, files):
     assert store.table(TRANSACTIONS).days() == []
 
 
+def test_a_mistyped_store_or_an_empty_file_is_an_error(run, files, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        run("refresh", "--day", "2022-10-01")
+    write_lines(tmp_path / "rates.csv")
+    with pytest.raises(FileNotFoundError, match="currencies"):
+        run("load", "--day", "2022-10-01", *files)
+
+
 def test_the_feed_in_batch_and_as_a_stream(store, run, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
