@@ -1,7 +1,8 @@
-"""How a table's rows are dealt out to files. All layouts order every file by time."""
+"""How a table's rows are dealt out to days and files. All layouts order every file by time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,11 @@ def with_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(spec.day_column, F.col(spec.time_column).cast("date"))
 
 
+def on_days(spec: TableSpec, days: Iterable[date]) -> Column:
+    """Whether a row belongs to one of ``days``. They go as text, which also carries mistyped years."""
+    return F.col(spec.time_column).cast("date").isin(sorted(map(str, days)))
+
+
 def rows_per_day(rows: DataFrame, spec: TableSpec) -> dict[date, int]:
     """The row count of each day that has rows. The calendar bounds the result."""
     return dict(with_day(rows, spec).groupBy(spec.day_column).count().collect())

@@ -67,19 +67,20 @@ def account_daily_totals(eligible: DataFrame) -> DataFrame:
     )
 
 
-def currency_daily_totals(accounts: DataFrame) -> DataFrame:
+def currency_daily_totals(accounts: DataFrame, senders: Column | None = None) -> DataFrame:
     """Roll senders up to their day and currency, neither converted nor rounded.
 
-    A sender has one row in ``accounts``, so counting rows counts distinct senders exactly.
+    A sender has one row in ``accounts``, so counting rows counts distinct senders exactly. Where
+    it has several, ``senders`` is the aggregate that counts them.
     """
     return (
         accounts.groupBy(DAY_AND_CURRENCY)
         .agg(
             F.sum("amount_sum").alias("amount_local"),
             F.sum("cnt_transactions").alias("cnt_transactions"),
-            F.count("*").alias("cnt_accounts_make_transactions"),
+            (F.count("*") if senders is None else senders).alias("cnt_accounts_make_transactions"),
         )
-        .withColumn("avg_exact", F.col("cnt_transactions") / F.col("cnt_accounts_make_transactions"))
+        .withColumn("avg_exact", F.try_divide("cnt_transactions", "cnt_accounts_make_transactions"))
     )
 
 
@@ -116,12 +117,16 @@ def integer_metrics(converted: DataFrame) -> DataFrame:
     )
 
 
-def mart_figures(accounts: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
-    """The mart rows for senders' daily totals, with the exact figures behind them."""
-    return integer_metrics(convert_totals(currency_daily_totals(accounts), rates, base))
+def mart_figures(totals: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """The mart rows for ``currency_daily_totals``, with the exact figures behind them."""
+    return integer_metrics(convert_totals(totals, rates, base))
+
+
+def local_totals(transactions: DataFrame) -> DataFrame:
+    """The ``currency_daily_totals`` of a table of transactions."""
+    return currency_daily_totals(account_daily_totals(eligible_transactions(transactions)))
 
 
 def global_metrics(transactions: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
     """The mart rows of every day in ``transactions``."""
-    accounts = account_daily_totals(eligible_transactions(transactions))
-    return mart_figures(accounts, rates, base).select(*MART.columns)
+    return mart_figures(local_totals(transactions), rates, base).select(*MART.columns)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import balanced, rows_per_day, with_day
+from tallymill.operators.layout import balanced, on_days, rows_per_day, with_day
 from tallymill.operators.skew import broadcast_if_small, possible_matches
 from tallymill.operators.upsert import (
     INSERT,
@@ -78,7 +78,7 @@ class Merge:
 
     def labelled(self, history: DataFrame) -> DataFrame:
         """The rows that the merge makes of ``history``, the table's rows before it, with their action."""
-        touched = F.col(self._spec.time_column).cast("date").isin(self.summary.days())
+        touched = on_days(self._spec, self.summary.days())
         matches = self._with_action(UPDATE, UNCHANGED)
         matches = broadcast_if_small(matches, self.summary.key_count(UPDATE, UNCHANGED))
         merged = overlay(history.where(touched), matches, self._with_action(INSERT), self._spec)

@@ -103,7 +103,7 @@ SELECT date_update, currency_from, amount_local, rate, amount_exact FROM figures
 
 def integer_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two fractional figures of the mart, before and after rounding."""
-    figures = metrics.mart_figures(account_daily_totals(spark, sf_dir), Dataset(spark, sf_dir).rates)
+    figures = metrics.mart_figures(currency_daily_totals(spark, sf_dir), Dataset(spark, sf_dir).rates)
     return figures.select(
         *DAY_AND_CURRENCY, "amount_exact", "amount_total", "avg_exact", "avg_transactions_per_account"
     )

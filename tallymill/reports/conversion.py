@@ -12,10 +12,9 @@ from tallymill.operators.columns import union_all
 from tallymill.operators.groups import for_each_currency
 from tallymill.operators.metrics import (
     DAY_AND_CURRENCY,
-    account_daily_totals,
     base_rates,
     daily_turnover,
-    eligible_transactions,
+    local_totals,
     mart_figures,
 )
 from tallymill.sources.scratch import Scratch
@@ -26,9 +25,8 @@ def conversion_audit(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
     The mart takes a missing rate as 1, so an ``unconverted`` total looks like any other there.
     """
-    accounts = account_daily_totals(eligible_transactions(transactions))
     unconverted = F.isnull("rate") & (F.col("currency_from") != BASE_CURRENCY)
-    return mart_figures(accounts, rates).select(
+    return mart_figures(local_totals(transactions), rates).select(
         *DAY_AND_CURRENCY,
         "amount_local",
         "rate",

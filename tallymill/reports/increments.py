@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import converted_total
 from tallymill.operators.columns import union_all
-from tallymill.operators.layout import rows_per_day
-from tallymill.operators.metrics import DAY_AND_CURRENCY, daily_turnover, rate_lookup, transaction_day
+from tallymill.operators.layout import on_days, rows_per_day
+from tallymill.operators.metrics import DAY_AND_CURRENCY, daily_turnover, rate_lookup
 from tallymill.operators.skew import possible_matches
 from tallymill.operators.upsert import RepeatedKeyError, agreed_rows, as_new_values, upsert
 from tallymill.schemas import RATES, TRANSACTIONS, TableSpec
@@ -76,7 +76,7 @@ def restatement_impact(
     to it is their effect, and the step on to ``total_after`` is that of the corrected rates.
     """
     days = {*rows_per_day(transaction_increment, TRANSACTIONS), *rows_per_day(rate_increment, RATES)}
-    stored = transactions.where(transaction_day().isin(sorted(days)))
+    stored = transactions.where(on_days(TRANSACTIONS, days))
     outgoing = materialize(_within_reach(transactions, transaction_increment, TRANSACTIONS))
     incoming = upsert(outgoing, transaction_increment, TRANSACTIONS)
 
@@ -112,5 +112,4 @@ def restatement_impact(
 def _within_reach(history: DataFrame, increment: DataFrame, spec: TableSpec) -> DataFrame:
     """History without most of the rows that share no key with the increment."""
     sizes = rows_per_day(increment, spec)
-    on_its_days = history.where(F.col(spec.time_column).cast("date").isin(sorted(sizes)))
-    return possible_matches(on_its_days, increment, spec.key, sum(sizes.values()))
+    return possible_matches(history.where(on_days(spec, sizes)), increment, spec.key, sum(sizes.values()))

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.layout import rows_per_day
-from tallymill.operators.skew import possible_matches
 from tallymill.operators.validation import check_records, reject_split, valid_records
 from tallymill.plans.merge import merge_into
 from tallymill.reports.feed import ARRIVAL_ORDER, delivery
 from tallymill.schemas import FEED, FEED_ACCEPTED, FEED_QUARANTINE, TRANSACTIONS, TableSpec
 from tallymill.session import run_together
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.store import BatchLog, Store
+from tallymill.sources.store import Store
+from tallymill.streaming.memory import append_unseen, earlier_matches
 from tallymill.streaming.runner import Landing, start
 
 DISTINCT_ROWS = TRANSACTIONS.named("distinct_transactions")
@@ -34,22 +32,6 @@ def start_deduplication(store: Store, landing: Landing) -> StreamingQuery:
     return start(store, "deduplication", landing, rows, pass_on)
 
 
-def append_unseen(log: BatchLog, rows: DataFrame, batch_id: int, scratch: Scratch) -> list[date]:
-    """Append the rows that the log doesn't hold yet, once each, and return their days."""
-    columns = log.spec.columns
-    rows = rows.select(columns).distinct()
-    if batch_id > 0:
-        rows = scratch.save(rows)
-        rows = rows.join(_earlier_like(rows, log, columns, batch_id), columns, "left_anti")
-    return log.append(rows, batch_id)
-
-
-def _earlier_like(rows: DataFrame, log: BatchLog, keys: list[str], batch_id: int) -> DataFrame:
-    """The rows of earlier micro-batches that may share their ``keys`` with one of the saved ``rows``."""
-    sizes = rows_per_day(rows, log.spec) if batch_id > 0 else {}
-    return possible_matches(log.read_before(batch_id, sizes), rows, keys, sum(sizes.values()))
-
-
 def start_history_upsert(store: Store, landing: Landing) -> StreamingQuery:
     """Merge the feed's valid records into transaction history, the last delivery of a key winning."""
 
@@ -75,7 +57,7 @@ def new_winners(store: Store, stream: str, records: DataFrame, batch_id: int, sc
     accepted, rejected = reject_split(scratch.save(check_records(records, TRANSACTIONS)), TRANSACTIONS)
 
     def log_winners() -> DataFrame:
-        old = _earlier_like(accepted, log, key, batch_id).groupBy(key).agg(F.max(delivery()).alias("old"))
+        old = earlier_matches(log, accepted, key, batch_id).groupBy(key).agg(F.max(delivery()).alias("old"))
         winners = scratch.save(
             accepted.groupBy(key)
             .agg(F.max(delivery()).alias("new"))

@@ -1,8 +1,8 @@
 """Keeping the mart current as transactions arrive.
 
-Each micro-batch logs what it adds to, or takes from, its senders' daily totals. The mart rows of
-the days it touched are then worked out from that log, so a day's sum is rounded as a whole and a
-sender counts once. Unless a job is given ``rates``, it uses the store's as they are at that moment.
+Each micro-batch logs what it adds to, or takes from, its senders' daily totals, and whether that
+makes a sender appear or vanish. A mart row is then a plain sum over the log of its day, converted
+and rounded as a whole. Unless a job is given ``rates``, it uses the store's as they are at that moment.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.operators.metrics import (
     DAY_AND_CURRENCY,
     account_daily_totals,
+    currency_daily_totals,
     eligible_transactions,
     mart_figures,
 )
@@ -24,16 +25,19 @@ from tallymill.schemas import FEED, MART, RATES, TRANSACTIONS, Field, TableSpec,
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import BatchLog, Store
 from tallymill.streaming.feed import new_winners
-from tallymill.streaming.runner import Landing, overwrite_keys, start
+from tallymill.streaming.memory import earlier_matches, overwrite_keys
+from tallymill.streaming.runner import Landing, start
 
 FEED_STREAM = "feed_to_mart"
 
-_SENDER_DAY = (*DAY_AND_CURRENCY, "account_number_from")
-_FIGURES = ("amount_sum", "cnt_transactions")
+_SENDER_DAY = [*DAY_AND_CURRENCY, "account_number_from"]
 
 SENDER_CHANGES = TableSpec(
     name="sender_changes",
-    fields=(Field("date_update", "date"), *bigints(*_SENDER_DAY[1:], *_FIGURES)),
+    fields=(
+        Field("date_update", "date"),
+        *bigints("currency_from", "account_number_from", "amount_sum", "cnt_transactions", "senders"),
+    ),
     time_column="date_update",
     day_column="date_update",
 )
@@ -44,8 +48,8 @@ def start_mart_updates(store: Store, landing: Landing, rates: DataFrame | None =
     log = store.log(SENDER_CHANGES)
 
     def update(eligible: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        days = log.append(account_daily_totals(eligible), batch_id)
-        overwrite_keys(store.table(MART), scratch.save(_mart_rows(store, log, days, rates)))
+        days = _log_changes(log, account_daily_totals(eligible), batch_id, scratch)
+        overwrite_keys(store.table(MART), _mart_rows(store, log, days, rates), scratch)
 
     eligible = eligible_transactions(landing.parquet(store.spark, TRANSACTIONS))
     return start(store, "mart_updates", landing, eligible.select(*_SENDER_DAY, "amount"), update)
@@ -60,25 +64,40 @@ def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None =
     log = store.log(SENDER_CHANGES.named(f"{FEED_STREAM}_{SENDER_CHANGES.name}"))
 
     def update(records: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        winners = new_winners(store, FEED_STREAM, records, batch_id, scratch)
-        replaced = winners.select(*TRANSACTIONS.key, "replaced.*")
-        added = account_daily_totals(eligible_transactions(winners))
-        taken_back = account_daily_totals(eligible_transactions(replaced)).withColumns(
-            {name: -F.col(name) for name in _FIGURES}
+        signed = F.create_map(F.lit(1), F.struct(*TRANSACTIONS.values), F.lit(-1), "replaced")
+        versions = (
+            new_winners(store, FEED_STREAM, records, batch_id, scratch)
+            .select("transaction_dt", F.explode(signed).alias("sign", "values"))
+            .select("transaction_dt", "sign", "values.*")
         )
-        days = log.append(added.unionByName(taken_back), batch_id)
+        changes = (
+            eligible_transactions(versions)
+            .groupBy(_SENDER_DAY)
+            .agg(
+                F.sum(F.col("sign") * F.col("amount")).alias("amount_sum"),
+                F.sum("sign").alias("cnt_transactions"),
+            )
+        )
+        days = _log_changes(log, changes, batch_id, scratch)
         store.table(MART).replace_days(_mart_rows(store, log, days, rates), days)
 
     return start(store, FEED_STREAM, landing, landing.parquet(store.spark, FEED), update)
 
 
+def _log_changes(log: BatchLog, changes: DataFrame, batch_id: int, scratch: Scratch) -> list[date]:
+    """Log changes to senders' daily totals with ``senders``: 1 if one appears, -1 if it vanishes."""
+    before = F.lit(0)
+    if batch_id > 0:
+        changes = scratch.save(changes)
+        earlier = earlier_matches(log, changes, _SENDER_DAY, batch_id).groupBy(_SENDER_DAY)
+        changes = changes.join(earlier.agg(F.sum("cnt_transactions").alias("before")), _SENDER_DAY, "left")
+        before = F.zeroifnull("before")
+    senders = F.signum(before + F.col("cnt_transactions")) - F.signum(before)
+    return log.append(changes.withColumn("senders", senders.cast("bigint")), batch_id)
+
+
 def _mart_rows(store: Store, log: BatchLog, days: Sequence[date], rates: DataFrame | None) -> DataFrame:
     if rates is None:
         rates = store.table(RATES).read(days)
-    accounts = (
-        log.read(days)
-        .groupBy(*_SENDER_DAY)
-        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
-        .where(F.col("cnt_transactions") > 0)
-    )
-    return mart_figures(accounts, rates).select(*MART.columns)
+    totals = currency_daily_totals(log.read(days), senders=F.sum("senders"))
+    return mart_figures(totals.where(F.col("cnt_transactions") > 0), rates).select(*MART.columns)

@@ -14,7 +14,8 @@ from tallymill.reports.feed import is_late
 from tallymill.schemas import FEED, TRANSACTIONS, Field, TableSpec, bigints
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
-from tallymill.streaming.runner import SMALL_STATE, Landing, overwrite_keys, start
+from tallymill.streaming.memory import overwrite_keys
+from tallymill.streaming.runner import SMALL_STATE, Landing, start
 
 FEED_HOURS = TableSpec(
     name="feed_hours",
@@ -77,6 +78,6 @@ def start_status_windows(store: Store, landing: Landing) -> StreamingQuery:
 
 def _publish(store: Store, spec: TableSpec, landing: Landing, figures: DataFrame) -> StreamingQuery:
     def store_changes(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        overwrite_keys(store.table(spec), scratch.save(changed))
+        overwrite_keys(store.table(spec), changed, scratch)
 
     return start(store, spec.name, landing, figures, store_changes, SMALL_STATE)

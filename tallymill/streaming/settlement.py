@@ -14,7 +14,7 @@ from tallymill.operators.metrics import OUTCOMES, QUEUED
 from tallymill.schemas import TRANSACTIONS, Field, TableSpec
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
-from tallymill.streaming.feed import append_unseen
+from tallymill.streaming.memory import append_unseen
 from tallymill.streaming.runner import LARGE_STATE, Landing, start
 
 DEADLINE_MS = HOUR_MS

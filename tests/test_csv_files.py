@@ -1,6 +1,8 @@
 """Reading CSV deliveries. The broken lines here are made up for the tests."""
 
+import csv
 import gzip
+import random
 
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ def test_quotes_protect_commas_and_a_backslash_is_text(spark, tmp_path):
     assert read(spark, tmp_path) == bag([("x, y", 'say "hi"', "end\\", " # ")])
 
 
+def test_any_well_quoted_record_survives_a_round_trip(spark, tmp_path):
+    draw, letters = random.Random(4), '"",,  \\\t#aé'
+    rows = [["".join(draw.choices(letters, k=draw.randrange(4))) for _ in "abcd"] for _ in range(3_000)]
+    for number, quoting in enumerate([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]):
+        with open(tmp_path / f"rates_{number}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, quoting=quoting).writerows(["abcd", *rows])
+    write_lines(tmp_path / "rates_2.csv", "a,b,c,d,e,f")
+    fields = [F.coalesce(name, F.lit("")).alias(name) for name in RATES.columns]
+    assert read(spark, tmp_path, *fields, "ragged") == bag([*row, False] for row in rows * 2)
+
+
 def test_ragged_records_keep_only_their_text(spark, tmp_path):
     ragged = ["1,2,3", "1,2,3,4,", '"1",2,3', '"1",2,3,4,', "\t"]
     write_lines(tmp_path / "rates_1.csv", "a,b,c,d", *ragged, "", "  ")

@@ -82,6 +82,15 @@ def test_inserts_alone_rewrite_nothing(store, history):
     assert before < files_of(history) and bag(history.read()) == bag(STORED + late)
 
 
+def test_a_mistyped_year_is_a_day_like_any_other(spark, store, history):
+    ancient = tx(7, at(1).replace(year=202))
+    with Scratch(spark) as scratch:
+        planned = Merge(store, TRANSACTIONS, transactions(spark, [ancient]), scratch)
+        assert bag(planned.labelled(history.read()).select("action")) == {("retained",): 5, ("insert",): 1}
+        planned.write()
+    assert bag(history.read([ancient.transaction_dt.date()])) == bag([ancient])
+
+
 def test_each_stored_row_of_a_key_has_its_own_action(spark):
     merged = upsert(transactions(spark, STORED), transactions(spark, [tx(2, at(2), amount=5)]), TRANSACTIONS)
     assert bag(merged.select("action")) == {("retained",): 2, ("update",): 2, ("unchanged",): 1}
