@@ -1,13 +1,18 @@
-"""Groups of accounts that are connected by payments.
+"""Groups of accounts that are connected by payments, by randomised contraction.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Every pass merges each node into a neighbour chosen by hash, which shrinks even a
-long chain by a constant factor, so the number of passes grows only with the logarithm of its length.
+In each pass, every task merges the nodes that its share of the links connects into the one with the
+smallest hash. A node that several tasks saw ties their leaders together, and those ties are the
+next, smaller graph. Even a long chain shrinks by a constant factor per pass (Bögeholz, Brand and
+Todor, "In-database connected component analysis", 2020), and no task needs all links of a hub.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.metrics import payments
@@ -28,50 +33,54 @@ def account_components(transactions: DataFrame) -> DataFrame:
 
 def connected_labels(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of links, with a ``label`` that connected nodes share."""
+    one_per_task = Window.partitionBy("node")
+    passes = []
     with Scratch(links.sparkSession) as scratch:
-        edges = scratch.save(_undirected(links.toDF("a", "b")))
-        passes = []
-        while not passes or not edges.isEmpty():
-            leaders = scratch.save(_leaders(edges, seed=len(passes)))
-            leaders = scratch.save(_follow(_follow(_follow(leaders, leaders), leaders), leaders))
-            edges = scratch.save(_contract(edges, leaders))
-            passes.append(leaders)
+        while not passes or not links.isEmpty():
+            leaders = _local_leaders(links.toDF("a", "b"), seed=len(passes))
+            leaders = scratch.save(leaders.withColumn("label", F.min("leader").over(one_per_task)).distinct())
+            chosen = F.col("leader") == F.col("label")
+            passes.append(leaders.where(chosen).select("node", "label"))
+            links = leaders.where(~chosen).select("leader", "label")
 
         labels = passes.pop()
         while passes:
-            labels = _follow(passes.pop(), labels)
+            followed = passes.pop().join(labels.toDF("label", "onward"), "label", "left")
+            labels = followed.select("node", F.coalesce("onward", "label").alias("label"))
         return materialize(labels)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the smallest hash."""
-
-    def lot(node: str):
+def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each task, every ``node`` of its links with the ``leader`` of its group among them.
+
+    A link goes to the task of its end with the greater hash. Spark splits a share that is too large.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        share = pa.Table.from_batches(batches)
+        ends, lots = (np.concatenate([share[f"a{part}"], share[f"b{part}"]]) for part in ["", "_lot"])
+        _, first_seen, ranks = np.unique(lots, return_index=True, return_inverse=True)
+        nodes, leader = ends[first_seen], np.arange(len(first_seen))
+        a, b = np.split(ranks, 2)
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            a, b = leader[a], leader[b]
+        yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
+    def lot(node: str) -> Column:
+        """A hash of a 64-bit number, which no two numbers share."""
         return F.xxhash64(F.lit(seed), node)
 
     return (
-        edges.withColumn("winner", F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b")))
-        .select(F.explode(F.array("a", "b")).alias("node"), "winner")
-        .groupBy("node")
-        .agg(F.min_by("winner", lot("winner")).alias("label"))
-    )
-
-
-def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
-    """Replace each label by the one that it has in ``onward``, if it occurs there."""
-    return labels.join(onward.toDF("label", "onward"), "label", "left").select(
-        "node", F.coalesce("onward", "label").alias("label")
-    )
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    between_leaders = (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
+        links.distinct()
+        .withColumn("owner", F.when(lot("a") > lot("b"), F.col("a")).otherwise(F.col("b")))
+        .hint("rebalance", "owner")
+        .select("a", "b", lot("a").alias("a_lot"), lot("b").alias("b_lot"))
+        .mapInArrow(merge, "node bigint, leader bigint")
     )
-    return _undirected(between_leaders.where(F.col("a") != F.col("b")))

@@ -21,6 +21,12 @@ from tallymill.sources.scratch import Scratch
 LINKS_PER_LANE = 100_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# All steps are alike, so they need no planning at run time and can share their generated code.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def account_rank(
@@ -36,8 +42,7 @@ def account_rank(
     relative ``tolerance``.
     """
     spark = transactions.sparkSession
-    # All steps have the same sizes, so planning each anew at run time would only cost time.
-    loop = session_like(spark, {"spark.sql.adaptive.enabled": "false"})
+    loop = session_like(spark, _LOOP_SETTINGS)
     with Scratch(spark) as scratch, Scratch(loop) as loop_scratch:
         links = loop_scratch.save(_links(transactions, links_per_lane, scratch))
         link_count, most_lanes = links.agg(F.count("*"), F.max("lanes")).first()

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import balanced, on_days, rows_per_day, with_day
+from tallymill.operators.layout import on_days, rows_per_day, with_day
 from tallymill.operators.skew import broadcast_if_small, possible_matches
 from tallymill.operators.upsert import (
     INSERT,
@@ -25,7 +25,7 @@ from tallymill.operators.upsert import (
 from tallymill.schemas import TableSpec
 from tallymill.session import run_together
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.store import Layout, Store
+from tallymill.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,8 @@ class Merge:
         return self.keys.where(F.col("action").isin(*actions))
 
     def _write_changes(self) -> None:
+        if not self.summary.key_count(INSERT, UPDATE):
+            return
         updated_days = self.summary.days(UPDATE)
         updates = broadcast_if_small(self._with_action(UPDATE), self.summary.key_count(UPDATE))
         rows = overlay(self._table.read(updated_days), updates, self._with_action(INSERT), self._spec)
@@ -132,8 +134,8 @@ def merge_into(
         return merge.summary
 
 
-def load_increment(store: Store, spec: TableSpec, rows: DataFrame, layout: Layout = balanced) -> DataFrame:
+def load_increment(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Make ``rows`` the table's whole increment and return them as stored."""
     increment = store.increment(spec)
-    increment.replace_all(rows, layout)
+    increment.replace_all(rows)
     return increment.read()

@@ -14,7 +14,7 @@ from tallymill.operators.columns import compute_once, union_all
 from tallymill.operators.layout import balanced, unshuffled
 from tallymill.operators.upsert import INSERT, UNCHANGED, UPDATE, WITHHELD
 from tallymill.operators.validation import check_records, is_valid, record_day
-from tallymill.plans.merge import MergeSummary, load_increment, merge_into
+from tallymill.plans.merge import merge_into
 from tallymill.reports.deliveries import fatal_faults
 from tallymill.schemas import RATES, TRANSACTIONS
 from tallymill.session import run_together
@@ -70,15 +70,14 @@ def import_source(
     spec, layout = files.spec, unshuffled if len(days) == 1 else balanced
     with Scratch(store.spark) as scratch:
         records, records_read = _sift(files, days, undated_day or min(days), scratch, wanted=F.lit(True))
-        rejects = records.where(~is_valid())
-
-        def merge() -> MergeSummary:
-            increment = load_increment(store, spec, records.where(is_valid()), layout)
-            return merge_into(store, spec, increment, reloaded_days=days)
-
-        merged, rejected, _ = run_together(
-            store.spark, [merge, rejects.count, partial(store.rejects(spec).replace_days, rejects, days)]
-        )
+        increment, rejects = records.where(is_valid()), records.where(~is_valid())
+        steps = [
+            partial(merge_into, store, spec, increment, reloaded_days=days),
+            rejects.count,
+            partial(store.increment(spec).replace_all, increment, layout),
+            partial(store.rejects(spec).replace_days, rejects, days),
+        ]
+        merged, rejected, *_ = run_together(store.spark, steps)
     return ImportReport(
         source_name=spec.name,
         records_read=records_read,

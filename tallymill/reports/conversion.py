@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from tallymill.operators.metrics import (
     local_totals,
     mart_figures,
 )
-from tallymill.sources.scratch import Scratch
 
 
 def conversion_audit(transactions: DataFrame, rates: DataFrame) -> DataFrame:
@@ -117,33 +118,22 @@ def cross_rate_fill(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 def shortest_chains(rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
     """Per day and reachable currency, the ``codes`` and ``rate`` of the shortest chain from base.
 
-    A breadth-first search over all days at once. Of equally short chains, the one with the smaller
-    code at the first difference wins.
+    A day has at most one rate per pair of currencies, so each is searched breadth-first in one task.
+    Taking codes in order makes the smaller one win among equally short chains.
     """
-    steps = rates.where((F.col("currency_with_div") > 0) & (F.col("currency_code_with") != base)).select(
-        "date_update",
-        F.col("currency_code").alias("via"),
-        F.col("currency_code_with").alias("currency_from"),
-        F.col("currency_with_div").cast("double").alias("step_rate"),
-    )
-    longer = F.struct(
-        F.array_append("codes", F.col("currency_from")).alias("codes"),
-        (F.col("rate") * F.col("step_rate")).alias("rate"),
-    )
-    frontier = steps.where(F.col("via") == base).select(
-        *DAY_AND_CURRENCY,
-        F.array("via", "currency_from").alias("codes"),
-        F.col("step_rate").alias("rate"),
-    )
-    scratch, reached = Scratch(rates.sparkSession), frontier
-    while not frontier.isEmpty():
-        frontier = scratch.save(
-            frontier.withColumnRenamed("currency_from", "via")
-            .join(steps, ["date_update", "via"])
-            .join(reached, DAY_AND_CURRENCY, "left_anti")
-            .groupBy(DAY_AND_CURRENCY)
-            .agg(F.min(longer).alias("chain"))
-            .select(*DAY_AND_CURRENCY, "chain.*")
-        )
-        reached = reached.unionByName(frontier)
-    return reached
+
+    def search(day: pd.DataFrame) -> pd.DataFrame:
+        steps = defaultdict(list)
+        for via, code, rate in sorted(zip(day.currency_code, day.currency_code_with, day.currency_with_div)):
+            steps[via].append((code, float(rate)))
+        chains, queue = {base: ([base], 1.0)}, [base]
+        for via in queue:
+            codes, product = chains[via]
+            for code, rate in steps[via]:
+                if code not in chains:
+                    chains[code] = [*codes, code], product * rate
+                    queue.append(code)
+        return pd.DataFrame((day.date_update[0], code, *chain) for code, chain in chains.items())
+
+    days = rates.where(F.col("currency_with_div") > 0).groupBy("date_update")
+    return days.applyInPandas(search, "date_update date, currency_from long, codes array<long>, rate double")

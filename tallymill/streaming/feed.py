@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.operators.columns import union_all
 from tallymill.operators.validation import check_records, reject_split, valid_records
 from tallymill.plans.merge import merge_into
 from tallymill.reports.feed import ARRIVAL_ORDER, delivery
@@ -16,10 +17,11 @@ from tallymill.session import run_together
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
 from tallymill.streaming.memory import append_unseen, earlier_matches
-from tallymill.streaming.runner import Landing, start
+from tallymill.streaming.runner import BatchStep, Landing, start
 
 DISTINCT_ROWS = TRANSACTIONS.named("distinct_transactions")
-HISTORY_STREAM = "history_upsert"
+
+_KEY = list(TRANSACTIONS.key)
 
 
 def start_deduplication(store: Store, landing: Landing) -> StreamingQuery:
@@ -35,43 +37,48 @@ def start_deduplication(store: Store, landing: Landing) -> StreamingQuery:
 def start_history_upsert(store: Store, landing: Landing) -> StreamingQuery:
     """Merge the feed's valid records into transaction history, the last delivery of a key winning."""
 
-    def merge(records: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        winners = new_winners(store, HISTORY_STREAM, records, batch_id, scratch)
+    def merge(winners: DataFrame, batch_id: int, scratch: Scratch) -> None:
         merge_into(store, TRANSACTIONS, winners)
 
-    return start(store, HISTORY_STREAM, landing, landing.parquet(store.spark, FEED), merge)
+    return start_on_winners(store, "history_upsert", landing, merge)
+
+
+def start_on_winners(store: Store, name: str, landing: Landing, step: BatchStep) -> StreamingQuery:
+    """Start a stream that stores the feed's rejects and passes each micro-batch's winners to ``step``.
+
+    A winner is a valid record delivered later than any other of its key so far, whichever was read
+    first. Its struct ``replaced`` holds the values of the key's previous winner, if there was one.
+    """
+    log, rejects = store.log(FEED_ACCEPTED.named(f"{name}_winners")), store.log(rejects_of(name))
+
+    def sort_out(records: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        accepted, rejected = reject_split(scratch.save(check_records(records, TRANSACTIONS)), TRANSACTIONS)
+        winners = scratch.save(_winners(accepted, earlier_matches(log, accepted, _KEY, batch_id)))
+        steps = [
+            partial(step, winners, batch_id, scratch),
+            partial(log.append, winners, batch_id),
+            partial(rejects.append, rejected, batch_id),
+        ]
+        run_together(store.spark, steps)
+
+    return start(store, name, landing, landing.parquet(store.spark, FEED), sort_out)
 
 
 def rejects_of(stream: str) -> TableSpec:
     return FEED_QUARANTINE.named(f"{stream}_rejects")
 
 
-def new_winners(store: Store, stream: str, records: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
-    """Log a micro-batch's rejects and winners, and return the winners.
-
-    A winner is a valid record delivered later than any other of its key so far, whichever was read
-    first. The struct ``replaced`` holds the values of the key's previous winner, if it had one.
-    """
-    key = list(TRANSACTIONS.key)
-    log = store.log(FEED_ACCEPTED.named(f"{stream}_winners"))
-    accepted, rejected = reject_split(scratch.save(check_records(records, TRANSACTIONS)), TRANSACTIONS)
-
-    def log_winners() -> DataFrame:
-        old = earlier_matches(log, accepted, key, batch_id).groupBy(key).agg(F.max(delivery()).alias("old"))
-        winners = scratch.save(
-            accepted.groupBy(key)
-            .agg(F.max(delivery()).alias("new"))
-            .join(old, key, "left")
-            .where(F.isnull("old") | (F.col("new") > F.col("old")))
-            .select(
-                *key,
-                *(f"new.{name}" for name in ARRIVAL_ORDER),
-                "new.values.*",
-                F.col("old.values").alias("replaced"),
-            )
+def _winners(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    sides = [rows.select(*_KEY, delivery().alias(side)) for side, rows in [("new", new), ("old", earlier)]]
+    return (
+        union_all(sides)
+        .groupBy(_KEY)
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .where(F.coalesce(F.col("new") > F.col("old"), F.isnull("old")))
+        .select(
+            *_KEY,
+            *(f"new.{name}" for name in ARRIVAL_ORDER),
+            "new.values.*",
+            F.col("old.values").alias("replaced"),
         )
-        log.append(winners, batch_id)
-        return winners
-
-    log_rejects = partial(store.log(rejects_of(stream)).append, rejected, batch_id)
-    return run_together(store.spark, [log_winners, log_rejects])[0]
+    )

@@ -21,10 +21,10 @@ from tallymill.operators.metrics import (
     eligible_transactions,
     mart_figures,
 )
-from tallymill.schemas import FEED, MART, RATES, TRANSACTIONS, Field, TableSpec, bigints
+from tallymill.schemas import MART, RATES, TRANSACTIONS, Field, TableSpec, bigints
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import BatchLog, Store
-from tallymill.streaming.feed import new_winners
+from tallymill.streaming.feed import start_on_winners
 from tallymill.streaming.memory import earlier_matches, overwrite_keys
 from tallymill.streaming.runner import Landing, start
 
@@ -63,15 +63,11 @@ def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None =
     """
     log = store.log(SENDER_CHANGES.named(f"{FEED_STREAM}_{SENDER_CHANGES.name}"))
 
-    def update(records: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def update(winners: DataFrame, batch_id: int, scratch: Scratch) -> None:
         signed = F.create_map(F.lit(1), F.struct(*TRANSACTIONS.values), F.lit(-1), "replaced")
-        versions = (
-            new_winners(store, FEED_STREAM, records, batch_id, scratch)
-            .select("transaction_dt", F.explode(signed).alias("sign", "values"))
-            .select("transaction_dt", "sign", "values.*")
-        )
+        versions = winners.select("transaction_dt", F.explode(signed).alias("sign", "values"))
         changes = (
-            eligible_transactions(versions)
+            eligible_transactions(versions.select("*", "values.*"))
             .groupBy(_SENDER_DAY)
             .agg(
                 F.sum(F.col("sign") * F.col("amount")).alias("amount_sum"),
@@ -81,7 +77,7 @@ def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None =
         days = _log_changes(log, changes, batch_id, scratch)
         store.table(MART).replace_days(_mart_rows(store, log, days, rates), days)
 
-    return start(store, FEED_STREAM, landing, landing.parquet(store.spark, FEED), update)
+    return start_on_winners(store, FEED_STREAM, landing, update)
 
 
 def _log_changes(log: BatchLog, changes: DataFrame, batch_id: int, scratch: Scratch) -> list[date]:

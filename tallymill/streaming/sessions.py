@@ -7,7 +7,7 @@ so sessions are chains of slots, and even the busiest sender has only 48 slots a
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,15 +55,16 @@ def start_sessions(store: Store, landing: Landing) -> StreamingQuery:
 
         sessions.recover()
         within_reach = [day for day in sessions.days() if min(new_days) - day <= timedelta(1)]
+        if not within_reach:
+            sessions.replace_days(_sessions(new), new_days)
+            return
+
         reopened = scratch.save(_next_to(sessions.read(within_reach), new))
-        covered = _by_slot(reopened)
         old = parts.read_before(batch_id, _days_covered(reopened))
-        old = old.join(covered, [_SENDER, "slot"], "left_semi")
-        rebuilt = scratch.save(_sessions(new.unionByName(old)))
-
-        days = rows_per_day(rebuilt.unionByName(reopened), SESSIONS)
+        old = old.join(_by_slot(reopened), [_SENDER, "slot"], "left_semi")
+        days = {*new_days, *rows_per_day(reopened, SESSIONS)}
         kept = sessions.read(days).join(reopened, list(SESSIONS.key), "left_anti")
-        sessions.replace_days(kept.unionByName(rebuilt), days)
+        sessions.replace_days(kept.unionByName(_sessions(new.unionByName(old))), days)
 
     paid = payments(landing.parquet(store.spark, TRANSACTIONS))
     paid = paid.select(_SENDER, "account_number_to", "transaction_dt")
@@ -93,7 +94,7 @@ def _next_to(sessions: DataFrame, parts: DataFrame) -> DataFrame:
     return touched.drop("slot").distinct()
 
 
-def _days_covered(sessions: DataFrame) -> list:
+def _days_covered(sessions: DataFrame) -> list[date]:
     days = F.sequence(F.col("first_dt").cast("date"), F.col("last_dt").cast("date"))
     return [day for (day,) in sessions.select(F.explode(days)).distinct().collect()]
 

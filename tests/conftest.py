@@ -39,3 +39,14 @@ def awkward_dataset(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def tiny_tasks(spark):
+    """Makes Spark split a few rows over many tasks, as it would a large table."""
+    settings = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
+    for name in settings:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "200")
+    yield
+    for name in settings:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")

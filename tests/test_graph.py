@@ -41,6 +41,7 @@ def rows(request, spark, data_dir):
     return Dataset(spark, str(data_dir / "sf0.01")).transactions.collect()
 
 
+@pytest.mark.usefixtures("tiny_tasks")
 def test_components(spark, rows):
     groups = {}
     for pair in links(rows):

@@ -26,7 +26,7 @@ def plan(capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_have_no_cross_join_and_no_python(spark, awkward_dataset, plan, name):
+def test_reports_have_no_cross_join_and_no_python_per_row(spark, awkward_dataset, plan, name):
     text = plan(QUERIES[name].run(spark, awkward_dataset))
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in text]
 

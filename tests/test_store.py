@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from itertools import count
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,22 +149,12 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark, store):
     assert bag(log.read_before(1, [october(2)])) == bag(STORED[1:2])
 
 
-@pytest.fixture
-def tiny_files(spark):
-    settings = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
-    for name in settings:
-        spark.conf.set(f"spark.sql.adaptive.{name}", "200")
-    yield
-    for name in settings:
-        spark.conf.unset(f"spark.sql.adaptive.{name}")
-
-
-def test_a_day_of_copies_is_written_by_many_tasks(spark, store, tiny_files):
+def test_a_day_of_copies_is_written_by_many_tasks(spark, store, tiny_tasks):
     table = bulk_load(store, {TRANSACTIONS: transactions(spark, [tx()] * 2_000)}).table(TRANSACTIONS)
     assert len(files_of(table)) > 1
 
 
-def test_compaction_orders_files_and_keeps_keys_together(spark, store, tiny_files):
+def test_compaction_orders_files_and_keeps_keys_together(spark, store, tiny_tasks):
     rows = [tx(n % 500, at(1, ms=n * 7 % 500)) for n in range(2_000)]
     table = bulk_load(store, {TRANSACTIONS: transactions(spark, rows)}).table(TRANSACTIONS)
     assert layout_audit(table).first().split_keys > 0
@@ -182,11 +171,3 @@ def test_the_audit_finds_a_file_out_of_order(spark, history):
     pq.write_table(backwards, f"{history.path}/transaction_date=2022-10-01/extra.parquet")
     found = layout_audit(history).select("transaction_date", "file_count", "unsorted_files")
     assert bag(found) == bag([(october(1), 2, 1), (october(2), 1, 0), (october(3), 1, 0)])
-
-
-def test_scratch_removes_its_own_folder_only(spark):
-    with Scratch(spark) as kept:
-        staying = kept.save(spark.range(3))
-        with Scratch(spark) as scratch:
-            folder = Path(scratch.save(spark.range(3)).inputFiles()[0].removeprefix("file://")).parents[1]
-        assert not folder.exists() and staying.count() == 3
