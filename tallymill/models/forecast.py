@@ -13,6 +13,8 @@ from tallymill.sources.scratch import materialize
 
 # A currency's own rhythm and that of all currencies weigh the same at this many payments.
 PRIOR_PAYMENTS = 5_000
+# A day this many times above or below the median is a broken load or a one-off, and isn't learnt from.
+ODD_DAY_FACTOR = 4
 
 
 def volume_forecast(
@@ -30,19 +32,19 @@ def volume_forecast(
         .count()
     )
     past = hourly.where(day < first_day)
-    since = F.greatest(past.agg(F.min(day)).scalar(), F.lit(first_day - timedelta(look_back_days)))
+    since, last_day = first_day - timedelta(look_back_days), first_day + timedelta(horizon_days - 1)
     grid = (
         past.select("currency_code")
         .distinct()
-        .withColumn("since", since)
-        .withColumn("day", F.explode(F.sequence("since", F.lit(first_day + timedelta(horizon_days - 1)))))
+        .withColumn("day", F.explode(F.sequence(F.lit(since), F.lit(last_day))))
+        .join(_ordinary_days(past.where(day >= since)), "day", "left")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(hourly, ["currency_code", "day", "hour"], "left")
         .withColumn("actual_count", F.zeroifnull("count"))
-        .withColumn("known", F.when(day < first_day, F.col("actual_count")))
+        .withColumn("known", F.when(F.col("ordinary"), F.col("actual_count")))
         .withColumn("weekday", F.weekday(day))
     )
-    level = _mean_by("known", "currency_code")
+    level = F.zeroifnull(_mean_by("known", "currency_code"))
     return (
         grid.withColumns({f"all_by_{season}": _mean_by("known", season) for season in ["weekday", "hour"]})
         .withColumn("forecast_count", level * _factor("weekday") * _factor("hour"))
@@ -56,6 +58,12 @@ def volume_forecast(
     )
 
 
+def _ordinary_days(hourly: DataFrame) -> DataFrame:
+    days = hourly.groupBy("day").agg(F.sum("count").alias("total"))
+    ratio = F.col("total") / days.agg(F.median("total")).scalar()
+    return days.select("day", ratio.between(1 / ODD_DAY_FACTOR, ODD_DAY_FACTOR).alias("ordinary"))
+
+
 def _mean_by(column: str, *keys: str) -> Column:
     return F.avg(column).over(Window.partitionBy(*keys))
 

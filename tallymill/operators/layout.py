@@ -25,14 +25,18 @@ def rows_per_day(rows: DataFrame, spec: TableSpec) -> dict[date, int]:
     return dict(with_day(rows, spec).groupBy(spec.day_column).count().collect())
 
 
-def balanced(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def balanced(rows: DataFrame, spec: TableSpec, by_hour: bool = False) -> DataFrame:
     """Files of even size, for routine writes.
 
     Spark measures the shuffle and splits a heavy day over as many tasks as its size needs, even if
-    its rows all share one key. A quiet day still gets a single file.
+    its rows all share one key. A quiet day still gets a single file. With ``by_hour`` Spark also
+    spreads a day of middling size, which keeps cores busy when only a few days are written.
     """
     if spec.small_days:
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, spec.day_column)
+    elif by_hour:
+        hours = rows.withColumn("_hour", F.hour(spec.time_column))
+        rows = hours.hint("rebalance", spec.day_column, "_hour").drop("_hour")
     else:
         rows = rows.hint("rebalance", spec.day_column)
     return unshuffled(rows, spec)

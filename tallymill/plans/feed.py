@@ -20,7 +20,7 @@ REJECTED = "rejected"
 
 
 def split_feed(store: Store, feed: DataFrame) -> None:
-    """Store a feed's valid records typed, and the others in quarantine with their raw fields."""
+    """Replace the accepted table by a whole feed's valid records, and the quarantine by the others."""
     with Scratch(store.spark) as scratch:
         checked = scratch.save(check_records(feed, TRANSACTIONS))
         accepted, rejected = reject_split(checked, TRANSACTIONS)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import on_days, rows_per_day, with_day
+from tallymill.operators.layout import balanced, on_days, rows_per_day, with_day
 from tallymill.operators.skew import broadcast_if_small, possible_matches
 from tallymill.operators.upsert import (
     INSERT,
@@ -27,6 +27,8 @@ from tallymill.session import run_together
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
 
+_FEW_DAYS = 7
+
 
 @dataclass(frozen=True)
 class MergeSummary:
@@ -103,12 +105,13 @@ class Merge:
         return self.keys.where(F.col("action").isin(*actions))
 
     def _write_changes(self) -> None:
-        if not self.summary.key_count(INSERT, UPDATE):
+        changed_days, updated_days = self.summary.days(INSERT, UPDATE), self.summary.days(UPDATE)
+        if not changed_days:
             return
-        updated_days = self.summary.days(UPDATE)
         updates = broadcast_if_small(self._with_action(UPDATE), self.summary.key_count(UPDATE))
         rows = overlay(self._table.read(updated_days), updates, self._with_action(INSERT), self._spec)
-        self._table.replace_days(rows, updated_days, add_to=self.summary.days(INSERT))
+        layout = partial(balanced, by_hour=len(changed_days) <= _FEW_DAYS)
+        self._table.replace_days(rows, updated_days, layout, add_to=self.summary.days(INSERT))
 
     def _write_withheld(self, reloaded_days: Sequence[date] | None) -> None:
         table, key = self._store.withheld(self._spec), list(self._spec.key)

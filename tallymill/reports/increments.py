@@ -74,6 +74,7 @@ def restatement_impact(
 
     ``total_old_rates`` applies only the corrected transactions, so the step from ``total_before``
     to it is their effect, and the step on to ``total_after`` is that of the corrected rates.
+    Only the rows near the increment are merged; their turnover is swapped in that of the stored days.
     """
     days = {*rows_per_day(transaction_increment, TRANSACTIONS), *rows_per_day(rate_increment, RATES)}
     stored = transactions.where(on_days(TRANSACTIONS, days))

@@ -121,6 +121,13 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_week(spark, dataset):
     assert bag(volume_forecast(past, october(26)).drop("actual_count")) == bag(forecast.drop("actual_count"))
 
 
+def test_the_forecast_ignores_lost_and_swollen_days(spark):
+    usual = [tx(0, at(day, f"{hour:02}:30:00")) for day in range(5, 26) if day != 12 for hour in range(24)]
+    rows = usual + [tx(0, at(1))] + [tx(0, at(20))] * 1_000
+    forecast = volume_forecast(transactions(spark, rows), october(26))
+    assert bag(forecast.select("forecast_count")) == {(1.0,): 168}
+
+
 def test_segments_are_tight(spark, dataset):
     found = estimates.sender_segments(spark, dataset).toArrow().to_pandas().set_index("account_number_from")
     profiles = f"""
