@@ -164,7 +164,7 @@ def stream_sender_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group each sender's payments into sessions as a stream, and return the stored sessions."""
     store = new_store(spark)
     sessions.start_sessions(store, _history(spark, sf_dir)).awaitTermination()
-    return store.table(sessions.SESSIONS).read()
+    return sessions.current_sessions(store)
 
 
 STREAM_SENDER_SESSIONS_SQL = f"""

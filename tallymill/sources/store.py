@@ -87,7 +87,8 @@ class _StagedTable:
     def _stage(self, rows: DataFrame, layout: Layout, **subfolders: int) -> str:
         self.create()
         write = self._new_write()
-        rows = layout(with_day(rows.selectExpr(*self.spec.columns), self.spec), self.spec)
+        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in self.spec.fields))
+        rows = layout(with_day(rows, self.spec), self.spec)
         rows = rows.withColumns({name: F.lit(value) for name, value in subfolders.items()})
         rows.write.partitionBy(self.spec.day_column, *subfolders).parquet(f"{self._root}/{write}/new")
         return write

@@ -3,10 +3,14 @@
 Spark's ``session_window`` can't emit updates, and it sorts all of a sender's rows in one task.
 Here payments are first summed up per time slot as wide as the gap. A slot never holds two sessions,
 so sessions are chains of slots, and even the busiest sender has only 48 slots a day.
+
+A session is remembered by one row per recipient. Extending it reads those rows rather than its
+payments, so the cost doesn't grow with the age of a session that never ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,52 +27,70 @@ from tallymill.streaming.runner import Landing, start
 
 GAP_MS = 30 * MINUTE_MS
 
-_SENDER = "account_number_from"
-_SPAN = (*bigints(_SENDER), Field("first_dt", "timestamp_ntz"), Field("last_dt", "timestamp_ntz"))
+_SENDER, _RECIPIENT = "account_number_from", "account_number_to"
 
-# A sender's payments to one recipient within one slot and micro-batch.
-SESSION_PARTS = TableSpec(
-    name="session_parts",
-    fields=(*_SPAN, *bigints("slot", "account_number_to", "cnt_transactions")),
-    time_column="last_dt",
-    day_column="last_date",
+# A session as the micro-batch ``built_by`` left it.
+_VERSION = (
+    Field(_SENDER, "bigint"),
+    Field("first_dt", "timestamp_ntz"),
+    Field("last_dt", "timestamp_ntz"),
+    Field("built_by", "bigint"),
 )
+_VERSION_KEY = [field.name for field in _VERSION]
 
 SESSIONS = TableSpec(
     name="sender_sessions",
-    fields=(*_SPAN, *bigints("cnt_transactions", "cnt_recipients")),
+    fields=_VERSION + bigints("cnt_transactions", "cnt_recipients"),
+    time_column="last_dt",
+    day_column="last_date",
+)
+
+SESSION_RECIPIENTS = TableSpec(
+    name="session_recipients",
+    fields=_VERSION + bigints(_RECIPIENT, "cnt_transactions"),
     time_column="last_dt",
     day_column="last_date",
-    key=(_SENDER, "last_dt"),
 )
 
 
 def start_sessions(store: Store, landing: Landing) -> StreamingQuery:
     """Keep ``SESSIONS`` current, rebuilding only the sessions next to a new payment."""
-    parts, sessions = store.log(SESSION_PARTS), store.table(SESSIONS)
+    recipients, sessions = store.log(SESSION_RECIPIENTS), store.table(SESSIONS)
+
+    def build(parts: DataFrame, batch_id: int) -> tuple[DataFrame, Iterable[date]]:
+        rows = _by_recipient(parts).withColumn("built_by", F.lit(batch_id))
+        days = recipients.append(rows, batch_id)
+        figures = F.sum("cnt_transactions").alias("cnt_transactions"), F.count("*").alias("cnt_recipients")
+        return recipients.read_batch(batch_id, days).groupBy(_VERSION_KEY).agg(*figures), days
 
     def update(paid: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        new_days = parts.append(_parts(paid), batch_id)
-        if not new_days:
+        if batch_id == 0:
+            sessions.replace_days(*build(_parts(paid), batch_id))
             return
-        new = parts.read_batch(batch_id, new_days)
 
+        new = scratch.save(_parts(paid))
+        earliest = min(rows_per_day(new, SESSIONS), default=date.max)
         sessions.recover()
-        within_reach = [day for day in sessions.days() if min(new_days) - day <= timedelta(1)]
-        if not within_reach:
-            sessions.replace_days(_sessions(new), new_days)
+        recent = sessions.read(day for day in sessions.days() if earliest - day <= timedelta(1))
+        already_applied = not recent.where(F.col("built_by") == batch_id).isEmpty()
+        if already_applied:
             return
 
-        reopened = scratch.save(_next_to(sessions.read(within_reach), new))
-        old = parts.read_before(batch_id, _days_covered(reopened))
-        old = old.join(_by_slot(reopened), [_SENDER, "slot"], "left_semi")
-        days = {*new_days, *rows_per_day(reopened, SESSIONS)}
-        kept = sessions.read(days).join(reopened, list(SESSIONS.key), "left_anti")
-        sessions.replace_days(kept.unionByName(_sessions(new.unionByName(old))), days)
+        reopened = scratch.save(_next_to(recent, new))
+        old_days = rows_per_day(reopened, SESSIONS)
+        old = recipients.read_before(batch_id, old_days).join(reopened, _VERSION_KEY, "left_semi")
+        rebuilt, new_days = build(new.unionByName(old.drop("built_by")), batch_id)
+        days = {*old_days, *new_days}
+        kept = sessions.read(days).join(reopened, _VERSION_KEY, "left_anti")
+        sessions.replace_days(kept.unionByName(rebuilt), days)
 
     paid = payments(landing.parquet(store.spark, TRANSACTIONS))
-    paid = paid.select(_SENDER, "account_number_to", "transaction_dt")
-    return start(store, SESSIONS.name, landing, paid, update)
+    return start(store, SESSIONS.name, landing, paid.select(_SENDER, _RECIPIENT, "transaction_dt"), update)
+
+
+def current_sessions(store: Store) -> DataFrame:
+    """Each session's sender, first and last time, payments and distinct recipients."""
+    return store.table(SESSIONS).read().drop("built_by")
 
 
 def _slot(time: str) -> Column:
@@ -76,46 +98,40 @@ def _slot(time: str) -> Column:
 
 
 def _parts(paid: DataFrame) -> DataFrame:
-    return paid.groupBy(_SENDER, _slot("transaction_dt").alias("slot"), "account_number_to").agg(
-        F.min("transaction_dt").alias("first_dt"),
-        F.max("transaction_dt").alias("last_dt"),
-        F.count("*").alias("cnt_transactions"),
+    """A sender's payments to one recipient within one slot."""
+    return (
+        paid.groupBy(_SENDER, _RECIPIENT, _slot("transaction_dt").alias("slot"))
+        .agg(
+            F.min("transaction_dt").alias("first_dt"),
+            F.max("transaction_dt").alias("last_dt"),
+            F.count("*").alias("cnt_transactions"),
+        )
+        .drop("slot")
     )
 
 
-def _by_slot(sessions: DataFrame, margin: int = 0) -> DataFrame:
-    slots = F.sequence(_slot("first_dt") - margin, _slot("last_dt") + margin)
-    return sessions.withColumn("slot", F.explode(slots))
-
-
 def _next_to(sessions: DataFrame, parts: DataFrame) -> DataFrame:
     """The sessions that one of ``parts`` could extend."""
-    touched = _by_slot(sessions, margin=1).join(parts, [_SENDER, "slot"], "left_semi")
-    return touched.drop("slot").distinct()
+    busy = parts.select(_SENDER, _slot("first_dt").alias("slot")).distinct()
+    reach = F.explode(F.sequence(_slot("first_dt") - 1, _slot("last_dt") + 1))
+    return sessions.withColumn("slot", reach).join(busy, busy.columns, "left_semi").drop("slot").distinct()
 
 
-def _days_covered(sessions: DataFrame) -> list[date]:
-    days = F.sequence(F.col("first_dt").cast("date"), F.col("last_dt").cast("date"))
-    return [day for (day,) in sessions.select(F.explode(days)).distinct().collect()]
-
-
-def _sessions(parts: DataFrame) -> DataFrame:
-    by_slot = Window.partitionBy(_SENDER).orderBy("slot")
-    pause = millis_between(F.lag("last_dt").over(by_slot), F.col("first_dt"))
-    session_of_slot = (
+def _by_recipient(parts: DataFrame) -> DataFrame:
+    """Join parts without inner gaps into sessions, with one row per session and recipient."""
+    parts = parts.withColumn("slot", _slot("first_dt"))
+    by_slot, whole = Window.partitionBy(_SENDER).orderBy("slot"), Window.partitionBy(_SENDER, "session")
+    active_until = F.max("last_dt").over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
         parts.groupBy(_SENDER, "slot")
         .agg(F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
-        .withColumn("after_gap", pause > GAP_MS)
-        .select(_SENDER, "slot", F.count_if("after_gap").over(by_slot).alias("session"))
+        .withColumn("after_gap", millis_between(active_until, F.col("first_dt")) > GAP_MS)
+        .withColumn("session", F.count_if("after_gap").over(by_slot))
+        .withColumns({"first_dt": F.min("first_dt").over(whole), "last_dt": F.max("last_dt").over(whole)})
     )
     return (
-        parts.join(session_of_slot, [_SENDER, "slot"])
-        .groupBy(_SENDER, "session")
-        .agg(
-            F.min("first_dt").alias("first_dt"),
-            F.max("last_dt").alias("last_dt"),
-            F.sum("cnt_transactions").alias("cnt_transactions"),
-            F.count_distinct("account_number_to").alias("cnt_recipients"),
-        )
-        .drop("session")
+        parts.drop("first_dt", "last_dt")
+        .join(spans, [_SENDER, "slot"])
+        .groupBy(_SENDER, "first_dt", "last_dt", _RECIPIENT)
+        .agg(F.sum("cnt_transactions").alias("cnt_transactions"))
     )

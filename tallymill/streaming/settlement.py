@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import HOUR_MS, millis_between, plus_millis, slot_number
-from tallymill.operators.layout import rows_per_day
+from tallymill.operators.layout import rows_per_day, unshuffled
 from tallymill.operators.metrics import OUTCOMES, QUEUED
 from tallymill.schemas import TRANSACTIONS, Field, TableSpec
 from tallymill.sources.scratch import Scratch
-from tallymill.sources.store import Store
+from tallymill.sources.store import Store, Table
 from tallymill.streaming.memory import append_unseen
 from tallymill.streaming.runner import LARGE_STATE, Landing, start
 
@@ -81,20 +81,13 @@ def start_stuck_watch(store: Store, landing: Landing) -> StreamingQuery:
 
     An operation's rows can lie on any days, so its earliest times are state keyed by its id.
     """
-    unsettled, clock = store.table(UNSETTLED), store.table(CLOCK)
 
     def update(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
         changed = scratch.save(changed)
-        in_time = millis_between(F.col("queued_dt"), F.col("outcome_dt")) <= DEADLINE_MS
-        listed = changed.where(F.isnotnull("queued_dt") & ~in_time.eqNullSafe(True))
-        listed = listed.select(UNSETTLED.columns)
-        outdated = unsettled.read_for_update().join(changed, "operation_id", "left_semi")
-        days = rows_per_day(listed.unionByName(outdated), UNSETTLED)
-        kept = unsettled.read(days).join(changed, "operation_id", "left_anti")
-        unsettled.replace_days(kept.unionByName(listed), days)
-
+        _update_unsettled(store.table(UNSETTLED), changed.dropna(subset="queued_dt").drop("clock"))
+        clock = store.table(CLOCK)
         times = clock.read_for_update().unionByName(changed.select("clock"))
-        clock.replace_all(times.agg(F.max("clock").alias("clock")).dropna())
+        clock.replace_all(times.agg(F.max("clock").alias("clock")).dropna(), unshuffled)
 
     time, status = F.col("transaction_dt"), F.col("status")
     operations = (
@@ -109,6 +102,18 @@ def start_stuck_watch(store: Store, landing: Landing) -> StreamingQuery:
     return start(store, "stuck_watch", landing, operations, update, LARGE_STATE)
 
 
+def _update_unsettled(unsettled: Table, changed: DataFrame) -> None:
+    """List or withdraw changed operations. A late row can only move one to an earlier day."""
+    in_time = millis_between(F.col("queued_dt"), F.col("outcome_dt")) <= DEADLINE_MS
+    listed = changed.where(~in_time.eqNullSafe(True))
+    earliest = min(rows_per_day(changed, UNSETTLED), default=date.max)
+    unsettled.recover()
+    outdated = unsettled.read(day for day in unsettled.days() if day >= earliest)
+    days = rows_per_day(listed.unionByName(outdated.join(changed, "operation_id", "left_semi")), UNSETTLED)
+    kept = unsettled.read(days).join(changed, "operation_id", "left_anti")
+    unsettled.replace_days(kept.unionByName(listed), days)
+
+
 def stuck_operations(store: Store) -> DataFrame:
     """The operations whose deadline has passed without an outcome, by the latest time read."""
     deadline = plus_millis(F.col("queued_dt"), DEADLINE_MS)

@@ -45,7 +45,7 @@ JOBS = {
     "stream_status_windows": Job(HISTORY, monitors.start_status_windows, table(monitors.STATUS_WINDOWS)),
     "stream_settlement_match": Job(HISTORY, settlement.start_settlement_match, log(settlement.SETTLEMENTS)),
     "stream_stuck_operations": Job(HISTORY, settlement.start_stuck_watch, settlement.stuck_operations),
-    "stream_sender_sessions": Job(HISTORY, sessions.start_sessions, table(sessions.SESSIONS)),
+    "stream_sender_sessions": Job(HISTORY, sessions.start_sessions, sessions.current_sessions),
 }
 
 
@@ -61,7 +61,9 @@ class Inbox:
             batch_numbers, _, texts = zip(*sorted(rows))
             write_lines(self.folder / f"transactions_batch_{batch_numbers[0]}.csv", *texts)
         else:
-            write_export(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.job.export, rows)
+            draft = self.folder.parent / "draft.parquet"
+            write_export(draft, self.job.export, rows)
+            draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
     def run(self, *deliveries):
         for rows in deliveries:
@@ -127,6 +129,26 @@ def test_an_operation_is_listed_when_overdue_and_withdrawn_by_a_late_outcome(sto
     assert inbox.run([tx(1, at(1, "11:00:00"))]).isEmpty()
 
 
+def test_an_earlier_queued_row_moves_a_stuck_operation_to_its_day(store, tmp_path):
+    inbox = Inbox(store, tmp_path, "stream_stuck_operations")
+    found = inbox.run([tx(1, at(3), status="queued"), tx(2, at(9))], [tx(1, at(2), status="queued")])
+    assert [row.queued_dt for row in found.collect()] == [at(2)]
+
+
+def test_a_running_stream_takes_files_as_they_land(store, tmp_path):
+    inbox = Inbox(store, tmp_path, "stream_global_metrics")
+    query = inbox.job.start(store, Landing(str(inbox.folder), interval="1 second"))
+    try:
+        for payments in (1, 2):
+            inbox.drop([tx(payments)])
+            # The first wait may end with a trigger that listed the folder before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert inbox.job.result(store).first()[2:] == (100 * payments, payments, payments, 1)
+    finally:
+        query.stop()
+
+
 def test_a_late_payment_joins_two_sessions_across_midnight(store, tmp_path):
     inbox = Inbox(store, tmp_path, "stream_sender_sessions")
     first, last = at(1, "23:30:00"), at(2, "00:30:00")
@@ -136,3 +158,11 @@ def test_a_late_payment_joins_two_sessions_across_midnight(store, tmp_path):
     joined = inbox.run([tx(4, at(2, "00:00:00"), recipient=8)])
     assert bag(joined) == bag([(1, first, last, 3, 2), (1, at(9), at(9), 1, 1)])
     assert far_day < files_of(store.table(sessions.SESSIONS))
+
+
+def test_a_session_of_several_days_is_extended_from_within_and_at_its_ends(store, tmp_path):
+    inbox = Inbox(store, tmp_path, "stream_sender_sessions")
+    steady = [tx(n, at(1, ms=n * sessions.GAP_MS), recipient=1 + n % 3) for n in range(200)]
+    inside = tx(0, at(3, ms=7), recipient=4)
+    found = inbox.run(steady[50:150], [inside], [], steady[150:] + steady[:50], [inside])
+    assert bag(found) == bag([(1, at(1), steady[-1].transaction_dt, 202, 4)])
