@@ -14,7 +14,7 @@ from tallymill.plans import daily, feed, mart, staging, tables
 from tallymill.plans.staging import Delivery
 from tallymill.queries.catalog import QUERIES
 from tallymill.schedule import days_between
-from tallymill.schemas import FEED, RATES, TRANSACTIONS, TableSpec
+from tallymill.schemas import FEED, MISSING_MARKERS, RATES, TRANSACTIONS, TableSpec
 from tallymill.session import build_session, local_frame
 from tallymill.sources.files import Location
 from tallymill.sources.store import Store
@@ -136,7 +136,7 @@ def _days(args: Arguments) -> list[date]:
 
 
 def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
-    return Delivery.open(spark, args.transactions, args.rates)
+    return Delivery.open(spark, args.transactions, args.rates, args.missing)
 
 
 def _parquet(spark: SparkSession, path: str | None, spec: TableSpec) -> DataFrame:
@@ -164,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     days.add_argument("--through", type=date.fromisoformat, help="the last day of a range")
     for source in ("--transactions", "--rates"):
         files.add_argument(source, required=True, nargs="+", help="CSV files, folders or patterns")
+    files.add_argument("--missing", nargs="+", default=MISSING_MARKERS, help="texts that mean no value")
 
     command("init", init, store).add_argument("--reset", action="store_true", help="empty the tables")
     command("import", import_files, store, days, files).add_argument(

@@ -7,36 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.schemas import Field
+from tallymill.schemas import MISSING_MARKERS, Field
 
 MISSING = "missing"
 MALFORMED = "malformed"
 OVERSIZE = "oversize"
 FAULTS = (MISSING, MALFORMED, OVERSIZE)
 
-# The spellings of "no value" that spreadsheet and data-frame exports write.
-MISSING_MARKERS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
 # Spark's casts are more lenient than a load should be (they read "2022" as a date), so text has to
 # match one of these forms first.
 UUID_FORM = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"

@@ -35,6 +35,7 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], ot
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:
+    """The share of ``rows`` that ``find_hot_keys`` expects. Take it before any costly step."""
     return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
 
 

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import MISSING_MARKERS, fault, null_if_missing, typed_value
+from tallymill.functions.fields import fault, null_if_missing, typed_value
 from tallymill.operators.columns import compute_once
 from tallymill.schemas import Field, TableSpec
 
 RAGGED = "ragged"
 
 
-def null_normalize(
-    records: DataFrame, columns: Iterable[str], markers: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
+def null_normalize(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn missing markers such as ``NA`` into null."""
-    return records.withColumns({name: null_if_missing(F.col(name), markers) for name in columns})
+    markers = spec.missing_markers
+    return records.withColumns({name: null_if_missing(F.col(name), markers) for name in spec.columns})
 
 
 def record_day(spec: TableSpec) -> Column:
@@ -33,14 +32,12 @@ def day_slice(records: DataFrame, spec: TableSpec, days: Iterable[date]) -> Data
     return records.where(F.when(written_day, record_day(spec)).isNotNull())
 
 
-def type_fields(
-    records: DataFrame, spec: TableSpec, markers: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
+def type_fields(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace the table's columns by their typed values, null where a field has a fault.
 
     The fields are kept in two structs: ``raw`` as they were, and ``text`` without missing markers.
     """
-    texts = null_normalize(records.withColumn("raw", F.struct(*spec.columns)), spec.columns, markers)
+    texts = null_normalize(records.withColumn("raw", F.struct(*spec.columns)), spec)
     return compute_once(
         texts.withColumn("text", F.struct(*spec.columns)).drop(*spec.columns),
         {field.name: typed_value(F.col(f"text.{field.name}"), field) for field in spec.fields},
@@ -52,9 +49,7 @@ def field_fault(field: Field) -> Column:
     return fault(F.col(f"text.{field.name}"), F.col(field.name), field)
 
 
-def check_records(
-    records: DataFrame, spec: TableSpec, markers: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
+def check_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Type the records and name the first faulty field of each in ``bad_column`` and ``reason``.
 
     An invalid record keeps its fields in the struct ``raw``. In a valid one all three are null.
@@ -65,7 +60,7 @@ def check_records(
         bad_column = F.when(~F.col(RAGGED), bad_column)
         reason = F.when(F.col(RAGGED), RAGGED).otherwise(reason)
     return (
-        type_fields(records, spec, markers)
+        type_fields(records, spec)
         .withColumns({"bad_column": bad_column, "reason": reason})
         .withColumn("raw", F.when(~is_valid(), F.col("raw")))
         .drop("text")

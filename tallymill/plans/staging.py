@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -16,7 +16,7 @@ from tallymill.operators.upsert import INSERT, UNCHANGED, UPDATE, WITHHELD
 from tallymill.operators.validation import check_records, is_valid, record_day
 from tallymill.plans.merge import merge_into
 from tallymill.reports.deliveries import fatal_faults
-from tallymill.schemas import RATES, TRANSACTIONS
+from tallymill.schemas import MISSING_MARKERS, RATES, TRANSACTIONS, TableSpec
 from tallymill.session import run_together
 from tallymill.sources.csv_files import CsvFiles, Locations, repeated_headers
 from tallymill.sources.scratch import Scratch, materialize
@@ -31,9 +31,19 @@ class Delivery:
     rates: CsvFiles
 
     @classmethod
-    def open(cls, spark: SparkSession, transactions: Locations, rates: Locations) -> Delivery:
+    def open(
+        cls,
+        spark: SparkSession,
+        transactions: Locations,
+        rates: Locations,
+        missing_markers: Sequence[str] = MISSING_MARKERS,
+    ) -> Delivery:
         """A source without even a header is an error: its days would pass for loaded and quiet."""
-        delivery = cls(CsvFiles.open(spark, transactions, TRANSACTIONS), CsvFiles.open(spark, rates, RATES))
+
+        def files_at(locations: Locations, spec: TableSpec) -> CsvFiles:
+            return CsvFiles.open(spark, locations, replace(spec, missing_markers=tuple(missing_markers)))
+
+        delivery = cls(files_at(transactions, TRANSACTIONS), files_at(rates, RATES))
         for files in delivery.sources:
             if not files.headers:
                 raise FileNotFoundError(f"{files.spec.name}: no file was delivered, or only empty ones")

@@ -74,7 +74,7 @@ BIND_COLUMNS_SQL = f"WITH {BATCH_RECORDS}" + " UNION ALL".join(
 
 def null_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw feed with its missing markers turned into null."""
-    return validation.null_normalize(Dataset(spark, sf_dir).feed, TRANSACTIONS.columns)
+    return validation.null_normalize(Dataset(spark, sf_dir).feed, TRANSACTIONS)
 
 
 NULL_NORMALIZE_SQL = f"""

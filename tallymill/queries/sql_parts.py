@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from tallymill.functions.fields import MISSING_MARKERS
-from tallymill.schemas import RATES, TRANSACTIONS, Field, TableSpec
+from tallymill.schemas import MISSING_MARKERS, RATES, TRANSACTIONS, Field, TableSpec
 
 TRANSACTION_COLUMNS = ", ".join(TRANSACTIONS.columns)
 TRANSACTION_VALUES = ", ".join(TRANSACTIONS.values)

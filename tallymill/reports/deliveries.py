@@ -33,7 +33,7 @@ def column_bindings(files: CsvFiles) -> DataFrame:
     )
     present = [F.isnotnull(name).alias(name) for name in columns]
     filled = (
-        count_records(null_normalize(files.scan(), columns), *present)
+        count_records(null_normalize(files.scan(), files.spec), *present)
         .groupBy("source_file")
         .agg(*(_records_with(name).alias(name) for name in columns))
         .unpivot("source_file", columns, "target_column", "present_values")

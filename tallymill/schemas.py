@@ -4,6 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+# The spellings of "no value" that spreadsheet and data-frame exports write.
+MISSING_MARKERS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -27,6 +50,7 @@ class TableSpec:
     time is a date, and otherwise exists only in the folder names. ``key`` always includes the time,
     so a key never moves between days and a merge needs only the days of its increment.
     ``small_days`` marks tables whose days don't grow with traffic and fit one file each.
+    ``missing_markers`` are the raw texts that a load reads as no value.
     """
 
     name: str
@@ -35,6 +59,7 @@ class TableSpec:
     day_column: str
     key: tuple[str, ...] = ()
     small_days: bool = False
+    missing_markers: tuple[str, ...] = MISSING_MARKERS
 
     @property
     def columns(self) -> list[str]:

@@ -23,9 +23,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; sizing is left to the cluster's configuration."""
     builder = SparkSession.builder.appName("tallymill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -59,14 +59,14 @@ def start_settlement_match(store: Store, landing: Landing) -> StreamingQuery:
     return start(store, "settlement_match", landing, rows.select(STATUS_MARKS.columns), match)
 
 
-def _pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _pairs(queued_side: DataFrame, outcome_side: DataFrame) -> DataFrame:
     """Queued marks of one side with outcomes of the other, compared only within adjacent slots."""
     time = F.col("transaction_dt")
     slot = slot_number(time, DEADLINE_MS)
-    queued = earlier.where(F.col("status") == QUEUED).select(
+    queued = queued_side.where(F.col("status") == QUEUED).select(
         "operation_id", time.alias("queued_dt"), F.explode(F.array(slot, slot + 1)).alias("slot")
     )
-    outcomes = later.where(F.col("status") != QUEUED).select(
+    outcomes = outcome_side.where(F.col("status") != QUEUED).select(
         "operation_id", time.alias("outcome_dt"), F.col("status").alias("outcome"), slot.alias("slot")
     )
     return (

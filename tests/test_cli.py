@@ -60,6 +60,12 @@ def test_a_strict_import_fails_and_names_the_file(store, run, files):
     assert store.table(TRANSACTIONS).days() == []
 
 
+def test_a_country_called_na_loads_with_fewer_missing_markers(run, files, tmp_path):
+    write_lines(tmp_path / "batch_1.csv", TRANSACTION_HEADER, tx(1, country="NA"), tx(2, country=""))
+    report, _ = run("import", "--day", "2022-10-01", *files, "--missing", "", "NULL")
+    assert (report["loaded"], report["rejected"]) == (1, 1)
+
+
 def test_a_mistyped_store_or_an_empty_file_is_an_error(run, files, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("refresh", "--day", "2022-10-01")

@@ -1,15 +1,16 @@
 """Raw text as typed values. The corrupted fields here are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import MISSING_MARKERS, fault, null_if_missing, typed_value
+from tallymill.functions.fields import fault, null_if_missing, typed_value
 from tallymill.functions.times import from_millis, hour_start, millis_between, to_millis
 from tallymill.operators.validation import check_records, day_slice, null_normalize, reject_split
-from tallymill.schemas import RATES, TRANSACTIONS
+from tallymill.schemas import MISSING_MARKERS, RATES, TRANSACTIONS
 from tallymill.session import local_frame
 from tests.support import at, bag, october, operation, transactions, tx
 
@@ -82,8 +83,9 @@ def test_a_reject_keeps_its_raw_fields_and_names_the_first_fault(spark):
 
 def test_markers_are_a_parameter(spark):
     records = raw_records(spark, tx(1, country="NA"), tx(2, country="?"))
-    assert bag(null_normalize(records, ["country"], ["?"]).select("country")) == bag([("NA",), (None,)])
-    checked = check_records(records, TRANSACTIONS, markers=["?"])
+    spec = replace(TRANSACTIONS, missing_markers=("?",))
+    assert bag(null_normalize(records, spec).select("country")) == bag([("NA",), (None,)])
+    checked = check_records(records, spec)
     assert bag(checked.select("country", "reason")) == bag([("NA", None), (None, "missing")])
 
 
