@@ -1 +1,8 @@
 """Payments and exchange rates on Spark: daily imports, a turnover mart and the analysis of both."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the library functions that they call, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

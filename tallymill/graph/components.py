@@ -22,13 +22,19 @@ from tallymill.sources.scratch import Scratch, materialize
 def account_components(transactions: DataFrame) -> DataFrame:
     """Each account with its group's smallest account number and size."""
     links = payments(transactions).select("account_number_from", "account_number_to")
+    return components(links).withColumnRenamed("node", "account_number")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a two-column table of links, with its group's smallest node and size.
+
+    The groups are saved before they are joined, which lets Spark split a giant one over many tasks.
+    """
     labels = connected_labels(links)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    return labels.join(groups, "label").select(
-        F.col("node").alias("account_number"), "component_id", "component_size"
-    )
+    return labels.join(materialize(groups), "label").select("node", "component_id", "component_size")
 
 
 def connected_labels(links: DataFrame) -> DataFrame:
@@ -50,6 +56,17 @@ def connected_labels(links: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
+def unite(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Link ``a[i]`` with ``b[i]``, keeping ``leader`` the smallest index of each index's group."""
+    a, b = leader[a], leader[b]
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while (leader != leader[leader]).any():
+            leader[:] = leader[leader]
+        a, b = leader[a], leader[b]
+
+
 def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each task, every ``node`` of its links with the ``leader`` of its group among them.
 
@@ -64,13 +81,7 @@ def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
         ends, lots = (np.concatenate([share[f"a{part}"], share[f"b{part}"]]) for part in ["", "_lot"])
         _, first_seen, ranks = np.unique(lots, return_index=True, return_inverse=True)
         nodes, leader = ends[first_seen], np.arange(len(first_seen))
-        a, b = np.split(ranks, 2)
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-            a, b = leader[a], leader[b]
+        unite(leader, *np.split(ranks, 2))
         yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
     def lot(node: str) -> Column:

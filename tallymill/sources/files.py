@@ -30,6 +30,11 @@ class Location:
         """The spelling that Spark's ``_metadata.file_path`` column uses."""
         return self._new_path(self._path.toString()).toUri().toString()
 
+    @property
+    def qualified(self) -> str:
+        """A URI with its scheme, which means the same on every machine of the cluster."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -46,9 +46,13 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self._folder.remove()
 
+    def new_path(self) -> str:
+        """An unused path that is removed with this folder."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back by this scratch's session."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
