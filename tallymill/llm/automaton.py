@@ -21,7 +21,7 @@ _NONE = -1
 
 
 class TokenAutomaton:
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]):
+    def __init__(self, vocabulary: Mapping[bytes, int], merges: Sequence[Sequence[bytes]]):
         """Each merge must make a new token out of letters or the results of earlier merges."""
         size = max(vocabulary.values()) + 1
         rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
@@ -49,7 +49,7 @@ class TokenAutomaton:
         """The state that the arc ``token`` leads to from ``state``; -1 if there is no such arc."""
         return _NONE if bisect_right(self._closed[state], self._column[token]) & 1 else self._target[token]
 
-    def path(self, word: str) -> list[int]:
+    def path(self, word: bytes) -> list[int]:
         """The labels of the one path from the start that spells ``word``.
 
         The longest label is tried first. Every beginning of the word is spelled by a single path,
@@ -68,7 +68,7 @@ class TokenAutomaton:
             state, at = onward, at + length[token]
         return tokens
 
-    def _longest_label(self, word: str, at: int) -> int:
+    def _longest_label(self, word: bytes, at: int) -> int:
         token, branches = self._trie[word[at]]
         for position in range(at + 1, len(word)):
             if (node := branches.get(word[position])) is None:
@@ -82,7 +82,7 @@ class TokenAutomaton:
         self._closed = [self._closed[state] for state in reached]
         self._target = [renumbered[state] for state in self._target]
 
-    def _index_labels(self, labels: Mapping[str, int]) -> None:
+    def _index_labels(self, labels: Mapping[bytes, int]) -> None:
         """Build a trie whose nodes hold the longest label so far, and link labels to their prefixes."""
         self._trie, self._length, self._shorter = {}, [0] * len(self._target), [_NONE] * len(self._target)
         for label in sorted(labels, key=len):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tallymill.llm.arrays import slices
 from tallymill.llm.automaton import TokenAutomaton
-from tallymill.llm.pieces import PieceEncoder
+from tallymill.llm.pieces import PUNCTUATION, PieceEncoder, per_worker
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,15 +36,15 @@ class ByteBpe:
 
     def __init__(self, definition: dict):
         _check_supported(definition)
-        vocabulary = definition["model"]["vocab"]
+        vocabulary = {_as_bytes(label): token for label, token in definition["model"]["vocab"].items()}
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
-        self.automaton = TokenAutomaton(vocabulary, merges)
+        self.automaton = TokenAutomaton(vocabulary, [list(map(_as_bytes, pair)) for pair in merges])
         self._splitter = ByteLevel(add_prefix_space=False)
         self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        labels = {t: label.translate(_BYTE_OF_LETTER).encode("latin-1") for label, t in vocabulary.items()}
+        labels = {token: label for label, token in vocabulary.items()}
         labels |= {token: content.encode() for content, token in self._specials.items()}
         self._labels = pa.array([labels.get(token, b"") for token in range(max(labels) + 2)], pa.binary())
 
@@ -73,22 +74,28 @@ class ByteBpe:
         return self._encoded(text, with_text, "token_ids array<int>, decoded string")
 
     def _encoded(self, text: Column, finish: Callable[[pa.ListArray], pa.Array], ddl: str) -> Column:
+        encoder = per_worker(lambda: PieceEncoder(self._walk_all))
+
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = PieceEncoder(lambda pieces: pa.array(map(self._walk, pieces), pa.list_(pa.int32())))
             for texts in batches:
                 for part in slices(texts):
-                    yield finish(encoder(texts[part]))
+                    yield finish(encoder()(texts[part]))
 
         return F.arrow_udf(encode, ddl)(F.coalesce(text, F.lit("")))
 
+    def _walk_all(self, pieces: list[str]) -> pa.ListArray:
+        return pa.array(map(self._walk, pieces), pa.list_(pa.int32()))
+
     def _walk(self, piece: str) -> list[int]:
+        if piece.removeprefix(" ").isalpha():
+            return self.automaton.path(piece.encode())
         ids = []
         for part in self._special_pattern.split(piece):
             if part in self._specials:
                 ids.append(self._specials[part])
             else:
                 for word, _ in self._splitter.pre_tokenize_str(part):
-                    ids += self.automaton.path(word)
+                    ids += self.automaton.path(_as_bytes(word))
         return ids
 
     def _spell(self, ids: pa.ListArray) -> pa.Array:
@@ -100,6 +107,10 @@ class ByteBpe:
         return pa.array([octets.decode(errors="replace") for octets in spelled], pa.string())
 
 
+def _as_bytes(label: str) -> bytes:
+    return label.translate(_BYTE_OF_LETTER).encode("latin-1")
+
+
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -108,5 +119,6 @@ def _check_supported(definition: dict) -> None:
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or splitter.get("use_regex") is False:
         raise ValueError("words must be split by the byte-level pattern, without a prefix space")
     for token in definition["added_tokens"]:
-        if " " in token["content"] or any(map(token.get, ("single_word", "lstrip", "rstrip"))):
-            raise ValueError(f"the added token {token['content']!r} depends on white space")
+        like_text = token["content"].isalpha() or set(token["content"]) & set(string.whitespace + PUNCTUATION)
+        if like_text or any(map(token.get, ("single_word", "lstrip", "rstrip"))):
+            raise ValueError(f"the added token {token['content']!r} can't be told from the text around it")

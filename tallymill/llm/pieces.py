@@ -1,20 +1,34 @@
 """Encoding texts by their distinct pieces, since a corpus repeats most of its words.
 
-A text is cut before each space that follows something other than white space. Tokenizers that
-split words first never join anything across such a place, so the pieces' ids add up to the text's.
+A text is cut where ASCII white space follows anything else, and between an ASCII letter and a mark
+of punctuation. Tokenizers that split words first never join anything across such a place, so the
+pieces' ids add up to the text's.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 MAX_REMEMBERED_PIECES = 1_000_000
+PUNCTUATION = ",.;:!?"
 
-# Whether a byte can be the last of a white space character in UTF-8. U+3000 is the highest of them.
-_MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
+
+def _cut_table() -> np.ndarray:
+    """Whether to cut between two bytes. U+3000 is the highest white space character."""
+    may_end_space = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
+    table = np.zeros((256, 256), bool)
+    table[:, list(string.whitespace.encode())] = True
+    table[may_end_space] = False
+    table[np.ix_(list(string.ascii_letters.encode()), list(PUNCTUATION.encode()))] = True
+    return table.ravel()
+
+
+_CUT_BETWEEN = _cut_table()
 
 
 class PieceEncoder:
@@ -36,14 +50,25 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
 
+def per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
+    """Lets the tasks that one Python worker runs in turn share an encoder and what it remembers."""
+    made = SparkSession.active().sparkContext.broadcast([])
+
+    def get():
+        if not made.value:
+            made.value.append(make())
+        return made.value[0]
+
+    return get
+
+
 def _cut(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     """All pieces, sharing the texts' memory, and how many precede each text and the end."""
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     octets = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-    spaces = np.flatnonzero(octets[1:] == ord(" ")) + 1
     is_cut = np.zeros(len(octets) + 1, bool)
-    is_cut[spaces] = ~_MAY_END_SPACE[octets[spaces - 1]]
+    is_cut[1:-1] = _CUT_BETWEEN[octets[:-1].astype(np.uint16) << 8 | octets[1:]]
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

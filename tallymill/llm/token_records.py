@@ -29,7 +29,7 @@ from tallymill.llm import shards
 from tallymill.llm.arrays import list_array, slices_by_size, text_slices
 from tallymill.llm.crc32c import masked_crc32c
 from tallymill.llm.documents import whole_text
-from tallymill.llm.pieces import PieceEncoder
+from tallymill.llm.pieces import PieceEncoder, per_worker
 from tallymill.llm.ranges import KeyRanges
 from tallymill.sources.files import Location
 
@@ -45,7 +45,7 @@ class LibraryTokenizer:
     """A tokenizer of the ``tokenizers`` library that adds no special tokens, padding or truncation.
 
     With ``by_words``, each distinct word is encoded once, which is several times faster. Set it only
-    if the tokenizer splits at spaces and treats the start of a text like any other place.
+    if the tokenizer splits wherever ``pieces`` does and treats the start of a text like any other place.
     """
 
     definition: str
@@ -99,10 +99,10 @@ def write_token_records(
     empty table gives an empty manifest.
     """
     spark = documents.sparkSession
-    target = shards.claim(spark, folder)
+    target, shared_encoder = shards.claim(spark, folder), per_worker(tokenizer.start)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
-        encoder = tokenizer.start()
+        encoder = shared_encoder()
         for part in text_slices(batches):
             sequences = [np.append(ids.values.to_numpy(), end_id) for ids in encoder(part["text"])]
             frames = frame(list(map(_serialize, part["doc_id"].to_pylist(), sequences)))
