@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from tallymill.llm.arrays import from_utf8_bytes, utf8_bytes
+
 MAX_REMEMBERED_PIECES = 1_000_000
 PUNCTUATION = ",.;:!?"
 
@@ -40,7 +42,7 @@ class PieceEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        pieces, first_pieces = _cut(texts.cast(pa.large_string()))
+        pieces, first_pieces = _cut(texts)
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         unseen = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
@@ -62,14 +64,11 @@ def per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
     return get
 
 
-def _cut(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces, sharing the texts' memory, and how many precede each text and the end."""
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    octets = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    octets, bounds = utf8_bytes(texts)
     is_cut = np.zeros(len(octets) + 1, bool)
     is_cut[1:-1] = _CUT_BETWEEN[octets[:-1].astype(np.uint16) << 8 | octets[1:]]
-    is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut) + bounds[0]
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return pieces, np.searchsorted(cuts, bounds)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return from_utf8_bytes(octets, cuts), np.searchsorted(cuts, bounds)

@@ -9,6 +9,7 @@ the corpus is, and scoring is a sparse dot product that shuffles nothing.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -18,16 +19,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import ngram_hashes, slices, tally, text_slices, word_hashes
+from tallymill.llm.arrays import from_utf8_bytes, ngram_hashes, slices, tally, text_slices, utf8_bytes, word_hashes
 from tallymill.llm.documents import whole_text
 from tallymill.operators.skew import broadcast_if_small
 
 Vector = tuple[np.ndarray, np.ndarray]
 
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_DITTO = np.uint64(0xD1770D1770D1770D)
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
-    """Runs of one to ``longest`` words, as written, hashed to ``bits`` bits."""
+    """Runs of one to ``longest`` words, hashed to ``bits`` bits.
+
+    Case is kept, a run of punctuation is a word of its own, and a word that repeats the one before it
+    is read as a ditto mark. That lets the model recognise clutter around words that it has never seen.
+    """
 
     bits: int = 20
     longest: int = 2
@@ -38,7 +46,8 @@ class HashedNgrams:
 
     def vectors(self, texts: pa.Array) -> Iterator[Vector]:
         """Each text's features and their values: square roots of their shares, and a constant last."""
-        for words in word_hashes(texts):
+        for words in word_hashes(_set_off_punctuation(texts)):
+            words[1:][words[1:] == words[:-1]] = _DITTO
             grams = np.concatenate([ngram_hashes(words, width + 1) for width in range(self.longest)])
             features, counts = tally((grams >> (64 - self.bits)).astype(np.int32))
             values = np.sqrt(counts / max(1, len(grams)))
@@ -136,5 +145,12 @@ def train_quality_model(
     return QualityModel(features, weights)
 
 
+def _set_off_punctuation(texts: pa.Array) -> pa.Array:
+    octets, bounds = utf8_bytes(texts)
+    marks = _IS_PUNCTUATION[octets]
+    gaps = np.flatnonzero(marks[1:] != marks[:-1]) + 1
+    return from_utf8_bytes(np.insert(octets, gaps, ord(" ")), bounds + np.searchsorted(gaps, bounds))
+
+
 def _sigmoid(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)
