@@ -2,6 +2,8 @@
 
 An account's habits are how its payments divide over four facets: time of day, size, country and
 recipient. Each day is compared with the account's other days, so a burst can't vouch for itself.
+Every account starts out with a few pretended payments in the mix of all accounts, which gives even a
+new one habits to depart from.
 """
 
 from __future__ import annotations
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 from tallymill.operators.columns import as_map
 from tallymill.operators.metrics import payments, transaction_day
 from tallymill.operators.timeline import SlicedTimeline
+from tallymill.sources.scratch import materialize
 
-# The chance given to a value that an account has never used, as a number of pretended payments.
+# As numbers of pretended payments: the weight of the common mix, and of any value besides.
+COMMON_WEIGHT = 4.0
 UNSEEN_WEIGHT = 0.5
-MIN_OTHER_PAYMENTS = 5
 
 _ACCOUNT_DAY = ["account_number", "transaction_date"]
 
@@ -31,7 +34,7 @@ def _facets() -> dict[str, Column]:
 
 
 def behaviour_scores(transactions: DataFrame) -> DataFrame:
-    """A ``score`` for each account-day with enough other payments to compare it with.
+    """A ``score`` for every day on which an account paid.
 
     A payment's surprise in a facet is minus the logarithm of its value's share on the other days.
     What counts is surprise beyond the account's usual, so always paying new recipients isn't
@@ -39,7 +42,7 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
     logarithm of the chance of such a day. ``score`` is their sum and ``main_facet`` the greatest.
     """
     facets = _facets()
-    uses = (
+    uses = materialize(
         payments(transactions)
         .select(
             F.col("account_number_from").alias("account_number"),
@@ -52,7 +55,7 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
     scores = {name: F.max(F.when(F.col("facet") == name, F.col("score"))) for name in facets}
     named = (F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
     return (
-        _facet_scores(uses)
+        _facet_scores(uses.join(materialize(_common_mix(uses)), ["facet", "value"]))
         .groupBy(_ACCOUNT_DAY)
         .agg(
             F.max("payments").alias("cnt_transactions"),
@@ -64,37 +67,58 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
 
 
 def unusual_account_days(transactions: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """All account-days that score at least ``min_score``, with their ``day_rank`` from the top."""
-    departing = behaviour_scores(transactions).where(F.col("score") >= min_score)
-    hundredths = F.floor(F.col("place") * 100)
-    queues = SlicedTimeline(["transaction_date"], ["place", "account_number"], [hundredths])
-    return queues.with_number(departing.withColumn("place", -F.col("score")), "day_rank").drop("place")
+    """Every account-day with its ``day_rank`` from the top; it is ``unusual`` from ``min_score`` on."""
+    scored = behaviour_scores(transactions).withColumn("unusual", F.col("score") >= min_score)
+    slices = [F.col("place"), F.shiftright("account_number", 20)]
+    queues = SlicedTimeline(["transaction_date"], ["place", "account_number"], slices)
+    return queues.with_number(scored.withColumn("place", -F.col("score")), "day_rank").drop("place")
+
+
+def _common_mix(uses: DataFrame) -> DataFrame:
+    """Each value's ``prior`` weight, and the first two moments of surprise at a newcomer's payment.
+
+    An account counts once per value, so the busiest senders don't set the mix.
+    """
+    users = materialize(uses.groupBy("facet", "value").agg(F.count_distinct("account_number").alias("users")))
+    share, surprise = F.col("users") / F.col("all_users"), F.log((COMMON_WEIGHT + UNSEEN_WEIGHT) / F.col("prior"))
+    totals = materialize(users.groupBy("facet").agg(F.sum("users").alias("all_users")))
+    mix = users.join(totals, "facet").withColumn("prior", share * COMMON_WEIGHT + UNSEEN_WEIGHT)
+    moments = mix.groupBy("facet").agg(*(F.sum(share * surprise**power).alias(f"common_{power}") for power in (1, 2)))
+    return mix.select("facet", "value", "prior").join(materialize(moments), "facet")
 
 
 def _facet_scores(uses: DataFrame) -> DataFrame:
-    """Every window here has one row per day, however many payments the account makes."""
+    """Every window here has one row per day, however many payments the account makes.
+
+    The usual surprise is that of each payment of the other days given the rest of those days. It is
+    summed over the whole account once, and each day takes out what it contributes.
+    """
+    count, ever, paid, others = F.col("count"), F.col("ever"), F.col("payments"), F.col("others")
+    account = Window.partitionBy("account_number", "facet")
+
+    def familiarity(times: Column, power: int) -> Column:
+        return times * F.log(F.greatest(times - 1, F.lit(0)) + F.col("prior")) ** power
 
-    def on_other_days(column: Column, *keys: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("account_number", "facet", *keys)) - column
+    def on_other_days(power: int) -> Column:
+        return F.sum(f"share_{power}").over(account) - F.col(f"own_{power}")
 
-    count, familiarity = F.col("count"), F.col("familiarity")
-    paid, others, surprise = F.col("payments"), F.col("others"), F.col("surprise")
-    usual = F.try_divide(on_other_days(paid * surprise), others)
-    variance = F.try_divide(on_other_days(paid * (surprise**2 + F.col("spread"))), others) - usual**2
     days = (
-        uses.withColumn("familiarity", F.log(on_other_days(count, "value") + UNSEEN_WEIGHT))
-        .groupBy(*_ACCOUNT_DAY, "facet")
+        uses.withColumn("ever", F.sum(count).over(Window.partitionBy("account_number", "facet", "value")))
+        .groupBy(*_ACCOUNT_DAY, "facet", "common_1", "common_2")
         .agg(
             F.sum(count).alias("payments"),
-            (F.sum(count * familiarity) / F.sum(count)).alias("familiarity"),
-            (F.sum(count * familiarity**2) / F.sum(count)).alias("mean_square"),
+            F.sum(count * F.log(ever - count + F.col("prior"))).alias("today"),
+            *(F.sum(familiarity(ever, power) * count / ever).alias(f"share_{power}") for power in (1, 2)),
+            *(F.sum(familiarity(ever, n) - familiarity(ever - count, n)).alias(f"own_{n}") for n in (1, 2)),
         )
-        .withColumns({"others": on_other_days(paid), "spread": F.col("mean_square") - familiarity**2})
-        .withColumn("surprise", F.log(others + UNSEEN_WEIGHT) - familiarity)
-        .withColumns({"excess": paid * (surprise - usual), "variance": F.abs(variance)})
-        .where(others >= MIN_OTHER_PAYMENTS)
+        .withColumns({"others": F.sum(paid).over(account) - paid, "sum": on_other_days(1), "squares": on_other_days(2)})
     )
-    excess, greatest_surprise = F.col("excess"), F.log1p(others / UNSEEN_WEIGHT)
-    noise = paid * F.col("variance") * (1 + paid / others)
+    evidence = others + COMMON_WEIGHT
+    rest = F.log(evidence - 1 + UNSEEN_WEIGHT)
+    usual = (others * rest - F.col("sum") + COMMON_WEIGHT * F.col("common_1")) / evidence
+    squares = others * rest**2 - 2 * rest * F.col("sum") + F.col("squares") + COMMON_WEIGHT * F.col("common_2")
+    noise = paid * F.abs(squares / evidence - usual**2) * (1 + paid / evidence)
+    excess, greatest_surprise = F.col("excess"), F.log1p(evidence / UNSEEN_WEIGHT)
     score = F.when(excess > 0, excess**2 / (2 * (noise + greatest_surprise * excess / 3))).otherwise(0.0)
-    return days.withColumn("score", F.round(score, 4))
+    surprise = paid * F.log(evidence + UNSEEN_WEIGHT) - F.col("today")
+    return days.withColumn("excess", surprise - paid * usual).withColumn("score", F.round(score, 4))

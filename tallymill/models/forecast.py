@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import HOUR_MS, plus_millis
+from tallymill.operators.groups import for_each_currency
 from tallymill.operators.metrics import payments, transaction_day
+from tallymill.session import local_frame
 from tallymill.sources.scratch import materialize
 
 # A currency's own rhythm and that of all currencies weigh the same at this many payments.
 PRIOR_PAYMENTS = 5_000
-# A day this many times above or below the median is a broken load or a one-off, and isn't learnt from.
-ODD_DAY_FACTOR = 4
+# A day weighs a quarter as much if it is this much older, or this many times above or below the usual.
+QUARTER_WEIGHT_AGE_DAYS = 56
+QUARTER_WEIGHT_FACTOR = 3
 
+# Weights are whole numbers, whose sums don't depend on the order in which rows arrive.
+_FULL_WEIGHT = 10**9
 
-def volume_forecast(
-    transactions: DataFrame, first_day: date, horizon_days: int = 7, look_back_days: int = 56
-) -> DataFrame:
+
+def volume_forecast(transactions: DataFrame, first_day: date, horizon_days: int = 7) -> DataFrame:
     """The forecast and the actual count of every hour from ``first_day`` on, learnt from before it.
 
     The forecast is a currency's mean hourly count, times a factor for the day of the week and one
-    for the hour of the day. A thin currency borrows its factors from all currencies together.
+    for the hour of the day. A thin currency borrows its factors from all currencies together. Every
+    earlier day with payments counts, but an old one or one of an unusual volume counts for less.
     """
     day = F.col("day")
     hourly = materialize(
@@ -32,22 +38,20 @@ def volume_forecast(
         .count()
     )
     past = hourly.where(day < first_day)
-    since, last_day = first_day - timedelta(look_back_days), first_day + timedelta(horizon_days - 1)
+    ahead = [(first_day + timedelta(offset), 0) for offset in range(horizon_days)]
+    days = _day_weights(past).union(local_frame(hourly.sparkSession, ahead, "day date, weight bigint"))
     grid = (
-        past.select("currency_code")
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(since), F.lit(last_day))))
-        .join(_ordinary_days(past.where(day >= since)), "day", "left")
+        for_each_currency(days, past.select("currency_code"), "currency_code")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(hourly, ["currency_code", "day", "hour"], "left")
-        .withColumn("actual_count", F.zeroifnull("count"))
-        .withColumn("known", F.when(F.col("ordinary"), F.col("actual_count")))
-        .withColumn("weekday", F.weekday(day))
+        .withColumns({"actual_count": F.zeroifnull("count"), "weekday": F.weekday(day)})
+        .withColumn("weighted", F.col("weight").cast("decimal(10)") * F.col("actual_count"))
     )
-    level = F.zeroifnull(_mean_by("known", "currency_code"))
+    pooled = {f"all_by_{season}": _mean_by(season) for season in ["weekday", "hour"]}
     return (
-        grid.withColumns({f"all_by_{season}": _mean_by("known", season) for season in ["weekday", "hour"]})
-        .withColumn("forecast_count", level * _factor("weekday") * _factor("hour"))
+        grid.withColumns(pooled)
+        .withColumn("overall", grid.agg(F.try_divide(F.sum("weighted").cast("double"), F.sum("weight"))).scalar())
+        .withColumn("forecast_count", _mean_by("currency_code") * _factor("weekday") * _factor("hour"))
         .where(day >= first_day)
         .select(
             "currency_code",
@@ -58,19 +62,38 @@ def volume_forecast(
     )
 
 
-def _ordinary_days(hourly: DataFrame) -> DataFrame:
-    days = hourly.groupBy("day").agg(F.sum("count").alias("total"))
-    ratio = F.col("total") / days.agg(F.median("total")).scalar()
-    return days.select("day", ratio.between(1 / ODD_DAY_FACTOR, ODD_DAY_FACTOR).alias("ordinary"))
+def _day_weights(hourly: DataFrame) -> DataFrame:
+    """A positive ``weight`` per day. The windows have one row per day.
+
+    The usual volume is a median in which a day counts by the root of its size. So neither many
+    nearly empty days nor one swollen day can pass for usual.
+    """
+    day, total, calendar = F.col("day"), F.col("total"), Window.partitionBy()
+    freshness = (1 + F.datediff(F.max(day).over(calendar), day) / QUARTER_WEIGHT_AGE_DAYS) ** -2
+    vote = F.col("freshness") * F.sqrt(total)
+    upper_half = F.sum(vote).over(Window.orderBy(total)) * 2 >= F.sum(vote).over(calendar)
+    oddness = F.log(total / F.col("usual")) / math.log(QUARTER_WEIGHT_FACTOR)
+    return (
+        hourly.groupBy(day)
+        .agg(F.sum("count").alias("total"))
+        .withColumn("freshness", freshness)
+        .withColumn("upper_half", upper_half)
+        .withColumn("usual", F.min(F.when(F.col("upper_half"), total)).over(calendar))
+        .select(day, F.ceil(F.col("freshness") * (1 + oddness**4) ** -2 * _FULL_WEIGHT).alias("weight"))
+    )
+
+
+def _sum_by(column: str, *keys: str) -> Column:
+    return F.sum(column).over(Window.partitionBy(*keys)).cast("double")
 
 
-def _mean_by(column: str, *keys: str) -> Column:
-    return F.avg(column).over(Window.partitionBy(*keys))
+def _mean_by(*keys: str) -> Column:
+    return F.try_divide(_sum_by("weighted", *keys), _sum_by("weight", *keys))
 
 
 def _factor(season: str) -> Column:
-    own = F.try_divide(_mean_by("known", "currency_code", season), _mean_by("known", "currency_code"))
-    pooled = F.try_divide(f"all_by_{season}", _mean_by(f"all_by_{season}", "currency_code"))
-    evidence = F.sum("known").over(Window.partitionBy("currency_code"))
-    weight = evidence / (evidence + PRIOR_PAYMENTS)
-    return F.coalesce(weight * own + (1 - weight) * pooled, F.lit(1.0))
+    own = F.try_divide(_mean_by("currency_code", season), _mean_by("currency_code"))
+    pooled = F.try_divide(f"all_by_{season}", "overall")
+    evidence = _sum_by("weighted", "currency_code") / _FULL_WEIGHT
+    trust = evidence / (evidence + PRIOR_PAYMENTS)
+    return F.coalesce(trust * own + (1 - trust) * pooled, F.lit(1.0))

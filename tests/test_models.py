@@ -121,10 +121,16 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_week(spark, dataset):
     assert bag(volume_forecast(past, october(26)).drop("actual_count")) == bag(forecast.drop("actual_count"))
 
 
-def test_the_forecast_ignores_lost_and_swollen_days(spark):
+def test_the_forecast_is_hardly_moved_by_lost_stray_and_swollen_days(spark):
     usual = [tx(0, at(day, f"{hour:02}:30:00")) for day in range(5, 26) if day != 12 for hour in range(24)]
-    rows = usual + [tx(0, at(1))] + [tx(0, at(20))] * 1_000
-    forecast = volume_forecast(transactions(spark, rows), october(26))
+    strays = [tx(0, at(day).replace(month=9)) for day in range(1, 31)]
+    forecast = volume_forecast(transactions(spark, usual + strays + [tx(0, at(20))] * 1_000), october(26))
+    assert [row.forecast_count for row in forecast.collect()] == pytest.approx([1.0] * 168, rel=0.01)
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    long_ago = [tx(0, at(day, f"{hour:02}:30:00").replace(year=2020)) for day in range(1, 8) for hour in range(24)]
+    forecast = volume_forecast(transactions(spark, long_ago), october(26))
     assert bag(forecast.select("forecast_count")) == {(1.0,): 168}
 
 
@@ -154,5 +160,15 @@ def test_a_taken_over_account_leads_its_day(spark):
     ]
     rows += [tx(0, at(20, "03:00:00"), 2, 50 + n, amount=10**7, country="elsewhere") for n in range(5)]
     rows += [tx(0, at(21, "03:00:00"), 1, 7), tx(0, at(22), sender=4)]
-    found = unusual_account_days(transactions(spark, rows))
+    found = unusual_account_days(transactions(spark, rows)).where("unusual")
     assert bag(found.select("account_number", "transaction_date", "day_rank")) == bag([(2, october(20), 1)])
+
+
+def test_every_account_day_is_ranked_and_a_thin_account_can_lead(spark):
+    rows = [tx(0, at(day), sender) for day in range(1, 21) for sender in (1, 2, 3)]
+    rows += [tx(0, at(day), sender=4) for day in range(1, 5)] + [tx(0, at(20), sender=5)]
+    rows += [tx(0, at(20, "03:00:00"), 4, 50 + n, amount=10**9, country="elsewhere") for n in range(500)]
+    found = unusual_account_days(transactions(spark, rows)).collect()
+    queue = sorted((r.day_rank, r.account_number, r.unusual) for r in found if r.transaction_date == october(20))
+    assert len(found) == 66 and [rank for rank, _, _ in queue] == [1, 2, 3, 4, 5]
+    assert [entry for entry in queue if entry[2]] == [(1, 4, True)]
