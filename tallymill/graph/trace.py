@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
-from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from tallymill.operators.metrics import BLOCKED, payments, transaction_day
 from tallymill.sources.scratch import Scratch, materialize
 
-# Payment networks are shallow, so a search normally ends within this many hops.
-PLAIN_HOPS = 12
+_PAYMENTS_AT_ONCE = 4096
+_NEVER = np.iinfo(np.int64).max
 
 
-def funds_trace(transactions: DataFrame, start_day: date, plain_hops: int = PLAIN_HOPS) -> DataFrame:
+def funds_trace(transactions: DataFrame, start_day: date) -> DataFrame:
     """Every account that money could have reached from senders blocked on ``start_day``, and when.
 
-    A payment carries the trace on if its sender was reached strictly earlier. Each pass follows the
-    payments of the accounts whose time has just improved. If a long chain outlasts ``plain_hops``
-    passes, the search goes on with sweeps, whose number doesn't depend on the length of chains.
+    A payment carries the trace on if its sender was reached strictly earlier. The search sweeps over the
+    payments until no time improves. A sweep takes every chain at least one step further, and as far as
+    it runs within a task's share.
     """
     origins = (
         transactions.where((F.col("status") == BLOCKED) & (transaction_day() == start_day))
@@ -39,11 +39,8 @@ def funds_trace(transactions: DataFrame, start_day: date, plain_hops: int = PLAI
     )
     with Scratch(transactions.sparkSession) as scratch:
         reached, transfers = scratch.save(origins), scratch.save(transfers)
-        for hop in count():
-            if reached.where("improved").isEmpty():
-                break
-            offers = _one_hop(reached, transfers) if hop < plain_hops else _sweep(reached, transfers)
-            reached = scratch.save(_keep_earliest(reached, offers))
+        while not reached.where("improved").isEmpty():
+            reached = scratch.save(_keep_earliest(reached, _sweep(reached, transfers)))
         return materialize(reached.drop("improved"))
 
 
@@ -51,45 +48,42 @@ def _times(reached: DataFrame, role: str) -> DataFrame:
     return reached.select("account_number", "reached_dt").toDF(role, f"{role}_dt")
 
 
-def _one_hop(reached: DataFrame, transfers: DataFrame) -> DataFrame:
-    senders = _times(reached.where("improved"), "sender")
-    carrying = transfers.join(senders, "sender").where(F.col("paid_dt") > F.col("sender_dt"))
-    return carrying.select("recipient", "paid_dt")
-
-
 def _sweep(reached: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Follow whole chains within consecutive spans of time, one span per task.
+    """The earliest carrying payment to each account that each task finds among its days.
 
-    Every sweep settles at least the earliest unsettled span. Payments to accounts that were already
-    reached by then are left out.
+    Spark splits a day that is too large for a task. Payments to accounts that were already reached by
+    then are left out.
     """
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrival = {}
-        for batch in batches:
-            times = batch["paid_dt"].cast(pa.int64()).to_pylist()
-            others = (batch[name].to_pylist() for name in ["sender", "recipient", "carries"])
-            firsts = []
-            for time, sender, recipient, carries in zip(times, *others, strict=True):
-                first = recipient not in arrival and (carries or arrival.get(sender, time) < time)
-                if first:
-                    arrival[recipient] = time
-                firsts.append(first)
-            yield batch.select(["recipient", "paid_dt"]).filter(pa.array(firsts, pa.bool_()))
+        if batches := list(batches):
+            yield _earliest_arrivals(pa.concat_batches(batches).sort_by("paid_dt"))
 
     paid = F.col("paid_dt")
     return (
         transfers.join(_times(reached, "recipient"), "recipient", "left")
         .where(F.isnull("recipient_dt") | (paid < F.col("recipient_dt")))
         .join(_times(reached, "sender"), "sender", "left")
-        .select("sender", "recipient", paid, (F.col("sender_dt") < paid).alias("carries"))
-        .distinct()
-        .repartitionByRange(paid, "sender", "recipient")
-        .sortWithinPartitions(paid)
+        .withColumns({"carries": (F.col("sender_dt") < paid).eqNullSafe(True), "day": paid.cast("date")})
+        .hint("rebalance", "day")
+        .select("sender", "recipient", paid, "carries")
         .mapInArrow(follow, "recipient bigint, paid_dt timestamp_ntz")
     )
 
 
+def _earliest_arrivals(in_order: pa.RecordBatch) -> pa.RecordBatch:
+    """Relax a run of payments until it changes nothing, then go on to the next run."""
+    accounts, ends = np.unique(np.concatenate([in_order["sender"], in_order["recipient"]]), return_inverse=True)
+    columns = (*np.split(ends, 2), np.asarray(in_order["paid_dt"].cast(pa.int64())), np.asarray(in_order["carries"]))
+    arrival = np.full(len(accounts), _NEVER)
+    for start in range(0, len(in_order), _PAYMENTS_AT_ONCE):
+        sender, recipient, time, carries = (column[start : start + _PAYMENTS_AT_ONCE] for column in columns)
+        while (sooner := (carries | (arrival[sender] < time)) & (time < arrival[recipient])).any():
+            np.minimum.at(arrival, recipient[sooner], time[sooner])
+    found = arrival < _NEVER
+    return pa.record_batch({"recipient": accounts[found], "paid_dt": pa.array(arrival[found], pa.timestamp("us"))})
+
+
 def _keep_earliest(reached: DataFrame, offers: DataFrame) -> DataFrame:
     offers = offers.withColumnRenamed("recipient", "account_number")
     earliest = F.least(F.min("reached_dt"), F.min("paid_dt"))

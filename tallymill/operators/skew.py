@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.scratch import materialize
+
 # Rows as wide as a transaction take about 100 MB on each executor at this count, and so do four
 # times as many 64-bit hashes.
 MAX_BROADCAST_ROWS = 500_000
 _HASHES_PER_ROW = 4
 
-# A key is hot if it has this many rows and is among the most frequent.
+# A key is hot if it has this many rows.
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.002
 
 
@@ -39,18 +41,26 @@ def thin_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
 
 
-def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for rows of the hot keys in a ``thin_sample``; None if it has none.
+@dataclass(frozen=True)
+class HotKeys:
+    """A saved table with the hashes of ``count`` hot values of ``keys``."""
+
+    keys: Sequence[str]
+    hashes: DataFrame
+    count: int
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of hot ones."""
+        hashes, matches = broadcast_if_small(self.hashes, self.count), F.xxhash64(*self.keys) == F.col("_hash")
+        return rows.join(hashes, matches, "left_anti"), rows.join(hashes, matches, "left_semi")
+
+
+def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """All hot keys of a ``thin_sample``, however many; None if it has none.
 
-    Any other key is small or holds at most about a thousandth of the rows. Callers give both kinds
-    an exact treatment, so a key put in the wrong class costs only time.
+    Callers give both kinds of key an exact treatment, so one put in the wrong class costs only time.
     """
-    fingerprint = F.xxhash64(*keys)
-    hottest = (
-        sample.groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in hottest]) if hottest else None
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    hashes = materialize(counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).select("_hash"))
+    count = hashes.count()
+    return HotKeys(keys, hashes, count) if count else None

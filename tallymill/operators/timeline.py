@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import HotKeys
 from tallymill.sources.scratch import materialize
 
 
@@ -36,11 +37,17 @@ class Timeline:
     def with_number(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, F.row_number().over(self._window()))
 
+    def with_total_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return rows.withColumn(name, F.zeroifnull(F.sum(value).over(self._earlier())))
+
+    def with_greatest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return rows.withColumn(name, F.max(value).over(self._earlier()))
+
     def run(
         self,
         step: Callable[[DataFrame, Timeline], DataFrame],
         rows: DataFrame,
-        hot: Column | None,
+        hot: HotKeys | None,
         slices: Sequence[Column],
     ) -> DataFrame:
         """Apply ``step`` to all rows, giving it a sliced timeline for those that are ``hot``.
@@ -49,12 +56,15 @@ class Timeline:
         """
         if hot is None:
             return step(rows, self)
-        sliced = SlicedTimeline(self.keys, self.order, slices)
-        return step(rows.where(~hot), self).unionByName(step(rows.where(hot), sliced))
+        ordinary, crowded = hot.split(rows)
+        return step(ordinary, self).unionByName(step(crowded, SlicedTimeline(self.keys, self.order, slices)))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def _earlier(self) -> WindowSpec:
+        return self._window().rowsBetween(Window.unboundedPreceding, -1)
+
 
 @dataclass(frozen=True)
 class _Fold:
@@ -89,6 +99,12 @@ class SlicedTimeline(Timeline):
         counted = self._fold(rows, F.lit(1), _SUM_BEFORE)
         return counted.select(*rows.columns, (F.col("_folded") + 1).cast("int").alias(name))
 
+    def with_total_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return self._fold(rows, value, _SUM_BEFORE).select(*rows.columns, F.col("_folded").alias(name))
+
+    def with_greatest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return self._fold(rows, value, _GREATEST_BEFORE).select(*rows.columns, F.col("_folded").alias(name))
+
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, fold: _Fold) -> DataFrame:
         folded = self._fold(rows, F.struct(*self.order, value.alias("_payload")), fold)
         return folded.select(*rows.columns, F.col("_folded._payload").alias(name))

@@ -17,6 +17,7 @@ from tallymill.functions.times import (
 from tallymill.operators.metrics import payments
 from tallymill.operators.quantiles import exact_quantiles, quantile_position
 from tallymill.operators.skew import find_hot_keys, thin_sample
+from tallymill.operators.timeline import Timeline
 from tallymill.sources.scratch import materialize
 
 _SAME_PAYMENT = ["account_number_from", "account_number_to", "currency_code", "amount"]
@@ -27,37 +28,52 @@ def suspected_double_payments(transactions: DataFrame, within_ms: int = MINUTE_M
     """Payments that follow an equal one of another operation by at most ``within_ms``.
 
     No pairs are formed. An operation comes into view with a payment and drops out ``within_ms``
-    after its last one, so the number in view is the difference of two running counts.
+    after its last one, so the number in view is a running total. A retry storm is cut into slices.
     """
-    rows = (
-        payments(transactions)
-        .select("operation_id", to_millis(F.col("transaction_dt")).alias("ms"), *_SAME_PAYMENT)
-        .distinct()
-    )
-    ms, operation = F.col("ms"), F.col("operation_id")
-    group = Window.partitionBy(*_SAME_PAYMENT, "slot")
-    of_operation = Window.partitionBy(*_SAME_PAYMENT, "slot", operation).orderBy(ms)
-    in_order = group.orderBy(ms, operation)
-    out_of_reach = group.orderBy(ms).rangeBetween(_START, -within_ms - 1)
-
-    def far(gap: Column) -> Column:
-        return F.coalesce(gap > within_ms, F.lit(True))
-
-    marks = {
-        "enters": far(ms - F.lag(ms).over(of_operation)),
-        "leaves": far(F.lead(ms).over(of_operation) - ms),
-        "other_ms": F.when(F.lag(operation).over(in_order) != operation, F.lag(ms).over(in_order)),
-    }
-    in_view = F.count_if("enters").over(in_order) - F.count_if("leaves").over(out_of_reach)
+    ms, operation, is_payment = F.col("ms"), F.col("operation_id"), F.col("is_payment")
+    rows = payments(transactions).select(operation, to_millis(F.col("transaction_dt")).alias("ms"), *_SAME_PAYMENT)
+
+    def count_in_view(events: DataFrame, timeline: Timeline) -> DataFrame:
+        paid = timeline.with_total_before(events, "in_view", F.col("change")).where(is_payment)
+        paid = timeline.with_previous(paid, "previous", F.struct(operation, ms))
+        paid = paid.withColumn("other_ms", F.when(F.col("previous.operation_id") != operation, F.col("previous.ms")))
+        return timeline.with_greatest_before(paid, "earlier_ms", F.col("other_ms"))
+
+    timeline = Timeline(_SAME_PAYMENT, ["ms", "is_payment", "operation_id"])
+    slices = [floor_div(ms, MINUTE_MS), F.struct(ms, is_payment, F.substring(operation, 1, 2).alias("id_prefix"))]
+    hot = find_hot_keys(thin_sample(rows), _SAME_PAYMENT)
     return (
-        _in_slots(rows, 10 * within_ms, within_ms)
-        .repartition(*_SAME_PAYMENT, "slot")
-        .withColumns(marks)
-        .withColumns({"earlier_operations": in_view - 1, "gap_ms": ms - F.max("other_ms").over(in_order)})
-        .where(F.col("at_home") & (F.col("earlier_operations") > 0))
+        timeline.run(count_in_view, _view_changes(rows.distinct(), within_ms), hot, slices)
         .select(
-            operation, from_millis(ms).alias("transaction_dt"), *_SAME_PAYMENT, "earlier_operations", "gap_ms"
+            operation,
+            from_millis(ms).alias("transaction_dt"),
+            *_SAME_PAYMENT,
+            (F.col("in_view") + F.col("change") - 1).alias("earlier_operations"),
+            (ms - F.greatest("other_ms", "earlier_ms")).alias("gap_ms"),
         )
+        .where(F.col("earlier_operations") > 0)
+    )
+
+
+def _view_changes(rows: DataFrame, within_ms: int) -> DataFrame:
+    """Each payment as an event, with the events at which its operation comes into view or drops out.
+
+    If the operation is still in view from an earlier payment, this one takes over when that drops out.
+    """
+    ms, lapse = F.col("ms"), F.col("lapse")
+
+    def event(time: Column, change: Column, is_payment: bool = False) -> Column:
+        return F.struct(time.alias("ms"), F.lit(is_payment).alias("is_payment"), change.cast("int").alias("change"))
+
+    of_operation = Window.partitionBy(*_SAME_PAYMENT, "operation_id", "slot").orderBy(ms)
+    still_in_view = (lapse > ms).eqNullSafe(True)
+    events = [event(ms, ~still_in_view, True), event(lapse, still_in_view), event(ms + within_ms + 1, F.lit(-1))]
+    return (
+        _in_slots(rows, 10 * within_ms, within_ms)
+        .withColumn("lapse", F.lag(ms).over(of_operation) + within_ms + 1)
+        .where("at_home")
+        .select("operation_id", *_SAME_PAYMENT, F.inline(F.array(*events)))
+        .where(F.col("is_payment") | (F.col("change") != 0))
     )
 
 
@@ -124,8 +140,9 @@ def amount_outliers(transactions: DataFrame, factor: int = 50, min_rows: int = 1
     if hot is None:
         measured = sorted_in_place(rows)
     else:
-        medians = materialize(exact_quantiles(rows.where(hot), group, "size", {"usual": 50}))
-        measured = sorted_in_place(rows.where(~hot)).unionByName(rows.join(medians, group))
+        ordinary, crowded = hot.split(rows)
+        medians = materialize(exact_quantiles(crowded, group, "size", {"usual": 50}))
+        measured = sorted_in_place(ordinary).unionByName(rows.join(medians, group))
 
     usual = F.col("usual")
     return measured.where(

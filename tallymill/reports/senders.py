@@ -12,7 +12,6 @@ from tallymill.operators.groups import fill_days, top_per_group
 from tallymill.operators.metrics import (
     DAY_AND_CURRENCY,
     account_daily_totals,
-    daily_turnover,
     eligible_transactions,
     payments,
     transaction_day,
@@ -22,16 +21,17 @@ from tallymill.sources.scratch import materialize
 
 def top_senders(transactions: DataFrame, size: int = 10) -> DataFrame:
     """The senders with the most turnover in each day and currency, beside the currency's total."""
-    accounts = account_daily_totals(eligible_transactions(transactions))
+    accounts = materialize(account_daily_totals(eligible_transactions(transactions)))
+    totals = accounts.groupBy(DAY_AND_CURRENCY).agg(F.sum("amount_sum").alias("currency_amount_sum"))
     order = [F.desc("amount_sum"), "account_number_from"]
     leaders = top_per_group(accounts, DAY_AND_CURRENCY, order, size, "sender_rank")
-    return leaders.join(daily_turnover(transactions).drop("cnt_transactions"), DAY_AND_CURRENCY).select(
+    return leaders.join(totals, DAY_AND_CURRENCY).select(
         *DAY_AND_CURRENCY,
         "sender_rank",
         "account_number_from",
         "amount_sum",
         "cnt_transactions",
-        F.col("amount_local").alias("currency_amount_sum"),
+        "currency_amount_sum",
     )
 
 

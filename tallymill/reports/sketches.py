@@ -92,10 +92,10 @@ def heavy_accounts(transactions: DataFrame, size: int = 10) -> DataFrame:
         .groupBy("currency_code", "side", "account_number")
         .agg(F.count("*").alias("rows_estimate"))
     )
-    order = [F.desc("rows_estimate"), "account_number"]
+    group, order = ["currency_code", "side"], [F.desc("rows_estimate"), "account_number"]
     return (
-        top_per_group(counts, ["currency_code", "side"], order, size, "place")
-        .join(paid.groupBy("currency_code").agg(F.count("*").alias("currency_rows")), "currency_code")
+        top_per_group(counts, group, order, size, "place")
+        .join(counts.groupBy(group).agg(F.sum("rows_estimate").alias("currency_rows")), group)
         .select("currency_code", "side", "place", "account_number", "rows_estimate", "currency_rows")
     )
 

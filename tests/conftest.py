@@ -20,6 +20,8 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
+        # Tiny jobs end before an optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,3 +54,11 @@ def tiny_tasks(spark):
     yield
     for name in settings:
         spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes Spark shuffle both sides of a join, as it would large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

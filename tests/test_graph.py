@@ -71,8 +71,7 @@ def test_rank(spark, rows):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("plain_hops", [0, 12])
-def test_trace(spark, rows, plain_hops):
+def test_trace(spark, rows):
     rows = sorted(rows, key=lambda row: row.transaction_dt)
     reached = {}
     for row in rows:
@@ -85,6 +84,6 @@ def test_trace(spark, rows, plain_hops):
         if row.amount > 0 and reached.get(row.account_number_from, time) < time:
             reached[row.account_number_to] = min(time, reached.get(row.account_number_to, time))
 
-    found = funds_trace(transactions(spark, rows), october(15), plain_hops)
+    found = funds_trace(transactions(spark, rows), october(15))
     assert len(reached) > 150
     assert bag(found) == bag((account, time, account in origins) for account, time in reached.items())

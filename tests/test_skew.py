@@ -11,23 +11,39 @@ from tallymill.operators import skew
 from tallymill.operators.quantiles import exact_quantiles
 from tallymill.operators.timeline import SlicedTimeline, Timeline
 from tallymill.queries.catalog import QUERIES
+from tallymill.reports.risk import suspected_double_payments
 from tallymill.session import local_frame
-from tests.support import bag, run_sql
+from tests.support import bag, run_sql, transactions, tx
 
 
 def test_a_key_with_a_third_of_the_rows_is_found(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    hot = skew.find_hot_keys(skew.thin_sample(rows), ["key"])
-    assert bag(rows.where(hot).distinct()) == bag([(-1,)])
-    assert skew.find_hot_keys(skew.thin_sample(rows.where(~hot)), ["key"]) is None
+    ordinary, hot = skew.find_hot_keys(skew.thin_sample(rows), ["key"]).split(rows)
+    assert bag(hot.distinct()) == bag([(-1,)])
+    assert skew.find_hot_keys(skew.thin_sample(ordinary), ["key"]) is None
 
 
-@pytest.mark.parametrize("name", ["transaction_versions", "status_transitions", "amount_outliers"])
-@pytest.mark.parametrize("hot_keys", [1, 1_000])
-def test_queries_with_some_or_all_keys_hot(spark, awkward_dataset, monkeypatch, name, hot_keys):
+def test_any_number_of_keys_can_be_hot(spark):
+    assert skew.find_hot_keys(spark.range(300_000).select((F.col("id") % 3_000).alias("key")), ["key"]).count == 3_000
+
+
+def test_a_burst_of_distinct_ids_is_counted_in_slices(spark, monkeypatch, tiny_tasks, no_broadcasts):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    burst = [tx(operation_id=f"{n:03x}00000-0000-4000-8000-000000000000") for n in range(600)]
+    found = suspected_double_payments(transactions(spark, burst)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.earlier_operations for row in found) == list(range(1, 600))
+    assert len({row.task for row in found}) > 1
+
+
+HOT_KEY_QUERIES = ["transaction_versions", "status_transitions", "amount_outliers", "suspected_double_payments"]
+
+
+@pytest.mark.parametrize("name", HOT_KEY_QUERIES)
+@pytest.mark.parametrize("hot_rows", [1, 3])
+def test_queries_with_some_or_all_keys_hot(spark, awkward_dataset, monkeypatch, name, hot_rows):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
     query = QUERIES[name]
     assert bag(query.run(spark, awkward_dataset)) == bag(run_sql(awkward_dataset, query.sql))
 
