@@ -129,13 +129,13 @@ def mart_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MART_REVISIONS_SQL = f"""
 WITH {VALID_FEED},
-last_timely AS (
-    SELECT DISTINCT ON (operation_id, transaction_dt) * FROM valid_feed WHERE NOT late
-    ORDER BY received_at DESC, record_id DESC),
+imported AS (
+    FROM (SELECT DISTINCT {TRANSACTION_COLUMNS} FROM valid_feed WHERE NOT late)
+    QUALIFY count(*) OVER (PARTITION BY operation_id, transaction_dt) = 1),
 last_of_all AS (
     SELECT DISTINCT ON (operation_id, transaction_dt) * FROM valid_feed
     ORDER BY received_at DESC, record_id DESC),
-{figures("published", "last_timely")}, {figures("revised", "last_of_all")}
+{figures("published", "imported")}, {figures("revised", "last_of_all")}
 SELECT date_update, currency_from,
        coalesce(p.cnt_transactions, 0) AS cnt_at_import, coalesce(r.cnt_transactions, 0) AS cnt_final,
        coalesce(p.amount_total, 0) AS total_at_import, coalesce(r.amount_total, 0) AS total_final

@@ -61,6 +61,7 @@ def quality_profile(feed: DataFrame) -> DataFrame:
 
 def _deliveries_by_key(feed: DataFrame) -> DataFrame:
     """Each key's valid records, summed up, with the values of its last timely and last late one."""
+    timely_values = F.when(~F.col("late"), F.struct(*TRANSACTIONS.values))
     return (
         valid_records(feed, TRANSACTIONS)
         .withColumn("late", is_late())
@@ -71,6 +72,7 @@ def _deliveries_by_key(feed: DataFrame) -> DataFrame:
             F.max(F.when(~F.col("late"), delivery()))["values"].alias("last_timely"),
             F.max(F.when(F.col("late"), delivery()))["values"].alias("last_late"),
             F.max("received_at").alias("received_at"),
+            (F.min(timely_values) == F.max(timely_values)).alias("timely_agree"),
         )
     )
 
@@ -95,9 +97,11 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
 def mart_revisions(feed: DataFrame, rates: DataFrame) -> DataFrame:
     """Each mart row as its scheduled import saw it, beside its final figures from all deliveries.
 
-    It tells how far a freshly published day can be trusted.
+    It tells how far a freshly published day can be trusted. The import withholds a key whose timely
+    records differ; in the end, a key's last delivery counts.
     """
-    views = {"at_import": F.col("last_timely"), "final": F.coalesce("last_late", "last_timely")}
+    imported = F.when(F.col("timely_agree"), F.col("last_timely"))
+    views = {"at_import": imported, "final": F.coalesce("last_late", "last_timely")}
     rows = (
         _deliveries_by_key(feed)
         .select("transaction_dt", F.explode(as_map(views)).alias("view", "values"))

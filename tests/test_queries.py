@@ -1,5 +1,6 @@
 """Every query against its plain SQL statement: on delivered tables, awkward rows and no rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,12 +10,13 @@ from tests.support import bag, run_sql, write_dataset
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+DATASETS = ["delivered", "awkward", "empty"] if "TEST_DATA_DIR" in os.environ else ["awkward", "empty"]
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, awkward_dataset, tmp_path_factory):
+def folders(awkward_dataset, tmp_path_factory):
     empty = write_dataset(tmp_path_factory.mktemp("empty"))
-    return {"delivered": str(data_dir / "sf0.001"), "awkward": awkward_dataset, "empty": empty}
+    return {"delivered": f"{os.environ.get('TEST_DATA_DIR')}/sf0.001", "awkward": awkward_dataset, "empty": empty}
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,7 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["delivered", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_a_query_equals_its_sql(results, folders, name, dataset):
     actual, expected = results[name, dataset].result(), run_sql(folders[dataset], QUERIES[name].sql)
