@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_BLOCK = 10_000
-
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that are costly to compute.
@@ -26,17 +24,6 @@ def as_map(columns: Mapping[str, Column]) -> Column:
     return F.create_map(*(part for name, column in columns.items() for part in (F.lit(name), column)))
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times (at least once), in blocks so that no array grows with the count."""
-    starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))
-    block = F.least(copies - F.col("_block"), F.lit(_COPIES_PER_BLOCK))
-    return (
-        rows.withColumn("_block", F.explode(starts))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), block)))
-        .drop("_block", "_copy")
-    )
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.schemas import TableSpec
@@ -53,5 +53,19 @@ def clustered(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Equal keys share a file, and a filter on time can skip most files of a day. The price is a
     sampling pass to find the ranges.
     """
-    order = dict.fromkeys([spec.time_column, *spec.key])
+    order = _key_order(spec)
     return rows.repartitionByRange(*order).sortWithinPartitions(spec.day_column, *order)
+
+
+def sized(rows: DataFrame, spec: TableSpec, files: Mapping[date, int]) -> DataFrame:
+    """The clustered layout with about so many ``files`` for each day, and exactly one where one is asked."""
+    order, heavy = _key_order(spec), {day: count for day, count in files.items() if count > 1}
+    is_heavy = F.col(spec.day_column).isin(sorted(map(str, heavy)))
+    dealt = rows.where(~is_heavy).repartition(len(files), spec.day_column)
+    if heavy:
+        dealt = dealt.union(rows.where(is_heavy).repartitionByRange(sum(heavy.values()), *order))
+    return dealt.sortWithinPartitions(spec.day_column, *order)
+
+
+def _key_order(spec: TableSpec) -> list[str]:
+    return list(dict.fromkeys([spec.time_column, *spec.key]))

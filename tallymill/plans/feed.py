@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import union_all
-from tallymill.operators.upsert import WITHHELD
+from tallymill.operators.upsert import CHANGES, WITHHELD
 from tallymill.operators.validation import check_records, day_slice, reject_split, valid_records
+from tallymill.plans.mart import note_stale_days
 from tallymill.plans.merge import Merge, load_increment
 from tallymill.plans.tables import bulk_load
 from tallymill.schemas import FEED_ACCEPTED, FEED_QUARANTINE, TRANSACTIONS
@@ -37,7 +38,7 @@ def replay_rejects(store: Store) -> DataFrame:
     """Merge the quarantined records that are valid once their fields lose surrounding spaces.
 
     Returns each record's ``outcome``: 'rejected', or what the merge did with its key. Merged
-    records leave the quarantine, but only after history has them.
+    records leave the quarantine, but only after history has them. Their days are noted as stale.
     """
     key = list(TRANSACTIONS.key)
     quarantine = store.table(FEED_QUARANTINE)
@@ -53,6 +54,7 @@ def replay_rejects(store: Store) -> DataFrame:
         outcomes = materialize(
             union_all([merged, rejected.select("record_id", F.lit(REJECTED).alias("outcome"))])
         )
+        note_stale_days(store, [(day, TRANSACTIONS.name) for day in merge.summary.days(*CHANGES)])
         merge.write()
     staying = outcomes.where(F.col("outcome").isin(REJECTED, WITHHELD))
     if merge.summary.key_count() > merge.summary.key_count(WITHHELD):

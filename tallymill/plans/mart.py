@@ -13,7 +13,7 @@ from tallymill.functions.money import BASE_CURRENCY
 from tallymill.operators.layout import rows_per_day
 from tallymill.operators.metrics import global_metrics
 from tallymill.operators.upsert import CHANGES
-from tallymill.plans.merge import Merge, MergeSummary, load_increment, merge_into
+from tallymill.plans.merge import Extent, Merge, MergeSummary, load_increment, merge_into
 from tallymill.schemas import MART, RATES, STALE_DAYS, TRANSACTIONS
 from tallymill.session import local_frame, run_together
 from tallymill.sources.scratch import Scratch
@@ -25,8 +25,13 @@ def refresh_mart(store: Store, days: Sequence[date]) -> MergeSummary:
 
     Nothing is deleted: a currency that no longer has payments on a day keeps its published row.
     """
-    rows = global_metrics(store.table(TRANSACTIONS).read(days), store.table(RATES).read(days))
-    return merge_into(store, MART, load_increment(store, MART, rows))
+    transactions, rates = store.table(TRANSACTIONS), store.table(RATES)
+
+    def measure() -> DataFrame:
+        return load_increment(store, MART, global_metrics(transactions.read(days), rates.read(days)))
+
+    increment = transactions.consistently(partial(rates.consistently, measure))
+    return merge_into(store, MART, increment, extent=Extent(store.increment(MART).days()))
 
 
 def apply_corrections(
@@ -56,12 +61,15 @@ def merge_corrections(store: Store, transactions: DataFrame, rates: DataFrame, s
         )
         stale = [(day, TRANSACTIONS.name) for day in of_transactions.summary.days(*CHANGES)]
         stale += [(day, RATES.name) for day in rows_per_day(changed_base_rates, RATES)]
-        store.table(STALE_DAYS).replace_days(
-            local_frame(store.spark, stale, STALE_DAYS.ddl), [day for day, _ in stale]
-        )
+        note_stale_days(store, stale)
         run_together(store.spark, [of_transactions.write, of_rates.write])
 
 
+def note_stale_days(store: Store, changes: Sequence[tuple[date, str]]) -> None:
+    """Record days whose history is about to change, each with the name of the table."""
+    store.table(STALE_DAYS).replace_days(local_frame(store.spark, changes, STALE_DAYS.ddl), [day for day, _ in changes])
+
+
 def refresh_stale_days(store: Store) -> list[date]:
     """Refresh the days noted as stale, by this run or an earlier one, and return them."""
     stale = store.table(STALE_DAYS)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,6 +31,21 @@ from tallymill.sources.store import Store
 _FEW_DAYS = 7
 
 
+class Extent(NamedTuple):
+    """The days and the number of an increment's rows. A caller that knows them saves the merge a pass.
+
+    A table of small days needs no row count.
+    """
+
+    days: Sequence[date]
+    rows: int | None = None
+
+    @classmethod
+    def of(cls, increment: DataFrame, spec: TableSpec) -> Extent:
+        sizes = rows_per_day(increment, spec)
+        return cls(list(sizes), sum(sizes.values()))
+
+
 @dataclass(frozen=True)
 class MergeSummary:
     """How many of an increment's keys and rows have each action, per day."""
@@ -61,13 +77,19 @@ class Merge:
     """
 
     def __init__(
-        self, store: Store, spec: TableSpec, increment: DataFrame, scratch: Scratch, strict: bool = False
+        self,
+        store: Store,
+        spec: TableSpec,
+        increment: DataFrame,
+        scratch: Scratch,
+        strict: bool = False,
+        extent: Extent | None = None,
     ):
         self._store = store
         self._spec = spec
         self._table = store.table(spec)
         self._increment = increment.select(*spec.columns)
-        self.keys = scratch.save(self._compare())
+        self.keys = scratch.save(self._compare(extent or Extent.of(increment, spec)))
         self.summary = MergeSummary(
             with_day(self.keys, spec)
             .groupBy(F.col(spec.day_column).alias("day"), "action")
@@ -95,10 +117,10 @@ class Merge:
         steps = [self._write_changes, partial(self._write_withheld, reloaded_days)]
         run_together(self._store.spark, steps)
 
-    def _compare(self) -> DataFrame:
-        sizes = rows_per_day(self._increment, self._spec)
-        history = self._table.read_for_update(sizes)
-        history = possible_matches(history, self._increment, self._spec.key, sum(sizes.values()))
+    def _compare(self, extent: Extent) -> DataFrame:
+        history = self._table.read_for_update(extent.days)
+        if not self._spec.small_days:
+            history = possible_matches(history, self._increment, self._spec.key, extent.rows)
         return compare_keys(history, self._increment, self._spec).where(F.col("copies") > 0)
 
     def _with_action(self, *actions: str) -> DataFrame:
@@ -128,11 +150,15 @@ class Merge:
 
 
 def merge_into(
-    store: Store, spec: TableSpec, increment: DataFrame, reloaded_days: Sequence[date] | None = None
+    store: Store,
+    spec: TableSpec,
+    increment: DataFrame,
+    reloaded_days: Sequence[date] | None = None,
+    extent: Extent | None = None,
 ) -> MergeSummary:
     """Work out a ``Merge`` and write it."""
     with Scratch(store.spark) as scratch:
-        merge = Merge(store, spec, increment, scratch)
+        merge = Merge(store, spec, increment, scratch, extent=extent)
         merge.write(reloaded_days)
         return merge.summary
 

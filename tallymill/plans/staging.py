@@ -7,18 +7,18 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import compute_once, union_all
 from tallymill.operators.layout import balanced, unshuffled
 from tallymill.operators.upsert import INSERT, UNCHANGED, UPDATE, WITHHELD
 from tallymill.operators.validation import check_records, is_valid, record_day
-from tallymill.plans.merge import merge_into
+from tallymill.plans.merge import Extent, merge_into
 from tallymill.reports.deliveries import fatal_faults
 from tallymill.schemas import MISSING_MARKERS, RATES, TRANSACTIONS, TableSpec
 from tallymill.session import run_together
-from tallymill.sources.csv_files import CsvFiles, Locations, repeated_headers
+from tallymill.sources.csv_files import CsvFiles, Locations
 from tallymill.sources.scratch import Scratch, materialize
 from tallymill.sources.store import Store
 
@@ -37,15 +37,21 @@ class Delivery:
         transactions: Locations,
         rates: Locations,
         missing_markers: Sequence[str] = MISSING_MARKERS,
+        multiline: bool = False,
     ) -> Delivery:
-        """A source without even a header is an error: its days would pass for loaded and quiet."""
+        """With ``multiline``, quoted fields of either source may hold line breaks.
+
+        A source without even a header is an error: its days would pass for loaded and quiet.
+        """
 
         def files_at(locations: Locations, spec: TableSpec) -> CsvFiles:
-            return CsvFiles.open(spark, locations, replace(spec, missing_markers=tuple(missing_markers)))
+            spec = replace(spec, missing_markers=tuple(missing_markers))
+            return CsvFiles.open(spark, locations, spec, multiline=multiline)
 
-        delivery = cls(files_at(transactions, TRANSACTIONS), files_at(rates, RATES))
+        steps = [partial(files_at, transactions, TRANSACTIONS), partial(files_at, rates, RATES)]
+        delivery = cls(*run_together(spark, steps))
         for files in delivery.sources:
-            if not files.headers:
+            if not files.file_count:
                 raise FileNotFoundError(f"{files.spec.name}: no file was delivered, or only empty ones")
         return delivery
 
@@ -79,21 +85,20 @@ def import_source(
     """
     spec, layout = files.spec, unshuffled if len(days) == 1 else balanced
     with Scratch(store.spark) as scratch:
-        records, records_read = _sift(files, days, undated_day or min(days), scratch, wanted=F.lit(True))
+        records, seen = _sift(files, days, undated_day or min(days), scratch, wanted=F.lit(True))
         increment, rejects = records.where(is_valid()), records.where(~is_valid())
         steps = [
-            partial(merge_into, store, spec, increment, reloaded_days=days),
-            rejects.count,
+            partial(merge_into, store, spec, increment, days, Extent(seen["valid_days"], seen["valid"])),
             partial(store.increment(spec).replace_all, increment, layout),
-            partial(store.rejects(spec).replace_days, rejects, days),
+            partial(store.rejects(spec).replace_days, rejects, days, layout),
         ]
-        merged, rejected, *_ = run_together(store.spark, steps)
+        merged, *_ = run_together(store.spark, steps)
     return ImportReport(
         source_name=spec.name,
-        records_read=records_read,
-        other_day=records_read - merged.row_count - rejected,
-        loaded=merged.row_count,
-        rejected=rejected,
+        records_read=seen["records"],
+        other_day=seen["records"] - seen["in_load"],
+        loaded=seen["valid"],
+        rejected=seen["in_load"] - seen["valid"],
         keys_withheld=merged.key_count(WITHHELD),
         keys_inserted=merged.key_count(INSERT),
         keys_updated=merged.key_count(UPDATE),
@@ -133,19 +138,22 @@ def quarantine_source(store: Store, files: CsvFiles, days: Sequence[date]) -> No
 
 def _sift(
     files: CsvFiles, days: Sequence[date], undated_day: date, scratch: Scratch, wanted: Column
-) -> tuple[DataFrame, int]:
-    """The ``wanted`` checked records of ``days`` and the number of all records, from one pass.
+) -> tuple[DataFrame, dict]:
+    """The ``wanted`` checked records of ``days``, and what was counted in the same pass.
 
-    Of another day's record only the time is read. The count is taken in the stage that writes, where
-    Spark counts each line once even if tasks are retried.
+    Of another day's record only the time is read, and only a reject keeps its text. The counts are
+    taken in the stage that writes, where Spark counts each record once even if tasks are retried.
     """
-    in_load, like_header = F.col("load_date").isin(list(days)), F.isnotnull("header_of")
-    seen = Observation()
-    lines = files.scan().observe(seen, F.count("*").alias("lines"), F.count_if(like_header).alias("headers"))
-    lines = compute_once(lines, {"load_date": F.coalesce(record_day(files.spec), F.lit(undated_day))})
-    checked = check_records(lines.where(in_load | like_header), files.spec).drop("raw")
-    saved = scratch.save(checked.where(wanted | like_header))
-    records = saved.where(~like_header)
-    if seen.get["headers"] > files.header_lines:
-        records = records.unionByName(scratch.save(repeated_headers(saved).where(in_load & wanted)))
-    return records, seen.get["lines"] - files.header_lines
+    read, loaded = Observation(), Observation()
+    records = files.records().observe(read, F.count("*").alias("records"))
+    records = compute_once(records, {"load_date": F.coalesce(record_day(files.spec), F.lit(undated_day))})
+    checked = check_records(records.where(F.col("load_date").isin(list(map(str, days)))), files.spec).observe(
+        loaded,
+        F.count("*").alias("in_load"),
+        F.count_if(is_valid()).alias("valid"),
+        F.collect_set(F.when(is_valid(), F.col("load_date").cast("string"))).alias("valid_days"),
+    )
+    text = F.when(~is_valid(), F.col("raw_record"))
+    saved = scratch.save(checked.where(wanted).withColumn("raw_record", text).drop("raw"))
+    seen = read.get | loaded.get
+    return saved, seen | {"valid_days": list(map(date.fromisoformat, seen["valid_days"]))}

@@ -1,28 +1,34 @@
-"""Setting up a store and filling it in bulk."""
+"""Setting up a store, filling it in bulk and compacting it."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallymill.operators.layout import clustered
-from tallymill.schemas import CORE_TABLES, FINISHED_DAYS, TableSpec
+from tallymill.operators.layout import sized
+from tallymill.schemas import CORE_TABLES, FINISHED_DAYS, STALE_DAYS, TableSpec
 from tallymill.session import run_together
 from tallymill.sources.store import Store, Table
 
+TARGET_FILE_BYTES = 128 << 20
+
 
 def init_tables(store: Store, reset: bool = False) -> list[Table]:
     """Create the transaction, rate and mart tables and their increments, and return them.
 
-    Existing rows stay unless ``reset`` is set. A reset also forgets which days were finished, since
-    their rows are gone, but never touches rejected or withheld rows.
+    Existing rows stay unless ``reset`` is set. A reset also forgets which days were finished or
+    stale and what streams remember of the tables, but never touches rejected or withheld rows. Streams
+    must be stopped for it; when resumed, they go on with the files that they haven't read yet.
     """
     tables = [table for spec in CORE_TABLES for table in (store.table(spec), store.increment(spec))]
     if reset:
+        store.start_generation()
         store.table(FINISHED_DAYS).clear()
+        store.table(STALE_DAYS).clear()
     for table in tables:
         table.create()
         if reset:
@@ -37,7 +43,18 @@ def bulk_load(store: Store, contents: Mapping[TableSpec, DataFrame]) -> Store:
     return store
 
 
-def compact(table: Table, days: Iterable[date]) -> None:
-    """Rewrite settled days in the clustered layout; their rows stay the same."""
-    days = list(days)
-    table.replace_days(table.read_for_update(days), days, clustered)
+def compact(table: Table, days: Iterable[date] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+    """Rewrite days, by default all, in ordered files of about ``target_bytes``, and return those rewritten.
+
+    Rows stay the same, and equal keys share a file. A day is left alone if it is one file that isn't
+    too large, or is unchanged since it was compacted to this size.
+    """
+    table.recover()
+    label, stored = f"compact-{target_bytes}", table.days()
+    chosen = stored if days is None else sorted(set(stored).intersection(days))
+    sizes = {day: table.day_size(day) for day in chosen if not table.has_layout(day, label)}
+    wanted = {day: math.ceil(size.bytes / target_bytes) for day, size in sizes.items()}
+    files = {day: count for day, count in wanted.items() if max(count, sizes[day].files) > 1}
+    due = list(files)
+    table.rearrange(due, partial(sized, files=files), label)
+    return due

@@ -14,7 +14,7 @@ from tallymill.models.settlement import SettlementModel, settled_operations
 from tallymill.queries.setup import new_store
 from tallymill.reports import sketches
 from tallymill.sources.dataset import Dataset
-from tallymill.sources.scratch import materialize, new_shared_path
+from tallymill.sources.scratch import Scratch, materialize
 
 FIRST_SCORED_DAY = date(2022, 10, 25)
 FIRST_FORECAST_DAY = date(2022, 10, 26)
@@ -42,19 +42,19 @@ def approx_currency_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.currency_overlap(Dataset(spark, sf_dir).transactions)
 
 
-def blocked_operation_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def blocked_operation_model(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and store the blocking model, and score the operations that start after its training."""
     decided = materialize(decided_operations(Dataset(spark, sf_dir).transactions, FIRST_SCORED_DAY))
-    model = BlockingModel.train(decided, new_shared_path(spark, "model"))
+    model = BlockingModel.train(decided, model_dir or Scratch(spark).new_path())
     operations = model.score(decided.where(F.col("transaction_dt") >= FIRST_SCORED_DAY))
     return operations.select("operation_id", "was_blocked", "blocked_probability")
 
 
-def settlement_time_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def settlement_time_model(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and store the settlement model, and predict the operations queued after its training."""
     settled = materialize(settled_operations(Dataset(spark, sf_dir).transactions))
     known = settled.where(F.col("done_dt") < FIRST_SCORED_DAY)
-    model = SettlementModel.train(known, new_shared_path(spark, "model"))
+    model = SettlementModel.train(known, model_dir or Scratch(spark).new_path())
     operations = model.predict(settled.where(F.col("transaction_dt") >= FIRST_SCORED_DAY))
     return operations.select("operation_id", "actual_ms", "predicted_ms")
 
@@ -64,13 +64,13 @@ def volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecast.volume_forecast(Dataset(spark, sf_dir).transactions, FIRST_FORECAST_DAY)
 
 
-def sender_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sender_segments(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and store five segments of senders, and assign every sender to one."""
     data = Dataset(spark, sf_dir)
     profiles = materialize(sender_profiles(data.transactions, data.rates))
-    return SegmentModel.train(profiles, new_shared_path(spark, "model")).assign(profiles)
+    return SegmentModel.train(profiles, model_dir or Scratch(spark).new_path()).assign(profiles)
 
 
 def unusual_account_behaviour(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each day's ranked queue of accounts that departed from their habits."""
+    """Each day's senders, ranked by how far they departed from their habits."""
     return behaviour.unusual_account_days(Dataset(spark, sf_dir).transactions)

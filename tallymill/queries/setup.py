@@ -14,7 +14,7 @@ from tallymill.session import run_together
 from tallymill.sources.csv_files import CsvFiles
 from tallymill.sources.dataset import Dataset
 from tallymill.sources.line_archive import restore_rate_file, restore_transaction_files
-from tallymill.sources.scratch import new_shared_path
+from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
 
 FIRST_DAY = date(2022, 10, 1)
@@ -25,7 +25,8 @@ _EXPORT_OF = {TRANSACTIONS: "transaction_history", RATES: "rate_history", MART:
 
 
 def new_store(spark: SparkSession) -> Store:
-    return Store(spark, new_shared_path(spark, "store"))
+    """An empty store that is removed when the application ends, as the restored files are."""
+    return Store(spark, Scratch(spark).new_path())
 
 
 def store_with(data: Dataset, *specs: TableSpec) -> Store:
@@ -35,7 +36,7 @@ def store_with(data: Dataset, *specs: TableSpec) -> Store:
 
 def transaction_folder(data: Dataset) -> str:
     """A new folder with the dataset's transaction batches as CSV files."""
-    return restore_transaction_files(data.read("transaction_lines"), new_shared_path(data.spark, "files"))
+    return restore_transaction_files(data.read("transaction_lines"), Scratch(data.spark).new_path())
 
 
 def transaction_files(data: Dataset) -> CsvFiles:
@@ -43,7 +44,7 @@ def transaction_files(data: Dataset) -> CsvFiles:
 
 
 def rate_files(data: Dataset) -> CsvFiles:
-    folder = restore_rate_file(data.read("rate_lines"), new_shared_path(data.spark, "files"))
+    folder = restore_rate_file(data.read("rate_lines"), Scratch(data.spark).new_path())
     return CsvFiles.open(data.spark, folder, RATES)
 
 

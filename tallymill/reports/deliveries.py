@@ -5,15 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import MALFORMED
 from tallymill.operators.layout import with_day
 from tallymill.operators.upsert import INSERT, RETAINED, UNCHANGED, UPDATE, WITHHELD, compare_keys
 from tallymill.operators.validation import field_fault, null_normalize, type_fields, valid_records
-from tallymill.session import local_frame
-from tallymill.sources.csv_files import CsvFiles, count_records
+from tallymill.sources.csv_files import CsvFiles
 
 
 def column_bindings(files: CsvFiles) -> DataFrame:
@@ -21,24 +20,22 @@ def column_bindings(files: CsvFiles) -> DataFrame:
 
     It shows a reordered, renamed or lacking column before a load rejects a whole file for it.
     """
-    columns, names = files.spec.columns, files.column_names
-    bindings = {
-        (header.source_file, header.batch_no, *binding)
-        for header in files.headers
-        for binding in zip(columns, names, header.positions(names), strict=True)
-    }
-    ddl = (
-        "source_file string, batch_no bigint, target_column string, header_name string,"
-        " source_position int"
+    columns = files.spec.columns
+    bindings = (
+        F.struct(
+            F.lit(column).alias("target_column"),
+            F.lit(name).cast("string").alias("header_name"),
+            F.col("positions")[index].alias("source_position"),
+        )
+        for index, (column, name) in enumerate(zip(columns, files.column_names, strict=True))
     )
-    present = [F.isnotnull(name).alias(name) for name in columns]
+    bound = files.headers.select("source_file", "batch_no", F.inline(F.array(*bindings))).distinct()
     filled = (
-        count_records(null_normalize(files.scan(), files.spec), *present)
+        null_normalize(files.records(), files.spec)
         .groupBy("source_file")
-        .agg(*(_records_with(name).alias(name) for name in columns))
+        .agg(*(F.count(name).alias(name) for name in columns))
         .unpivot("source_file", columns, "target_column", "present_values")
     )
-    bound = local_frame(files.spark, bindings, ddl)
     return bound.join(filled, ["source_file", "target_column"], "left").select(
         *bound.columns, F.zeroifnull("present_values").alias("present_values")
     )
@@ -53,19 +50,18 @@ def fatal_faults(files: CsvFiles) -> DataFrame:
     spec = files.spec
     undated = F.isnull(spec.time_column)
     bad_number = reduce(or_, [field_fault(f) == MALFORMED for f in spec.fields if f.numeric])
-    traits = undated.alias("undated"), (~undated & bad_number).alias("bad_number")
     counts = (
-        count_records(type_fields(files.scan(), spec), *traits)
+        type_fields(files.records(), spec)
         .groupBy("source_file")
         .agg(
-            F.sum("records").alias("records_read"),
-            _records_with("undated").alias("undated_records"),
-            _records_with("bad_number").alias("bad_number_records"),
+            F.count("*").alias("records_read"),
+            F.count_if(undated).alias("undated_records"),
+            F.count_if(~undated & bad_number).alias("bad_number_records"),
         )
     )
-    names = {(header.source_file, spec.name) for header in files.headers}
     return (
-        local_frame(files.spark, names, "source_file string, source_name string")
+        files.headers.select("source_file", F.lit(spec.name).alias("source_name"))
+        .distinct()
         .join(counts, "source_file", "left")
         .fillna(0)
         .withColumn("file_passes", F.col("undated_records") + F.col("bad_number_records") == 0)
@@ -90,7 +86,3 @@ def reconcile(files: CsvFiles, history: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("action") == action).alias(name) for name, action in classes.items()))
         .withColumn("needs_reload", F.col("keys_files_only") + F.col("keys_differing") > 0)
     )
-
-
-def _records_with(trait: str) -> Column:
-    return F.sum(F.when(F.col(trait), F.col("records")))

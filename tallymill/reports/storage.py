@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.session import local_frame
 from tallymill.sources.store import Table
 
 _BLOCK_BITS = 20
@@ -21,6 +22,16 @@ def stored_columns(table: Table) -> list[tuple[str, str, int, str, bool]]:
     ]
 
 
+def replaced_files(table: Table) -> DataFrame:
+    """Per day, the number of data files that writes have replaced and that are still kept."""
+    day = table.spec.day_column
+    if not table.trail.names():
+        return local_frame(table.spark, [], f"{day} date, replaced_files bigint")
+    files = table.spark.read.load(f"{table.trail}/*", "binaryFile", recursiveFileLookup=True)
+    replaced_day = F.regexp_extract("path", f"/old/{day}=([^/]+)/", 1).try_cast("date")
+    return files.groupBy(replaced_day.alias(day)).agg(F.count("*").alias("replaced_files")).dropna()
+
+
 def layout_audit(table: Table) -> DataFrame:
     """Per day of a transaction table: its totals, files out of time order and keys in several files.
 

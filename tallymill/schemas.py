@@ -138,6 +138,9 @@ MART = TableSpec(
 
 CORE_TABLES = (TRANSACTIONS, RATES, MART)
 
+# The column of each table that control totals add up.
+MEASURES = {TRANSACTIONS.name: "amount", RATES.name: "currency_with_div", MART.name: "amount_total"}
+
 _ARRIVAL = (Field("record_id", "bigint"), Field("received_at", "timestamp_ntz"))
 _FAULT = (Field("reason", "string"), Field("bad_column", "string"))
 

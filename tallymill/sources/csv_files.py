@@ -1,145 +1,109 @@
 """Reading headed CSV files whose columns may stand in different orders.
 
 The first file's header names the table's columns by position, and the other files align to it by
-name. Spark's CSV reader would bind every file by position, and it doesn't keep the text of a line
-for the reject table. So the files are scanned as splittable text, and each line is cut into fields
-according to the header of its own file. A record can't span lines.
+name. Spark's CSV reader would bind every file by position, and it doesn't keep the text of a record
+for the reject table. So the files are scanned once as splittable text, and each record is cut into
+fields according to the header of its own file. Tasks read the headers, which stay a table.
 """
 
 from __future__ import annotations
 
 import csv
-import re
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+import io
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.columns import compute_once, repeat_rows
+from tallymill.operators.columns import compute_once
 from tallymill.operators.skew import broadcast_if_small
 from tallymill.schemas import TableSpec
-from tallymill.session import local_frame
-from tallymill.sources.files import Location
+from tallymill.sources.files import task_storage
+from tallymill.sources.scratch import Scratch
+from tallymill.sources.text_records import read_records
 
 Locations = str | Sequence[str]
 
 # A file stored in several headed pieces lies in a folder called "file=<its name>".
 PIECES_OF = "file"
-_HEADER_READERS = 32
 
-
-@dataclass(frozen=True)
-class Header:
-    """The first line of a file."""
-
-    uri: str
-    line: str
-
-    @property
-    def names(self) -> list[str]:
-        return next(csv.reader([self.line])) or [""]
-
-    @property
-    def source_file(self) -> str:
-        path = unquote(self.uri)
-        pieces = re.search(f"/{PIECES_OF}=([^/]+)/", path)
-        return pieces[1] if pieces else path.rpartition("/")[2]
-
-    @property
-    def batch_no(self) -> int | None:
-        """The number that ends the file's name, as in ``transactions_batch_7.csv``."""
-        number = re.search(r"_(-?[0-9]+)[.]", self.source_file)
-        return int(number[1]) if number else None
-
-    def positions(self, names: Sequence[str | None]) -> list[int | None]:
-        """Where each of ``names`` first stands in this header, counting from 1."""
-        own = self.names
-        return [own.index(name) + 1 if name in own else None for name in names]
+# A noncharacter that hides a carriage return from Python's CSV parser.
+_HIDDEN_RETURN = "\uffff"
 
 
 class CsvFiles:
     """A set of CSV files bound to a table's columns.
 
-    ``lines`` comes from ``text_lines``. ``column_names`` are the header names that stand for the
-    table's columns, in table order; by default they are those of the lowest-numbered file.
+    ``headers`` has a row for each of the ``file_count`` files that aren't empty: its ``uri``,
+    ``source_file``, the ``batch_no`` that ends its name, its header's ``names``, and the ``positions``
+    among them of ``column_names``, counted from 1 and null for one that it lacks.
     """
 
     def __init__(
-        self,
-        lines: DataFrame,
-        uris: Iterable[str],
-        spec: TableSpec,
-        column_names: Sequence[str] | None = None,
+        self, texts: DataFrame, headers: DataFrame, survey: dict, spec: TableSpec, column_names: Sequence[str]
     ):
-        self.spark = lines.sparkSession
+        self.spark = texts.sparkSession
         self.spec = spec
-        self.headers = _read_headers(self.spark, uris)
-        if column_names is None:
-            column_names = self.headers[0].names if self.headers else []
+        self.file_count = survey["files"]
         self.column_names = (list(column_names) + [None] * len(spec.fields))[: len(spec.fields)]
-        self._lines = lines
+        places = (F.array_position("names", F.lit(name).cast("string")).cast("int") for name in self.column_names)
+        self.headers = headers.withColumn("positions", F.array(*map(F.nullifzero, places)))
+        self._texts, self._widest = texts, survey["widest"] or 1
 
     @classmethod
-    def open(cls, spark: SparkSession, locations: Locations, spec: TableSpec) -> CsvFiles:
-        """The files at some paths or URIs, each a file, a folder or a pattern."""
+    def open(
+        cls,
+        spark: SparkSession,
+        locations: Locations,
+        spec: TableSpec,
+        column_names: Sequence[str] | None = None,
+        multiline: bool = False,
+        scratch: Scratch | None = None,
+    ) -> CsvFiles:
+        """The files at some paths or URIs, each a file, a folder or a pattern.
+
+        ``column_names`` are the header names that stand for the table's columns, in table order; by
+        default they are those of the lowest-numbered file. With ``multiline``, a line break inside
+        quotes is text, at the price of shuffling the lines. The files are readable as long as ``scratch`` is.
+        """
         paths = [locations] if isinstance(locations, str) else list(locations)
-        text = spark.read.text(paths, recursiveFileLookup=True)
-        return cls(text_lines(text), text.inputFiles(), spec)
-
-    @property
-    def header_lines(self) -> int:
-        """How many rows of ``scan`` are headers rather than records."""
-        return sum(1 for header in self.headers if header.line.strip(" "))
+        seen = Observation()
+        first = F.min(F.struct(F.zeroifnull("batch_no").alias("number"), "uri", "names"))["names"]
+        headers = _read_headers(spark, paths, multiline).observe(
+            seen, F.count("*").alias("files"), F.max(F.size("names")).alias("widest"), first.alias("names")
+        )
+        headers = (scratch or Scratch(spark)).save(headers)
+        if column_names is None:
+            column_names = seen.get["names"] or []
+        return cls(read_records(spark, paths, multiline), headers, seen.get, spec, column_names)
 
     def records(self) -> DataFrame:
         """One row per record, with the table's columns as raw text.
 
         The other columns are ``source_file``, ``batch_no``, ``raw_record`` and ``ragged``. A ragged
         record has more or fewer fields than its header, and all its columns are null. So is a
-        column that the file lacks. Finding repeated headers takes a second, light pass over the text.
+        column that the file lacks. A copy of the header lower in its file is a record.
         """
-        return self._split(without_headers(self._labelled_lines()))
-
-    def scan(self) -> DataFrame:
-        """``records`` in a single pass, with the headers still in.
-
-        A line that equals its file's header has that file in ``header_of``, and null otherwise.
-        A job removes the headers after it has saved or aggregated the rows, with ``without_headers``
-        or ``count_records``.
-        """
-        return self._split(self._labelled_lines())
-
-    def _labelled_lines(self) -> DataFrame:
-        layouts = local_frame(
-            self.spark,
-            [
-                (h.uri, h.source_file, h.batch_no, h.line, len(h.names), h.positions(self.column_names))
-                for h in self.headers
-            ],
-            "uri string, source_file string, batch_no bigint, header string, width int,"
-            " positions array<int>",
-        )
-        line = F.col("raw_record")
-        header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header was read for "), "uri")))
-        return (
-            self._lines.where(F.trim(line) != "")
-            .join(broadcast_if_small(layouts, len(self.headers)), "uri", "left")
-            .withColumn("header_of", F.when(line == header, F.col("uri")))
-            .drop("uri", "header")
+        layouts = self.headers.withColumn("width", F.size("names")).drop("names")
+        width = F.coalesce("width", F.raise_error(F.concat(F.lit("no header was read for "), "uri")))
+        return self._split(
+            self._texts.where(~F.col("opens_file") & (F.trim("raw_record") != ""))
+            .join(broadcast_if_small(layouts, self.file_count), "uri", "left")
+            .withColumn("width", width)
+            .drop("uri", "opens_file")
         )
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        widest = max((len(header.names) for header in self.headers), default=1)
-        slots = [f"field_{number}" for number in range(widest)]
+        slots = [f"field_{number}" for number in range(self._widest)]
         line, width, quoted = F.col("raw_record"), F.col("width"), F.col("quoted")
 
         # Lines without quotes need only a split. The others go through the CSV parser, padded to
         # the widest header so that one declared schema serves every file.
         parsed = F.from_csv(
-            F.concat(line, F.repeat(F.lit(","), widest - width)),
+            F.concat(line, F.repeat(F.lit(","), self._widest - width)),
             ", ".join(f"{name} string" for name in [*slots, "misfit"]),
             {"escape": '"', "columnNameOfCorruptRecord": "misfit"},
         )
@@ -155,45 +119,39 @@ class CsvFiles:
         return split.drop("quoted", "fields", "width", "positions")
 
 
-def text_lines(text: DataFrame) -> DataFrame:
-    """Label each line of a text scan or text stream with its file."""
-    return text.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("raw_record"))
-
-
-def without_headers(rows: DataFrame) -> DataFrame:
-    """The records among scanned rows."""
-    return rows.where(F.isnull("header_of")).unionByName(repeated_headers(rows)).drop("header_of")
-
-
-def repeated_headers(rows: DataFrame) -> DataFrame:
-    """The copies of a header lower in its file, which are records.
-
-    A scan doesn't number its lines, so all lines that equal their header are counted, less one.
-    """
-    copies = rows.where(F.isnotnull("header_of")).groupBy(*rows.columns).count()
-    return repeat_rows(copies.where(F.col("count") > 1), F.col("count") - 1).drop("count")
+def _field_for(column_index: int) -> Column:
+    return F.try_element_at("fields", F.col("positions")[column_index])
 
 
-def count_records(rows: DataFrame, *traits: Column | str) -> DataFrame:
-    """The number of ``records`` among scanned rows per file and value of some few-valued traits.
+def _read_headers(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    """The header of each file that isn't empty: one short read per file, made by the tasks."""
 
-    A combination may have two rows, whose counts add up.
-    """
-    counted = rows.groupBy("source_file", "header_of", *traits).count()
-    return counted.withColumn("records", F.col("count") - F.isnotnull("header_of").cast("int"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uris = batch["uri"].to_pylist()
+            names = pa.array((_header_names(uri, multiline) for uri in uris), pa.list_(pa.string()))
+            yield pa.record_batch({"uri": uris, "path": list(map(unquote, uris)), "names": names}).drop_null()
 
-
-def _field_for(column_index: int) -> Column:
-    return F.try_element_at("fields", F.col("positions")[column_index])
+    in_pieces = F.nullif(F.regexp_extract("path", f"/{PIECES_OF}=([^/]+)/", 1), F.lit(""))
+    return (
+        spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        .select(F.col("_metadata.file_path").alias("uri"))
+        .mapInArrow(read, "uri string, path string, names array<string>")
+        .withColumn("source_file", F.coalesce(in_pieces, F.substring_index("path", "/", -1)))
+        .withColumn("batch_no", F.regexp_extract("source_file", "_(-?[0-9]+)[.]", 1).try_cast("bigint"))
+        .drop("path")
+    )
 
 
-def _read_headers(spark: SparkSession, uris: Iterable[str]) -> list[Header]:
-    """The headers of the files that aren't empty, in batch order: one short read per file."""
+def _header_names(uri: str, multiline: bool) -> list[str] | None:
+    """The fields of a plain or compressed UTF-8 file's first record, or None if the file is empty."""
+    storage, path = task_storage(uri)
+    with storage.open_input_stream(path) as stream:
+        lines = io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n")
+        names = next(csv.reader(map(_hide_returns, islice(lines, None if multiline else 1))), None)
+    return None if names is None else [name.replace(_HIDDEN_RETURN, "\r") for name in names or [""]]
 
-    def read(uri: str) -> Header:
-        file = Location(spark, unquote(uri))
-        return Header(file.uri, file.first_line())
 
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = [header for header in pool.map(read, uris) if header.line is not None]
-    return sorted(headers, key=lambda header: (header.batch_no or 0, header.uri))
+def _hide_returns(line: str) -> str:
+    content = line.removesuffix("\n").removesuffix("\r")
+    return content.replace("\r", _HIDDEN_RETURN) + line[len(content) :]

@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from copy import copy
+from string import punctuation
+from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_storage(uri: str) -> tuple[FileSystem, str]:
+    """The storage and path behind a URI as Spark spells it, for Python code inside a task."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
+
+
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Location:
     """A file or folder given by a path or URI, such as ``hdfs:///data/store`` or ``/mnt/store``."""
 
@@ -26,9 +40,9 @@ class Location:
         return child
 
     @property
-    def uri(self) -> str:
-        """The spelling that Spark's ``_metadata.file_path`` column uses."""
-        return self._new_path(self._path.toString()).toUri().toString()
+    def absolute(self) -> str:
+        """The path with its scheme, as Spark's readers take it."""
+        return self._fs.makeQualified(self._path).toString()
 
     @property
     def qualified(self) -> str:
@@ -64,38 +78,46 @@ class Location:
         finally:
             stream.close()
 
-    def first_line(self) -> str | None:
-        """The first line of a plain or compressed UTF-8 file, or None if the file is empty."""
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
-        codec = codecs.getCodec(self._path)
+    def read(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-            line = self._java("java.io.BufferedReader")(text).readLine()
+            return stream.readAllBytes()
         finally:
             stream.close()
-        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+    def size(self) -> Size:
+        """The number of files under this folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return Size(summary.getFileCount(), summary.getLength())
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
 
 
-class TemporaryFolder:
-    """A folder that this object creates, and removes on request or when the application ends.
+class OwnFolder:
+    """A folder that this object creates, and may therefore remove.
 
     It refuses a path that exists, so it can never remove anything that was there before.
     """
 
+    def __init__(self, folder: Location):
+        self.path, self._folder = str(folder), folder
+        if folder.exists():
+            raise FileExistsError(self.path)
+        folder.make_folder()
+
+    def remove(self) -> None:
+        self._folder._fs.delete(self._folder._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed when the application ends, if not before."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._folder = Location(spark, path)
-        if self._folder.exists():
-            raise FileExistsError(path)
-        self._folder.make_folder()
+        super().__init__(Location(spark, path))
         self._folder._fs.deleteOnExit(self._folder._path)
 
     def remove(self) -> None:
-        self._folder._fs.delete(self._folder._path, True)
+        super().remove()
         self._folder._fs.cancelDeleteOnExit(self._folder._path)

@@ -7,6 +7,7 @@ So Spark writes to a staging folder, and the result is then swapped in by renami
     _writes/<table>/<write>/new/    staged days
     _writes/<table>/<write>/old/    the days that they replaced, kept as an undo trail
     _pending/<table>.json           the renames of a swap that is under way
+    _published/<table>/<write>      those of a finished swap, which tell readers that it happened
 
 A stop before the list of renames exists has changed nothing; after it, the next writer finishes
 them. This needs storage with atomic renames, and one writer per table at a time.
@@ -16,18 +17,20 @@ from __future__ import annotations
 
 import io
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import balanced, with_day
 from tallymill.schemas import LINE_REJECTS, TableSpec
 from tallymill.session import arrow_schema, local_frame
-from tallymill.sources.files import Location
+from tallymill.sources.files import Location, OwnFolder, Size
 
 Layout = Callable[[DataFrame, TableSpec], DataFrame]
 
@@ -36,21 +39,34 @@ BATCH_ID = "batch_id"
 _SCHEMA_FILE = "_common_metadata"
 # The folder name that Spark gives to a null day.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_STAMP = "%Y%m%dT%H%M%S%f"
+
+# How long a reader waits for a swap before it takes the writer to have stopped.
+PATIENCE_SECONDS = 60
+_POLL_SECONDS = 0.05
 
 
 class UnfinishedWriteError(RuntimeError):
     """A table is in the middle of a swap, so reading it could miss rows."""
 
 
+class Expiry(NamedTuple):
+    """Folders of replaced days that were ``removed``, and those that are ``due`` but were left alone."""
+
+    removed: list[str]
+    due: list[str]
+
+
 class _StagedTable:
     """What both kinds of table share. Folders are named relative to the store's root."""
 
-    def __init__(self, spark: SparkSession, root: Location, spec: TableSpec):
-        self.spark = spark
+    def __init__(self, store: Store, spec: TableSpec):
+        self.spark = store.spark
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
-        self._root = root
-        self._pending = root / f"_pending/{spec.name}.json"
+        self.path = f"{store.root}/{spec.name}"
+        self._root, self._own_writes = store.folder, store.own_writes
+        self.trail = self._root / f"_writes/{spec.name}"
+        self._pending = self._root / f"_pending/{spec.name}.json"
 
     def create(self) -> None:
         """Make the table readable by any Parquet reader; existing rows stay."""
@@ -59,12 +75,14 @@ class _StagedTable:
         if not schema_file.exists():
             content = io.BytesIO()
             pq.write_metadata(arrow_schema(self.spec.ddl), content)
-            self._put(content.getvalue(), f"{self._new_write()}.schema", schema_file)
+            if not (self._root / self.spec.name).exists():
+                self._own_writes.setdefault(self.spec.name, {})
+            self._put(content.getvalue(), f"_pending/{uuid.uuid4().hex}.schema", schema_file)
 
     def recover(self) -> None:
         """Finish a swap that an earlier run left half done."""
         if self._pending.exists():
-            for source, target in json.loads(self._pending.first_line()):
+            for source, target in json.loads(self._pending.read()):
                 if not (self._root / target).exists():
                     (self._root / source).move_to(self._root / target)
 
@@ -72,9 +90,56 @@ class _StagedTable:
         """The days that have rows, from the folder names alone."""
         return self._days_in(self.spec.name)
 
-    def _scan(self, days: Iterable[date] | None, ddl: str) -> DataFrame:
+    def consistently[T](self, read: Callable[[], T]) -> T:
+        """Run ``read`` so that it sees the table wholly before or wholly after any concurrent write.
+
+        It waits for a swap to end, and starts over if one happened meanwhile. So ``read`` must finish
+        its Spark actions before it returns, and be safe to repeat.
+        """
+        while True:
+            self._await_swap()
+            before = self._version()
+            try:
+                result = read()
+            except Exception:
+                if before is not None and before == self._version():
+                    raise
+            else:
+                if before is not None and before == self._version():
+                    return result
+
+    def expire(self, keep: timedelta) -> Expiry:
+        """Deal with the copies that writes begun more than ``keep`` ago replaced. Live days stay.
+
+        They are removed if this ``Store`` object created the table and made all its writes. Otherwise
+        they hold what another run stored, and are only listed for the store's owner to remove.
+        """
+        self.recover()
+        writes, own = self.trail.names(), self._own_writes.get(self.spec.name, {})
+        expired = [name for name in writes if name < f"{datetime.now(UTC) - keep:{_STAMP}}"]
+        paths = [f"{self.trail}/{name}" for name in expired]
+        if not own.keys() >= set(writes):
+            return Expiry([], paths)
+        for name in expired:
+            own.pop(name).remove()
+        return Expiry(paths, [])
+
+    def _version(self) -> int | None:
+        """The number of finished swaps, or None while one is under way."""
+        published = self._root / f"_published/{self.spec.name}"
         if self._pending.exists():
-            raise UnfinishedWriteError(f"{self.path}: run the stopped job again before reading")
+            return None
+        return published.size().files if published.exists() else 0
+
+    def _await_swap(self) -> None:
+        deadline = time.monotonic() + PATIENCE_SECONDS
+        while self._pending.exists():
+            if time.monotonic() >= deadline:
+                raise UnfinishedWriteError(f"{self.path}: run the stopped job again before reading")
+            time.sleep(_POLL_SECONDS)
+
+    def _scan(self, days: Iterable[date] | None, ddl: str) -> DataFrame:
+        self._await_swap()
         if self.spec.day_column not in self.spec.columns:
             ddl += f", {self.spec.day_column} date"
         stored = self._partitions(self.spec.name)
@@ -90,15 +155,18 @@ class _StagedTable:
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in self.spec.fields))
         rows = layout(with_day(rows, self.spec), self.spec)
         rows = rows.withColumns({name: F.lit(value) for name, value in subfolders.items()})
-        rows.write.partitionBy(self.spec.day_column, *subfolders).parquet(f"{self._root}/{write}/new")
+        self._save(rows.write.partitionBy(self.spec.day_column, *subfolders), f"{self._root}/{write}/new")
         return write
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
     def _swap(self, write: str, outgoing: Iterable[str], incoming: Iterable[str]) -> None:
         table = self.spec.name
         moves = [(f"{table}/{name}", f"{write}/old/{name}") for name in sorted(outgoing)]
         moves += [(f"{write}/new/{name}", f"{table}/{name}") for name in sorted(incoming)]
         if moves:
-            moves.append((f"_pending/{table}.json", f"{write}/published.json"))
+            moves.append((f"_pending/{table}.json", write.replace("_writes/", "_published/", 1)))
             self._put(json.dumps(moves).encode(), f"{write}/planned.json", self._pending)
             self.recover()
 
@@ -116,7 +184,11 @@ class _StagedTable:
         return names
 
     def _new_write(self) -> str:
-        return f"_writes/{self.spec.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        name = f"{datetime.now(UTC):{_STAMP}}-{uuid.uuid4().hex[:8]}"
+        write = f"_writes/{self.spec.name}/{name}"
+        if self.spec.name in self._own_writes:
+            self._own_writes[self.spec.name][name] = OwnFolder(self._root / write)
+        return write
 
     def _day_folders(self, days: Iterable[date]) -> set[str]:
         return {f"{self.spec.day_column}={day}" for day in days}
@@ -165,6 +237,23 @@ class Table(_StagedTable):
         incoming = [*staged & replaced, *self._additions(write, staged - replaced)]
         self._swap(write, replaced & self._partitions(self.spec.name), incoming)
 
+    def day_size(self, day: date) -> Size:
+        return self._day(self.spec.name, day).size()
+
+    def has_layout(self, day: date, label: str) -> bool:
+        """Whether ``rearrange`` gave the day this label, and no file has been added to it since."""
+        names = self._day(self.spec.name, day).names()
+        return f"_{label}-{len(names) - 1}" in names
+
+    def rearrange(self, days: list[date], layout: Layout, label: str) -> None:
+        """Rewrite stored days in another layout, with the same rows, and label them."""
+        if days:
+            write = self._stage(self.read_for_update(days), layout)
+            for day in days:
+                staged = self._day(f"{write}/new", day)
+                (staged / f"_{label}-{len(staged.names())}").create(b"")
+            self._swap(write, self._day_folders(days), self._day_folders(days))
+
     def replace_all(self, rows: DataFrame, layout: Layout = balanced) -> None:
         """Make ``rows`` the whole table."""
         write = self._stage(rows, layout)
@@ -176,6 +265,9 @@ class Table(_StagedTable):
         stored = self._partitions(self.spec.name)
         self._swap(self._new_write(), stored if days is None else stored & self._day_folders(days), [])
 
+    def _day(self, folder: str, day: date) -> Location:
+        return self._root / f"{folder}/{self.spec.day_column}={day}"
+
 
 class BatchLog(_StagedTable):
     """A table that a stream appends to, with a folder per micro-batch inside each day."""
@@ -211,13 +303,27 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._folder = Location(spark, self.root)
+        self.folder = Location(spark, self.root)
+        # For each table that this object created, the folders of the writes that it made.
+        self.own_writes: dict[str, dict[str, OwnFolder]] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self._folder, spec)
+        return Table(self, spec)
 
     def log(self, spec: TableSpec) -> BatchLog:
-        return BatchLog(self.spark, self._folder, spec)
+        return BatchLog(self, spec)
+
+    def generation(self) -> int:
+        """How often the store was reset. What streams remember about its tables is kept per generation."""
+        return len((self.folder / "_resets").names())
+
+    def start_generation(self) -> None:
+        (self.folder / f"_resets/{self.generation() + 1}").create(b"")
+
+    def memory(self, spec: TableSpec) -> BatchLog:
+        """A log that a stream derives history or the mart from, and that starts anew with a reset."""
+        generation = self.generation()
+        return self.log(spec.named(f"{spec.name}_{generation}") if generation else spec)
 
     def increment(self, spec: TableSpec) -> Table:
         """The rows of the table's latest load."""

@@ -3,9 +3,9 @@
 Corrections can be days late and none may be dropped, so no job has a watermark. What a job must
 remember is kept in one of two places:
 
-- Spark's state store, for running aggregates.
-- Tables divided by day, for anything as large as the input. A micro-batch reads only the days it
-  touches, so old days cost neither memory nor time.
+- Spark's state store, for running aggregates and for keys that are looked up one by one. State that
+  grows with traffic is in RocksDB, so a micro-batch costs what its own rows cost.
+- Tables divided by day, where rows must be joined. A micro-batch reads only the days it touches.
 
 A replayed micro-batch replaces its own earlier output, which makes restarts exact.
 """

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.columns import union_all
-from tallymill.operators.validation import check_records, reject_split, valid_records
+from tallymill.operators.validation import check_records, is_valid, reject_split, valid_records
 from tallymill.plans.merge import merge_into
 from tallymill.reports.feed import ARRIVAL_ORDER, delivery
 from tallymill.schemas import FEED, FEED_ACCEPTED, FEED_QUARANTINE, TRANSACTIONS, TableSpec
 from tallymill.session import run_together
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
-from tallymill.streaming.memory import append_unseen, earlier_matches
-from tallymill.streaming.runner import BatchStep, Landing, start
+from tallymill.streaming.memory import earlier_matches
+from tallymill.streaming.runner import LARGE_STATE, BatchStep, Landing, in_generation, start
 
 DISTINCT_ROWS = TRANSACTIONS.named("distinct_transactions")
 
@@ -28,19 +28,32 @@ def start_deduplication(store: Store, landing: Landing) -> StreamingQuery:
     """Append each distinct typed row of the feed once, however far apart its copies arrive."""
 
     def pass_on(rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        append_unseen(store.log(DISTINCT_ROWS), rows, batch_id, scratch)
+        store.log(DISTINCT_ROWS).append(rows, batch_id)
 
-    rows = valid_records(landing.parquet(store.spark, FEED), TRANSACTIONS)
-    return start(store, "deduplication", landing, rows, pass_on)
+    rows = valid_records(landing.parquet(store.spark, FEED), TRANSACTIONS).select(DISTINCT_ROWS.columns)
+    return start(store, "deduplication", landing, rows.dropDuplicates(), pass_on, LARGE_STATE)
 
 
 def start_history_upsert(store: Store, landing: Landing) -> StreamingQuery:
-    """Merge the feed's valid records into transaction history, the last delivery of a key winning."""
+    """Merge the feed's valid records into transaction history, the last delivery of a key winning.
 
-    def merge(winners: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        merge_into(store, TRANSACTIONS, winners)
+    State holds each key's last delivery. A reject passes through it under its own record id.
+    """
+    name = "history_upsert"
+
+    def merge(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        winners, rejected = reject_split(scratch.save(changed.select("last.*")), TRANSACTIONS)
+        steps = [
+            partial(merge_into, store, TRANSACTIONS, winners),
+            partial(store.log(rejects_of(name)).append, rejected, batch_id),
+        ]
+        run_together(store.spark, steps)
 
-    return start_on_winners(store, "history_upsert", landing, merge)
+    checked = check_records(landing.parquet(store.spark, FEED), TRANSACTIONS)
+    key = F.when(is_valid(), F.concat_ws(" ", *_KEY)).otherwise(F.col("record_id").cast("string"))
+    record = F.struct(*ARRIVAL_ORDER, *checked.drop(*ARRIVAL_ORDER).columns)
+    latest = checked.groupBy(in_generation(store, key).alias("key")).agg(F.max(record).alias("last"))
+    return start(store, name, landing, latest, merge, LARGE_STATE)
 
 
 def start_on_winners(store: Store, name: str, landing: Landing, step: BatchStep) -> StreamingQuery:
@@ -49,7 +62,7 @@ def start_on_winners(store: Store, name: str, landing: Landing, step: BatchStep)
     A winner is a valid record delivered later than any other of its key so far, whichever was read
     first. Its struct ``replaced`` holds the values of the key's previous winner, if there was one.
     """
-    log, rejects = store.log(FEED_ACCEPTED.named(f"{name}_winners")), store.log(rejects_of(name))
+    log, rejects = store.memory(FEED_ACCEPTED.named(f"{name}_winners")), store.log(rejects_of(name))
 
     def sort_out(records: DataFrame, batch_id: int, scratch: Scratch) -> None:
         accepted, rejected = reject_split(scratch.save(check_records(records, TRANSACTIONS)), TRANSACTIONS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -15,11 +16,12 @@ from tallymill.operators.layout import with_day
 from tallymill.operators.validation import check_records, is_valid
 from tallymill.schemas import TRANSACTIONS, Field, TableSpec
 from tallymill.session import run_together
-from tallymill.sources.csv_files import CsvFiles, text_lines, without_headers
+from tallymill.sources.csv_files import CsvFiles
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
 from tallymill.streaming.runner import Landing, start
 
+_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 _ORIGIN = (Field("source_file", "string"), Field("batch_no", "bigint"))
 
 LANDED_ROWS = replace(TRANSACTIONS, name="landed_rows", fields=_ORIGIN + TRANSACTIONS.fields)
@@ -44,11 +46,14 @@ def start_file_import(
     ``column_names`` are the header names of the transaction columns, in table order.
     """
 
-    def import_files(lines: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        uris = [row.uri for row in lines.select("uri").distinct().collect()]
-        files = CsvFiles(lines, uris, TRANSACTIONS, column_names)
-        checked = scratch.save(check_records(files.scan(), TRANSACTIONS).drop("raw"))
-        records = with_day(without_headers(checked), TRANSACTIONS)
+    def import_files(landed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in landed.collect()]
+        if not patterns:
+            return
+        files = CsvFiles.open(store.spark, patterns, TRANSACTIONS, column_names, scratch=scratch)
+        checked = check_records(files.records(), TRANSACTIONS).drop("raw")
+        text = F.when(~is_valid(), F.col("raw_record"))
+        records = with_day(scratch.save(checked.withColumn("raw_record", text)), TRANSACTIONS)
         run_together(
             store.spark,
             [
@@ -57,8 +62,9 @@ def start_file_import(
             ],
         )
 
-    lines = text_lines(landing.reader(store.spark).text(landing.path))
-    return start(store, "file_import", landing, lines, import_files)
+    # The stream only lists the files; without their content in its plan, it opens none.
+    listing = landing.reader(store.spark).schema(_FILE_DDL).format("binaryFile").load(landing.path)
+    return start(store, "file_import", landing, listing.select("path"), import_files)
 
 
 def landed_totals(store: Store) -> DataFrame:

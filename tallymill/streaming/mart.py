@@ -1,13 +1,11 @@
 """Keeping the mart current as transactions arrive.
 
-Each micro-batch logs what it adds to, or takes from, its senders' daily totals, and whether that
-makes a sender appear or vanish. A mart row is then a plain sum over the log of its day, converted
-and rounded as a whole. Unless a job is given ``rates``, it uses the store's as they are at that moment.
+A mart row is kept as running local totals and converted and rounded as a whole whenever they change.
+Unless a job is given ``rates``, it uses the store's as they are at that moment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.metrics import (
     DAY_AND_CURRENCY,
-    account_daily_totals,
     currency_daily_totals,
     eligible_transactions,
     mart_figures,
@@ -26,33 +23,47 @@ from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import BatchLog, Store
 from tallymill.streaming.feed import start_on_winners
 from tallymill.streaming.memory import earlier_matches, overwrite_keys
-from tallymill.streaming.runner import Landing, start
+from tallymill.streaming.runner import LARGE_STATE, Landing, in_generation, start
 
 FEED_STREAM = "feed_to_mart"
 
 _SENDER_DAY = [*DAY_AND_CURRENCY, "account_number_from"]
+_FIGURES = ("amount_sum", "cnt_transactions", "senders")
 
 SENDER_CHANGES = TableSpec(
     name="sender_changes",
     fields=(
         Field("date_update", "date"),
-        *bigints("currency_from", "account_number_from", "amount_sum", "cnt_transactions", "senders"),
+        *bigints("currency_from", "account_number_from", *_FIGURES),
     ),
     time_column="date_update",
     day_column="date_update",
 )
 
+CURRENCY_CHANGES = TableSpec(
+    name="currency_changes",
+    fields=(Field("date_update", "date"), *bigints("currency_from", *_FIGURES)),
+    time_column="date_update",
+    day_column="date_update",
+    small_days=True,
+)
+
 
 def start_mart_updates(store: Store, landing: Landing, rates: DataFrame | None = None) -> StreamingQuery:
-    """Add typed transactions to the mart as they land. Every row counts, repeats included."""
-    log = store.log(SENDER_CHANGES)
+    """Add typed transactions to the mart as they land. Every row counts, repeats included.
 
-    def update(eligible: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        days = _log_changes(log, account_daily_totals(eligible), batch_id, scratch)
-        overwrite_keys(store.table(MART), _mart_rows(store, log, days, rates), scratch)
+    State holds each mart row's totals, and the senders that it has counted.
+    """
+
+    def update(totals: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        overwrite_keys(store.table(MART), _mart_rows(store, totals, rates, scratch), scratch)
 
     eligible = eligible_transactions(landing.parquet(store.spark, TRANSACTIONS))
-    return start(store, "mart_updates", landing, eligible.select(*_SENDER_DAY, "amount"), update)
+    eligible = eligible.withColumn("era", in_generation(store, F.col("date_update")))
+    key, zero, one = ["era", *DAY_AND_CURRENCY], F.lit(0), F.lit(1)
+    paid = eligible.select(*key, "amount", one, zero).toDF(*key, *_FIGURES)
+    newcomers = eligible.select(*key, "account_number_from").dropDuplicates().select(*key, zero, zero, one)
+    return start(store, "mart_updates", landing, _added_up(paid.union(newcomers), key), update, LARGE_STATE)
 
 
 def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None = None) -> StreamingQuery:
@@ -61,7 +72,9 @@ def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None =
     A correction takes back what the record before it added. The stream owns the mart's days: a
     currency that loses its last payment of a day loses its row.
     """
-    log = store.log(SENDER_CHANGES.named(f"{FEED_STREAM}_{SENDER_CHANGES.name}"))
+    log, subtotals = (
+        store.memory(spec.named(f"{FEED_STREAM}_{spec.name}")) for spec in (SENDER_CHANGES, CURRENCY_CHANGES)
+    )
 
     def update(winners: DataFrame, batch_id: int, scratch: Scratch) -> None:
         signed = F.create_map(F.lit(1), F.struct(*TRANSACTIONS.values), F.lit(-1), "replaced")
@@ -75,7 +88,8 @@ def start_feed_to_mart(store: Store, landing: Landing, rates: DataFrame | None =
             )
         )
         days = _log_changes(log, changes, batch_id, scratch)
-        store.table(MART).replace_days(_mart_rows(store, log, days, rates), days)
+        subtotals.append(_added_up(log.read_batch(batch_id, days), DAY_AND_CURRENCY), batch_id)
+        store.table(MART).replace_days(_mart_rows(store, subtotals.read(days), rates, scratch), days)
 
     return start_on_winners(store, FEED_STREAM, landing, update)
 
@@ -92,8 +106,13 @@ def _log_changes(log: BatchLog, changes: DataFrame, batch_id: int, scratch: Scra
     return log.append(changes.withColumn("senders", senders.cast("bigint")), batch_id)
 
 
-def _mart_rows(store: Store, log: BatchLog, days: Sequence[date], rates: DataFrame | None) -> DataFrame:
+def _added_up(changes: DataFrame, key: list[str]) -> DataFrame:
+    return changes.groupBy(key).agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
+
+
+def _mart_rows(store: Store, figures: DataFrame, rates: DataFrame | None, scratch: Scratch) -> DataFrame:
     if rates is None:
-        rates = store.table(RATES).read(days)
-    totals = currency_daily_totals(log.read(days), senders=F.sum("senders"))
+        stored = store.table(RATES)
+        rates = stored.consistently(lambda: scratch.save(stored.read()))
+    totals = currency_daily_totals(figures, senders=F.sum("senders"))
     return mart_figures(totals.where(F.col("cnt_transactions") > 0), rates).select(*MART.columns)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tallymill.operators.layout import rows_per_day
@@ -18,16 +16,6 @@ def earlier_matches(log: BatchLog, rows: DataFrame, keys: list[str], batch_id: i
     return possible_matches(log.read_before(batch_id, sizes), rows, keys, sum(sizes.values()))
 
 
-def append_unseen(log: BatchLog, rows: DataFrame, batch_id: int, scratch: Scratch) -> list[date]:
-    """Append the rows that the log doesn't hold yet, once each, and return their days."""
-    columns = log.spec.columns
-    rows = rows.select(columns).distinct()
-    if batch_id > 0:
-        rows = scratch.save(rows)
-        rows = rows.join(earlier_matches(log, rows, columns, batch_id), columns, "left_anti")
-    return log.append(rows, batch_id)
-
-
 def overwrite_keys(table: Table, rows: DataFrame, scratch: Scratch) -> None:
     """Store ``rows``, one per key, in place of the table's rows with the same keys."""
     table.recover()

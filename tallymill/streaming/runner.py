@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallymill.schemas import TableSpec
@@ -44,7 +45,8 @@ class Landing:
     files_per_batch: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        # A file that is moved in late keeps its old time, and by default Spark would skip it after a week.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
@@ -53,6 +55,11 @@ class Landing:
         return self.reader(spark).schema(spec.ddl).parquet(self.path)
 
 
+def in_generation(store: Store, key: Column) -> Column:
+    """A key for state about history or the mart, which no longer matches once the store is reset."""
+    return F.concat(F.lit(f"{store.generation()}/"), key.cast("string"))
+
+
 def start(
     store: Store,
     name: str,

@@ -4,13 +4,13 @@ Spark's ``session_window`` can't emit updates, and it sorts all of a sender's ro
 Here payments are first summed up per time slot as wide as the gap. A slot never holds two sessions,
 so sessions are chains of slots, and even the busiest sender has only 48 slots a day.
 
-A session is remembered by one row per recipient. Extending it reads those rows rather than its
-payments, so the cost doesn't grow with the age of a session that never ends.
+A recipient is logged once per session, with the time of one payment to it. That row belongs to
+whichever session holds the time, so it stays valid when sessions grow or join, and a micro-batch
+appends only the recipients that are new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import MINUTE_MS, millis_between, slot_number
 from tallymill.operators.layout import rows_per_day
 from tallymill.operators.metrics import payments
+from tallymill.schedule import days_between
 from tallymill.schemas import TRANSACTIONS, Field, TableSpec, bigints
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store
@@ -28,6 +29,7 @@ from tallymill.streaming.runner import Landing, start
 GAP_MS = 30 * MINUTE_MS
 
 _SENDER, _RECIPIENT = "account_number_from", "account_number_to"
+_SPAN = [_SENDER, "first_dt", "last_dt", "cnt_transactions"]
 
 # A session as the micro-batch ``built_by`` left it.
 _VERSION = (
@@ -47,9 +49,9 @@ SESSIONS = TableSpec(
 
 SESSION_RECIPIENTS = TableSpec(
     name="session_recipients",
-    fields=_VERSION + bigints(_RECIPIENT, "cnt_transactions"),
-    time_column="last_dt",
-    day_column="last_date",
+    fields=(*bigints(_SENDER, _RECIPIENT), Field("paid_dt", "timestamp_ntz")),
+    time_column="paid_dt",
+    day_column="paid_date",
 )
 
 
@@ -57,17 +59,7 @@ def start_sessions(store: Store, landing: Landing) -> StreamingQuery:
     """Keep ``SESSIONS`` current, rebuilding only the sessions next to a new payment."""
     recipients, sessions = store.log(SESSION_RECIPIENTS), store.table(SESSIONS)
 
-    def build(parts: DataFrame, batch_id: int) -> tuple[DataFrame, Iterable[date]]:
-        rows = _by_recipient(parts).withColumn("built_by", F.lit(batch_id))
-        days = recipients.append(rows, batch_id)
-        figures = F.sum("cnt_transactions").alias("cnt_transactions"), F.count("*").alias("cnt_recipients")
-        return recipients.read_batch(batch_id, days).groupBy(_VERSION_KEY).agg(*figures), days
-
     def update(paid: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        if batch_id == 0:
-            sessions.replace_days(*build(_parts(paid), batch_id))
-            return
-
         new = scratch.save(_parts(paid))
         earliest = min(rows_per_day(new, SESSIONS), default=date.max)
         sessions.recover()
@@ -78,9 +70,15 @@ def start_sessions(store: Store, landing: Landing) -> StreamingQuery:
 
         reopened = scratch.save(_next_to(recent, new))
         old_days = rows_per_day(reopened, SESSIONS)
-        old = recipients.read_before(batch_id, old_days).join(reopened, _VERSION_KEY, "left_semi")
-        rebuilt, new_days = build(new.unionByName(old.drop("built_by")), batch_id)
-        days = {*old_days, *new_days}
+        begun = reopened.agg(F.min("first_dt").cast("date")).first()[0] if old_days else None
+        known = recipients.read_before(batch_id, days_between(begun, max(old_days)) if begun else [])
+        spans = scratch.save(_joined(reopened.select(_SPAN).union(new.select(_SPAN))))
+        met = scratch.save(_recipients(spans, new, known))
+        recipients.append(met.where("is_new"), batch_id)
+
+        counted = met.groupBy(_SPAN).agg(F.count("*").alias("cnt_recipients"))
+        rebuilt = counted.withColumn("built_by", F.lit(batch_id))
+        days = {*old_days, *rows_per_day(spans, SESSIONS)}
         kept = sessions.read(days).join(reopened, _VERSION_KEY, "left_anti")
         sessions.replace_days(kept.unionByName(rebuilt), days)
 
@@ -117,21 +115,29 @@ def _next_to(sessions: DataFrame, parts: DataFrame) -> DataFrame:
     return sessions.withColumn("slot", reach).join(busy, busy.columns, "left_semi").drop("slot").distinct()
 
 
-def _by_recipient(parts: DataFrame) -> DataFrame:
-    """Join parts without inner gaps into sessions, with one row per session and recipient."""
-    parts = parts.withColumn("slot", _slot("first_dt"))
-    by_slot, whole = Window.partitionBy(_SENDER).orderBy("slot"), Window.partitionBy(_SENDER, "session")
+def _joined(parts: DataFrame) -> DataFrame:
+    """Join spans without inner gaps into whole sessions."""
+    by_slot = Window.partitionBy(_SENDER).orderBy("slot")
     active_until = F.max("last_dt").over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        parts.groupBy(_SENDER, "slot")
-        .agg(F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
+    figures = [merge(name).alias(name) for merge, name in zip([F.min, F.max, F.sum], _SPAN[1:])]
+    return (
+        parts.groupBy(_SENDER, _slot("first_dt").alias("slot"))
+        .agg(*figures)
         .withColumn("after_gap", millis_between(active_until, F.col("first_dt")) > GAP_MS)
         .withColumn("session", F.count_if("after_gap").over(by_slot))
-        .withColumns({"first_dt": F.min("first_dt").over(whole), "last_dt": F.max("last_dt").over(whole)})
+        .groupBy(_SENDER, "session")
+        .agg(*figures)
+        .drop("session")
     )
+
+
+def _recipients(spans: DataFrame, new: DataFrame, known: DataFrame) -> DataFrame:
+    """Each session's distinct recipients, and whether one ``is_new`` to it."""
+    paid = known.withColumn("is_new", F.lit(False)).union(new.select(_SENDER, _RECIPIENT, "first_dt", F.lit(True)))
+    slots = spans.withColumn("slot", F.explode(F.sequence(_slot("first_dt"), _slot("last_dt"))))
     return (
-        parts.drop("first_dt", "last_dt")
-        .join(spans, [_SENDER, "slot"])
-        .groupBy(_SENDER, "first_dt", "last_dt", _RECIPIENT)
-        .agg(F.sum("cnt_transactions").alias("cnt_transactions"))
+        paid.withColumn("slot", _slot("paid_dt"))
+        .join(slots, [_SENDER, "slot"])
+        .groupBy(*_SPAN, _RECIPIENT)
+        .agg(F.min("paid_dt").alias("paid_dt"), F.every("is_new").alias("is_new"))
     )

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import HOUR_MS, millis_between, plus_millis, slot_number
 from tallymill.operators.layout import rows_per_day, unshuffled
 from tallymill.operators.metrics import OUTCOMES, QUEUED
+from tallymill.operators.skew import possible_matches
 from tallymill.schemas import TRANSACTIONS, Field, TableSpec
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.store import Store, Table
-from tallymill.streaming.memory import append_unseen
 from tallymill.streaming.runner import LARGE_STATE, Landing, start
 
 DEADLINE_MS = HOUR_MS
@@ -49,14 +49,26 @@ def start_settlement_match(store: Store, landing: Landing) -> StreamingQuery:
     marks = store.log(STATUS_MARKS)
 
     def match(rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        days = append_unseen(marks, rows, batch_id, scratch)
+        days = marks.append(rows, batch_id)
         near = [day for day in marks.days() if any(abs(day - new) <= timedelta(1) for new in days)]
         new, known = marks.read_batch(batch_id, days), marks.read_before(batch_id, near)
+        if batch_id > 0 and days:
+            known = scratch.save(_partners(known, new))
         pairs = _pairs(new, new.unionByName(known)).unionByName(_pairs(known, new))
         store.log(SETTLEMENTS).append(pairs, batch_id)
 
     rows = landing.parquet(store.spark, TRANSACTIONS).where(F.col("status").isin(QUEUED, *OUTCOMES))
-    return start(store, "settlement_match", landing, rows.select(STATUS_MARKS.columns), match)
+    unseen = rows.select(STATUS_MARKS.columns).dropDuplicates()
+    return start(store, "settlement_match", landing, unseen, match, LARGE_STATE)
+
+
+def _partners(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The known marks of the new ones' operations. The bounds on time let Spark skip most files unread."""
+    time = F.col("transaction_dt")
+    bounds = (plus_millis(F.min(time), -DEADLINE_MS), plus_millis(F.max(time), DEADLINE_MS))
+    *span, row_count = new.agg(*(bound.cast("string") for bound in bounds), F.count("*")).first()
+    in_reach = time.between(*(F.lit(bound).cast("timestamp_ntz") for bound in span))
+    return possible_matches(known.where(in_reach), new, ["operation_id"], row_count)
 
 
 def _pairs(queued_side: DataFrame, outcome_side: DataFrame) -> DataFrame:

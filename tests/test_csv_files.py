@@ -4,10 +4,10 @@ import csv
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import skew
-from tallymill.operators.columns import repeat_rows
 from tallymill.schemas import RATES
 from tallymill.session import local_frame
 from tallymill.sources.csv_files import CsvFiles
@@ -15,8 +15,15 @@ from tallymill.sources.line_archive import restore_files
 from tests.support import bag, write_lines
 
 
-def read(spark, location, *columns):
-    return bag(CsvFiles.open(spark, str(location), RATES).records().select(*columns or RATES.columns))
+def read(spark, location, *columns, **options):
+    return bag(CsvFiles.open(spark, str(location), RATES, **options).records().select(*columns or RATES.columns))
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_the_first_header_binds_by_position_and_the_others_by_name(spark, tmp_path):
@@ -70,13 +77,9 @@ def test_marks_line_ends_compression_and_odd_names(spark, tmp_path):
     assert found == bag([("100% rates é_1.csv", 1, *"1234"), ("rates_2.csv.gz", 2, *"5678")])
 
 
-def test_a_file_is_read_by_many_tasks(spark, tmp_path):
-    write_lines(tmp_path / "rates.csv", "a,b,c,d", *(f"{n},2,3,4" for n in range(2_000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
-    try:
-        tasks = read(spark, tmp_path, F.spark_partition_id())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def test_a_file_is_read_by_many_tasks(spark, tmp_path, small_splits):
+    write_lines(tmp_path / "rates.csv", *["a,b,c,d"] * 2_001)
+    tasks = read(spark, tmp_path, F.spark_partition_id())
     assert len(tasks) > 5 and tasks.total() == 2_000
 
 
@@ -84,11 +87,22 @@ def test_an_archived_file_is_restored_in_headed_pieces(spark, tmp_path):
     texts = ["d,c,b,a", *(f'4,3," 2",{n}' for n in range(25)), "d,c,b,a"]
     lines = local_frame(spark, list(enumerate(texts, 7)), "line_no bigint, raw_line string")
     folder = restore_files(lines, F.lit("rates_3.csv"), str(tmp_path / "files"), lines_per_piece=10)
-    assert len(CsvFiles.open(spark, folder, RATES).headers) == 4
+    assert CsvFiles.open(spark, folder, RATES).file_count == 4
     records = read(spark, folder, "source_file", "raw_record")
     assert records == bag(("rates_3.csv", text) for text in texts[1:])
 
 
-def test_rows_repeat_beyond_one_block(spark):
-    counts = local_frame(spark, [(1,), (10_000,), (25_001,)], "copies bigint")
-    assert bag(repeat_rows(counts, F.col("copies"))) == {(1,): 1, (10_000,): 10_000, (25_001,): 25_001}
+def test_a_carriage_return_inside_a_line_is_text(spark, tmp_path):
+    (tmp_path / "rates_1.csv").write_bytes(b'a,b\rb,c,d\r\n1,"x\ry",3\r3,4\r\r\n')
+    (tmp_path / "rates_2.csv").write_bytes(b"b\rb,a,c,d\n6,5,7,8\n")
+    assert read(spark, tmp_path) == bag([("1", "x\ry", "3\r3", "4\r"), "5678"])
+
+
+def test_quoted_line_breaks_are_kept_on_request_even_across_splits(spark, tmp_path, small_splits):
+    draw, letters = random.Random(5), ['"', ",", "\n", "\r\n", "\n\n", "a"]
+    rows = [["x" + "".join(draw.choices(letters, k=draw.randrange(5))) for _ in "abcd"] for _ in range(400)]
+    rows[200][1] = "longer than a split\n" * 300
+    with open(tmp_path / "rates.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([["a", "b\nb", "c", "d"], *rows])
+    assert read(spark, tmp_path, multiline=True) == bag(rows)
+    assert read(spark, tmp_path, "ragged")[(True,)] > 400

@@ -154,6 +154,7 @@ def test_a_replay_recovers_padded_records_once(spark, store):
     assert outcomes == {1: "insert", 2: "withheld", 3: "withheld", 4: "rejected"}
     assert bag(history.read()) == bag([tx(2)])
     assert bag(quarantine.read().select(FEED.columns)) == bag(feed[2:])
+    assert mart.refresh_stale_days(store) == [october(1)] and totals(store) == {1: 100}
 
     before = files_of(quarantine), files_of(history)
     replay_rejects(store)

@@ -49,5 +49,6 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dataset, plan, na
 
 def test_filters_do_not_parse_a_line_again(spark, tmp_path, plan):
     files = CsvFiles.open(spark, write_lines(tmp_path / "batch.csv", TRANSACTION_HEADER, tx()), TRANSACTIONS)
-    text = plan(valid_records(files.scan(), TRANSACTIONS).where("amount > 0"))
+    text = plan(valid_records(files.records(), TRANSACTIONS).where("amount > 0"))
     assert text.count("from_csv") == 1 and text.count("{XDigit}{8}") == 1
+    assert text.count(") Scan text") == 1

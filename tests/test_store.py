@@ -1,6 +1,8 @@
 """Stored tables: what a write touches, and what a stop in the middle of one leaves."""
 
+import threading
 from contextlib import suppress
+from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from tallymill.operators.upsert import RepeatedKeyError, upsert
 from tallymill.plans.merge import Merge, load_increment, merge_into
 from tallymill.plans.tables import bulk_load, compact, init_tables
 from tallymill.reports.increments import repeated_keys
-from tallymill.reports.storage import layout_audit
+from tallymill.reports.storage import layout_audit, replaced_files
 from tallymill.schemas import LINE_REJECTS, TRANSACTIONS
 from tallymill.session import local_frame
 from tallymill.sources.scratch import Scratch
@@ -114,6 +116,7 @@ def test_strictness_refuses_even_copies(spark, store, history):
 
 
 def test_a_merge_stopped_at_any_move_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.store.PATIENCE_SECONDS", 0)
     increment = [tx(7, at(1)), tx(3, at(3), amount=1)]
     for allowed in count():
         store = bulk_load(Store(spark, tmp_path / str(allowed)), {TRANSACTIONS: transactions(spark, STORED)})
@@ -159,11 +162,53 @@ def test_compaction_orders_files_and_keeps_keys_together(spark, store, tiny_task
     table = bulk_load(store, {TRANSACTIONS: transactions(spark, rows)}).table(TRANSACTIONS)
     assert layout_audit(table).first().split_keys > 0
 
-    compact(table, [october(1)])
+    assert compact(table, target_bytes=8_000) == [october(1)]
     audit = layout_audit(table).first()
     assert (audit.row_count, audit.unsorted_files, audit.split_keys) == (2_000, 0, 0)
     assert audit.file_count == len(files_of(table)) > 1
     assert bag(table.read()) == bag(rows)
+    assert compact(table, target_bytes=8_000) == []
+    assert compact(table) == [october(1)] and len(files_of(table)) == 1
+
+
+def test_expiry_removes_only_replaced_copies_that_its_own_run_wrote(spark, store, history):
+    merge(store, tx(1, at(1), amount=7))
+    rows = bag(history.read())
+    assert history.expire(keep=timedelta(1)) == ([], [])
+
+    later_run = Store(spark, store.root).table(TRANSACTIONS).expire(keep=timedelta(0))
+    assert not later_run.removed and bag(replaced_files(history)) == bag([(october(1), 1)])
+    assert history.expire(keep=timedelta(0)).removed == later_run.due
+    assert replaced_files(history).isEmpty() and bag(history.read()) == rows
+
+
+def test_a_reader_starts_over_when_a_merge_replaces_its_files(spark, store, history):
+    reader, increment = Store(spark, store.root).table(TRANSACTIONS), [tx(1, at(1), amount=7), tx(3, at(3), amount=7)]
+    attempts = count()
+
+    def read():
+        rows = reader.read()
+        if next(attempts) == 0:
+            merge(store, *increment)
+        return bag(rows)
+
+    assert reader.consistently(read) == bag(STORED[1:-1] + increment)
+
+
+def test_a_reader_waits_for_a_swap_to_end(store, history, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_move(patch, lambda source, _: "/new/" in source)
+        merge(store, tx(1, at(1), amount=7))
+    threading.Timer(0.5, history.recover).start()
+    assert bag(history.read()) == bag([tx(1, at(1), amount=7), *STORED[1:]])
+
+
+def test_the_labelled_rows_of_a_merge_are_those_that_it_stores(spark, store, history):
+    increment = transactions(spark, [tx(2, at(2), amount=5), tx(7), tx(8, amount=1), tx(8, amount=2)])
+    with Scratch(spark) as scratch:
+        planned = Merge(store, TRANSACTIONS, increment, scratch)
+        planned.write()
+        assert bag(planned.labelled(transactions(spark, STORED)).drop("action")) == bag(history.read())
 
 
 def test_the_audit_finds_a_file_out_of_order(spark, history):

@@ -1,6 +1,8 @@
 """Streams give their batch result for any arrival order, batch size and restart."""
 
+import os
 import random
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymill.plans.tables import bulk_load
+from tallymill.plans.tables import bulk_load, init_tables
 from tallymill.queries.catalog import QUERIES
 from tallymill.schemas import MART, RATES, TRANSACTIONS
 from tallymill.sources.dataset import Dataset
@@ -34,6 +36,7 @@ def log(spec):
 
 
 HISTORY, FEED = "transaction_history", "transaction_feed"
+YEAR_SECONDS = 365 * 86_400
 
 JOBS = {
     "stream_file_import": Job("transaction_lines", files.start_file_import, files.landed_totals),
@@ -57,13 +60,17 @@ class Inbox:
         self.folder.mkdir()
 
     def drop(self, rows):
+        """Each file looks a year older than the one before, as a late delivery that is moved in does."""
+        draft, landed = self.folder.parent / "draft", len(list(self.folder.iterdir()))
         if self.job.export == "transaction_lines":
             batch_numbers, _, texts = zip(*sorted(rows))
-            write_lines(self.folder / f"transactions_batch_{batch_numbers[0]}.csv", *texts)
+            name = f"transactions [é]_batch_{batch_numbers[0]}.csv"
+            write_lines(draft, *texts)
         else:
-            draft = self.folder.parent / "draft.parquet"
+            name = f"{landed}.parquet"
             write_export(draft, self.job.export, rows)
-            draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        os.utime(draft, (time.time() - landed * YEAR_SECONDS,) * 2)
+        draft.rename(self.folder / name)
 
     def run(self, *deliveries):
         for rows in deliveries:
@@ -114,6 +121,17 @@ def test_a_correction_takes_its_mart_row_back(store, tmp_path):
     assert bag(store.log(feed.rejects_of(mart.FEED_STREAM)).read()) == bag([(*broken, "malformed", "amount")])
 
 
+@pytest.mark.parametrize("name", ["stream_global_metrics", "stream_feed_to_mart", "stream_upsert_history"])
+def test_a_stream_forgets_what_a_reset_erased(store, tmp_path, name):
+    inbox, rows = Inbox(store, tmp_path, name), [tx(1), tx(2)]
+    if inbox.job.export == FEED:
+        rows = [record(number, at(2), row) for number, row in enumerate(rows)]
+    inbox.run(rows)
+    init_tables(store, reset=True)
+    expected = tx(1) if name == "stream_upsert_history" else (at(1).date(), 420, 100, 1, 1, 1)
+    assert bag(inbox.run(rows[:1])) == bag([expected])
+
+
 def test_an_upsert_leaves_other_days_untouched(store, tmp_path):
     inbox = Inbox(store, tmp_path, "stream_upsert_history")
     inbox.run([record(1, at(5), tx(1, at(1)))])
@@ -166,3 +184,4 @@ def test_a_session_of_several_days_is_extended_from_within_and_at_its_ends(store
     inside = tx(0, at(3, ms=7), recipient=4)
     found = inbox.run(steady[50:150], [inside], [], steady[150:] + steady[:50], [inside])
     assert bag(found) == bag([(1, at(1), steady[-1].transaction_dt, 202, 4)])
+    assert store.log(sessions.SESSION_RECIPIENTS).read().count() <= 8
