@@ -6,17 +6,18 @@ import argparse
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans import daily, feed, mart, staging, tables
+from tallymill.plans import daily, export, feed, mart, staging, tables
 from tallymill.plans.staging import Delivery
 from tallymill.queries.catalog import QUERIES
 from tallymill.schedule import days_between
-from tallymill.schemas import FEED, MISSING_MARKERS, RATES, TRANSACTIONS, TableSpec
+from tallymill.schemas import CORE_TABLES, FEED, MISSING_MARKERS, RATES, TRANSACTIONS, TableSpec
 from tallymill.session import build_session, local_frame
 from tallymill.sources.files import Location
+from tallymill.sources.sql_names import name_tables
 from tallymill.sources.store import Store
 from tallymill.streaming.feed import start_deduplication, start_history_upsert
 from tallymill.streaming.files import start_file_import
@@ -28,6 +29,8 @@ from tallymill.streaming.settlement import start_settlement_match, start_stuck_w
 
 Arguments = argparse.Namespace
 
+TABLES = {spec.name: spec for spec in CORE_TABLES}
+
 STREAMS = {
     "file-import": start_file_import,
     "deduplication": start_deduplication,
@@ -105,8 +108,25 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite days of transaction history in the clustered layout."""
-    tables.compact(_existing_store(spark, args).table(TRANSACTIONS), _days(args))
+    """Rewrite a table's days in few ordered files, and list the replaced copies that have expired."""
+    table = _existing_store(spark, args).table(TABLES[args.table])
+    compacted = tables.compact(table, _days(args) if args.day else None, args.target_mb << 20)
+    _report([{"compacted": compacted, "expired": table.expire(timedelta(args.keep_days)).due}])
+
+
+def export_csv(spark: SparkSession, args: Arguments) -> None:
+    """Write days of both histories as bulk-load CSV files with control totals."""
+    span = (args.day, args.through or args.day) if args.day else (date.min, args.through or date.max)
+    export.export_histories(_existing_store(spark, args), args.destination, *span)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Give the store's tables SQL names in the session's catalog, and run a statement if one is given."""
+    names = name_tables(_existing_store(spark, args), args.staging, args.mart)
+    if args.statement:
+        _report(row.asDict() for row in spark.sql(args.statement).toLocalIterator())
+    else:
+        _report([names])
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -136,7 +156,7 @@ def _days(args: Arguments) -> list[date]:
 
 
 def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
-    return Delivery.open(spark, args.transactions, args.rates, args.missing)
+    return Delivery.open(spark, args.transactions, args.rates, args.missing, args.multiline)
 
 
 def _parquet(spark: SparkSession, path: str | None, spec: TableSpec) -> DataFrame:
@@ -158,13 +178,15 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    store, days, files = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store, days, any_days, files = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="root folder or URI of the store")
-    days.add_argument("--day", required=True, type=date.fromisoformat, help="the day, or first day")
-    days.add_argument("--through", type=date.fromisoformat, help="the last day of a range")
+    for shared in (days, any_days):
+        shared.add_argument("--day", required=shared is days, type=date.fromisoformat, help="the day, or first day")
+        shared.add_argument("--through", type=date.fromisoformat, help="the last day of a range")
     for source in ("--transactions", "--rates"):
         files.add_argument(source, required=True, nargs="+", help="CSV files, folders or patterns")
     files.add_argument("--missing", nargs="+", default=MISSING_MARKERS, help="texts that mean no value")
+    files.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
 
     command("init", init, store).add_argument("--reset", action="store_true", help="empty the tables")
     command("import", import_files, store, days, files).add_argument(
@@ -184,7 +206,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("split-feed", split_feed, store).add_argument("--feed", required=True, help="Parquet path")
     command("replay", replay, store)
-    command("compact", compact, store, days)
+
+    options = command("compact", compact, store, any_days)
+    options.add_argument("--table", choices=TABLES, default=TRANSACTIONS.name)
+    options.add_argument("--target-mb", type=int, default=tables.TARGET_FILE_BYTES >> 20, help="size of a file")
+    options.add_argument("--keep-days", type=float, default=7, help="how long replaced copies are wanted")
+
+    command("export", export_csv, store, any_days).add_argument("--destination", required=True, help="folder or URI")
+
+    options = command("sql", sql, store)
+    options.add_argument("statement", nargs="?")
+    options.add_argument("--staging", default="staging", help="namespace of both histories")
+    options.add_argument("--mart", default="dwh", help="namespace of the mart")
 
     options = command("stream", stream, store)
     options.add_argument("name", choices=STREAMS)

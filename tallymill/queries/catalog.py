@@ -16,12 +16,13 @@ from tallymill.queries import (
     mart,
     merges,
     operations,
+    serving,
     streams,
     tables,
     turnover,
 )
 
-_MODULES = (mart, turnover, accounts, operations, ingest, tables, merges, loads, streams, estimates)
+_MODULES = (mart, turnover, accounts, operations, ingest, tables, merges, loads, serving, streams, estimates)
 
 
 @dataclass(frozen=True)
