@@ -13,10 +13,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.files import Location
+from tallymill.sources.files import Location, task_storage
 
 MANIFEST = "manifest"
 
@@ -36,7 +35,7 @@ class ShardFile:
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[ShardFile]:
     """Write a file that gets its name only if the block ends without an error."""
-    storage, root = FileSystem.from_uri(folder)
+    storage, root = task_storage(folder)
     draft = f"{root}/_{name}.{uuid.uuid4().hex}.open"
     with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield ShardFile(stream)
@@ -44,7 +43,7 @@ def new_file(folder: str, name: str) -> Iterator[ShardFile]:
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
-    storage, root = FileSystem.from_uri(folder)
+    storage, root = task_storage(folder)
     return storage.open_input_file(f"{root}/{name}")
 
 
