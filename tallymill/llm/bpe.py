@@ -13,6 +13,7 @@ import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -59,17 +60,19 @@ class ByteBpe:
 
     def decode(self, token_ids: Column) -> Column:
         """The text that ids spell. Unknown and null ids are skipped; broken UTF-8 becomes U+FFFD."""
+        labels = self._labels
 
         def spell(ids: pa.Array) -> pa.Array:
-            return self._spell(ids)
+            return _spell(ids, labels)
 
         return F.arrow_udf(spell, "string")(F.coalesce(token_ids, F.array()))
 
     def round_trip(self, text: Column) -> Column:
         """A struct of the ``token_ids`` and the text ``decoded`` from them, in one pass."""
+        labels = self._labels
 
         def with_text(ids: pa.ListArray) -> pa.Array:
-            return pa.StructArray.from_arrays([ids, self._spell(ids)], ["token_ids", "decoded"])
+            return pa.StructArray.from_arrays([ids, _spell(ids, labels)], ["token_ids", "decoded"])
 
         return self._encoded(text, with_text, "token_ids array<int>, decoded string")
 
@@ -98,13 +101,14 @@ class ByteBpe:
                     ids += self.automaton.path(_as_bytes(word))
         return ids
 
-    def _spell(self, ids: pa.ListArray) -> pa.Array:
-        """Emit the label of each arc. The last label is empty and stands for every unknown id."""
-        unknown = len(self._labels) - 1
-        tokens = ids.flatten().fill_null(unknown).to_numpy().clip(-1, unknown) % len(self._labels)
-        labels = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self._labels.take(tokens))
-        spelled = pc.binary_join(labels, pa.scalar(b"")).to_pylist()
-        return pa.array([octets.decode(errors="replace") for octets in spelled], pa.string())
+
+def _spell(ids: pa.ListArray, labels: pa.Array) -> pa.Array:
+    """Emit the label of each arc. The last label is empty and stands for every unknown id."""
+    unknown = len(labels) - 1
+    tokens = ids.flatten().fill_null(unknown).to_numpy().view(np.uint32).clip(max=unknown)
+    emitted = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), labels.take(tokens))
+    spelled = pc.binary_join(emitted, pa.scalar(b"")).to_pylist()
+    return pa.array([octets.decode(errors="replace") for octets in spelled], pa.string())
 
 
 def _as_bytes(label: str) -> bytes:

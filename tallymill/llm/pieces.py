@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from tallymill.llm.arrays import from_utf8_bytes, utf8_bytes
@@ -19,6 +21,8 @@ from tallymill.llm.arrays import from_utf8_bytes, utf8_bytes
 MAX_REMEMBERED_PIECES = 1_000_000
 PUNCTUATION = ",.;:!?"
 
+_SLOTS = 1 << 23
+
 
 def _cut_table() -> np.ndarray:
     """Whether to cut between two bytes. U+3000 is the highest white space character."""
@@ -34,32 +38,46 @@ _CUT_BETWEEN = _cut_table()
 
 
 class PieceEncoder:
-    """Turns texts into lists of ids, calling ``encode`` only for pieces that it doesn't remember."""
+    """Turns texts into lists of ids, calling ``encode`` only for pieces that it doesn't remember.
+
+    A piece's hash picks a slot that names its row in the tables; row 0 is a placeholder. That takes a
+    third of the memory of a dictionary.
+    """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
         self._encode = encode
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._rows = np.zeros(_SLOTS, np.int32)
+        self._pieces = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         pieces, first_pieces = _cut(texts)
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        unseen = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        table = pa.concat_arrays([self._ids, self._encode(unseen)])
-        self._pieces, self._ids = numbered.dictionary[:MAX_REMEMBERED_PIECES], table[:MAX_REMEMBERED_PIECES]
-        ids = table.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        spellings = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spellings), np.int64, len(spellings)) % _SLOTS
+        rows = self._rows[slots]
+        unseen = np.flatnonzero(pc.not_equal(self._pieces.take(rows), distinct))
+        vacant = unseen[rows[unseen] == 0]
+        rows[unseen] = len(self._ids) + np.arange(len(unseen))
+        table = pa.concat_arrays([self._ids, self._encode(spellings[unseen].tolist())])
+        if len(self._ids) < MAX_REMEMBERED_PIECES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, distinct.take(unseen)]), table
+            self._rows[slots[vacant]] = rows[vacant]
+        return table.take(rows)
+
 
 def per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
     """Lets the tasks that one Python worker runs in turn share an encoder and what it remembers."""
-    made = SparkSession.active().sparkContext.broadcast([])
+    shared = SparkSession.active().sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
 
     def get():
-        if not made.value:
-            made.value.append(make())
-        return made.value[0]
+        if "made" not in shared.value:
+            shared.value["made"] = cloudpickle.loads(shared.value["recipe"])()
+        return shared.value["made"]
 
     return get
 
