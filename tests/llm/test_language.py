@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import queries
+from tallymill.llm.__main__ import main
 from tallymill.llm.language import learn_profiles
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -45,9 +45,10 @@ def test_ties_go_to_the_first_name_and_nothing_is_learned_from_nothing(spark):
     assert nothing.select(tied).collect() == []
 
 
-def test_held_out_documents(spark, corpus_dir, corpus_rows):
+def test_held_out_documents(spark, corpus_dir, corpus_rows, tmp_path):
     truth = {doc_id: lang for doc_id, _, lang, _ in corpus_rows}
-    found = queries.languages(spark, corpus_dir).collect()
+    main(["languages", "--dataset", corpus_dir, "--output", f"{tmp_path}/out"])
+    found = spark.read.parquet(f"{tmp_path}/out").collect()
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and all(0 <= row.score <= 1 for row in found)
     assert 0.2 < len(right) / len(found) < 0.3 and sum(right) >= 0.98 * len(right)
