@@ -4,6 +4,9 @@ After Zhang et al., "An Efficient Framework for Exact Set Similarity Search Usin
 Indexes" (2017). Tokens are hashed into groups, and a set is the point of its counts per group. Two
 sets overlap in at most the sum of their coordinate minima, and a box's upper corner bounds that sum
 for all points in it. The tree is packed in order of tile and set size.
+
+With a fixed number of groups, any two large sets of equal size would look alike. So a large set is
+counted in finer groups, which add up to the tree's and bound its pairs a second time.
 """
 
 from __future__ import annotations
@@ -13,18 +16,32 @@ from typing import NamedTuple
 
 import numpy as np
 
-GROUP_BITS = 7
-GROUPS = 1 << GROUP_BITS
+GROUPS = 128
 
+_TOKENS_PER_GROUP = 12
 _FANOUT = 8
 _PAIRS_AT_ONCE = 4096
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def group_count(size: int) -> int:
+    """The number of groups that a set of this size is counted in: a power of two."""
+    return max(GROUPS, 1 << (size // _TOKENS_PER_GROUP).bit_length())
+
+
 def count_vector(tokens: np.ndarray) -> np.ndarray:
     """How many of a set's 64-bit token hashes fall in each group."""
-    return np.bincount((tokens >> (64 - GROUP_BITS)).astype(np.intp), minlength=GROUPS)
+    groups = group_count(len(tokens))
+    return np.bincount((tokens >> (65 - groups.bit_length())).astype(np.intp), minlength=groups)
+
+
+def coarsened(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The count vector that the same set has in fewer groups."""
+    if len(counts) == groups:
+        return counts
+    sums = counts.reshape(groups, -1).sum(axis=1)
+    return sums.astype(np.min_scalar_type(sums.max()))
 
 
 def similar_enough(overlap, one_size, other_size, percent: int):

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallymill.graph.components import unite
-from tallymill.llm.arrays import run_starts
-from tallymill.llm.rtree import GROUPS, CountTree, PairTest, Points, similar_enough
+from tallymill.llm.arrays import run_starts, slices_by_size
+from tallymill.llm.rtree import GROUPS, CountTree, PairTest, Points, coarsened, group_count, similar_enough
 from tallymill.llm.shingles import unpack_counts
 
 
@@ -65,8 +65,11 @@ class _Tiles:
         tiles, self.nodes, self._sizes, self._probes, self._indexed = (
             seats[name].to_numpy(zero_copy_only=False) for name in ("tile", "node", "size", "probes", "indexed")
         )
-        counts = np.concatenate([unpack_counts(point, GROUPS) for point in seats["point"].to_pylist()])
-        self._tree = CountTree(Points(tiles, self._sizes, counts.reshape(-1, GROUPS)), np.flatnonzero(self._indexed))
+        self._groups = np.array(list(map(group_count, self._sizes.tolist())))
+        self._vectors = list(map(unpack_counts, seats["point"].to_pylist(), self._groups))
+        self._finer = {}
+        counts = np.array([coarsened(vector, GROUPS) for vector in self._vectors])
+        self._tree = CountTree(Points(tiles, self._sizes, counts), np.flatnonzero(self._indexed))
 
     def candidates(self, percent: int, wanted: PairTest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ``wanted`` pairs of rows that survive the overlap bound, each once."""
@@ -74,7 +77,15 @@ class _Tiles:
         def once(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return (~self._indexed[a] | (a < b)) & wanted(a, b)
 
-        return self._tree.search(np.flatnonzero(self._probes), percent, once)
+        for a, b in self._tree.search(np.flatnonzero(self._probes), percent, once):
+            holds, common = np.ones(len(a), bool), np.minimum(self._groups[a], self._groups[b])
+            for groups in np.unique(common[common > GROUPS]):
+                pairs = np.flatnonzero(common == groups)
+                for some in (pairs[part] for part in slices_by_size(common[pairs])):
+                    minima = np.minimum(self._counts(a[some], groups), self._counts(b[some], groups))
+                    bound = minima.sum(axis=1, dtype=np.int64)
+                    holds[some] = similar_enough(bound, self._sizes[a[some]], self._sizes[b[some]], percent)
+            yield a[holds], b[holds]
 
     def verified(self, percent: int, wanted: PairTest) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The candidates whose sets really are similar, with their similarity."""
@@ -92,6 +103,14 @@ class _Tiles:
             holds = similar_enough(overlap, self._sizes[a], self._sizes[b], percent)
             yield a[holds], b[holds], (overlap / (self._sizes[a] + self._sizes[b] - overlap))[holds]
 
+    def _counts(self, rows: np.ndarray, groups: int) -> np.ndarray:
+        """The count vectors, in so many groups, of rows that have at least as many."""
+        if groups not in self._finer:
+            having = np.flatnonzero(self._groups >= groups)
+            self._finer[groups] = having, np.array([coarsened(self._vectors[row], groups) for row in having])
+        having, counts = self._finer[groups]
+        return counts[np.searchsorted(having, rows)]
+
 
 def _for_tiles(
     seats: DataFrame, search: Callable[[_Tiles], Iterable[pa.RecordBatch]], schema: StructType | str
