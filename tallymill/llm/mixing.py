@@ -28,7 +28,7 @@ from tallymill.sources.scratch import Scratch, materialize
 _DOCUMENTS_PER_BUCKET = 64
 _MAX_BUCKETS = 1 << 16
 _URN_CELLS = 1 << 12
-_SHUFFLE_ROUNDS = 96
+_SHUFFLE_TURNS = 96
 
 Weights = Callable[[Column], Column]
 
@@ -163,7 +163,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - place, size)
         return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_TURNS)), index.cast("long"), swap_or_not)
 
 
 def _key() -> Column:

@@ -56,13 +56,16 @@ class HashedNgrams:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Follow-the-regularised-leader with a learning rate per feature."""
+    """Follow-the-regularised-leader with a learning rate per feature.
 
-    alpha: float = 2.0
-    beta: float = 0.05
-    l1: float = 0.01
-    l2: float = 0.01
-    epochs: int = 4
+    A smaller ``beta`` or ``l1`` lets a few hundred examples be memorised by their rare words.
+    """
+
+    alpha: float = 10.0
+    beta: float = 1.0
+    l1: float = 0.1
+    l2: float = 0.001
+    epochs: int = 6
 
     def fit(self, vectors: Sequence[Vector], labels: Sequence[float], size: int) -> np.ndarray:
         pull, squares = np.zeros(size), np.zeros(size)
