@@ -12,6 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.graph.components import unite
@@ -21,15 +22,23 @@ from tallymill.llm.shingles import unpack_counts
 
 
 def survivors(seats: DataFrame, percent: int) -> DataFrame:
-    """The seats that are part of at least one pair which the overlap bound lets through."""
+    """The seats that are part of a pair which the overlap bound lets through, in new tiles.
 
-    def search(tiles: _Tiles) -> Iterator[pa.RecordBatch]:
-        alive = np.zeros(len(tiles.nodes), bool)
-        for a, b in tiles.candidates(percent, lambda a, b: ~(alive[a] & alive[b])):
-            alive[a] = alive[b] = True
-        yield tiles.seats.filter(alive)
+    Seats that such pairs connect form a tile named after its members. So two long near copies that
+    meet in many tiles are verified once.
+    """
 
-    return _for_tiles(seats, search, seats.schema)
+    def search(tiles: _Tiles) -> Iterator[pa.RecordBatch]:
+        leader = np.arange(len(tiles.nodes))
+        for a, b in tiles.candidates(percent, lambda a, b: leader[a] != leader[b]):
+            unite(leader, a, b)
+        names = np.zeros(len(leader), np.int64)
+        np.add.at(names, leader, tiles.seats["lot"].to_numpy())
+        renamed = tiles.seats.drop_columns(["tile", "lot"]).append_column("tile", pa.array(names[leader]))
+        yield renamed.select(columns).filter(np.bincount(leader)[leader] > 1)
+
+    columns = seats.columns
+    return _for_tiles(seats.withColumn("lot", F.xxhash64("node", "probes", "indexed")), search, seats.schema).distinct()
 
 
 def spanning_links(seats: DataFrame, percent: int) -> DataFrame:
