@@ -66,7 +66,7 @@ def import_files(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Refresh days of the mart from stored history."""
     merged = mart.refresh_mart(_existing_store(spark, args), _days(args))
-    _report(entry.asDict() for entry in merged.tally)
+    _report({"action": action, **tally._asdict()} for action, tally in merged.tallies.items())
 
 
 def load(spark: SparkSession, args: Arguments) -> None:

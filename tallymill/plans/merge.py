@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import balanced, on_days, rows_per_day, with_day
+from tallymill.operators.layout import balanced, on_days, rows_per_day
 from tallymill.operators.skew import broadcast_if_small, possible_matches
 from tallymill.operators.upsert import (
     INSERT,
@@ -46,26 +46,32 @@ class Extent(NamedTuple):
         return cls(list(sizes), sum(sizes.values()))
 
 
+class Tally(NamedTuple):
+    days: list[date]
+    keys: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class MergeSummary:
-    """How many of an increment's keys and rows have each action, per day."""
+    """For each action that occurs, its days and how many of an increment's keys and rows have it."""
 
-    tally: Sequence[Row]
+    tallies: Mapping[str, Tally]
 
     @property
     def row_count(self) -> int:
-        return sum(entry.rows for entry in self.tally)
+        return sum(tally.rows for tally in self.tallies.values())
 
     def key_count(self, *actions: str) -> int:
         """The number of keys with one of these actions, or of all keys."""
-        return sum(entry.keys for entry in self._entries(actions))
+        return sum(tally.keys for tally in self._of(actions))
 
     def days(self, *actions: str) -> list[date]:
         """The days with one of these actions, or all days of the increment."""
-        return sorted({entry.day for entry in self._entries(actions)})
+        return sorted({day for tally in self._of(actions) for day in tally.days})
 
-    def _entries(self, actions: Sequence[str]) -> list[Row]:
-        return [entry for entry in self.tally if not actions or entry.action in actions]
+    def _of(self, actions: Sequence[str]) -> list[Tally]:
+        return [tally for action, tally in self.tallies.items() if not actions or action in actions]
 
 
 class Merge:
@@ -89,13 +95,7 @@ class Merge:
         self._spec = spec
         self._table = store.table(spec)
         self._increment = increment.select(*spec.columns)
-        self.keys = scratch.save(self._compare(extent or Extent.of(increment, spec)))
-        self.summary = MergeSummary(
-            with_day(self.keys, spec)
-            .groupBy(F.col(spec.day_column).alias("day"), "action")
-            .agg(F.count("*").alias("keys"), F.sum("copies").alias("rows"))
-            .collect()
-        )
+        self.keys, self.summary = _save_and_count(self._compare(extent or Extent.of(increment, spec)), spec, scratch)
         surplus = self.summary.row_count - self.summary.key_count()
         if strict and surplus:
             raise RepeatedKeyError(f"{self._spec.name}: {surplus} increment rows repeat a key")
@@ -149,6 +149,24 @@ class Merge:
         table.replace_days(rows, days)
 
 
+def _save_and_count(keys: DataFrame, spec: TableSpec, scratch: Scratch) -> tuple[DataFrame, MergeSummary]:
+    """Save compared keys, and summarise them in the same pass."""
+    seen, day = Observation(), F.col(spec.time_column).cast("date").cast("string")
+
+    def tally(action: str) -> Column:
+        has_it = F.col("action") == action
+        figures = F.collect_set(F.when(has_it, day)), F.count_if(has_it), F.sum(F.when(has_it, F.col("copies")))
+        return F.struct(*figures).alias(action)
+
+    saved = scratch.save(keys.observe(seen, *map(tally, (INSERT, UPDATE, UNCHANGED, WITHHELD))))
+    tallies = {
+        action: Tally(sorted(map(date.fromisoformat, days)), key_count, row_count)
+        for action, (days, key_count, row_count) in seen.get.items()
+        if key_count
+    }
+    return saved, MergeSummary(tallies)
+
+
 def merge_into(
     store: Store,
     spec: TableSpec,

@@ -43,15 +43,15 @@ class CsvFiles:
     """
 
     def __init__(
-        self, texts: DataFrame, headers: DataFrame, survey: dict, spec: TableSpec, column_names: Sequence[str]
+        self, texts: DataFrame, headers: DataFrame, seen: dict, spec: TableSpec, column_names: Sequence[str]
     ):
         self.spark = texts.sparkSession
         self.spec = spec
-        self.file_count = survey["files"]
+        self.file_count = seen["files"]
         self.column_names = (list(column_names) + [None] * len(spec.fields))[: len(spec.fields)]
         places = (F.array_position("names", F.lit(name).cast("string")).cast("int") for name in self.column_names)
         self.headers = headers.withColumn("positions", F.array(*map(F.nullifzero, places)))
-        self._texts, self._widest = texts, survey["widest"] or 1
+        self._texts, self._widest = texts, seen["widest"] or 1
 
     @classmethod
     def open(

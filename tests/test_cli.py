@@ -34,7 +34,7 @@ def test_a_day_step_by_step_then_a_correction(store, run, files, tmp_path):
     run("init")
     assert [report["keys_inserted"] for report in run("import", "--day", "2022-10-01", *files)] == [1, 1]
     merged = run("refresh", "--day", "2022-10-01")
-    assert merged == [{"day": "2022-10-01", "action": "insert", "keys": 1, "rows": 1}]
+    assert merged == [{"action": "insert", "days": ["2022-10-01"], "keys": 1, "rows": 1}]
     assert turnover(store) == [200]
 
     write_export(tmp_path / "late.parquet", "transaction_increment", [tx(7, at(1))])

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.graph.components import account_components
+from tallymill.graph.components import account_components, components
 from tallymill.graph.rank import account_rank
 from tallymill.graph.trace import funds_trace
+from tallymill.session import session_like
 from tallymill.sources.dataset import Dataset
 from tests.support import at, bag, october, transactions, tx
 
@@ -51,6 +53,14 @@ def test_components(spark, rows):
     assert bag(account_components(transactions(spark, rows))) == bag(expected)
 
 
+def test_a_giant_component_is_joined_by_several_tasks(spark, no_broadcasts):
+    limits = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    session = session_like(spark, {f"spark.sql.adaptive.{name}": "10000" for name in limits})
+    star = session.range(1, 30_000).select("id", F.lit(0).cast("long"))
+    found = components(star).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in found}) > 1 and {row[1:3] for row in found} == {(0, 30_000)}
+
+
 def exact_scores(rows):
     accounts = sorted({account for pair in links(rows) for account in pair})
     index, size = {account: n for n, account in enumerate(accounts)}, len(accounts)
