@@ -50,7 +50,8 @@ def test_odd_pages_survive_a_round_trip_and_any_partitioning_gives_the_same_byte
     write_warc(pages(spark, ROWS[::-1]).repartition(3), str(other), **options)
     files = contents(one, "*.warc.gz")
     assert files == contents(other, "*.warc.gz")
-    assert {entry.file: entry.sha256 for entry in manifest} == {n: hashlib.sha256(c).hexdigest() for n, c in files.items()}
+    digests = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    assert {entry.file: entry.sha256 for entry in manifest} == digests
     assert len(files) > 8 and all(entry.bytes <= 8_000 or entry.records == 1 for entry in manifest)
     assert bag(read_warc(spark, str(other)).select(*SUMMARY, "payload")) == bag(expected(ROWS, 1))
 
