@@ -12,7 +12,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.columns import union_all
 from tallymill.operators.layout import unshuffled
 from tallymill.operators.metrics import transaction_day
 from tallymill.plans.export import export_histories

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.operators.layout import rows_per_day
 from tallymill.operators.skew import possible_matches
@@ -11,9 +12,18 @@ from tallymill.sources.store import BatchLog, Table
 
 
 def earlier_matches(log: BatchLog, rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """The rows of earlier micro-batches that may share their ``keys`` with one of the saved ``rows``."""
-    sizes = rows_per_day(rows, log.spec) if batch_id > 0 else {}
-    return possible_matches(log.read_before(batch_id, sizes), rows, keys, sum(sizes.values()))
+    """The rows of earlier micro-batches that may share their ``keys`` with one of the saved ``rows``.
+
+    The keys include the time, so Spark can skip the files that lie outside the span of ``rows`` unread.
+    """
+    time = log.spec.field(log.spec.time_column)
+    extent = F.count("*"), F.min(time.name).cast("string"), F.max(time.name).cast("string")
+    spans = rows.groupBy(F.col(time.name).cast("date")).agg(*extent).collect() if batch_id > 0 else []
+    if not spans:
+        return log.read_before(batch_id, [])
+    days, counts, firsts, lasts = zip(*spans)
+    in_span = F.col(time.name).between(F.lit(min(firsts)).cast(time.type), F.lit(max(lasts)).cast(time.type))
+    return possible_matches(log.read_before(batch_id, days).where(in_span), rows, keys, sum(counts))
 
 
 def overwrite_keys(table: Table, rows: DataFrame, scratch: Scratch) -> None:

@@ -54,7 +54,11 @@ def test_components(spark, rows):
 
 
 def test_a_giant_component_is_joined_by_several_tasks(spark, no_broadcasts):
-    limits = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    limits = [
+        "advisoryPartitionSizeInBytes",
+        "coalescePartitions.minPartitionSize",
+        "skewJoin.skewedPartitionThresholdInBytes",
+    ]
     session = session_like(spark, {f"spark.sql.adaptive.{name}": "10000" for name in limits})
     star = session.range(1, 30_000).select("id", F.lit(0).cast("long"))
     found = components(star).withColumn("task", F.spark_partition_id()).collect()
