@@ -20,6 +20,8 @@ from tallymill.sources.scratch import materialize
 COMMON_WEIGHT = 4.0
 UNSEEN_WEIGHT = 0.5
 
+UNAUTHORISED = "unauthorised"
+
 _ACCOUNT_DAY = ["account_number", "transaction_date"]
 
 
@@ -74,6 +76,23 @@ def unusual_account_days(transactions: DataFrame, min_score: float = 3.0) -> Dat
     return queues.with_number(scored.withColumn("place", -F.col("score")), "day_rank").drop("place")
 
 
+def takeover_review(history: DataFrame, recent: DataFrame, disputes: DataFrame) -> DataFrame:
+    """The ranked account-days of ``recent``, with how many of their operations were called unauthorised.
+
+    Claims don't enter the score. An unusual day without one may be a takeover that the owner hasn't
+    noticed, and a claim on an ordinary day may be the owner's own payment.
+    """
+    claims = disputes.where(F.lower("reason") == UNAUTHORISED).select("operation_id", F.lit(True).alias("claimed"))
+    claimed_operation = F.when(F.col("claimed"), F.col("operation_id"))
+    days = (
+        payments(recent)
+        .join(materialize(claims.distinct()), "operation_id", "left")
+        .groupBy(F.col("account_number_from").alias("account_number"), transaction_day().alias("transaction_date"))
+        .agg(F.count_distinct(claimed_operation).alias("claimed_operations"))
+    )
+    return unusual_account_days(history.unionByName(recent)).join(days, _ACCOUNT_DAY)
+
+
 def _common_mix(uses: DataFrame) -> DataFrame:
     """Each value's ``prior`` weight, and the first two moments of surprise at a newcomer's payment.
 

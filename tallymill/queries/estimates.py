@@ -74,3 +74,9 @@ def sender_segments(spark: SparkSession, sf_dir: str, model_dir: str | None = No
 def unusual_account_behaviour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's senders, ranked by how far they departed from their habits."""
     return behaviour.unusual_account_days(Dataset(spark, sf_dir).transactions)
+
+
+def takeover_review(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The recent week's account-days, ranked as possible takeovers, beside their owners' claims."""
+    data = Dataset(spark, sf_dir)
+    return behaviour.takeover_review(data.transactions, data.read("recent_transactions"), data.read("payment_disputes"))

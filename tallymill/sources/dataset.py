@@ -17,6 +17,8 @@ EXPORTS = {
     "rate_increment": RATES.ddl,
     "rate_lines": "line_no bigint, raw_line string",
     "mart_history": MART.ddl,
+    "recent_transactions": TRANSACTIONS.ddl,
+    "payment_disputes": "dispute_id bigint, operation_id string, reported_at timestamp_ntz, reason string",
 }
 
 

@@ -12,7 +12,7 @@ from tallymill.models.forecast import volume_forecast
 from tallymill.models.segments import SegmentModel, sender_profiles
 from tallymill.models.settlement import SettlementModel, settled_operations
 from tallymill.queries import estimates
-from tallymill.queries.sql_parts import BASE_RATES, PAYMENTS
+from tallymill.queries.sql_parts import BASE_RATES, IS_PAYMENT, PAYMENTS
 from tallymill.sources.dataset import Dataset
 from tests.support import at, bag, october, rates, run_sql, transactions, tx, write_dataset
 
@@ -172,3 +172,18 @@ def test_every_account_day_is_ranked_and_a_thin_account_can_lead(spark):
     queue = sorted((r.day_rank, r.account_number, r.unusual) for r in found if r.transaction_date == october(20))
     assert len(found) == 66 and [rank for rank, _, _ in queue] == [1, 2, 3, 4, 5]
     assert [entry for entry in queue if entry[2]] == [(1, 4, True)]
+
+
+def test_days_with_a_claim_lead_the_review_queue(spark, dataset):
+    found = estimates.takeover_review(spark, dataset).toArrow()
+    claims = f"""
+        SELECT account_number_from, transaction_dt::DATE, count(DISTINCT operation_id) FILTER (
+            operation_id IN (SELECT operation_id FROM payment_disputes WHERE lower(reason) = 'unauthorised'))
+        FROM recent_transactions WHERE {IS_PAYMENT} GROUP BY 1, 2"""
+    counted = found.select(["account_number", "transaction_date", "claimed_operations"])
+    assert bag(counted) == bag(run_sql(dataset, claims))
+
+    days = found.to_pandas()
+    claimed = days.claimed_operations > 0
+    assert claimed.mean() < 0.05 and claimed[days.unusual].mean() > 0.5
+    assert days.day_rank[claimed].median() < 0.2 * days.day_rank.median()
