@@ -8,9 +8,7 @@ given, or else in the one that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,18 +63,14 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 def token_record_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's ids as binary records, and describe what is read back."""
-
-    def checksum(sequences: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in sequences], pa.int64())
-
     tokenizer = LibraryTokenizer.from_file(tokenizer_path(WORD_TOKENIZER, tokenizer_dir), by_words=True)
     folder = Scratch(spark).new_path()
     write_token_records(read_table(spark, sf_dir), tokenizer, folder, END_OF_DOCUMENT)
-    return read_token_records(spark, folder).select(
+    return read_token_records(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(checksum, "long")("token_ids").alias("ids_crc32"),
+        F.shiftright(F.length("token_ids"), 2).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -130,10 +130,11 @@ def write_token_records(
     return shards.read_manifest(spark, folder, MANIFEST_DDL)
 
 
-def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_records(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Each record's ``doc_id`` and ``token_ids``, and as ``start`` the number of ids before it.
 
-    A wrong checksum, or a file that differs from the manifest in size or ids, is an error.
+    With ``packed``, the ids are one binary value of little-endian uint32 rather than an array. A wrong
+    checksum, or a file that differs from the manifest in size or ids, is an error.
     """
     source = Location(spark, folder).qualified
 
@@ -147,6 +148,9 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
                     rows = _parse([content[low:high] for low, high in pairwise(bounds)])
                     starts = rows["token_ids"].offsets.to_numpy().astype(np.int64) + start
                     start = int(starts[-1])
+                    if packed:
+                        sequences = [ids.values.to_numpy().astype("<u4").tobytes() for ids in rows["token_ids"]]
+                        rows = rows.set_column(1, "token_ids", pa.array(sequences, pa.binary()))
                     yield rows.append_column("start", pa.array(starts[:-1]))
             if start != entry["end"]:
                 raise ValueError(f"{entry['file']} doesn't hold the ids that the manifest counts")
@@ -154,7 +158,8 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     # The manifest has one short row per file.
     manifest = shards.read_manifest(spark, folder, MANIFEST_DDL)
     placed = manifest.withColumn("end", F.sum("tokens").over(Window.orderBy("file")))
-    return shards.spread(placed).mapInArrow(read, "doc_id bigint, token_ids array<int>, start bigint")
+    ddl = f"doc_id bigint, token_ids {'binary' if packed else 'array<int>'}, start bigint"
+    return shards.spread(placed).mapInArrow(read, ddl)
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
