@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.sources.scratch import materialize
@@ -15,6 +16,10 @@ from tallymill.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 500_000
 _HASHES_PER_ROW = 4
 
+# A Bloom filter with so many keys in each 64-bit word lets about a sixth of other keys through.
+_KEYS_PER_WORD = 16
+_BITS_PER_KEY = 3
+
 # A key is hot if it has this many rows.
 HOT_KEY_ROWS = 50_000
 SAMPLE_FRACTION = 0.002
@@ -28,12 +33,25 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], other_count: int) -> DataFrame:
     """At least those ``rows`` that share a key with the counted ``others``, found without a shuffle.
 
-    Few others are broadcast as hashes and leave little else. With many, all rows stay.
+    Few others are broadcast as hashes and leave little else. More are folded into a Bloom filter with
+    no more words than that. With so many that the filter would be full, all rows stay.
     """
-    if other_count > MAX_BROADCAST_ROWS * _HASHES_PER_ROW:
+    words, hashed = MAX_BROADCAST_ROWS * _HASHES_PER_ROW, F.xxhash64(*keys)
+    if other_count <= words:
+        return rows.join(F.broadcast(others.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+    if other_count > words * _KEYS_PER_WORD:
         return rows
-    hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_hash")))
-    return rows.withColumn("_hash", F.xxhash64(*keys)).join(hashes, "_hash", "left_semi").drop("_hash")
+    word, bits = F.pmod(hashed, F.lit(words)), _filter_bits(hashed)
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+
+
+def _filter_bits(hashed: Column) -> Column:
+    """The bits of a 64-bit word that stand for a hash, each chosen by six of its leading bits."""
+    places = (F.shiftright(hashed, 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda some, bit: some.bitwiseOR(bit), bits)
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:

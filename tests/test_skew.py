@@ -27,6 +27,14 @@ def test_any_number_of_keys_can_be_hot(spark):
     assert skew.find_hot_keys(spark.range(300_000).select((F.col("id") % 3_000).alias("key")), ["key"]).count == 3_000
 
 
+@pytest.mark.parametrize(("wanted", "strays"), [(1_000, 0), (2_000, 0.01), (16_000, 0.2), (16_001, 1)])
+def test_possible_matches_lose_no_key_and_keep_few_others(spark, monkeypatch, wanted, strays):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 250)
+    rows = spark.range(100_000)
+    kept = {row.id for row in skew.possible_matches(rows, rows.where(F.col("id") < wanted), ["id"], wanted).collect()}
+    assert kept >= set(range(wanted)) and len(kept) - wanted <= strays * (100_000 - wanted)
+
+
 def test_a_burst_of_distinct_ids_is_counted_in_slices(spark, monkeypatch, tiny_tasks, no_broadcasts):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)

@@ -59,7 +59,7 @@ def test_rows_outside_the_replaced_days_are_refused(spark, history):
     assert bag(history.read()) == bag(STORED)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 100])
 def test_a_merge_rewrites_only_days_that_change(store, history, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     before = files_of(history)
