@@ -23,7 +23,8 @@ def spark():
         # Tiny jobs end before an optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[8]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
