@@ -3,11 +3,12 @@
 Broad patterns propose candidate spans. Five labelers vote on each: one on its form, two with
 gazetteers and two on the words before it. Expectation-maximisation estimates, for each kind, how
 reliable each labeler is, and the resulting soft labels train a span classifier that is then applied
-as a column expression. The texts are never shuffled, only the candidates.
+as a column expression. The search shuffles only the candidates, never the texts.
 """
 
 from __future__ import annotations
 
+import codecs
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -47,6 +48,29 @@ class Findings:
         rows = self.documents.select(document_key()).join(materialize(found), "key", "left")
         return rows.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
+    def redacted(self) -> DataFrame:
+        """Every input row with each span of its text replaced by the kind, as in ``<EMAIL>``.
+
+        Spans that overlap are replaced together, under the kind of the first. Other columns, whatever
+        their names, and texts without spans, null ones too, stay as they are. This shuffles the texts once.
+        """
+        in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
+        reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        covers = (
+            self.spans.withColumn("opens", F.col("start") >= F.zeroifnull(reach))
+            .withColumn("cover", F.count_if("opens").over(in_order))
+            .groupBy("key", "cover")
+            .agg(F.min("start"), F.max("end"), F.max_by("kind", "opens"))
+            .toDF("key", "cover", "start", "end", "kind")
+            .groupBy("key")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("covers"))
+        )
+        names = self.documents.columns
+        slots = [name if name == "text" else f"c{position}" for position, name in enumerate(names)]
+        rows = self.documents.select("*", document_key()).toDF(*slots, "key").join(materialize(covers), "key", "left")
+        text = F.when(F.isnull("covers"), F.col("text")).otherwise(_masked(F.col("text"), F.col("covers")))
+        return rows.withColumn("text", text).select(*slots).toDF(*names)
+
 
 def find_personal_data(documents: DataFrame, threshold: float = 0.7) -> Findings:
     """Find the spans of personal data in every whole text.
@@ -179,3 +203,25 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     next_start = F.min(F.when(is_base, F.col("start"))).over(in_document.orderBy(F.desc("start")))
     overlaps = F.coalesce((reach > F.col("start")) | (next_start < F.col("end")), F.lit(False))
     return spans.withColumn("overlaps", overlaps).where(is_base | ~F.col("overlaps"))
+
+
+def _masked(text: Column, covers: Column) -> Column:
+    """The text with a tag in place of each of the ordered, disjoint ``covers``.
+
+    It is cut as UTF-32, where a code point is found without reading those before it.
+    """
+
+    def rebuild(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            # The decoder takes a leading U+FEFF for a byte order mark, so each piece gets one to lose.
+            content = F.substring(wide, (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int"))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32")
+
+        def tag_and_gap(cover: Column, place: Column) -> Column:
+            gap_end = F.coalesce(F.get(covers, place + 1).start, F.shiftright(F.length(wide), 2))
+            return F.concat(F.lit("<"), F.upper(cover.kind), F.lit(">"), piece(cover.end, gap_end))
+
+        return F.concat(piece(F.lit(0), covers[0].start), F.array_join(F.transform(covers, tag_and_gap), ""))
+
+    # The one-element array makes Spark encode a text once, not once per span.
+    return F.transform(F.array(F.encode(text, "UTF-32")), rebuild)[0]
