@@ -15,7 +15,8 @@ import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, count, pairwise
+from itertools import batched, count, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -175,14 +176,10 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
             files = pa.repeat(entry["file"], entry["records"])
             yield pa.record_batch({"file": files, "offset": offsets[:-1], "length": np.diff(offsets)})
 
-    def fetch_one(place: dict) -> bytes:
-        with shards.open_file(source, f"{place['file']}.records") as data:
-            return data.read_at(place["length"], place["offset"])
-
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(batch["length"].to_numpy()):
-                yield _parse([fetch_one(place) for place in batch[part].to_pylist()])
+                yield _parse(_frames_at(source, batch[part]))
 
     order = [F.xxhash64(F.lit(seed), "file", "offset"), "file", "offset"]
     return (
@@ -218,6 +215,16 @@ def _parse(frames: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "token_ids": list_array(sequences, np.int32)})
 
 
+def _frames_at(folder: str, places: pa.RecordBatch) -> list[bytes]:
+    """The records at ``places``, in their order. Each file is opened once and read front to back."""
+    wanted = list(zip(*(places[name].to_pylist() for name in ("file", "offset", "length"))))
+    frames = {}
+    for file, its_places in groupby(sorted(wanted), itemgetter(0)):
+        with shards.open_file(folder, f"{file}.records") as data:
+            frames |= {(file, offset): data.read_at(length, offset) for _, offset, length in its_places}
+    return [frames[file, offset] for file, offset, _ in wanted]
+
+
 def _read_index(folder: str, entry: dict) -> np.ndarray:
     with shards.open_file(folder, f"{entry['file']}.index") as index:
         offsets = np.frombuffer(index.read(), "<u8").astype(np.int64)
