@@ -22,17 +22,19 @@ def take_documents(documents: DataFrame, chosen: DataFrame, key: Column | None =
     """One unchanged row of ``documents`` for each row of ``chosen``, which names it by ``key``.
 
     Of rows with the same key, the one whose other columns sort first stands for all. Columns are
-    handled by position, so they may have any names.
+    handled by position, so they may have any names. The texts are shuffled at most once.
     """
     slots = [f"c{position}" for position in range(len(documents.columns))]
-    others = [slot for slot, name in zip(slots, documents.columns) if name != "text"]
-    alike = Window.partitionBy("key").orderBy(F.to_json(F.struct(*others)))
-    return (
-        documents.select("*", document_key() if key is None else key)
-        .toDF(*slots, "key")
-        .withColumn("repeat", F.row_number().over(alike))
-        .where(F.col("repeat") == 1)
-        .join(chosen.select("key"), "key")
-        .select(*slots)
-        .toDF(*documents.columns)
-    )
+    # Keys that differ even in nullability would be cast by the join, and so be shuffled a second time.
+    key = (document_key() if key is None else key).cast(chosen.schema["key"].dataType)
+    rows = documents.select("*", key).toDF(*slots, "key")
+    if _has_repeated_ids(documents):
+        others = [slot for slot, name in zip(slots, documents.columns) if name != "text"]
+        alike = Window.partitionBy("key").orderBy(F.to_json(F.struct(*others)))
+        rows = rows.withColumn("repeat", F.row_number().over(alike)).where(F.col("repeat") == 1)
+    return rows.join(chosen.select("key"), "key").select(*slots).toDF(*documents.columns)
+
+
+def _has_repeated_ids(documents: DataFrame) -> bool:
+    """Asking reads no text, and spares a corpus of unique ids a sort of all its texts."""
+    return not documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
