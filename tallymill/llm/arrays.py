@@ -16,14 +16,14 @@ SLICE_BYTES = 4 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices_by_size(sizes: np.ndarray) -> list[slice]:
-    """Cut rows of the given sizes into runs of about ``SLICE_BYTES``, which bounds working memory."""
-    starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)
+def slices_by_size(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Cut rows of the given sizes into runs of about ``slice_bytes``, which bounds working memory."""
+    starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes)
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)])]
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    return slices_by_size(pc.binary_length(texts).to_numpy())
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    return slices_by_size(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

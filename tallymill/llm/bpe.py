@@ -28,6 +28,9 @@ from tallymill.llm.pieces import PUNCTUATION, PieceEncoder, per_worker
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), start=0x100))
 
+# Encoding needs about twenty times a slice's size while it works on it.
+_SLICE_BYTES = 1 << 20
+
 
 class ByteBpe:
     """Gives the ids and texts that the ``tokenizers`` library does without adding special tokens.
@@ -81,8 +84,9 @@ class ByteBpe:
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                for part in slices(texts):
+                for part in slices(texts, _SLICE_BYTES):
                     yield finish(encoder()(texts[part]))
+            pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(encode, ddl)(F.coalesce(text, F.lit("")))
 
