@@ -29,6 +29,8 @@ from tallymill.sources.scratch import Scratch, materialize
 
 # What a node weighs besides its shingles, which limits a block of tiny sets to a few thousand.
 _NODE_WEIGHT = 500
+# A crowded cell compares all its nodes with the smallest one and with so many drawn by lot.
+_DRAWN_HEADS = 3
 
 
 @dataclass(frozen=True)
@@ -107,16 +109,16 @@ class _Search:
         seats = cells.join(crowded, "cell", "left_anti").select(
             F.col("cell").alias("tile"), "node", F.lit(True).alias("probes"), F.lit(True).alias("indexed")
         )
-        crowd = cells.join(crowded, "cell", "left_semi").withColumn("settled", F.lit(False))
+        crowd = cells.join(crowded, "cell", "left_semi").withColumn("chief", F.lit(None).cast("long"))
         if not crowded.isEmpty():
-            crowd = self._save(crowd if every_pair else self._settle(crowd))
+            crowd = self._save(crowd if every_pair else self._settle(crowd.drop("chief")))
             seats = seats.union(self._tiles(crowd))
 
         seats = self._save(tiles.survivors(seats.join(self._nodes.select("node", "size", "point"), "node"), percent))
         seats = seats.join(self._sets_of(seats), ["node", "size"])
         if every_pair:
             return tiles.all_links(seats, percent)
-        return tiles.spanning_links(seats, percent).union(crowd.where("settled").select("node", "cell"))
+        return tiles.spanning_links(seats, percent).union(crowd.select("node", "chief").dropna())
 
     def _cells(self) -> DataFrame:
         """Each ``node`` in each of its cells. Saved sides let Spark split a very common shingle."""
@@ -134,20 +136,42 @@ class _Search:
         return self._save(sets.withColumn("size", F.size("shingles").cast("long")))
 
     def _settle(self, crowd: DataFrame) -> DataFrame:
-        """Mark the nodes that are similar to their cell's own; they need not meet each other.
+        """Give a ``chief`` to the nodes of a cell that are known to be connected; they need not meet.
 
-        This keeps the work linear for a huge group of near copies.
+        The chief is the head with the heaviest following. A head that shares a follower with it brings
+        its own followers along. This keeps the work linear for a huge group of near copies.
+        """
+        following = self._following(crowd)
+        weights = following.groupBy("cell", "head").agg(F.sum("weight").alias("weight"))
+        chiefs = self._save(weights.groupBy("cell").agg(F.max(F.struct("weight", "head"))["head"].alias("head")))
+        core = following.join(chiefs, ["cell", "head"]).select("cell", "node", F.col("head").alias("chief"))
+        allies = self._save(following.join(core, ["cell", "node"]).select("cell", "head", "chief").distinct())
+        settled = following.join(allies, ["cell", "head"]).select("cell", "node", "chief").distinct()
+        return crowd.join(settled, ["cell", "node"], "left")
+
+    def _following(self, crowd: DataFrame) -> DataFrame:
+        """Each ``node`` with every ``head`` of its cell that it is similar to.
+
+        The smallest node is often an original, and drawn ones mostly come from the cell's largest group.
         """
         sets = self._sets_of(crowd)
-        heads = sets.select("node", "shingles", "size").toDF("cell", "head", "head_size")
-        overlap = F.size(F.array_intersect("shingles", "head")).cast("long")
+        drawn = (F.min_by("node", F.xxhash64(F.lit(draw), "node")) for draw in range(_DRAWN_HEADS))
+        heads = (
+            crowd.groupBy("cell")
+            .agg(F.array_distinct(F.array(F.min("node"), *drawn)).alias("nodes"))
+            .select("cell", F.explode("nodes").alias("node"))
+            .join(sets, "node")
+            .select("cell", "node", "shingles", "size")
+            .toDF("cell", "head", "head_shingles", "head_size")
+        )
+        overlap = F.size(F.array_intersect("shingles", "head_shingles")).cast("long")
         similar = similar_enough(overlap, F.col("size"), F.col("head_size"), self._join.percent)
-        compared = crowd.join(sets, "node").join(heads, "cell")
-        return compared.select("cell", "node", "weight", similar.alias("settled"))
+        compared = crowd.join(sets, "node").join(self._save(heads), "cell")
+        return self._save(compared.where(similar).select("cell", "head", "node", "weight"))
 
     def _tiles(self, crowd: DataFrame) -> DataFrame:
         """Seat each node of a crowded cell in the tiles of its block. Open blocks come first."""
-        settled, open_blocks, settled_blocks = F.col("settled"), F.col("open"), F.col("closed")
+        settled, open_blocks, settled_blocks = F.col("chief").isNotNull(), F.col("open"), F.col("closed")
         counts = crowd.groupBy("cell").agg(
             *(
                 F.ceil(F.sum(F.col("weight") * kind.cast("int")) / self._join.block_weight).alias(name)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import queries, tiles
 from tallymill.llm.jaccard import JaccardJoin
 from tallymill.llm.rtree import CountTree, Points, similar_enough
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
@@ -69,6 +69,22 @@ def test_classes_when_cells_are_cut_into_blocks(spark, families):
     assert bag(found.drop("key")) == bag(expected) and 10 < len({row[2] for row in expected}) < 100
 
 
+def test_a_huge_group_costs_linear_work_even_if_outsiders_have_the_smallest_ids(spark, monkeypatch):
+    words = [f"w{number}" for number in range(60)]
+    rows = [(0, " ".join(words[:40])), (1, " ".join(words[20:]))]
+    rows += [(doc_id, " ".join([*words, f"end{doc_id}"])) for doc_id in range(2, 300)]
+    seated, survivors = [], tiles.survivors
+
+    def counting(seats, percent):
+        seated.append(seats.count())
+        return survivors(seats, percent)
+
+    monkeypatch.setattr(tiles, "survivors", counting)
+    found = JaccardJoin(2, 80, block_weight=6_000).classes(documents(spark, rows))
+    assert bag(found.drop("key")) == bag(classes(rows, 2, 80))
+    assert sum(seated) < 4 * len(rows)
+
+
 def test_pairs_and_membership_hold_every_link(spark, families):
     links, members = JaccardJoin(2, 80, block_weight=6_000).pairs(documents(spark, families))
     expected = list(every_link(families, 2, 80))
