@@ -7,12 +7,17 @@ empty one, texts of any length are taken whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries
 from tallymill.llm.exact_dedup import drop_exact_duplicates
 from tallymill.llm.jaccard import JaccardJoin
+from tallymill.llm.stages import run_stages
+from tallymill.session import build_session
 from tallymill.sources.scratch import Scratch, materialize
 
 
@@ -67,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that an output folder still lacks, and print how many rows each one left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
+    parser.add_argument("--dataset", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder that keeps each stage's result")
+    args = parser.parse_args(argv)
+    for name, rows in run_stages(build_session(args.master), STAGES, args.dataset, args.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
