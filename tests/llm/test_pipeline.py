@@ -60,3 +60,11 @@ def test_every_stage_takes_odd_rows(spark, folder):
 
 def test_every_stage_takes_an_empty_table(spark, folder):
     assert [len(rows) for rows in each_stage(spark, documents(spark, []), folder)] == [0] * 5
+
+
+def test_the_command_keeps_and_counts_every_stage(spark, folder, tmp_path, capsys):
+    corpus_pipeline.main(["--dataset", folder, "--output", str(tmp_path)])
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[:3] == ["quality_classifier: 62 rows", "exact_dedup: 61 rows", "jaccard_join: 60 rows"]
+    mixed, encoded = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("4_source_mixing", "5_bpe_encoding"))
+    assert bag(encoded.select("doc_id")) == bag(mixed.select("doc_id")) and not encoded.isEmpty()
