@@ -16,10 +16,11 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import tally, text_slices
+from tallymill.session import local_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -40,6 +41,18 @@ class LanguageProfiles:
         for ranks, language in zip(self._ranks, self.languages):
             ranks[np.searchsorted(self._grams, profiles[language])] = np.arange(len(profiles[language]))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles to a new folder, as one Parquet row."""
+        profiles = [self._grams[ranks >= 0][np.argsort(ranks[ranks >= 0])] for ranks in self._ranks]
+        ddl = "size int, languages array<string>, profiles array<array<bigint>>"
+        local_frame(spark, [(self.size, self.languages, profiles)], ddl).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        """The profiles that ``save`` wrote."""
+        saved = spark.read.parquet(path).first()
+        return cls(dict(zip(saved.languages, saved.profiles)), saved.size)
+
     def identify(self, text: Column, top: int = 300) -> Column:
         """A struct of the nearest ``lang`` and a ``score``: 1 less the share of the greatest distance.
 

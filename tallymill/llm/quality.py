@@ -16,12 +16,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import from_utf8_bytes, ngram_hashes, slices, tally, text_slices, utf8_bytes, word_hashes
 from tallymill.llm.documents import whole_text
 from tallymill.operators.skew import broadcast_if_small
+from tallymill.session import local_frame
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -88,6 +89,22 @@ class QualityModel:
     features: HashedNgrams
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one Parquet row with the weights that aren't zero."""
+        learned = np.flatnonzero(self.weights)
+        row = self.features.bits, self.features.longest, learned, self.weights[learned]
+        ddl = "bits int, longest int, learned array<bigint>, weights array<double>"
+        local_frame(spark, [row], ddl).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that ``save`` wrote."""
+        saved = spark.read.parquet(path).first()
+        features = HashedNgrams(saved.bits, saved.longest)
+        weights = np.zeros(features.size)
+        weights[saved.learned] = saved.weights
+        return cls(features, weights)
+
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the whole text alone.
 

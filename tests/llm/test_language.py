@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.__main__ import main
-from tallymill.llm.language import learn_profiles
+from tallymill.llm.language import LanguageProfiles, learn_profiles
 from tests.llm.corpus import ODD_ROWS, documents
 
 
@@ -45,6 +45,15 @@ def test_ties_go_to_the_first_name_and_nothing_is_learned_from_nothing(spark):
     assert nothing.select(tied).collect() == []
 
 
+@pytest.mark.parametrize("examples", [ODD_ROWS, []], ids=["taught", "untaught"])
+def test_saved_profiles_give_the_same_verdicts(spark, tmp_path, examples):
+    learned = learn_profiles(documents(spark, examples), size=40)
+    learned.save(spark, f"{tmp_path}/profiles")
+    loaded = LanguageProfiles.load(spark, f"{tmp_path}/profiles")
+    verdicts = documents(spark, ODD_ROWS).select(learned.identify(F.col("text")), loaded.identify(F.col("text")))
+    assert loaded.languages == learned.languages and all(one == other for one, other in verdicts.collect())
+
+
 def test_held_out_documents(spark, corpus_dir, corpus_rows, tmp_path):
     truth = {doc_id: lang for doc_id, _, lang, _ in corpus_rows}
     main(["languages", "--dataset", corpus_dir, "--output", f"{tmp_path}/out"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries
-from tallymill.llm.quality import Ftrl, HashedNgrams, train_quality_model
+from tallymill.llm.quality import Ftrl, HashedNgrams, QualityModel, train_quality_model
 from tallymill.session import local_frame
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -49,6 +49,15 @@ def test_without_examples_everything_scores_a_half(spark):
     assert set(documents(spark, ODD_ROWS).select(model.score(F.col("text"))).collect()) == {(0.5,)}
 
 
+@pytest.mark.parametrize("marks", [[(1, 1), (5, 0), (6, 1)], []], ids=["taught", "untaught"])
+def test_a_saved_model_is_loaded_unchanged(spark, tmp_path, marks):
+    model = train_quality_model(documents(spark, ODD_ROWS), labels(spark, marks), HashedNgrams(bits=12, longest=3))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert loaded.features == model.features and np.array_equal(loaded.weights, model.weights)
+    assert loaded.weights.any() == bool(marks)
+
+
 def test_held_out_labels(spark, data_dir):
     truth = {row["doc_id"]: row["quality"] for row in pq.read_table(data_dir / "sf0.1/labels.parquet").to_pylist()}
     found = queries.quality_scores(spark, str(data_dir / "sf0.1")).where("held_out").collect()
