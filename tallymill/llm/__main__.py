@@ -14,6 +14,7 @@ COMMANDS = (
     queries.personal_data,
     queries.exact_duplicates,
     queries.similar_documents,
+    queries.fingerprints,
     queries.source_mix,
     queries.bpe_round_trip,
     queries.token_record_round_trip,

@@ -22,6 +22,7 @@ from tallymill.llm.pii_rules import BASE_KINDS
 from tallymill.llm.quality import QualityModel, train_quality_model
 from tallymill.llm.token_records import LibraryTokenizer, read_token_records, write_token_records
 from tallymill.llm.warc import read_warc, write_warc
+from tallymill.llm.winnowing import Winnowing, digest
 from tallymill.sources.scratch import Scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -91,6 +92,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, sf_dir)).taken()
 
 
+def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's winnowed hashes, their positions in the text, and a digest of them."""
+    marked = read_table(spark, sf_dir).select("doc_id", Winnowing().fingerprint(F.col("text")).alias("marks"))
+    return marked.select("doc_id", digest(F.col("marks")).alias("fingerprint"), "marks.*")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts of the base kinds, a digest of their spans, and all its spans."""
 

@@ -1,11 +1,13 @@
 """Winnowing against a window-by-window search, and its guarantees."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.llm.__main__ import main
 from tallymill.llm.winnowing import Winnowing, digest, likeness, rolling_hashes, shared_positions
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -45,3 +47,11 @@ def test_odd_rows(spark):
     assert len({row[1] for row in found}) == len({(row[1] or "").strip() for row in ODD_ROWS})
     assert all(same == 1 and to_blank == (not (text or "").strip()) for text, _, same, to_blank in found)
     assert documents(spark, []).select(*described).collect() == []
+
+
+def test_the_command_writes_the_marks_of_every_document(spark, tmp_path):
+    documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["fingerprints", "--dataset", str(tmp_path), "--output", f"{tmp_path}/out"])
+    found = spark.read.parquet(f"{tmp_path}/out").collect()
+    expected = [(doc_id, tuple(by_hand(text or "", 25, 26))) for doc_id, text, *_ in ODD_ROWS]
+    assert Counter((row.doc_id, tuple(zip(row.hashes, row.positions))) for row in found) == Counter(expected)
