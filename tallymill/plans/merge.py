@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import union_all
 from tallymill.operators.layout import balanced, on_days, rows_per_day
 from tallymill.operators.skew import broadcast_if_small, possible_matches
 from tallymill.operators.upsert import (
@@ -100,14 +101,6 @@ class Merge:
         if strict and surplus:
             raise RepeatedKeyError(f"{self._spec.name}: {surplus} increment rows repeat a key")
 
-    def labelled(self, history: DataFrame) -> DataFrame:
-        """The rows that the merge makes of ``history``, the table's rows before it, with their action."""
-        touched = on_days(self._spec, self.summary.days())
-        matches = self._with_action(UPDATE, UNCHANGED)
-        matches = broadcast_if_small(matches, self.summary.key_count(UPDATE, UNCHANGED))
-        merged = overlay(history.where(touched), matches, self._with_action(INSERT), self._spec)
-        return merged.unionByName(history.where(~touched).withColumn("action", F.lit(RETAINED)))
-
     def write(self, reloaded_days: Sequence[date] | None = None) -> None:
         """Rewrite the days with an update, add inserts to the others, and store the rows of withheld keys.
 
@@ -117,6 +110,26 @@ class Merge:
         steps = [self._write_changes, partial(self._write_withheld, reloaded_days)]
         run_together(self._store.spark, steps)
 
+    def labelled(self, before: DataFrame) -> DataFrame:
+        """The rows that the table holds after ``write``, each with its action.
+
+        ``before`` is a copy of the table's earlier rows. It tells which rows of an updated key had the
+        new values already, and so are unchanged.
+        """
+        key, columns, days = list(self._spec.key), self._spec.columns, self.summary.days()
+        actions = self._joinable(INSERT, UPDATE, UNCHANGED).select(*key, "action")
+        touched = self._table.read(days).join(actions, key, "left")
+        is_update = F.col("action").eqNullSafe(UPDATE)
+        before = before.where(on_days(self._spec, self.summary.days(UPDATE)))
+        up_to_date = before.join(self._joinable(UPDATE), columns, "left_semi").select(columns)
+        parts = [
+            self._table.read(set(self._table.days()).difference(days)),
+            touched.where(~is_update),
+            touched.where(is_update).select(columns).exceptAll(up_to_date).withColumn("action", F.lit(UPDATE)),
+            up_to_date.withColumn("action", F.lit(UNCHANGED)),
+        ]
+        return union_all(parts).fillna(RETAINED, "action")
+
     def _compare(self, extent: Extent) -> DataFrame:
         history = self._table.read_for_update(extent.days)
         if not self._spec.small_days:
@@ -126,12 +139,14 @@ class Merge:
     def _with_action(self, *actions: str) -> DataFrame:
         return self.keys.where(F.col("action").isin(*actions))
 
+    def _joinable(self, *actions: str) -> DataFrame:
+        return broadcast_if_small(self._with_action(*actions), self.summary.key_count(*actions))
+
     def _write_changes(self) -> None:
         changed_days, updated_days = self.summary.days(INSERT, UPDATE), self.summary.days(UPDATE)
         if not changed_days:
             return
-        updates = broadcast_if_small(self._with_action(UPDATE), self.summary.key_count(UPDATE))
-        rows = overlay(self._table.read(updated_days), updates, self._with_action(INSERT), self._spec)
+        rows = overlay(self._table.read(updated_days), self._joinable(UPDATE), self._with_action(INSERT), self._spec)
         layout = partial(balanced, by_hour=len(changed_days) <= _FEW_DAYS)
         self._table.replace_days(rows, updated_days, layout, add_to=self.summary.days(INSERT))
 
@@ -142,8 +157,7 @@ class Merge:
         days = earlier.union(self.summary.days(WITHHELD))
         if not days:
             return
-        conflicts = broadcast_if_small(self._with_action(WITHHELD), self.summary.key_count(WITHHELD))
-        rows = self._increment.join(conflicts, key, "left_semi")
+        rows = self._increment.join(self._joinable(WITHHELD), key, "left_semi")
         if reloaded_days is None:
             rows = rows.unionByName(table.read(earlier).join(self.keys, key, "left_anti"))
         table.replace_days(rows, days)

@@ -33,7 +33,7 @@ _MERGED_RATES = merged("currencies", "rate_history", "rate_increment", RATES)
 
 
 def _merge_and_label(history: DataFrame, increment: DataFrame, spec: TableSpec) -> DataFrame:
-    """Merge into a new store that holds ``history``, and return the merged rows with their action."""
+    """Merge into a new store that holds ``history``, and return the stored rows with their action."""
     spark = history.sparkSession
     merge = Merge(bulk_load(new_store(spark), {spec: history}), spec, increment, Scratch(spark))
     merge.write()

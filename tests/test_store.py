@@ -87,8 +87,9 @@ def test_a_mistyped_year_is_a_day_like_any_other(spark, store, history):
     ancient = tx(7, at(1).replace(year=202))
     with Scratch(spark) as scratch:
         planned = Merge(store, TRANSACTIONS, transactions(spark, [ancient]), scratch)
-        assert bag(planned.labelled(history.read()).select("action")) == {("retained",): 5, ("insert",): 1}
         planned.write()
+        actions = planned.labelled(transactions(spark, STORED)).select("action")
+        assert bag(actions) == {("retained",): 5, ("insert",): 1}
     assert bag(history.read([ancient.transaction_dt.date()])) == bag([ancient])
 
 
@@ -208,6 +209,11 @@ def test_the_labelled_rows_of_a_merge_are_those_that_it_stores(spark, store, his
     with Scratch(spark) as scratch:
         planned = Merge(store, TRANSACTIONS, increment, scratch)
         planned.write()
+        labelled = planned.labelled(transactions(spark, STORED))
+        assert bag(labelled.drop("action")) == bag(history.read())
+        assert bag(labelled.select("action")) == {("retained",): 2, ("update",): 2, ("unchanged",): 1, ("insert",): 1}
+
+        history.clear([october(1), october(3)])
         assert bag(planned.labelled(transactions(spark, STORED)).drop("action")) == bag(history.read())
 
 
