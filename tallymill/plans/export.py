@@ -17,8 +17,9 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import unshuffled
 from tallymill.schemas import MEASURES, RATES, TRANSACTIONS, Field, TableSpec
-from tallymill.session import run_together
+from tallymill.session import run_together, session_like
 from tallymill.sources.files import Location
 from tallymill.sources.store import Store, Table
 
@@ -45,6 +46,10 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
 }
 
+# Stored files are already divided by day, so each task writes the rows that it reads. It orders them in
+# memory, where they take about eight times their size in Parquet.
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class _CsvDays(Table):
     """A table whose days are CSV files that hold every column, the day included."""
@@ -59,7 +64,8 @@ class _CsvDays(Table):
 
 def export_histories(store: Store, destination: str, first: date = date.min, last: date = date.max) -> None:
     """Export both histories' days from ``first`` through ``last``, replacing an earlier export of them."""
-    steps = [partial(_export, store.table(spec), destination, first, last) for spec in (TRANSACTIONS, RATES)]
+    source = Store(session_like(store.spark, _SCAN_SETTINGS), store.root)
+    steps = [partial(_export, source.table(spec), destination, first, last) for spec in (TRANSACTIONS, RATES)]
     run_together(store.spark, steps)
 
 
@@ -76,7 +82,7 @@ def _export(history: Table, destination: str, first: date, last: date) -> None:
     def write_files() -> list[date]:
         days = [day for day in {*history.days(), *files.days()} if first <= day <= last]
         totals.clear(days)
-        files.replace_days(history.read(days), days)
+        files.replace_days(history.read(days), days, unshuffled)
         return days
 
     written = sorted(set(history.consistently(write_files)) & set(files.days()))

@@ -67,7 +67,8 @@ class CsvFiles:
 
         ``column_names`` are the header names that stand for the table's columns, in table order; by
         default they are those of the lowest-numbered file. With ``multiline``, a line break inside
-        quotes is text, at the price of shuffling the lines. The files are readable as long as ``scratch`` is.
+        quotes is text, at the price of further scans and of shuffling the records that hold one. The
+        files are readable as long as ``scratch`` is.
         """
         paths = [locations] if isinstance(locations, str) else list(locations)
         seen = Observation()

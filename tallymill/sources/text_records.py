@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.session import session_like
@@ -17,11 +17,8 @@ def read_records(spark: SparkSession, paths: list[str], multiline: bool = False)
     A record ends at a line feed, and one carriage return before that is dropped; any other is text.
     With ``multiline``, so is a line feed after an odd number of the record's quotes.
     """
-    lines = _numbered_lines(spark, paths)
-    if multiline:
-        records = _join_quoted_lines(lines)
-    else:
-        records = lines.withColumn("opens_file", (F.col("split") == 0) & (F.col("number") == 0))
+    lines = _numbered_lines(spark, paths).withColumn("opens_file", (F.col("split") == 0) & (F.col("number") == 0))
+    records = _join_quoted_lines(lines) if multiline else lines
     text = F.col("text")
     content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select("uri", content.alias("raw_record"), "opens_file")
@@ -41,41 +38,42 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("number"),
+        _row_in_task().alias("number"),
         F.col("value").alias("text"),
     )
     # A union belongs to the session of its first part, which hands the lines back to the caller's.
     return spark.sql("SELECT '' AS uri, 0L AS split, 0L AS number, '' AS text WHERE false").union(lines)
 
 
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+
+
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Number the records of each file, and join the lines of each.
+    """Join the lines of each record that has several. No other line is shuffled.
 
-    Whether a line begins inside quotes depends on all lines before it. Each split works that out as if
-    it began outside, and a table with a row per split then tells which splits have it the wrong way round.
+    The lines of a file that hold an odd number of quotes open and close such records in turn. So the
+    count of odd lines before a line tells whether it belongs to one, and to which. Each task counts
+    them in its own split, and a table with at most a row per split adds those of ``earlier`` splits.
     """
-    in_split = Window.partitionBy("uri", "split").orderBy("number")
-    in_file = Window.partitionBy("uri").orderBy("split")
-
-    def before(column: str, window: WindowSpec) -> Column:
-        return F.sum(column).over(window) - F.col(column)
-
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    local = lines.withColumn("quotes", quotes).withColumn("inside", before("quotes", in_split) % 2)
-    starts = F.when(F.col("reversed") == 1, F.col("inside")).otherwise(F.col("lines") - F.col("inside"))
-    splits = (
-        local.groupBy("uri", "split")
-        .agg(F.sum("quotes").alias("quotes"), F.sum("inside").alias("inside"), F.count("*").alias("lines"))
-        .withColumn("reversed", before("quotes", in_file) % 2)
-        .withColumn("starts", starts)
-        .select("uri", "split", "reversed", before("starts", in_file).alias("earlier"))
+    place = ["uri", "split"]
+    is_odd = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2 == 1
+    odd = lines.where(is_odd).withColumn("odd_in_split", _row_in_task())
+    even = lines.where(~is_odd).withColumn("odd_in_split", F.col("number") - _row_in_task())
+    splits = F.broadcast(
+        lines.groupBy(place)
+        .agg(F.count_if(is_odd).alias("odd"))
+        .withColumn("earlier", F.sum("odd").over(Window.partitionBy("uri").orderBy("split")) - F.col("odd"))
+        .where(F.col("earlier") + F.col("odd") > 0)
+        .drop("odd")
     )
-    record = F.col("earlier") + F.count_if(F.col("inside") == F.col("reversed")).over(in_split)
+    odd_before = F.zeroifnull("earlier") + F.col("odd_in_split")
+    inside = odd_before % 2 == 1
+
+    whole = even.join(splits, place, "left").where(~inside).select("uri", "text", "opens_file")
+    parts = odd.join(splits, place).union(even.join(splits, place).where(inside))
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))
-    return (
-        local.join(splits, ["uri", "split"])
-        .withColumn("record", record)
-        .groupBy("uri", "record")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .withColumn("opens_file", F.col("record") == 1)
+    joined = parts.groupBy("uri", F.shiftright(odd_before, 1).alias("record")).agg(
+        F.array_join(in_order["text"], "\n").alias("text"), F.bool_or("opens_file").alias("opens_file")
     )
+    return whole.union(joined.drop("record"))

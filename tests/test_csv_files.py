@@ -12,6 +12,7 @@ from tallymill.schemas import RATES
 from tallymill.session import local_frame
 from tallymill.sources.csv_files import CsvFiles
 from tallymill.sources.line_archive import restore_files
+from tallymill.sources.text_records import read_records
 from tests.support import bag, write_lines
 
 
@@ -106,3 +107,27 @@ def test_quoted_line_breaks_are_kept_on_request_even_across_splits(spark, tmp_pa
         csv.writer(file).writerows([["a", "b\nb", "c", "d"], *rows])
     assert read(spark, tmp_path, multiline=True) == bag(rows)
     assert read(spark, tmp_path, "ragged")[(True,)] > 400
+
+
+def test_records_of_one_line_stay_in_the_task_that_read_them(spark, tmp_path, small_splits):
+    records = [f'{n},"broken\nin\nthree",x,y' if n % 50 == 0 else f'{n},"whole, ""quoted""",x,y' for n in range(600)]
+    path = write_lines(tmp_path / "rates.csv", *records)
+
+    def by_task(multiline):
+        found = read_records(spark, [path], multiline).withColumn("task", F.spark_partition_id())
+        tasks = found.where(F.col("raw_record").contains("whole")).groupBy("task").agg(F.collect_list("raw_record"))
+        return sorted(sorted(texts) for _, texts in tasks.collect())
+
+    expected = by_task(multiline=False)
+    assert len(expected) > 5 and by_task(multiline=True) == expected
+
+
+def test_quotes_are_paired_within_each_file_and_an_open_one_runs_to_its_end(spark, tmp_path, small_splits):
+    files = {
+        "a.csv": ['"h\nh",i', '"1\n","2\n""\n"', '"1\n","2\n""\n"', "", "plain", '"open' + "\nrest" * 1_000],
+        "b.csv": ["h,i", '"x\ny"', *["plain"] * 1_000, '"x\ny"'],
+    }
+    for name, records in files.items():
+        write_lines(tmp_path / name, *records)
+    found = read_records(spark, [str(tmp_path)], multiline=True).withColumn("uri", F.substring_index("uri", "/", -1))
+    assert bag(found) == bag((name, text, n == 0) for name, texts in files.items() for n, text in enumerate(texts))

@@ -4,6 +4,8 @@ import csv
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
+
 from tallymill.plans.export import control_totals, export_histories
 from tallymill.plans.merge import merge_into
 from tallymill.plans.tables import bulk_load
@@ -49,6 +51,27 @@ def test_an_export_quotes_exactly_and_a_rerun_replaces_only_its_days(spark, stor
     ]
 
 
+def test_an_export_writes_a_day_of_many_files_without_a_shuffle(spark, store, tmp_path, monkeypatch, capsys):
+    write_csv = DataFrameWriter.csv
+
+    def explained(writer, folder):
+        writer._df.explain()
+        write_csv(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", explained)
+    rows = [tx(n, at(1, ms=n)) for n in range(80)]
+    store.table(TRANSACTIONS).replace_all(transactions(spark, rows), lambda day, _: day.repartition(8))
+    export_histories(store, str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Exchange" not in plan
+
+    files = {path.name: list(csv.reader(path.read_text().splitlines())) for path in (tmp_path / "out").rglob("*.csv")}
+    assert len(files) > 1 and all(records == sorted(records, key=lambda r: r[-1]) for records in files.values())
+    assert sorted(record[0] for records in files.values() for record in records) == [row.operation_id for row in rows]
+    totals = control_totals(Store(spark, tmp_path / "out"), TRANSACTIONS).read().collect()
+    assert list(map(tuple, totals)) == [(october(1), sorted(files), 80, Decimal(8000))]
+
+
 def test_a_reader_sees_history_wholly_before_or_after_a_load(spark, awkward_dataset):
     found = serving.read_during_load(spark, awkward_dataset)
     expected = f"""
