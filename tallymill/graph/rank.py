@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import union_all
@@ -19,6 +19,8 @@ from tallymill.sources.scratch import Scratch
 
 # A sender with more recipients than this has its links dealt to several lanes, and so tasks.
 LINKS_PER_LANE = 100_000
+# So many links take about 100 MB while a task sorts them.
+LINKS_PER_TASK = 2_000_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # All steps are alike, so they need no planning at run time and can share their generated code.
@@ -47,8 +49,7 @@ def account_rank(
         links = loop_scratch.save(_links(transactions, links_per_lane, scratch))
         link_count, most_lanes = links.agg(F.count("*"), F.max("lanes")).first()
         key = ["account"] if most_lanes == 1 else ["account", "lane"]
-        tasks = max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        loop.conf.set(_PARTITIONS, min(tasks, 2 + link_count // LINKS_PER_LANE))
+        loop.conf.set(_PARTITIONS, _tasks_per_step(spark, link_count))
 
         start = links.dropna(subset="lanes").select("account", "lanes", F.lit(1.0).alias("visits"))
         links = links.repartition(*key).sortWithinPartitions(key).persist()
@@ -59,6 +60,17 @@ def account_rank(
         return Scratch(spark).save(scores)
 
 
+def _tasks_per_step(spark: SparkSession, link_count: int) -> int:
+    """At most a task per core until those are full, then more, up to the session's shuffle partitions.
+
+    Each task sends back metrics for all steps before it in its job. Over dozens of steps, many small
+    tasks would send back more than the scores themselves take.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    full_tasks = min(math.ceil(link_count / LINKS_PER_TASK), int(spark.conf.get(_PARTITIONS)))
+    return max(full_tasks, min(cores, 2 + link_count // LINKS_PER_LANE))
+
+
 def _links(transactions: DataFrame, links_per_lane: int, scratch: Scratch) -> DataFrame:
     """Each sender and recipient with the ``share`` of the sender's payments between them.
 
@@ -78,7 +90,8 @@ def _links(transactions: DataFrame, links_per_lane: int, scratch: Scratch) -> Da
         .groupBy("account")
         .agg(F.sum("payments").alias("sent"), lanes.alias("lanes"))
     )
-    outward = pairs.join(accounts, "account").select(
+    # Accounts compress so well that Spark would otherwise collect a million of them for a broadcast.
+    outward = pairs.join(accounts.hint("merge"), "account").select(
         "account",
         "recipient",
         F.pmod(F.xxhash64("recipient"), "lanes").alias("lane"),

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.graph import rank
 from tallymill.graph.components import account_components, components
 from tallymill.graph.rank import account_rank
 from tallymill.graph.trace import funds_trace
 from tallymill.session import session_like
 from tallymill.sources.dataset import Dataset
+from tallymill.sources.scratch import Scratch
 from tests.support import at, bag, october, transactions, tx
 
 
@@ -85,6 +87,38 @@ def test_rank(spark, rows):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("links_per_task", "expected"), [(10_000, 4), (10, 12)])
+def test_rank_takes_more_tasks_than_cores_only_when_they_are_full(spark, monkeypatch, links_per_task, expected):
+    monkeypatch.setattr(rank, "LINKS_PER_LANE", 10)
+    monkeypatch.setattr(rank, "LINKS_PER_TASK", links_per_task, raising=False)
+    iterate, tasks = rank._iterate, []
+
+    def counted(state, links, *others):
+        tasks.append(links.rdd.getNumPartitions())
+        return iterate(state, links, *others)
+
+    monkeypatch.setattr(rank, "_iterate", counted)
+    session = session_like(spark, {"spark.sql.shuffle.partitions": "12"})
+    rows = [row for row in tangle() if row.account_number_from != row.account_number_to]
+    scores = dict(account_rank(transactions(session, rows), links_per_lane=10).collect())
+    assert tasks == [expected]
+    assert scores == pytest.approx(exact_scores(rows), rel=0.01)
+
+
+def test_rank_broadcasts_no_accounts(spark, monkeypatch, capsys):
+    save = Scratch.save
+
+    def explained(scratch, rows):
+        rows.explain()
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", explained)
+    scores = account_rank(transactions(spark, [tx(1, at(1), 1, 2), tx(2, at(1), 2, 1)]))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert bag(scores) == bag([(1, 0.5), (2, 0.5)])
+
+
 def test_trace(spark, rows):
     rows = sorted(rows, key=lambda row: row.transaction_dt)
     reached = {}
