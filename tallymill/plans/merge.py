@@ -26,7 +26,7 @@ from tallymill.operators.upsert import (
 )
 from tallymill.schemas import TableSpec
 from tallymill.session import run_together
-from tallymill.sources.scratch import Scratch
+from tallymill.sources.scratch import Scratch, divisible
 from tallymill.sources.store import Store
 
 _FEW_DAYS = 7
@@ -164,7 +164,7 @@ class Merge:
 
 
 def _save_and_count(keys: DataFrame, spec: TableSpec, scratch: Scratch) -> tuple[DataFrame, MergeSummary]:
-    """Save compared keys, and summarise them in the same pass."""
+    """Save compared keys so that those of one action can be read alone, and summarise them in the same pass."""
     seen, day = Observation(), F.col(spec.time_column).cast("date").cast("string")
 
     def tally(action: str) -> Column:
@@ -172,7 +172,8 @@ def _save_and_count(keys: DataFrame, spec: TableSpec, scratch: Scratch) -> tuple
         figures = F.collect_set(F.when(has_it, day)), F.count_if(has_it), F.sum(F.when(has_it, F.col("copies")))
         return F.struct(*figures).alias(action)
 
-    saved = scratch.save(keys.observe(seen, *map(tally, (INSERT, UPDATE, UNCHANGED, WITHHELD))))
+    counted = divisible(keys).observe(seen, *map(tally, (INSERT, UPDATE, UNCHANGED, WITHHELD)))
+    saved = scratch.save_divided(counted, "action")
     tallies = {
         action: Tally(sorted(map(date.fromisoformat, days)), key_count, row_count)
         for action, (days, key_count, row_count) in seen.get.items()

@@ -12,8 +12,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import session_like
 from tallymill.sources.files import TemporaryFolder
 
+# A task may keep a file open for each of so many folders. Otherwise it sorts its rows by folder first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``."""
@@ -56,6 +60,25 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_divided(self, rows: DataFrame, label: str) -> DataFrame:
+        """``save`` with a folder for each of the few values of the column ``label``, none of them empty text.
+
+        A filter on the label then reads only the rows that it keeps. Make ``rows`` ``divisible`` first.
+        """
+        path = self.new_path()
+        rows.write.partitionBy(label).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def divisible(rows: DataFrame) -> DataFrame:
+    """``rows`` in a second session, which divides them into folders without sorting them.
+
+    Observe them only afterwards: an observation waits for an action of the session that it was made in.
+    """
+    session = session_like(rows.sparkSession, _OPEN_FILES)
+    # A union belongs to the session of its first part.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them for as long as the application runs."""

@@ -14,7 +14,7 @@ from tallymill.plans.merge import merge_into
 from tallymill.reports.feed import ARRIVAL_ORDER, delivery
 from tallymill.schemas import FEED, FEED_ACCEPTED, FEED_QUARANTINE, TRANSACTIONS, TableSpec
 from tallymill.session import run_together
-from tallymill.sources.scratch import Scratch
+from tallymill.sources.scratch import Scratch, divisible
 from tallymill.sources.store import Store
 from tallymill.streaming.memory import earlier_matches
 from tallymill.streaming.runner import LARGE_STATE, BatchStep, Landing, in_generation, start
@@ -42,7 +42,8 @@ def start_history_upsert(store: Store, landing: Landing) -> StreamingQuery:
     name = "history_upsert"
 
     def merge(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        winners, rejected = reject_split(scratch.save(changed.select("last.*")), TRANSACTIONS)
+        records = scratch.save_divided(divisible(changed.select("last.*")), "reason")
+        winners, rejected = reject_split(records, TRANSACTIONS)
         steps = [
             partial(merge_into, store, TRANSACTIONS, winners),
             partial(store.log(rejects_of(name)).append, rejected, batch_id),

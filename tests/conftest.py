@@ -1,7 +1,9 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.session import build_session
 from tallymill.sources.store import Store
@@ -46,6 +48,21 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def folder_filters(monkeypatch) -> dict[str, list[str]]:
+    """By table, the filter with which each scan of its latest write skips folders; empty if it reads them all."""
+    found, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, folder):
+        if table := re.search("/_writes/([^/]+)/", folder):
+            plan = re.sub("#[0-9]+", "", writer._df._jdf.queryExecution().executedPlan().toString())
+            found[table[1]] = sorted(re.findall(r"PartitionFilters: \[(.*?)\]", plan))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Makes Spark split a few rows over many tasks, as it would a large table."""

@@ -16,7 +16,7 @@ from tallymill.reports.increments import repeated_keys
 from tallymill.reports.storage import layout_audit, replaced_files
 from tallymill.schemas import LINE_REJECTS, TRANSACTIONS
 from tallymill.session import local_frame
-from tallymill.sources.scratch import Scratch
+from tallymill.sources.scratch import Scratch, divisible
 from tallymill.sources.store import Store, UnfinishedWriteError
 from tests.support import Stop, at, bag, files_of, october, stop_before_move, transactions, tx
 
@@ -83,6 +83,36 @@ def test_inserts_alone_rewrite_nothing(store, history):
     assert before < files_of(history) and bag(history.read()) == bag(STORED + late)
 
 
+def test_each_write_of_a_merge_reads_only_the_keys_of_its_actions(store, history, folder_filters):
+    merge(store, tx(1, at(1)), tx(2, at(2), amount=7), tx(7), tx(8, amount=1), tx(8, amount=2))
+
+    def actions_read(table):
+        filters = " ".join(folder_filters[table])
+        return {action for action in ("insert", "update", "unchanged", "withheld") if action in filters}
+
+    assert actions_read("transactions") == {"insert", "update"}
+    assert actions_read("transactions_withheld") == {"withheld"}
+
+
+def test_a_merge_of_nulls_copies_and_nothing(store, history):
+    no_id, blank = tx(operation_id=None), tx(7, country="", amount=None)
+    emptied = tx(3, at(3), status=None)
+    summary = merge(store, no_id, no_id, blank, blank, emptied)
+    assert (summary.key_count("insert"), summary.key_count("update"), summary.row_count) == (2, 1, 5)
+    assert merge(store).key_count() == 0
+    assert bag(history.read()) == bag([*STORED[:-1], emptied, no_id, blank])
+
+
+@pytest.mark.parametrize("labels", [[], ["a", None, "b", "a", None], [f"label {n}" for n in range(50)]])
+def test_divided_rows_come_back_as_they_were(spark, labels):
+    rows = local_frame(spark, [(label, 1) for label in labels], "label string, number bigint")
+    settings = spark.conf.getAll
+    with Scratch(spark) as scratch:
+        saved = scratch.save_divided(divisible(rows), "label")
+        assert saved.dtypes == rows.dtypes and bag(saved) == bag(rows)
+    assert saved.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_a_mistyped_year_is_a_day_like_any_other(spark, store, history):
     ancient = tx(7, at(1).replace(year=202))
     with Scratch(spark) as scratch:

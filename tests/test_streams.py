@@ -140,6 +140,18 @@ def test_an_upsert_leaves_other_days_untouched(store, tmp_path):
     assert before < files_of(store.table(TRANSACTIONS))
 
 
+def test_an_upsert_stores_rejects_without_reading_the_valid_records(store, tmp_path, folder_filters):
+    inbox = Inbox(store, tmp_path, "stream_upsert_history")
+    # Broken records made up for the test.
+    malformed, blank = record(3, at(5), tx(amount="abc")), (4, at(5), *[None] * len(TRANSACTIONS.columns))
+    valid = [record(1, at(5), tx()), record(1, at(5), tx()), record(2, at(5), tx(amount=7))]
+    assert bag(inbox.run([blank], [], [*valid, malformed, malformed])) == bag([tx(amount=7)])
+    assert bag(store.log(feed.rejects_of("history_upsert")).read()) == bag(
+        [(*malformed, "malformed", "amount"), (*blank, "missing", "operation_id")]
+    )
+    assert folder_filters["history_upsert_rejects"] == ["isnotnull(reason)"]
+
+
 def test_an_operation_is_listed_when_overdue_and_withdrawn_by_a_late_outcome(store, tmp_path):
     inbox = Inbox(store, tmp_path, "stream_stuck_operations")
     assert inbox.run([tx(1, at(1, "10:00:00"), status="queued"), tx(2, at(1, "11:00:00"))]).isEmpty()
