Search only days with line feeds for multi-line records

Symptom: warehouse_export scanned every CSV file twice to read its records back, and four times if any record held a line feed.
Evidence: With 2.5 million history rows, the pass that only counts quotes read 2,516,001 lines (294 MB), took three stages and found nothing to join.
Fix: The export notes, while it writes, the days on which a field holds a line feed, and returns the written days with that mark. Only those days are searched; the others are read once. Control totals still come from the written files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 637 -> 416 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 7.73 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2587 -> 1646 s, shuffle 9.31 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 65.96 -> 47.14 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 538 -> 405 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 7.67 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import unshuffled
@@ -51,6 +52,13 @@ _DIALECT = {
 _SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
+class ExportedDay(NamedTuple):
+    """The ``folder`` of one table's day. Unless it is ``multiline``, each line of its files is a record."""
+
+    folder: str
+    multiline: bool
+
+
 class _CsvDays(Table):
     """A table whose days are CSV files that hold every column, the day included."""
 
@@ -58,36 +66,55 @@ class _CsvDays(Table):
         self.recover()
         Location(self.spark, self.path).make_folder()
 
+    def folder_of(self, day: date) -> str:
+        return f"{self.path}/{self.spec.day_column}={day}"
+
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**_DIALECT).csv(folder)
 
 
-def export_histories(store: Store, destination: str, first: date = date.min, last: date = date.max) -> None:
-    """Export both histories' days from ``first`` through ``last``, replacing an earlier export of them."""
+def export_histories(
+    store: Store, destination: str, first: date = date.min, last: date = date.max
+) -> list[ExportedDay]:
+    """Export both histories' days from ``first`` through ``last``, replacing an earlier export of them.
+
+    Returns the days that were written.
+    """
     source = Store(session_like(store.spark, _SCAN_SETTINGS), store.root)
     steps = [partial(_export, source.table(spec), destination, first, last) for spec in (TRANSACTIONS, RATES)]
-    run_together(store.spark, steps)
+    return [day for days in run_together(store.spark, steps) for day in days]
 
 
 def control_totals(destination: Store, spec: TableSpec) -> Table:
     return destination.table(CONTROL_TOTALS.named(f"{spec.name}_{CONTROL_TOTALS.name}"))
 
 
-def _export(history: Table, destination: str, first: date, last: date) -> None:
+def _export(history: Table, destination: str, first: date, last: date) -> list[ExportedDay]:
     spark, spec = history.spark, history.spec
     layout = TableSpec(spec.name, spec.fields, spec.time_column, "export_date", small_days=spec.small_days)
     files, totals = _CsvDays(Store(spark, destination), layout), control_totals(Store(spark, destination), spec)
     files.create()
 
-    def write_files() -> list[date]:
+    def write_files() -> tuple[list[date], Observation]:
         days = [day for day in {*history.days(), *files.days()} if first <= day <= last]
         totals.clear(days)
-        files.replace_days(history.read(days), days, unshuffled)
-        return days
+        seen = Observation()
+        files.replace_days(history.read(days).observe(seen, _multiline_days(spec).alias("days")), days, unshuffled)
+        return days, seen
+
+    days, seen = history.consistently(write_files)
+    written = sorted(set(days) & set(files.days()))
+    if not written:
+        return []
+    totals.replace_days(_count(files, written, MEASURES[spec.name]), written)
+    multiline = set(seen.get["days"])
+    return [ExportedDay(files.folder_of(day), str(day) in multiline) for day in written]
+
 
-    written = sorted(set(history.consistently(write_files)) & set(files.days()))
-    if written:
-        totals.replace_days(_count(files, written, MEASURES[spec.name]), written)
+def _multiline_days(spec: TableSpec) -> Column:
+    """The days, as text, on which a field holds a line feed. The calendar bounds the result."""
+    texts = F.concat_ws("", *(field.name for field in spec.fields if field.type == "string"))
+    return F.collect_set(F.when(texts.contains("\n"), F.col(spec.time_column).cast("date").cast("string")))
 
 
 def _count(files: _CsvDays, days: list[date], measure: str) -> DataFrame:
@@ -95,7 +122,7 @@ def _count(files: _CsvDays, days: list[date], measure: str) -> DataFrame:
     records = (
         files.spark.read.schema(files.spec.ddl)
         .options(**_DIALECT, basePath=files.path, multiLine="true", mode="FAILFAST")
-        .csv([f"{files.path}/export_date={day}" for day in days])
+        .csv([files.folder_of(day) for day in days])
     )
     return records.groupBy("export_date").agg(
         F.sort_array(F.collect_set("_metadata.file_name")).alias("files"),

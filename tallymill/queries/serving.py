@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import union_all
 from tallymill.operators.layout import unshuffled
 from tallymill.operators.metrics import transaction_day
 from tallymill.plans.export import export_histories
@@ -137,10 +138,13 @@ def compact_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 def warehouse_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export every day of both stored histories, and return each record of the written files."""
     destination = Scratch(spark).new_path()
-    export_histories(store_with(Dataset(spark, sf_dir), TRANSACTIONS, RATES), destination)
-    folders = [f"{destination}/{spec.name}" for spec in (TRANSACTIONS, RATES)]
+    days = export_histories(store_with(Dataset(spark, sf_dir), TRANSACTIONS, RATES), destination)
+    records = union_all(
+        read_records(spark, [day.folder for day in days if day.multiline == multiline], multiline)
+        for multiline in (False, True)
+    )
     place = "/([^/]+)/export_date=([^/]+)/[^/]+$"
-    return read_records(spark, folders, multiline=True).select(
+    return records.select(
         F.regexp_extract("uri", place, 1).alias("table_name"),
         F.regexp_extract("uri", place, 2).cast("date").alias("export_date"),
         F.col("raw_record").alias("csv_record"),

@@ -30,6 +30,9 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     The scan is planned by a session that gives each split a task of its own, so that a task's row
     count is a line number.
     """
+    no_lines = spark.sql("SELECT string(NULL) AS uri, 0L AS split, 0L AS number, string(NULL) AS text WHERE false")
+    if not paths:
+        return no_lines
     one_split_per_task = {
         "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
@@ -42,7 +45,7 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.col("value").alias("text"),
     )
     # A union belongs to the session of its first part, which hands the lines back to the caller's.
-    return spark.sql("SELECT '' AS uri, 0L AS split, 0L AS number, '' AS text WHERE false").union(lines)
+    return no_lines.union(lines)
 
 
 def _row_in_task() -> Column:

@@ -14,7 +14,7 @@ from tallymill.queries.sql_parts import merged
 from tallymill.schemas import MART, TRANSACTIONS
 from tallymill.sources.sql_names import name_tables
 from tallymill.sources.store import Store
-from tests.support import at, bag, october, run_sql, transactions, tx
+from tests.support import at, bag, october, rate, run_sql, transactions, tx, write_dataset
 
 
 def test_sql_names_follow_loads_and_read_only_the_day_asked_for(spark, store):
@@ -72,6 +72,41 @@ def test_an_export_writes_a_day_of_many_files_without_a_shuffle(spark, store, tm
     assert list(map(tuple, totals)) == [(october(1), sorted(files), 80, Decimal(8000))]
 
 
+def test_an_export_tells_which_days_have_records_of_several_lines(spark, store, tmp_path):
+    destination = str(tmp_path / "out")
+    assert export_histories(store, destination) == []
+
+    rows = [tx(1, at(1), country='a\r"b'), tx(2, at(2)), tx(3, at(2), country=None, status="a\nb")]
+    bulk_load(store, {TRANSACTIONS: transactions(spark, rows)})
+    assert export_histories(store, destination) == [
+        (f"{destination}/transactions/export_date=2022-10-01", False),
+        (f"{destination}/transactions/export_date=2022-10-02", True),
+    ]
+
+    store.table(TRANSACTIONS).clear()
+    assert export_histories(store, destination) == []
+
+
+def test_exported_files_without_line_feeds_in_fields_are_read_back_in_one_scan(spark, tmp_path, capsys):
+    dataset = write_dataset(tmp_path, transaction_history=[tx(country='a,"b')], rate_history=[rate(430, 1, "0.500")])
+    records = serving.warehouse_export(spark, dataset)
+    records.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+    assert bag(records) == bag(run_sql(dataset, serving.WAREHOUSE_EXPORT_SQL))
+
+
+def test_nulls_copies_and_line_breaks_are_read_back_from_an_export(spark, tmp_path):
+    plain = {None: "", "": "", '"': '""""', "a\r": '"a\r"'}
+    broken = plain | {"\n": '"\n"', 'a"\r\nb': '"a""\r\nb"'}
+    days = {at(1): plain, at(2): broken, at(3).replace(year=202): broken}
+    cases = [(time, text, field) for time, fields in days.items() for text, field in fields.items()] * 2
+    rows = [tx(time=time, operation_id=None, country=text, amount=None) for time, text, _ in cases]
+    assert bag(serving.warehouse_export(spark, write_dataset(tmp_path, transaction_history=rows))) == bag(
+        ("transactions", time.date(), f",1,9,420,{field},done,payout,,{time}.000") for time, _, field in cases
+    )
+
+
 def test_a_reader_sees_history_wholly_before_or_after_a_load(spark, awkward_dataset):
     found = serving.read_during_load(spark, awkward_dataset)
     expected = f"""
