@@ -19,7 +19,7 @@ from tallymill.reports.deliveries import fatal_faults
 from tallymill.schemas import MISSING_MARKERS, RATES, TRANSACTIONS, TableSpec
 from tallymill.session import run_together
 from tallymill.sources.csv_files import CsvFiles, Locations
-from tallymill.sources.scratch import Scratch, materialize
+from tallymill.sources.scratch import Scratch, divisible, materialize
 from tallymill.sources.store import Store
 
 
@@ -143,9 +143,10 @@ def _sift(
 
     Of another day's record only the time is read, and only a reject keeps its text. The counts are
     taken in the stage that writes, where Spark counts each record once even if tasks are retried.
+    Valid records and rejects are saved apart, so a step that needs only one kind reads no other.
     """
     read, loaded = Observation(), Observation()
-    records = files.records().observe(read, F.count("*").alias("records"))
+    records = divisible(files.records()).observe(read, F.count("*").alias("records"))
     records = compute_once(records, {"load_date": F.coalesce(record_day(files.spec), F.lit(undated_day))})
     checked = check_records(records.where(F.col("load_date").isin(list(map(str, days)))), files.spec).observe(
         loaded,
@@ -154,6 +155,6 @@ def _sift(
         F.collect_set(F.when(is_valid(), F.col("load_date").cast("string"))).alias("valid_days"),
     )
     text = F.when(~is_valid(), F.col("raw_record"))
-    saved = scratch.save(checked.where(wanted).withColumn("raw_record", text).drop("raw"))
+    saved = scratch.save_divided(checked.where(wanted).withColumn("raw_record", text).drop("raw"), "reason")
     seen = read.get | loaded.get
     return saved, seen | {"valid_days": list(map(date.fromisoformat, seen["valid_days"]))}

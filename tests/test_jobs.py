@@ -71,6 +71,26 @@ def test_an_import_accounts_for_every_record(spark, store, tmp_path):
     )
 
 
+def test_an_import_reads_valid_records_and_rejects_apart(spark, store, tmp_path, folder_filters):
+    import_source(store, deliver(spark, tmp_path).transactions, [october(1), october(2)])
+    assert folder_filters["transactions_rej"] == ["isnotnull(reason)"]
+    assert folder_filters["transactions_inc"] == ["isnull(reason)"]
+
+
+def test_an_import_of_only_rejects_keeps_every_reason_and_copy(spark, store, tmp_path):
+    faults = [
+        ("a,b", "ragged", None),
+        (",,,,,,,,", "missing", "operation_id"),
+        (line(tx(status="x" * 16)), "oversize", "status"),
+        (line(UNDATED), "malformed", "transaction_dt"),
+    ] * 2
+    files = deliver(spark, tmp_path, ["", *(text for text, *_ in faults)]).transactions
+    assert import_source(store, files, [october(1)]) == ImportReport("transactions", 8, 0, 0, 8, 0, 0, 0, 0)
+    expected = [("transactions_batch_1.csv", *fault, october(1)) for fault in faults]
+    assert bag(store.rejects(TRANSACTIONS).read()) == bag(expected)
+    assert store.table(TRANSACTIONS).days() == store.increment(TRANSACTIONS).days() == []
+
+
 def test_a_rerun_with_mended_files_clears_that_day_alone(spark, store, tmp_path):
     import_source(store, deliver(spark, tmp_path).transactions, [october(1), october(2)])
     import_source(store, deliver(spark, tmp_path / "mended", GOOD).transactions, [october(2)])
