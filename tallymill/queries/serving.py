Cut table and day from an export's paths without a regex

Symptom: Returning the records was the costliest stage of warehouse_export, although it only reads lines and writes them.
Evidence: With 2.5 million history rows, that stage took 14 of 34 CPU seconds. It ran an unanchored regular expression over the whole file path twice per record.
Fix: Take the last two folder names with substring_index, which works back from the end of the path.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 637 -> 416 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 7.73 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2587 -> 1646 s, shuffle 9.31 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 65.96 -> 47.14 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 538 -> 405 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 7.67 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -143,10 +143,11 @@ def warehouse_export(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_records(spark, [day.folder for day in days if day.multiline == multiline], multiline)
         for multiline in (False, True)
     )
-    place = "/([^/]+)/export_date=([^/]+)/[^/]+$"
+    # A path ends in <table>/export_date=<day>/<file>.
+    folders = F.substring_index(F.substring_index("uri", "/", -3), "/", 2)
     return records.select(
-        F.regexp_extract("uri", place, 1).alias("table_name"),
-        F.regexp_extract("uri", place, 2).cast("date").alias("export_date"),
+        F.substring_index(folders, "/", 1).alias("table_name"),
+        F.substring_index(folders, "=", -1).cast("date").alias("export_date"),
         F.col("raw_record").alias("csv_record"),
     )
 

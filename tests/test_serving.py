@@ -12,6 +12,7 @@ from tallymill.plans.tables import bulk_load
 from tallymill.queries import serving
 from tallymill.queries.sql_parts import merged
 from tallymill.schemas import MART, TRANSACTIONS
+from tallymill.sources import scratch
 from tallymill.sources.sql_names import name_tables
 from tallymill.sources.store import Store
 from tests.support import at, bag, october, rate, run_sql, transactions, tx, write_dataset
@@ -107,6 +108,15 @@ def test_nulls_copies_and_line_breaks_are_read_back_from_an_export(spark, tmp_pa
     )
 
 
+def test_table_and_day_are_cut_from_the_end_of_a_path_without_a_pattern(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(scratch, "_folder_for_local_mode", lambda: f"{tmp_path}/other/export_date=1999-01-01")
+    dataset = write_dataset(tmp_path, transaction_history=[tx()], rate_history=[rate(430, 2, "0.500")])
+    places = serving.warehouse_export(spark, dataset).drop("csv_record")
+    places.explain()
+    assert "regexp" not in capsys.readouterr().out
+    assert bag(places) == bag([("transactions", october(1)), ("currencies", october(2))])
+
+
 def test_a_reader_sees_history_wholly_before_or_after_a_load(spark, awkward_dataset):
     found = serving.read_during_load(spark, awkward_dataset)
     expected = f"""
