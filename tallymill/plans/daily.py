@@ -56,7 +56,7 @@ def load_status(store: Store, first: date, last: date) -> DataFrame:
         [
             local_frame(store.spark, [(day,) for day in days], "load_date date"),
             store.table(FINISHED_DAYS).read(days),
-            dated(store.table(TRANSACTIONS), transaction_rows=one),
+            store.table(TRANSACTIONS).row_counts(days).toDF("load_date", "transaction_rows"),
             dated(store.table(RATES), rate_rows=one),
             dated(store.table(MART), mart_rows=one, mart_transactions=F.col("cnt_transactions")),
             dated(store.rejects(TRANSACTIONS), reject_rows=one),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.layout import balanced, with_day
 from tallymill.schemas import LINE_REJECTS, TableSpec
-from tallymill.session import arrow_schema, local_frame
+from tallymill.session import arrow_schema, local_frame, session_like
 from tallymill.sources.files import Location, OwnFolder, Size
 
 Layout = Callable[[DataFrame, TableSpec], DataFrame]
@@ -45,6 +45,9 @@ _STAMP = "%Y%m%dT%H%M%S%f"
 PATIENCE_SECONDS = 60
 _POLL_SECONDS = 0.05
 
+# Only Spark's newer Parquet reader can answer a count from the footers of files.
+_FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class UnfinishedWriteError(RuntimeError):
     """A table is in the middle of a swap, so reading it could miss rows."""
@@ -240,6 +243,11 @@ class Table(_StagedTable):
     def day_size(self, day: date) -> Size:
         return self._day(self.spec.name, day).size()
 
+    def row_counts(self, days: Iterable[date]) -> DataFrame:
+        """Each of ``days`` that is stored, with the ``count`` of its rows. Only file footers are read."""
+        table = Store(session_like(self.spark, _FOOTER_COUNTS), str(self._root)).table(self.spec)
+        return table._scan(days, self.spec.ddl).groupBy(self.spec.day_column).count()
+
     def has_layout(self, day: date, label: str) -> bool:
         """Whether ``rearrange`` gave the day this label, and no file has been added to it since."""
         names = self._day(self.spec.name, day).names()

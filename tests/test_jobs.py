@@ -144,6 +144,30 @@ def test_catching_up_after_a_stop(spark, store, tmp_path, monkeypatch, backfille
     assert store.table(FINISHED_DAYS).days() == []
 
 
+def test_the_status_counts_history_without_reading_its_rows(backfilled, capsys):
+    status = daily.load_status(backfilled, october(2), october(4))
+    status.explain()
+    plan = capsys.readouterr().out
+    assert "PushedAggregation: [COUNT(*)]" in plan and "transaction_dt" not in plan
+    assert bag(status) == bag(
+        [(october(2), 1, 1, 0, 1, 1, 1), (october(3), 1, 1, 1, 1, 1, 0), (october(4), None, 0, 0, 0, 0, 0)]
+    )
+
+
+def test_the_status_counts_nulls_copies_and_each_file_once(spark, store, request):
+    def counts():
+        return dict(daily.load_status(store, october(1), october(2)).select("load_date", "transaction_rows").collect())
+
+    assert counts() == {october(1): 0, october(2): 0}
+
+    rows = [tx(), tx(), tx(operation_id=None, amount=None), tx(transaction_dt=None), tx(3, at(3))]
+    history = bulk_load(store, {TRANSACTIONS: transactions(spark, rows)}).table(TRANSACTIONS)
+    history.replace_days(transactions(spark, [tx()]), [], add_to=[october(1)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    assert counts() == {october(1): 4, october(2): 0}
+
+
 def test_a_refresh_deletes_no_mart_row(spark, store):
     bulk_load(store, {TRANSACTIONS: transactions(spark, GOOD)})
     mart.refresh_mart(store, [october(1)])
